@@ -23,6 +23,11 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"IF({finite_sql(name)}, {name}, NULL) AS {name}")
 
 
+def not_null_sql(value: str) -> str:
+    """SQL for a double with NaN in place of null, which frees generated code from its null checks."""
+    return f"coalesce({value}, double('nan'))"
+
+
 def floor_div_sql(value: str, divisor: int) -> str:
     """SQL for whole-number division that rounds down, exact over the whole range of longs."""
     return f"((({value}) - pmod({value}, {divisor})) DIV {divisor})"

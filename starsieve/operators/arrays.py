@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def columns_to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Null-free numeric columns as a matrix with one row per table row."""
-    return np.column_stack([batch.column(name).to_numpy() for name in names]).astype(np.float64, copy=False)
+    """Null-free numeric columns as a matrix with one row per table row, stored column by column."""
+    return np.stack([batch.column(name).to_numpy() for name in names], dtype=np.float64).T
 
 
 def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:

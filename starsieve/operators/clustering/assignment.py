@@ -100,7 +100,7 @@ def _nearest_by_product(axes: list[str], centers: Centers) -> Column:
 
     @F.arrow_udf("squared_distance double, cluster_no long")
     def nearest(*columns: pa.Array) -> pa.Array:
-        points = np.column_stack([column.to_numpy() for column in columns])
+        points = np.stack([column.to_numpy() for column in columns]).T
         index = nearest_center(points, coordinates)
         squared_distance = np.square(points - coordinates[index]).sum(axis=1)
         return pa.StructArray.from_arrays([squared_distance, numbers[index]], ["squared_distance", "cluster_no"])

@@ -1,5 +1,6 @@
 """The clustering model: a short list of numbered centres."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.operators.arrays import matrix_to_lists, model_table
 
-# Matrix products rank centres to within about this share of the squared lengths involved.
+# A dot product is accurate to well within this share of the magnitudes that go into it.
 _PRODUCT_ERROR = 1e-12
 
-# Points are compared with the centres in slices of about this many distances, to stay in cache.
-_SLICE_DISTANCES = 1 << 16
+# Points are compared with the centres in slices of about this many values, to stay in cache.
+_SLICE_VALUES = 32_000
+_SHORTEST_SLICE = 256
 
 
 class Centers(NamedTuple):
@@ -39,26 +41,10 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre, the lowest on a tie.
-
-    A matrix product settles nearly all points; close calls are decided by exact distances.
-    """
-    origin = centers.mean(axis=0)
-    shifted = centers - origin
-    lengths = np.square(shifted).sum(axis=1, keepdims=True)
-    tally = np.stack([np.ones(len(centers)), np.arange(len(centers))])
-    nearest = np.empty(len(points), dtype=np.intp)
-    step = max(_SLICE_DISTANCES // len(centers), 1)
-    for start in range(0, len(points), step):
-        part = points[start : start + step]
-        offsets = part - origin
-        scores = (-2 * shifted) @ offsets.T + lengths
-        margin = _PRODUCT_ERROR * (np.einsum("ij,ij->i", offsets, offsets) + lengths.max())
-        n_close, index = tally @ (scores <= scores.min(axis=0) + margin).astype(np.float64)
-        unsure = n_close != 1
-        if unsure.any():
-            index[unsure] = squared_distances(part[unsure], centers).argmin(axis=1)
-        nearest[start : start + step] = index
+    """The index of each point's nearest centre, the lowest on a tie."""
+    nearest, indices = np.empty(len(points), dtype=np.intp), np.arange(len(centers), dtype=np.float64)
+    for rows, is_nearest in _memberships(points, centers):
+        nearest[rows] = indices @ is_nearest
     return nearest
 
 
@@ -67,12 +53,40 @@ def cluster_sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
     Offsets are taken from the centre, so the sums stay accurate far from the origin.
     """
-    nearest = nearest_center(points, centers)
-    offsets = points - centers[nearest]
-    weights = (None, np.einsum("ij,ij->i", offsets, offsets), *offsets.T)
-    return np.column_stack([np.bincount(nearest, weight, len(centers)) for weight in weights])
+    sums = np.zeros((len(centers), 2 + points.shape[1]))
+    for rows, is_nearest in _memberships(points, centers):
+        offsets = centers.T @ is_nearest
+        np.subtract(points[rows].T, offsets, out=offsets)
+        sums[:, 0] += is_nearest.sum(axis=1)
+        sums[:, 1] += is_nearest @ np.einsum("ij,ij->j", offsets, offsets)
+        sums[:, 2:] += is_nearest @ offsets.T
+    return sums
 
 
 def mean_shifts(sums: np.ndarray) -> np.ndarray:
     """From :func:`cluster_sums`, the step from each centre to the mean of its points; zero without any."""
     return sums[:, 2:] / np.maximum(sums[:, :1], 1)
+
+
+def _memberships(points: np.ndarray, centers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each slice of the points, a matrix of centres by points with a 1 at each nearest centre.
+
+    A matrix product settles nearly all points; close calls are decided by exact distances.
+    """
+    origin = centers.mean(axis=0)
+    shifted = centers - origin
+    slopes, levels = -2 * shifted, (shifted * (shifted + 2 * origin)).sum(axis=1, keepdims=True)
+    largest = max(points.max(initial=0), -points.min(initial=0), np.abs(centers).max())
+    margin = _PRODUCT_ERROR * largest * np.abs(slopes).sum(axis=1).max()
+    step = max(_SLICE_VALUES // max(centers.shape), _SHORTEST_SLICE)
+    for start in range(0, len(points), step):
+        rows = slice(start, start + step)
+        scores = slopes @ points[rows].T
+        scores += levels
+        is_close = scores <= scores.min(axis=0) + margin
+        if np.count_nonzero(is_close) != scores.shape[1]:
+            unsure = is_close.sum(axis=0) != 1
+            exact = squared_distances(points[rows][unsure], centers).argmin(axis=1)
+            is_close[:, unsure] = np.arange(len(centers))[:, None] == exact
+        scores[:] = is_close
+        yield rows, scores

@@ -56,7 +56,7 @@ def fit_kmeans_range(
     candidates = _draw_candidates(points, max(ks), seed)
     if not len(candidates):
         return {k: Fit(Centers.numbered(candidates), 0) for k in ks}
-    with Blocks(points, vector_columns(points), BLOCK_ROWS.of(points)) as blocks:
+    with _blocks_of(points) as blocks:
         sums = blocks.sum(lambda block: cluster_sums(block, candidates)).reshape(len(candidates), -1)
         stand_ins, weights = candidates + mean_shifts(sums), sums[:, 0]
         starts = [_best_start(stand_ins, weights, k, np.random.default_rng([seed, k])) for k in ks]
@@ -65,7 +65,7 @@ def fit_kmeans_range(
 
 def refine_centers(points: DataFrame, start: Centers, tol: float = TOLERANCE, max_iter: int = MAX_ROUNDS) -> Fit:
     """Runs k-means from the given centres. A centre without points stays where it is."""
-    with Blocks(points, vector_columns(points), BLOCK_ROWS.of(points)) as blocks:
+    with _blocks_of(points) as blocks:
         return _settle(blocks, [start], tol, max_iter)[0]
 
 
@@ -82,6 +82,13 @@ def kmeans_cost_curve(points: DataFrame, fits: dict[int, Fit]) -> DataFrame:
     )
 
 
+def _blocks_of(points: DataFrame) -> Blocks:
+    """The points packed for many passes, in at least one partition per core."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    spread = points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
+    return Blocks(spread, vector_columns(points), BLOCK_ROWS.of(points))
+
+
 def _settle(blocks: Blocks, starts: Sequence[Centers], tol: float, max_iter: int) -> list[Fit]:
     """Lloyd's rounds. One pass over the blocks serves all centre sets that are still moving."""
     fits = [Fit(start, 0) for start in starts]

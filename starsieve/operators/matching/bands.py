@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
 
-# A cell is this many bands wide, so on each axis one probe in four reaches into a second cell.
-BANDS_PER_CELL = 4
+# A cell is this many bands wide, so on each axis one probe in eight reaches into a second cell.
+BANDS_PER_CELL = 8
 
 
 class Band(NamedTuple):

@@ -1,6 +1,7 @@
 """The tolerance join: an equi-join on cells, with the exact test as its residual condition."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,15 @@ from starsieve.operators.skew import attach_summary, broadcast_if_small
 from starsieve.settings import CELL_PAIRS
 from starsieve.workspace import materialize
 
+# The census sees about this many rows of a cell that is just full enough to be split.
+_CENSUS_ROWS = 64
+
 
 class CellJoin:
     """Matches ``probes`` against ``points`` within per-axis tolerances.
 
     A point lies in one cell and a probe visits the few cells within its reach, so no pair is lost
-    or seen twice. The cells are counted first. Those with a bounded number of candidate pairs are
+    or seen twice. The cells are sized up first. Those with a bounded number of candidate pairs are
     joined directly, and any others are split over many tasks by :class:`CrowdedCells`.
 
     Axis values must be finite. Both inputs are read more than once, so materialize costly ones.
@@ -32,18 +36,16 @@ class CellJoin:
     def __init__(self, probes: DataFrame, points: DataFrame, tolerances: Tolerances):
         self.bands = as_bands(tolerances)
         self.probe_columns = probes.columns
-        self.probes = probes.withColumn("_cell", F.explode(reached_cells(self.bands)))
-        self.points = points.withColumn("_cell", home_cell(self.bands)).withColumnsRenamed(
-            {name: f"match_{name}" for name in points.columns}
-        )
+        self.probes, self.points = self._visits(probes), self._residents(points)
         self.crowded = None
 
-        census = materialize(self._crowded_census())
+        census = self._crowded_census(probes, points)
         most_probes = census.agg(F.max("_n_probes")).first()[0]
         if most_probes is not None:
+            census = materialize(census)
             self.probes, crowded_probes = _set_apart(self.probes, census, "_n_probes")
             self.points, crowded_points = _set_apart(self.points, census, "_n_points")
-            self.crowded = CrowdedCells(crowded_probes, crowded_points, self.bands, most_probes)
+            self.crowded = CrowdedCells(crowded_probes.drop("_visit"), crowded_points, self.bands, most_probes)
 
     def pairs(self) -> DataFrame:
         """One row per match: the probe's columns, then the point's with the prefix ``match_``."""
@@ -90,20 +92,41 @@ class CellJoin:
             .selectExpr("* EXCEPT (nearest)", "nearest.*")
         )
 
-    def _crowded_census(self) -> DataFrame:
-        probes = self.probes.selectExpr("_cell", "1 AS is_probe")
-        points = self.points.selectExpr("_cell", "0 AS is_probe")
+    def _visits(self, probes: DataFrame) -> DataFrame:
+        return probes.select("*", F.posexplode(reached_cells(self.bands)).alias("_visit", "_cell"))
+
+    def _residents(self, points: DataFrame) -> DataFrame:
+        renames = {name: f"match_{name}" for name in points.columns}
+        return points.withColumn("_cell", home_cell(self.bands)).withColumnsRenamed(renames)
+
+    def _crowded_census(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """The cells with too many candidate pairs, with their estimated ``_n_probes`` and ``_n_points``.
+
+        A sample is enough to spot them. It only picks each cell's route, and both routes are exact.
+        """
+        limit = CELL_PAIRS.of(probes)
+        one_in = max(isqrt(limit) // _CENSUS_ROWS, 1)
+        visits = self._visits(probes.sample(1 / one_in, seed=0)).selectExpr("_cell", "1 AS is_probe")
+        residents = self._residents(points.sample(1 / one_in, seed=0)).selectExpr("_cell", "0 AS is_probe")
         return (
-            probes.union(points)
+            visits.union(residents)
             .groupBy("_cell")
-            .agg(F.expr("sum(is_probe) AS _n_probes"), F.expr("sum(1 - is_probe) AS _n_points"))
-            .where(f"greatest(_n_probes, 1D) * greatest(_n_points, 1D) > {CELL_PAIRS.of(probes)}")
+            .agg(
+                F.expr(f"greatest(sum(is_probe), 1) * {one_in} AS _n_probes"),
+                F.expr(f"greatest(sum(1 - is_probe), 1) * {one_in} AS _n_points"),
+            )
+            .where(f"double(_n_probes) * _n_points > {limit}")
         )
 
     def _direct_pairs(self, tolerances: Tolerances, how: str) -> DataFrame:
+        """The matches outside crowded cells. A left join also keeps the first visit of every probe."""
         points = self.points.withColumnRenamed("_cell", "_point_cell")
         condition = F.expr("_cell = _point_cell") & within_tolerance("", "match_", tolerances)
-        return self.probes.join(points, condition, how).drop("_cell", "_point_cell")
+        return (
+            self.probes.join(points, condition, how)
+            .where("_point_cell IS NOT NULL OR _visit = 0")
+            .drop("_visit", "_cell", "_point_cell")
+        )
 
 
 def tolerance_join(left: DataFrame, right: DataFrame, tolerances: Tolerances) -> DataFrame:

@@ -3,20 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import (
-    elements_sql,
-    ellipsoid_volume,
-    euclidean_distance,
-    orientation_angles,
-    vector_columns,
-)
-from starsieve.operators.shapes.pca import (
-    SINGULAR_VALUES_SQL,
-    cluster_pca,
-    intrinsic_dimension,
-    score_sql,
-    with_components,
-)
+from starsieve.functions.vectors import ellipsoid_volume, orientation_angles
+from starsieve.operators.shapes.pca import cluster_pca, intrinsic_dimension, with_scores
 from starsieve.workspace import materialize
 
 
@@ -27,17 +15,15 @@ def principal_extents(points: DataFrame, pcs: DataFrame, by: str, n: int = 3) ->
     the edges of a box, or the length of a line. ``distance_mean`` and ``distance_std`` (population)
     describe the distances to the centroid.
     """
-    axes = vector_columns(points)
     pcs = materialize(pcs)
-    scores = {f"_score{i}": F.expr(f"IF(determined[{i}], {score_sql(axes, i, True)}, NULL)") for i in range(n)}
+    extents = (f"IF(bool_or(determined{i}), max(score{i}) - min(score{i}), NULL)" for i in range(n))
     measured = (
-        with_components(points, pcs, by)
-        .withColumns(scores | {"_distance": euclidean_distance(axes, elements_sql("centroid", len(axes)))})
+        with_scores(points, pcs, by, range(n))
         .groupBy(by)
         .agg(
-            F.expr(f"array({', '.join(f'max({score}) - min({score})' for score in scores)}) AS extents"),
-            F.expr("avg(_distance) AS distance_mean"),
-            F.expr("stddev_pop(_distance) AS distance_std"),
+            F.expr(f"array({', '.join(extents)}) AS extents"),
+            F.expr("avg(distance) AS distance_mean"),
+            F.expr("stddev_pop(distance) AS distance_std"),
         )
     )
     return pcs.join(measured, by)
@@ -61,7 +47,7 @@ def with_volumes(pcs: DataFrame) -> DataFrame:
     """
     return pcs.withColumns(
         {
-            "volume_sv": ellipsoid_volume(F.expr(SINGULAR_VALUES_SQL)),
+            "volume_sv": ellipsoid_volume(F.expr("transform(eigenvalues, value -> sqrt((n_points - 1) * value))")),
             "volume_1sigma": ellipsoid_volume(F.transform("eigenvalues", F.sqrt)),
         }
     )

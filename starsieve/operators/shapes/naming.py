@@ -6,8 +6,8 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import elements_sql, euclidean_distance, numbered, vector_columns
-from starsieve.operators.shapes.pca import cluster_pca, score_sql, with_components
+from starsieve.functions.vectors import euclidean_distance, numbered, vector_columns
+from starsieve.operators.shapes.pca import cluster_pca, with_scores
 from starsieve.operators.shapes.profile import cluster_moments
 from starsieve.operators.skew import attach_summary
 from starsieve.workspace import materialize
@@ -59,7 +59,7 @@ def name_shapes(points: DataFrame, by: str) -> DataFrame:
         "cumulative_shares[2] AS solid_share",
         "sqrt(eigenvalues[2] / eigenvalues[0]) AS evenness",
     )
-    evidence = spectrum.join(_outline(with_components(body, pcs, by), by, axes), by)
+    evidence = spectrum.join(_outline(with_scores(body, pcs, by, range(3)), by), by)
     return (
         moments.select(by, "n_points")
         .join(evidence, by, "left")
@@ -81,16 +81,13 @@ def _shape_sql() -> str:
     END"""
 
 
-def _outline(points: DataFrame, by: str, axes: list[str]) -> DataFrame:
+def _outline(scored: DataFrame, by: str) -> DataFrame:
     """Each group's ``radial_spread`` and ``corner_score``.
 
     The corner score is the squared norm of the traceless part of the whitened fourth moments, that
     is, the power in spherical harmonics of degree 4. Each point's product with itself is taken out,
     so that few points do not pass for corners.
     """
-    whitened = {
-        f"z{i}": F.expr(f"try_divide({score_sql(axes, i, center=True)}, sqrt(eigenvalues[{i}]))") for i in range(3)
-    }
 
     def moment(*indices: int) -> str:
         return "m" + "".join(map(str, sorted(indices)))
@@ -103,7 +100,7 @@ def _outline(points: DataFrame, by: str, axes: list[str]) -> DataFrame:
     )
     power = f"({norm} - 6D / 7 * ({trace_norm}) + 3D / 35 * r4 * r4)"
     return (
-        points.withColumns(whitened | {"distance": euclidean_distance(axes, elements_sql("centroid", len(axes)))})
+        scored.selectExpr(by, "distance", *(f"try_divide(score{i}, sqrt(eigenvalue{i})) AS z{i}" for i in range(3)))
         .selectExpr("*", "z0 * z0 + z1 * z1 + z2 * z2 AS r2")
         .groupBy(by)
         .agg(

@@ -3,20 +3,20 @@
 Spark aggregates the covariances; NumPy only factors the resulting small matrices, many at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsieve.functions.numeric import double_sql
-from starsieve.functions.vectors import difference_sql, dot_sql, elements_sql, numbered, vector_columns
+from starsieve.functions.numeric import double_sql, not_null_sql
+from starsieve.functions.vectors import difference_sql, dot_sql, squared_distance_sql, vector_columns
 from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists
 from starsieve.operators.shapes.covariance import group_covariances
 from starsieve.operators.skew import attach_summary
+from starsieve.workspace import materialize
 
 # Shares of a group's largest eigenvalue: below the first an eigenvalue is zero, and two that differ
 # by no more than the second are the same, which leaves their directions undetermined.
@@ -26,8 +26,6 @@ TIE_SHARE = 1e-6
 # Loadings this close in magnitude are tied when a component's sign is chosen.
 _LOADING_TIE = 1e-12
 
-SINGULAR_VALUES_SQL = "transform(eigenvalues, value -> sqrt((n_points - 1) * value))"
-
 _FACTORS = (
     "eigenvalues array<double>, variance_shares array<double>, cumulative_shares array<double>, "
     "components array<array<double>>, determined array<boolean>"
@@ -89,26 +87,38 @@ def intrinsic_dimension(pcs: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
 
 
-def score_sql(axes: list[str], component: int, center: bool) -> str:
-    """SQL for a point's coordinate along its group's component, counted from 0."""
-    values = difference_sql(axes, elements_sql("centroid", len(axes))) if center else axes
-    return dot_sql(values, elements_sql(f"components[{component}]", len(axes)))
-
+def with_scores(points: DataFrame, pcs: DataFrame, by: str, wanted: Iterable[int], center: bool = True) -> DataFrame:
+    """Adds each point's ``distance`` to its centroid and, for each wanted component i (from 0), its ``score<i>``.
 
-def with_components(points: DataFrame, pcs: DataFrame, by: str) -> DataFrame:
-    """Each point beside its group's size, centroid, eigenvalues and components."""
-    factors = pcs.select(by, "n_points", "centroid", "eigenvalues", "components", "determined")
-    return attach_summary(points, factors, [by], "n_points")
+    The group's ``n_points``, ``eigenvalue<i>``, ``determined<i>`` and ``loading<i>_<axis>`` come along.
+    They are joined as plain numbers: with nested arrays, the generated code would grow too long for
+    the JVM to compile, and run ten times slower.
+    """
+    axes, wanted = vector_columns(points), list(wanted)
+    means = [f"mean_{axis}" for axis in axes]
+    loadings = {i: [f"loading{i}_{axis}" for axis in axes] for i in wanted}
+    factors = pcs.selectExpr(
+        by,
+        "n_points",
+        *(f"{not_null_sql(f'centroid[{j}]')} AS {mean}" for j, mean in enumerate(means)),
+        *(f"eigenvalues[{i}] AS eigenvalue{i}" for i in range(len(axes))),
+        *(f"determined[{i}] <=> true AS determined{i}" for i in wanted),
+        *(f"{not_null_sql(f'components[{i}][{j}]')} AS {name}" for i in wanted for j, name in enumerate(loadings[i])),
+    )
+    values = difference_sql(axes, means) if center else axes
+    return attach_summary(points, factors, [by], "n_points").selectExpr(
+        "*",
+        f"sqrt({squared_distance_sql(axes, means)}) AS distance",
+        *(f"{dot_sql(values, loadings[i])} AS score{i}" for i in wanted),
+    )
 
 
 def project_points(points: DataFrame, pcs: DataFrame, by: str, center: bool = False) -> DataFrame:
     """Replaces the coordinates with ``pc1``, ``pc2``, ..., null along undetermined components."""
     axes = vector_columns(points)
-    scores = (
-        f"IF(determined[{i}], {score_sql(axes, i, center)}, NULL) AS {name}"
-        for i, name in enumerate(numbered("pc", len(axes)))
+    return with_scores(points, pcs, by, range(len(axes)), center).selectExpr(
+        *points.drop(*axes).columns, *(f"IF(determined{i}, score{i}, NULL) AS pc{i + 1}" for i in range(len(axes)))
     )
-    return with_components(points, pcs, by).selectExpr(*points.drop(*axes).columns, *scores)
 
 
 def cluster_svd(points: DataFrame, pcs: DataFrame, by: str) -> Svd:
@@ -116,14 +126,14 @@ def cluster_svd(points: DataFrame, pcs: DataFrame, by: str) -> Svd:
 
     The left factor ``u1``, ``u2``, ... is null along components that are undetermined or negligible.
     """
-    axes = vector_columns(points)
+    axes, pcs = vector_columns(points), materialize(pcs)
     left = (
-        f"IF(determined[{i}] AND eigenvalues[{i}] > {double_sql(TIE_SHARE)} * eigenvalues[0], "
-        f"{score_sql(axes, i, center=True)} / sqrt((n_points - 1) * eigenvalues[{i}]), NULL) AS {name}"
-        for i, name in enumerate(numbered("u", len(axes)))
+        f"IF(determined{i} AND eigenvalue{i} > {double_sql(TIE_SHARE)} * eigenvalue0, "
+        f"score{i} / sqrt((n_points - 1) * eigenvalue{i}), NULL) AS u{i + 1}"
+        for i in range(len(axes))
     )
     return Svd(
-        with_components(points, pcs, by).selectExpr(*points.drop(*axes).columns, *left),
+        with_scores(points, pcs, by, range(len(axes))).selectExpr(*points.drop(*axes).columns, *left),
         principal_components(pcs, by).select(by, "component", "singular_value", "loadings"),
     )
 
@@ -136,19 +146,13 @@ def reconstruct_points(points: DataFrame, pcs: DataFrame, by: str, rank: int = 3
     axes = vector_columns(points)
     if not 0 < rank < len(axes):
         raise ValueError(f"The rank must lie strictly between 0 and {len(axes)}.")
-    lost = {f"_lost{i}": i for i in range(rank, len(axes))}
-    is_unique = f"eigenvalues[{rank - 1}] - eigenvalues[{rank}] > {double_sql(TIE_SHARE)} * eigenvalues[0]"
-    return (
-        with_components(points, pcs, by)
-        .withColumns({name: F.expr(f"IF({is_unique}, {score_sql(axes, i, True)}, NULL)") for name, i in lost.items()})
-        .selectExpr(
-            *points.drop(*axes).columns,
-            *(
-                f"{axis} - {dot_sql(list(lost), [f'components[{i}][{j}]' for i in lost.values()])} AS {axis}"
-                for j, axis in enumerate(axes)
-            ),
-            f"sqrt({dot_sql(list(lost), list(lost))}) AS residual",
-        )
+    lost = range(rank, len(axes))
+    scores = [f"score{i}" for i in lost]
+    results = {axis: f"{axis} - {dot_sql(scores, [f'loading{i}_{axis}' for i in lost])}" for axis in axes}
+    results["residual"] = f"sqrt({dot_sql(scores, scores)})"
+    is_unique = f"eigenvalue{rank - 1} - eigenvalue{rank} > {double_sql(TIE_SHARE)} * eigenvalue0"
+    return with_scores(points, pcs, by, lost).selectExpr(
+        *points.drop(*axes).columns, *(f"IF({is_unique}, {value}, NULL) AS {name}" for name, value in results.items())
     )
 
 

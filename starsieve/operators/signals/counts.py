@@ -7,7 +7,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching import CellJoin, Tolerances, near_any, tolerance_join
+from starsieve.operators.matching import CellJoin, Tolerances, within_tolerance
+from starsieve.operators.matching.bands import as_bands, home_cell, reached_cells
 from starsieve.operators.ordering import top_ranked
 from starsieve.workspace import materialize
 
@@ -65,15 +66,21 @@ def densest_source(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> D
     return top_sources(neighbor_counts(signals, tolerances)).drop("rank_no")
 
 
-def source_detections(signals: DataFrame, sources: DataFrame, tolerances: Tolerances = TOLERANCES) -> DataFrame:
-    """The signals that match each of a few chosen sites, whose coordinates become ``source_*``."""
-    sources = materialize(sources)
-    nearby = materialize(near_any(signals, sources, tolerances))
-    return (
-        tolerance_join(sources, nearby, tolerances)
-        .withColumnsRenamed({axis: f"source_{axis}" for axis in tolerances})
-        .withColumnsRenamed({f"match_{name}": name for name in signals.columns})
+def source_detections(
+    signals: DataFrame, counts: DataFrame, tolerances: Tolerances = TOLERANCES, k: int = 1
+) -> DataFrame:
+    """The signals that match each of the ``k`` top sites in ``counts``, whose coordinates become ``source_*``.
+
+    Only those ``k`` rows are broadcast, so the signals are not shuffled.
+    """
+    bands = as_bands(tolerances)
+    sources = (
+        top_sources(counts, k)
+        .withColumn("_cell", F.explode(reached_cells(bands)))
+        .withColumnsRenamed({axis: f"source_{axis}" for axis in bands})
     )
+    belongs = (home_cell(bands) == F.col("_cell")) & within_tolerance("source_", "", bands)
+    return signals.join(F.broadcast(sources), belongs).drop("_cell")
 
 
 def detection_times(detections: DataFrame) -> DataFrame:

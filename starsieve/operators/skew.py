@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from starsieve.settings import BROADCAST_BYTES, MODEL_BYTES
+from starsieve.settings import BROADCAST_BYTES
 from starsieve.workspace import materialize
 
 # A salted join cuts up every group that holds more than one part in this many of all rows. That
@@ -34,15 +33,8 @@ def attach_summary(
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Computes ``df`` once, and marks it for broadcast if its measured size allows."""
     df = materialize(df)
-    return F.broadcast(df) if _table_bytes(df) <= BROADCAST_BYTES.of(df) else df
-
-
-def collect_model(df: DataFrame) -> pa.Table:
-    """Fetches a table of model parameters, after checking that it can be sent to every executor."""
-    n_bytes, limit = _table_bytes(df), MODEL_BYTES.of(df)
-    if n_bytes > limit:
-        raise ValueError(f"A model of {n_bytes} bytes is too large to broadcast; raise {MODEL_BYTES.key}.")
-    return df.toArrow()
+    n_bytes = df.selectExpr(f"sum({_row_bytes_sql(df)})").first()[0]
+    return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES.of(df) else df
 
 
 def _salted_join(
@@ -59,10 +51,6 @@ def _salted_join(
     return salted_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _table_bytes(df: DataFrame) -> int:
-    return df.selectExpr(f"sum({_row_bytes_sql(df)})").first()[0] or 0
-
-
 def _row_bytes_sql(df: DataFrame) -> str:
     return " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)])
 

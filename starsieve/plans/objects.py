@@ -154,4 +154,4 @@ def _components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _points_and_components(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     points = _stored_points(spark, sf_dir)
-    return points, materialize(pca.cluster_pca(points, _BY))
+    return points, pca.cluster_pca(points, _BY)

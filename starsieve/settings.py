@@ -31,7 +31,7 @@ CELL_PAIRS = Limit("spark.starsieve.cellPairs", 1 << 22)
 BLOCK_ROWS = Limit("spark.starsieve.blockRows", 1 << 14)
 
 # The most graph edges, gap cells or training rows that one task holds in memory.
-TASK_ROWS = Limit("spark.starsieve.taskRows", 1 << 19)
+TASK_ROWS = Limit("spark.starsieve.taskRows", 1 << 20)
 
 # The side, in cells, of the square tiles that grids are cut into.
 TILE_SIDE = Limit("spark.starsieve.tileSide", 256)

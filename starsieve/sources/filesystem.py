@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach, through Hadoop's client."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    path, filesystem = _resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(path).getLen()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Creates an empty file, and fails if there is one already."""
     path, filesystem = _resolve(spark, file)
@@ -45,5 +51,5 @@ def read_bytes(spark: SparkSession, file: str) -> bytes:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

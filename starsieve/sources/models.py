@@ -5,14 +5,14 @@ import io
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.operators.arrays import matrix_to_lists, model_table
 from starsieve.operators.clustering.centers import Centers
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.training import Training
-from starsieve.operators.skew import collect_model
-from starsieve.sources.filesystem import list_names, read_bytes, write_bytes
+from starsieve.settings import MODEL_BYTES
+from starsieve.sources.filesystem import file_size, list_names, read_bytes, write_bytes
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import read_table
 
@@ -23,7 +23,7 @@ _NETWORK_TABLES = {"units": Table("layer_no long, unit_no long, activation strin
 
 def read_center_sets(spark: SparkSession, folder: str) -> dict[str, Centers]:
     """The named sets of centres in the table ``center_sets``."""
-    table = collect_model(read_table(spark, folder, "center_sets")).to_pandas()
+    table = _fetch(read_table(spark, folder, "center_sets"))
     return {name: _centers(rows) for name, rows in table.groupby("center_set")}
 
 
@@ -32,12 +32,12 @@ def save_centers(spark: SparkSession, centers: Centers, path: str) -> None:
 
 
 def load_centers(spark: SparkSession, path: str) -> Centers:
-    return _centers(collect_model(spark.read.schema(_CENTER_SCHEMA).parquet(path)).to_pandas())
+    return _centers(_fetch(spark.read.schema(_CENTER_SCHEMA).parquet(path)))
 
 
 def read_networks(spark: SparkSession, folder: str) -> dict[str, Network]:
     """The named networks in the table ``network_units``."""
-    table = collect_model(read_table(spark, folder, "network_units")).to_pandas()
+    table = _fetch(read_table(spark, folder, "network_units"))
     return {name: _network(units) for name, units in table.groupby("network")}
 
 
@@ -56,7 +56,7 @@ def save_regressor(spark: SparkSession, network: Network, path: str) -> None:
 
 def load_regressor(spark: SparkSession, path: str) -> Network:
     """Reads a saved network bit for bit, and checks that its layers fit each other."""
-    return _network(collect_model(Store(spark, path, _NETWORK_TABLES).read("units")).to_pandas())
+    return _network(_fetch(Store(spark, path, _NETWORK_TABLES).read("units")))
 
 
 def save_progress(spark: SparkSession, folder: str, training: Training) -> None:
@@ -77,6 +77,14 @@ def load_progress(spark: SparkSession, folder: str, start: Training) -> Training
     return Training(start.network._replace(parameters=saved["parameters"]), saved["moments"], saved["history"])
 
 
+def _fetch(model: DataFrame) -> pd.DataFrame:
+    """The rows of a stored model, once its files are known to be small enough for every executor."""
+    n_bytes = sum(file_size(model.sparkSession, file) for file in model.inputFiles())
+    if n_bytes > MODEL_BYTES.of(model):
+        raise ValueError(f"A model of {n_bytes} bytes is too large to broadcast; raise {MODEL_BYTES.key}.")
+    return model.toArrow().to_pandas()
+
+
 def _centers(rows: pd.DataFrame) -> Centers:
     rows = rows.sort_values("cluster_no")
     coordinates = np.stack(rows["center"])

@@ -6,8 +6,8 @@ Rows that share an id are copies of each other and count once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.numeric import finite_or_null, finite_sql
-from starsieve.functions.vectors import finite_vector_sql, numbered, unpack_sql
+from starsieve.functions.numeric import finite_or_null, finite_sql, not_null_sql
+from starsieve.functions.vectors import finite_vector_sql, numbered
 
 POINT_WIDTH = 6
 EMBEDDING_WIDTH = 64
@@ -61,11 +61,10 @@ def usable_signals(signals: DataFrame) -> DataFrame:
     return located_signals(signals).dropDuplicates(["signal_id"])
 
 
-def unpack_vectors(rows: DataFrame, array: str, width: int, prefix: str = "x") -> DataFrame:
-    """Keeps rows whose array is exactly ``width`` finite numbers, and spreads it over columns."""
-    return rows.where(finite_vector_sql(array, width)).selectExpr(
-        f"* EXCEPT ({array})", *unpack_sql(array, prefix, width)
-    )
+def unpack_vectors(rows: DataFrame, array: str, width: int) -> DataFrame:
+    """Keeps rows whose array is exactly ``width`` finite numbers, and spreads it over ``x1``, ``x2``, ..."""
+    coordinates = (f"{not_null_sql(f'get({array}, {i})')} AS {name}" for i, name in enumerate(numbered("x", width)))
+    return rows.where(finite_vector_sql(array, width)).selectExpr(f"* EXCEPT ({array})", *coordinates)
 
 
 def usable_points(points: DataFrame) -> DataFrame:

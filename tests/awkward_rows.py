@@ -32,8 +32,8 @@ SMALL_SKY = [
 ]
 
 NUMBERS = ["+.5", "1.", "-0", "1E-1", "0.1e+1", "1e-999"]
-NOT_NUMBERS = ["nan", "-inf", "Infinity", "7.5f", "1d", "0x1p3", "1e999", ".", "1e", "1_0", "−1", "١"]
-NOT_NUMBERS += ["1 ", "1\x0c", "1\x00", "1\x85", "1 ", '"1"', "9" * 4000 + "x"]
+NOT_NUMBERS = ["nan", "-inf", "Infinity", "7.5f", "1d", "0x1p3", "1e999", ".", "1e", "1_0", "\u22121", "\u0661"]
+NOT_NUMBERS += ["1\u00a0", "1\x0c", "1\x00", "1\x85", "1\u2028", '"1"', "9" * 4000 + "x"]
 
 
 def write_awkward_tables(given: Path, folder: Path) -> None:
@@ -73,7 +73,7 @@ def _bad_vectors(width: int) -> list:
 
 def _lines(separator: str, width: int) -> list[tuple]:
     good = separator.join(["1"] * width)
-    texts = ["﻿" + good, "", " \t ", " ", f"\t{good} ", good + separator + "x", good[:-1], good, good]
+    texts = ["\ufeff" + good, "", " \t ", "\u00a0", f"\t{good} ", good + separator + "x", good[:-1], good, good]
     texts += [separator.join(["1"] * (width - 1) + [field]) for field in NUMBERS + NOT_NUMBERS]
     with_skips = [(-3, line_no, good) for line_no in (2, 3, 7, BIG_ID)]
     return [(BIG_ID, line_no, text) for line_no, text in enumerate(texts, 1)] + with_skips + [(5, 1, ""), (5, 2, "")]

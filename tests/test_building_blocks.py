@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starsieve.operators import blocks
 from starsieve.operators.components import connected_components
-from starsieve.operators.skew import attach_summary, collect_model
+from starsieve.operators.skew import attach_summary
 from starsieve.settings import BROADCAST_BYTES, MODEL_BYTES
+from starsieve.sources.models import read_networks
 from starsieve.sources.store import Store, Table
 from starsieve.workspace import shared_folder
 from tests.support import assert_same_rows, fetch, physical_plan
@@ -47,10 +48,10 @@ def test_a_large_summary_is_joined_with_the_hot_key_spread_out(spark, skewed, ti
     assert rows_per_task.max() < 1.3 * 30_000 / 8
 
 
-def test_an_oversized_model_is_refused(spark):
+def test_an_oversized_model_is_refused(spark, tables):
     spark.conf.set(MODEL_BYTES.key, 10_000)
     with pytest.raises(ValueError, match="too large"):
-        collect_model(spark.range(2).selectExpr("array_repeat(0D, 1000) AS weights"))
+        read_networks(spark, tables)
     spark.conf.unset(MODEL_BYTES.key)
 
 
