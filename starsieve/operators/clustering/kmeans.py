@@ -82,6 +82,19 @@ def kmeans_cost_curve(points: DataFrame, fits: dict[int, Fit]) -> DataFrame:
     )
 
 
+def mark_elbow(curve: DataFrame) -> DataFrame:
+    """Adds to a cost curve the ``saving`` of each further centre, as a share of the cost, and ``is_elbow``.
+
+    The elbow is the last k that still pays: the one after which the saving falls the most.
+    """
+    by_k = "OVER (ORDER BY k)"
+    return (
+        curve.selectExpr("*", f"1 - try_divide(total_cost, lag(total_cost) {by_k}) AS saving")
+        .selectExpr("*", f"saving - lead(coalesce(saving, 0)) {by_k} AS _fall")
+        .selectExpr("* EXCEPT (_fall)", "row_number() OVER (ORDER BY _fall DESC NULLS LAST, k) = 1 AS is_elbow")
+    )
+
+
 def _blocks_of(points: DataFrame) -> Blocks:
     """The points packed for many passes, in at least one partition per core."""
     cores = points.sparkSession.sparkContext.defaultParallelism

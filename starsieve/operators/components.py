@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary, attach_summary
 from starsieve.settings import TASK_ROWS
 from starsieve.workspace import materialize
 
@@ -25,12 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _label_by_contraction(edges, step=0)
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for each numbered node, the lowest node that the edges from ``a`` to ``b`` join it to.
+
+    This is union-find on whole arrays. Each root is hooked to a lower one, then the trees are flattened.
+    """
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
 def _label_by_contraction(edges: DataFrame, step: int) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     if edges.count() <= TASK_ROWS.of(edges):
         return edges.repartition(1).mapInArrow(_label_small_graph, edges.toDF("node", "component").schema)
 
-    leaders = materialize(
+    leaders = Summary(
         edges.selectExpr(
             "explode(array(a, b)) AS node", f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS leader"
         )
@@ -38,22 +53,22 @@ def _label_by_contraction(edges: DataFrame, step: int) -> DataFrame:
         .agg(
             F.expr(f"min(struct(xxhash64({step}, leader), leader)).leader AS leader"),
             F.count("*").alias("degree"),
-        )
+        ),
+        "degree",
     )
     for end in ("a", "b"):
-        edges = attach_summary(edges, leaders.withColumnRenamed("node", end), [end], "degree")
-        edges = edges.drop(end, "degree").withColumnRenamed("leader", end)
+        led = leaders.attach(edges.withColumnRenamed(end, "node"), ["node"])
+        edges = led.drop("node", "degree").withColumnRenamed("leader", end)
     contracted = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     labels = _label_by_contraction(contracted, step + 1).withColumnRenamed("node", "leader")
-    groups = leaders.groupBy("leader").count().join(labels, "leader", "left")
-    return attach_summary(leaders, groups, ["leader"], "count").selectExpr(
+    groups = leaders.table.groupBy("leader").count().join(labels, "leader", "left")
+    return attach_summary(leaders.table, groups, ["leader"], "count").selectExpr(
         "node", "coalesce(component, leader) AS component"
     )
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on whole arrays: hook each root to a lower one, then flatten the trees."""
     batches = list(batches)
     if not batches:
         return
@@ -61,13 +76,4 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     fields = pa.Table.from_struct_array(ends).to_pandas()
     codes = fields.groupby(list(fields.columns), sort=False).ngroup().to_numpy()
     nodes = ends.take(np.unique(codes, return_index=True)[1])
-
-    root = np.arange(len(nodes))
-    a, b = codes.reshape(2, -1)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_connected(len(nodes), *codes.reshape(2, -1)))})

@@ -1,23 +1,39 @@
 """Gaps: the largest sets of missing cells that chains of neighbours join."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import finite_sql
-from starsieve.operators.components import connected_components
-from starsieve.operators.grids.stencil import GRID, NEIGHBORS, with_neighbors
+from starsieve.operators.components import connected_components, lowest_connected
+from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, NEIGHBORS, VALUE_OR_NAN
+from starsieve.operators.grids.tiles import Patches, pack_tiles
 from starsieve.workspace import materialize
 
+_PIECE_SCHEMA = ", ".join(
+    [CELL_SCHEMA, *(f"{side} double" for side in NEIGHBORS), "piece_r long, piece_c long, on_seam boolean"]
+)
+
 
 def label_gaps(cells: DataFrame) -> DataFrame:
-    """The missing cells with their neighbours' values, and a ``gap`` label that each gap's cells share."""
-    missing = materialize(with_neighbors(cells).where("isnan(temperature)").drop("temperature"))
-    onward = ", ".join(f"IF(isnan({side}), {_node_sql(*NEIGHBORS[side])}, NULL)" for side in ("below", "to_right"))
-    edges = missing.selectExpr(f"{_node_sql(0, 0)} AS a", f"explode(array({onward})) AS b").where("b IS NOT NULL")
+    """The missing cells with their neighbours' values, and a ``gap`` label that each gap's cells share.
+
+    Each tile finds its own pieces of gaps. Only the cells on seams between tiles enter the graph
+    that joins those pieces up.
+    """
+    tiles = pack_tiles(cells.selectExpr(*CELL, VALUE_OR_NAN), ["value"], halo=1)
+    missing = materialize(tiles.mapInArrow(_find_pieces, _PIECE_SCHEMA))
+    piece = _node_sql("piece_r", "piece_c")
+    below, to_right = _node_sql("r + 1", "c"), _node_sql("r", "c + 1")
+    joined = f"array({_node_sql('r', 'c')}, IF(isnan(below), {below}, NULL), IF(isnan(to_right), {to_right}, NULL))"
+    edges = missing.where("on_seam").selectExpr(f"{piece} AS a", f"explode({joined}) AS b").where("b IS NOT NULL")
     return (
-        missing.selectExpr("*", f"{_node_sql(0, 0)} AS node")
+        missing.selectExpr("*", f"{piece} AS node")
         .join(connected_components(edges), "node", "left")
-        .selectExpr(*missing.columns, "coalesce(component, node) AS gap")
+        .selectExpr(*CELL, *NEIGHBORS, "coalesce(component, node) AS gap")
     )
 
 
@@ -45,5 +61,19 @@ def gap_regions(cells: DataFrame) -> DataFrame:
     )
 
 
-def _node_sql(down: int, right: int) -> str:
-    return f"struct({', '.join(GRID)}, r + {down} AS r, c + {right} AS c)"
+def _node_sql(r: str, c: str) -> str:
+    return f"struct({', '.join(GRID)}, {r} AS r, {c} AS c)"
+
+
+def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each tile's missing cells, labelled with one cell of the piece that they form within the tile."""
+    for batch in batches:
+        tiles = Patches(batch)
+        values, is_own = tiles.field("value"), tiles.field("is_own")
+        is_missing = np.isnan(values)
+        neighbors = tiles.neighbors()
+        is_joined = is_missing & is_missing[neighbors] & (neighbors >= 0)
+        piece = lowest_connected(len(values), is_joined.nonzero()[1], neighbors[is_joined])
+        columns = {side: np.ma.array(values[index], mask=index < 0) for side, index in zip(NEIGHBORS, neighbors)}
+        columns |= {f"piece_{axis}": tiles.field(axis)[piece] for axis in "rc"}
+        yield tiles.rows(is_missing & is_own, columns | {"on_seam": (is_joined & ~is_own[neighbors]).any(axis=0)})

@@ -52,11 +52,7 @@ def _relax(cells: DataFrame, max_sweeps: int, tol: float, fill: bool) -> Relaxed
     if max_sweeps < 1:
         raise ValueError("At least one sweep is needed.")
     stretch = widest_halo(cells)
-    moving = cells.selectExpr(
-        *(f"bigint({name}) AS {name}" for name in CELL),
-        f"IF({IS_KNOWN}, temperature, 0D) AS value",
-        f"NOT {IS_KNOWN} AS is_missing",
-    )
+    moving = cells.selectExpr(*CELL, f"IF({IS_KNOWN}, temperature, 0D) AS value", f"NOT {IS_KNOWN} AS is_missing")
     is_settled = F.expr(f"last_change <= {double_sql(tol)}")
     finished, histories = [], []
     for done in range(0, max_sweeps, stretch):
@@ -82,7 +78,7 @@ def _relax(cells: DataFrame, max_sweeps: int, tol: float, fill: bool) -> Relaxed
 
 
 def _run_stretch(cells: DataFrame, sweeps: range, tol: float, fill: bool) -> tuple[DataFrame, DataFrame]:
-    tiles = materialize(pack_tiles(cells, GRID, ["value", "is_missing"], halo=len(sweeps)))
+    tiles = materialize(pack_tiles(cells, ["value", "is_missing"], halo=len(sweeps)))
     settled_at = F.min(F.when(F.col("max_change") <= tol, F.col("sweep"))).over(Window.partitionBy(*GRID))
     history = materialize(
         tiles.mapInArrow(partial(_trace_changes, sweeps=sweeps, fill=fill), _TRACE_SCHEMA)
@@ -116,7 +112,7 @@ class _Sweeper:
         self.values = np.append(tiles.field("value"), 0.0)
         is_known = np.append(~tiles.field("is_missing"), False)
         candidates = np.flatnonzero(tiles.field("is_missing") == fill)
-        neighbors = tiles.neighbors(candidates)
+        neighbors = tiles.neighbors()[:, candidates]
         moves = slice(None) if fill else is_known[neighbors].all(axis=0)
         self.moving, self.neighbors = candidates[moves], np.ascontiguousarray(neighbors[:, moves])
         # A missing cell without neighbours sums to 0, which is where it started.

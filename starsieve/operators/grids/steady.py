@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import finite_sql
 from starsieve.operators.grids.gaps import label_gaps
-from starsieve.operators.grids.stencil import CELL, GRID, NEIGHBORS
+from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, IS_KNOWN, NEIGHBORS, with_neighbors
 from starsieve.operators.grids.tiles import Patches, neighbor_sum, pack_tiles, widest_halo
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary
 from starsieve.settings import TASK_ROWS
 from starsieve.workspace import materialize
 
-_CELL_SCHEMA = "plate_id long, snapshot_no long, r long, c long"
 _EQUATION = ["degree", "rim_sum"]
 _STATE = ["value", "steps", "value_before", "steps_before"]
 _RESIDUALS = ["value_residual", "steps_residual"]
@@ -44,19 +43,16 @@ def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
         raise ValueError("The allowed error must be positive.")
     missing = materialize(
         label_gaps(cells).selectExpr(
-            *(f"bigint({name}) AS {name}" for name in CELL),
+            *CELL,
             "gap",
             f"{' + '.join(f'double({side} IS NOT NULL)' for side in NEIGHBORS)} AS degree",
             f"{' + '.join(f'IF({finite_sql(side)}, {side}, 0D)' for side in NEIGHBORS)} AS rim_sum",
             f"{' + '.join(f'IF({finite_sql(side)}, 1, 0)' for side in NEIGHBORS)} AS n_known",
         )
     )
-    gaps = materialize(
-        missing.groupBy("gap").agg(
-            F.expr("count(*) AS n_cells"), F.expr("try_divide(sum(rim_sum), sum(n_known)) AS rim_mean")
-        )
-    )
-    missing = attach_summary(missing, gaps, ["gap"], "n_cells")
+    rim_mean = F.expr("try_divide(sum(rim_sum), sum(n_known)) AS rim_mean")
+    gaps = Summary(missing.groupBy("gap").agg(F.expr("count(*) AS n_cells"), rim_mean), "n_cells")
+    missing = gaps.attach(missing, ["gap"])
     start = missing.where("rim_mean IS NOT NULL").selectExpr(
         "*", "rim_mean AS value", "1D AS steps", "rim_mean AS value_before", "1D AS steps_before"
     )
@@ -67,21 +63,44 @@ def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
         .groupBy(*GRID, "gap")
         .agg(F.collect_list(F.struct("r", "c", *_EQUATION, *_STATE)).alias("cells"))
         .drop("gap")
-        .mapInArrow(partial(_solve_whole_gaps, max_error=max_error), f"{_CELL_SCHEMA}, value double")
+        .mapInArrow(partial(_solve_whole_gaps, max_error=max_error), f"{CELL_SCHEMA}, value double")
     )
-    if not gaps.where(~fits_a_task).where("rim_mean IS NOT NULL").isEmpty():
+    if not gaps.table.where(~fits_a_task).where("rim_mean IS NOT NULL").isEmpty():
         filled = filled.unionByName(_solve_in_tiles(start.where(~fits_a_task), max_error))
     return filled.selectExpr(*CELL, "true AS fillable", "value AS filled_temperature").unionByName(
         missing.where("rim_mean IS NULL").selectExpr(*CELL, "false AS fillable"), allowMissingColumns=True
     )
 
 
+def departure_from_steady_state(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
+    """How far each grid's interior is from the field that its border temperatures would settle to.
+
+    Interior cells, those with four neighbours, are solved as if all were missing. The result has
+    ``n_compared``, and the mean signed, mean absolute and largest absolute ``departure`` of the readings.
+    """
+    is_interior = " AND ".join(f"{side} IS NOT NULL" for side in NEIGHBORS)
+    readings = materialize(with_neighbors(cells).selectExpr(*CELL, "temperature", f"{is_interior} AS is_interior"))
+    steady = steady_fill(readings.withColumn("temperature", F.expr("IF(is_interior, NULL, temperature)")), max_error)
+    return (
+        readings.where(IS_KNOWN)
+        .join(steady.where("fillable"), list(CELL))
+        .selectExpr(*GRID, "temperature - filled_temperature AS departure")
+        .groupBy(*GRID)
+        .agg(
+            F.expr("count(*) AS n_compared"),
+            F.expr("avg(departure) AS mean_departure"),
+            F.expr("avg(abs(departure)) AS mean_abs_departure"),
+            F.expr("max(abs(departure)) AS max_abs_departure"),
+        )
+    )
+
+
 def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
     n_sweeps, longest_walk, bound = widest_halo(cells), 1.0, np.inf
-    schema = f"{_CELL_SCHEMA}, " + ", ".join(f"{name} double" for name in _EQUATION + _STATE + _RESIDUALS)
+    schema = f"{CELL_SCHEMA}, " + ", ".join(f"{name} double" for name in _EQUATION + _STATE + _RESIDUALS)
     while bound > max_error:
         # One more cell of halo lets a tile also work out the residuals after its last sweep.
-        tiles = pack_tiles(cells, GRID, _EQUATION + _STATE, halo=n_sweeps + 1)
+        tiles = pack_tiles(cells, _EQUATION + _STATE, halo=n_sweeps + 1)
         cells = materialize(tiles.mapInArrow(partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk), schema))
         peaks = cells.selectExpr(*(f"max(abs({name}))" for name in ("value", "steps", *_RESIDUALS))).first()
         longest_walk, bound = peaks[1], _error_bound(*peaks)
@@ -96,7 +115,7 @@ class _Equations:
         self.now, self.before = np.column_stack([value, steps]), np.column_stack([value_before, steps_before])
         self.degree = patches.field("degree")[:, None]
         self.inflow = np.column_stack([patches.field("rim_sum"), self.degree])
-        self.neighbors = patches.neighbors(np.arange(len(self.degree)))
+        self.neighbors = patches.neighbors()
 
     def sweep(self, cells: np.ndarray, n_sweeps: int, longest_walk: np.ndarray | float) -> np.ndarray:
         """Sweeps the given cells, and returns what one more plain sweep would add to them."""

@@ -7,11 +7,13 @@ from starsieve.functions.numeric import double_sql, finite_sql
 
 GRID = ("plate_id", "snapshot_no")
 CELL = (*GRID, "r", "c")
+CELL_SCHEMA = "plate_id long, snapshot_no long, r long, c long"
 
 # The steps in r and c to each neighbour, in the order in which their values are added.
 NEIGHBORS = {"below": (1, 0), "above": (-1, 0), "to_right": (0, 1), "to_left": (0, -1)}
 
 IS_KNOWN = f"coalesce({finite_sql('temperature')}, false)"
+VALUE_OR_NAN = f"IF({IS_KNOWN}, temperature, double('nan')) AS value"
 
 _IS_INTERIOR = f"coalesce({finite_sql('temperature', *NEIGHBORS)}, false)"
 _NEIGHBOR_MEAN = f"0.25D * ({' + '.join(NEIGHBORS)})"
@@ -28,7 +30,7 @@ def with_neighbors(cells: DataFrame) -> DataFrame:
         f"struct(r - ({down}) AS r, c - ({right}) AS c, {i} AS role)" for i, (down, right) in enumerate(roles.values())
     )
     return (
-        cells.selectExpr(*GRID, f"IF({IS_KNOWN}, temperature, double('nan')) AS value", f"inline(array({offers}))")
+        cells.selectExpr(*GRID, VALUE_OR_NAN, f"inline(array({offers}))")
         .groupBy(*CELL)
         .agg(*(F.expr(f"max(IF(role = {i}, value, NULL)) AS {role}") for i, role in enumerate(roles)))
         .where("temperature IS NOT NULL")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql, finite_or_null, floor_div_sql
 from starsieve.operators.grids.stencil import CELL, GRID, IS_KNOWN
-from starsieve.operators.skew import attach_summary
-from starsieve.workspace import materialize
+from starsieve.operators.skew import Summary
 
 # A grid has settled once no cell changes by more than this.
 SETTLED_CHANGE = 0.01
@@ -83,11 +82,10 @@ def snapshot_pairs(sizes: DataFrame, only: str = "true") -> DataFrame:
 
 def snapshot_changes(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     """:func:`grid_max_change` for each of the :func:`snapshot_pairs`, with nulls where nothing compares."""
-    pairs = materialize(pairs)
-    previous = cells.withColumnRenamed("snapshot_no", "previous_no")
-    before = attach_summary(previous, pairs, ["plate_id", "previous_no"], "n_rows")
-    after = attach_summary(cells, pairs, GRID, "n_rows")
-    return pairs.drop("n_rows").join(grid_max_change(before, after), list(GRID), "left").fillna({"n_compared": 0})
+    measured = Summary(pairs, "n_rows")
+    before = measured.attach(cells.withColumnRenamed("snapshot_no", "previous_no"), ["plate_id", "previous_no"])
+    changes = grid_max_change(before, measured.attach(cells, GRID))
+    return measured.table.drop("n_rows").join(changes, list(GRID), "left").fillna({"n_compared": 0})
 
 
 def settling(grids: DataFrame, tol: float = SETTLED_CHANGE) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import floor_div_sql
 from starsieve.operators.arrays import list_owners
-from starsieve.operators.grids.stencil import NEIGHBORS
+from starsieve.operators.grids.stencil import CELL, GRID, NEIGHBORS
 from starsieve.settings import TILE_SIDE
 
 
@@ -22,9 +22,10 @@ def widest_halo(cells: DataFrame) -> int:
     return max(TILE_SIDE.of(cells) // 4, 1)
 
 
-def pack_tiles(cells: DataFrame, by: Sequence[str], fields: Sequence[str], halo: int) -> DataFrame:
-    """One row per group and tile, whose bounded ``cells`` array has ``r``, ``c``, ``is_own`` and the fields."""
+def pack_tiles(cells: DataFrame, fields: Sequence[str], halo: int) -> DataFrame:
+    """One row per grid and tile, whose bounded ``cells`` array has ``r``, ``c``, ``is_own`` and the fields."""
     side = TILE_SIDE.of(cells)
+    cells = cells.selectExpr(*(f"bigint({name}) AS {name}" for name in CELL), *fields)
 
     # Tiles start one halo before position 0, so a small grid lies in one tile and is not copied.
     def tile(axis: str, shift: int) -> str:
@@ -34,13 +35,13 @@ def pack_tiles(cells: DataFrame, by: Sequence[str], fields: Sequence[str], halo:
         cells = cells.selectExpr("*", f"explode(sequence({tile(axis, -halo)}, {tile(axis, halo)})) AS tile_{axis}")
     is_own = f"tile_r = {tile('r', 0)} AND tile_c = {tile('c', 0)}"
     return (
-        cells.groupBy(*by, "tile_r", "tile_c")
+        cells.groupBy(*GRID, "tile_r", "tile_c")
         .agg(
             F.expr(f"collect_set(struct(r, c, {is_own} AS is_own, {', '.join(fields)})) AS cells"),
             F.expr(f"bool_or({is_own}) AS has_own"),
         )
         .where("has_own")
-        .select(*by, "cells")
+        .select(*GRID, "cells")
     )
 
 
@@ -58,8 +59,8 @@ class Patches:
     def field(self, name: str) -> np.ndarray:
         return self.cells.field(name).to_numpy(zero_copy_only=False)
 
-    def neighbors(self, of: np.ndarray) -> np.ndarray:
-        """For each of the four directions, the index of the given cells' neighbour, or -1 if it is absent.
+    def neighbors(self) -> np.ndarray:
+        """For each of the four directions, the index of every cell's neighbour, or -1 if it is absent.
 
         Index -1 reads the last element, so arrays of values keep a spare 0 there.
         """
@@ -70,7 +71,7 @@ class Patches:
             adjacent = (np.diff(place[order]) == 1) & (np.diff(line[order]) == 0) & (np.diff(self.owner[order]) == 0)
             first, second = order[:-1][adjacent], order[1:][adjacent]
             forward[first], backward[second] = second, first
-        return found[:, of]
+        return found
 
     def rows(self, chosen: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
         """The chosen cells as rows: their owner's other columns, ``r``, ``c``, and the given columns."""

@@ -15,9 +15,8 @@ from starsieve.operators.matching.bands import (
     within_tolerance,
 )
 from starsieve.operators.matching.crowded import CrowdedCells
-from starsieve.operators.skew import attach_summary, broadcast_if_small
+from starsieve.operators.skew import Summary, broadcast_if_small
 from starsieve.settings import CELL_PAIRS
-from starsieve.workspace import materialize
 
 # The census sees about this many rows of a cell that is just full enough to be split.
 _CENSUS_ROWS = 64
@@ -40,12 +39,12 @@ class CellJoin:
         self.crowded = None
 
         census = self._crowded_census(probes, points)
-        most_probes = census.agg(F.max("_n_probes")).first()[0]
-        if most_probes is not None:
-            census = materialize(census)
-            self.probes, crowded_probes = _set_apart(self.probes, census, "_n_probes")
-            self.points, crowded_points = _set_apart(self.points, census, "_n_points")
-            self.crowded = CrowdedCells(crowded_probes.drop("_visit"), crowded_points, self.bands, most_probes)
+        most_rows = census.agg(F.max("_n_rows")).first()[0]
+        if most_rows is not None:
+            crowded = Summary(census, "_n_rows")
+            self.probes, crowded_probes = _set_apart(self.probes, crowded)
+            self.points, crowded_points = _set_apart(self.points, crowded)
+            self.crowded = CrowdedCells(crowded_probes.drop("_visit"), crowded_points, self.bands, most_rows)
 
     def pairs(self) -> DataFrame:
         """One row per match: the probe's columns, then the point's with the prefix ``match_``."""
@@ -100,7 +99,7 @@ class CellJoin:
         return points.withColumn("_cell", home_cell(self.bands)).withColumnsRenamed(renames)
 
     def _crowded_census(self, probes: DataFrame, points: DataFrame) -> DataFrame:
-        """The cells with too many candidate pairs, with their estimated ``_n_probes`` and ``_n_points``.
+        """The cells with too many candidate pairs, with an estimate of their ``_n_rows``.
 
         A sample is enough to spot them. It only picks each cell's route, and both routes are exact.
         """
@@ -116,6 +115,7 @@ class CellJoin:
                 F.expr(f"greatest(sum(1 - is_probe), 1) * {one_in} AS _n_points"),
             )
             .where(f"double(_n_probes) * _n_points > {limit}")
+            .selectExpr("_cell", "_n_probes + _n_points AS _n_rows")
         )
 
     def _direct_pairs(self, tolerances: Tolerances, how: str) -> DataFrame:
@@ -145,10 +145,10 @@ def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> Da
     return points.join(cells, home_cell(bands) == F.col("_cell"), "left_semi")
 
 
-def _set_apart(rows: DataFrame, census: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
-    """The rows outside the cells of the census, and those inside."""
-    marked = attach_summary(rows, census.select("_cell", size), ["_cell"], size, "left")
-    return marked.where(f"{size} IS NULL").drop(size), marked.where(f"{size} IS NOT NULL").drop(size)
+def _set_apart(rows: DataFrame, crowded: Summary) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the crowded cells, and those inside."""
+    marked = crowded.attach(rows, ["_cell"], "left")
+    return marked.where("_n_rows IS NULL").drop("_n_rows"), marked.where("_n_rows IS NOT NULL").drop("_n_rows")
 
 
 def _combine(measures: Measures) -> Sequence[Column]:

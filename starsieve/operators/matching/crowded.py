@@ -32,16 +32,16 @@ _LINK = ["_cell", "_block", "_tile"]
 class CrowdedCells:
     """The probes and points of the crowded cells, both with a ``_cell`` column.
 
-    Point columns carry the prefix ``match_``. ``most_probes`` is the probe count of the fullest cell.
+    Point columns carry the prefix ``match_``. ``most_rows`` is the size of the fullest cell.
     """
 
-    def __init__(self, probes: DataFrame, points: DataFrame, bands: Mapping[str, Band], most_probes: int):
+    def __init__(self, probes: DataFrame, points: DataFrame, bands: Mapping[str, Band], most_rows: int):
         self.bands = bands
         self.probe_columns = probes.drop("_cell").columns
         block_rows = BLOCK_ROWS.of(probes)
         self.probes = _cut(probes, "", bands, block_rows, "_block")
         self.points = _cut(points, "match_", bands, block_rows, "_tile")
-        self.n_salts = most_probes // block_rows // max(isqrt(CELL_PAIRS.of(probes)), 1) + 1
+        self.n_salts = most_rows // block_rows // max(isqrt(CELL_PAIRS.of(probes)), 1) + 1
 
     def pairs(self) -> DataFrame:
         """Every matching pair. The fixed partition count keeps this large output spread out."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.vectors import euclidean_distance, numbered, vector_columns
 from starsieve.operators.shapes.pca import cluster_pca, with_scores
 from starsieve.operators.shapes.profile import cluster_moments
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary
 from starsieve.workspace import materialize
 
 # Fewer points than this do not show a shape.
@@ -48,9 +48,10 @@ def name_shapes(points: DataFrame, by: str) -> DataFrame:
     * ``corner_score``: how far the body is from round once its three main axes are scaled alike.
     """
     axes = vector_columns(points)
-    moments = materialize(cluster_moments(points, by))
-    is_near = euclidean_distance(axes, numbered("c", len(axes))) <= F.expr(f"{_STRAY_DISTANCE} * sqrt(scatter / n_points)")
-    body = attach_summary(points, moments, [by], "n_points").where(is_near).select(by, *axes)
+    moments = Summary(cluster_moments(points, by), "n_points")
+    reach = F.expr(f"{_STRAY_DISTANCE} * sqrt(scatter / n_points)")
+    is_near = euclidean_distance(axes, numbered("c", len(axes))) <= reach
+    body = moments.attach(points, [by]).where(is_near).select(by, *axes)
 
     pcs = materialize(cluster_pca(body, by))
     spectrum = pcs.selectExpr(
@@ -61,7 +62,7 @@ def name_shapes(points: DataFrame, by: str) -> DataFrame:
     )
     evidence = spectrum.join(_outline(with_scores(body, pcs, by, range(3)), by), by)
     return (
-        moments.select(by, "n_points")
+        moments.table.select(by, "n_points")
         .join(evidence, by, "left")
         .selectExpr(by, f"{_shape_sql()} AS shape", f"* EXCEPT ({by})")
     )

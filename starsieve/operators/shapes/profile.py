@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import bin_sql, double_sql
 from starsieve.functions.vectors import euclidean_distance, numbered, squared_distance_sql, vector_columns
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary, attach_summary
 from starsieve.workspace import materialize
 
 # Distances, and differences between distances, below this are rounding noise.
@@ -114,19 +114,20 @@ def distance_histogram(points: DataFrame, by: str, bins: int = 30) -> DataFrame:
     When all distances are the same, the bins span half a unit either way and the middle one is full.
     """
     distances = materialize(center_points(points, by).select(by, "distance"))
-    ranges = materialize(
+    ranges = Summary(
         distances.groupBy(by)
         .agg(F.expr("count(*) AS n"), F.expr("min(distance) AS near"), F.expr("max(distance) AS far"))
-        .selectExpr(by, "n", "near", "far", f"far - near < {_NEGLIGIBLE} AS is_flat")
-        .selectExpr(by, "n", "is_flat", "IF(is_flat, near - 0.5D, near) AS low", "IF(is_flat, near + 0.5D, far) AS high")
+        .selectExpr("*", f"far - near < {_NEGLIGIBLE} AS is_flat")
+        .selectExpr("*", "IF(is_flat, near - 0.5D, near) AS low", "IF(is_flat, near + 0.5D, far) AS high"),
+        "n",
     )
     counts = (
-        attach_summary(distances, ranges, [by], "n")
+        ranges.attach(distances, [by])
         .groupBy(by, F.expr(f"IF(is_flat, {bins // 2}, {bin_sql('distance', 'low', 'high', bins)}) AS bin_no"))
         .count()
     )
     return (
-        ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
+        ranges.table.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
         .join(counts, [by, "bin_no"], "left")
         .selectExpr(
             by,

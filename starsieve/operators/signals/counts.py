@@ -7,6 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.numeric import double_sql
 from starsieve.operators.matching import CellJoin, Tolerances, within_tolerance
 from starsieve.operators.matching.bands import as_bands, home_cell, reached_cells
 from starsieve.operators.ordering import top_ranked
@@ -123,6 +124,28 @@ def source_peaks(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> Dat
     return time_span(best.where("best.signal_id = signal_id").drop("best"))
 
 
+def source_significance(
+    peaks: DataFrame, signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES, widening: float = 5.0
+) -> DataFrame:
+    """Adds to :func:`source_peaks` how far each peak stands out from the detections around it.
+
+    ``n_background`` counts those in a box ``widening`` times as wide that do not match the peak, and
+    ``n_expected`` scales that to the peak's own box. ``signal_to_noise`` is the excess over its
+    Poisson error.
+    """
+    if widening <= 1:
+        raise ValueError("The background box must be wider than the tolerances.")
+    wider = {axis: widening * tolerance for axis, tolerance in tolerances.items()}
+    scale = double_sql(1 / (widening ** len(tolerances) - 1))
+    return (
+        CellJoin(materialize(peaks), signals.selectExpr(*tolerances, "1L AS n_signals"), wider)
+        .summary({"n_around": ("sum", "n_signals")})
+        .selectExpr(*peaks.columns, "n_around - n_neighbors AS n_background")
+        .selectExpr("*", f"{scale} * n_background AS n_expected")
+        .selectExpr("*", f"(n_neighbors - n_expected) / sqrt(n_neighbors + {scale} * n_expected) AS signal_to_noise")
+    )
+
+
 def flag_isolated(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> DataFrame:
     """Adds ``is_isolated``, true for a signal that matches nothing but itself."""
     signals = materialize(signals)

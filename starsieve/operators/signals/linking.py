@@ -75,6 +75,25 @@ def linked_sources(signals: DataFrame, tolerances: Mapping[str, float] = TOLERAN
     )
 
 
+def source_drift(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
+    """One row per linked source of several signals: its size, its reach in frequency and time, and its drift.
+
+    ``drift_rate`` is the least-squares slope of frequency over time, null without two different times.
+    """
+    signals = materialize(signals)
+    return (
+        signals.join(linked_sources(signals, tolerances).where("source_size > 1"), "signal_id")
+        .groupBy("source_id", "source_size")
+        .agg(
+            F.expr("min(frequency) AS lowest_frequency"),
+            F.expr("max(frequency) AS highest_frequency"),
+            F.expr("min(t) AS first_t"),
+            F.expr("max(t) AS last_t"),
+            F.expr("IF(min(t) < max(t), regr_slope(frequency, t), NULL) AS drift_rate"),
+        )
+    )
+
+
 def _clique_side(tolerance: float) -> float:
     """The largest power of two below the tolerance. Powers of two keep all clique arithmetic exact."""
     return 2.0 ** (frexp(nextafter(tolerance, 0))[1] - 1)

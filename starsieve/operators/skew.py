@@ -14,20 +14,40 @@ from starsieve.workspace import materialize
 SALT_SHARES = 16384
 
 
+class Summary:
+    """A table with one row per group, computed once and measured, to be joined back to the groups' rows.
+
+    A small summary is broadcast, so the rows stay where they are. A large one is joined by shuffle,
+    and its ``size`` column, the number of rows in each group, tells which groups to spread out.
+    """
+
+    def __init__(self, table: DataFrame, size: str):
+        self.table, self.size = materialize(table), size
+        n_bytes, self.n_rows = self.table.selectExpr(f"sum({_row_bytes_sql(table)})", f"sum({size})").first()
+        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES.of(table)
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        keys = list(keys)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), keys, how)
+
+        share = self.n_rows // SALT_SHARES + 1
+        n_salts = f"greatest(ceil({self.size} / {share}), 1)"
+        hot = self.table.where(f"{self.size} > {share}").selectExpr(*keys, f"{n_salts} AS _n_salts")
+        salted_rows = (
+            rows.join(F.broadcast(hot), keys, "left")
+            .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_n_salts", F.lit(1))))
+            .drop("_n_salts")
+        )
+        copies = self.table.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+        return salted_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Joins a table with one row per group back to the rows of its groups.
-
-    The summary is computed once and measured. A small one is broadcast, so the rows stay where
-    they are. A large one is joined by shuffle, and its ``size`` column, the number of rows in each
-    group, tells which groups to spread over several tasks.
-    """
-    summary = materialize(summary)
-    n_bytes, n_rows = summary.selectExpr(f"sum({_row_bytes_sql(summary)})", f"sum({size})").first()
-    if (n_bytes or 0) <= BROADCAST_BYTES.of(summary):
-        return rows.join(F.broadcast(summary), list(keys), how)
-    return _salted_join(rows, summary, list(keys), size, how, share=n_rows // SALT_SHARES + 1)
+    """Joins a :class:`Summary` that is needed only once."""
+    return Summary(summary, size).attach(rows, keys, how)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -37,20 +57,6 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES.of(df) else df
 
 
-def _salted_join(
-    rows: DataFrame, summary: DataFrame, keys: list[str], size: str, how: str, share: int
-) -> DataFrame:
-    n_salts = f"greatest(ceil({size} / {share}), 1)"
-    hot = summary.where(f"{size} > {share}").selectExpr(*keys, f"{n_salts} AS _n_salts")
-    salted_rows = (
-        rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_n_salts", F.lit(1))))
-        .drop("_n_salts")
-    )
-    copies = summary.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
-    return salted_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
 def _row_bytes_sql(df: DataFrame) -> str:
     return " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)])
 

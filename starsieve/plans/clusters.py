@@ -10,6 +10,7 @@ from starsieve.operators.clustering.assignment import assign_clusters, cluster_m
 from starsieve.operators.clustering.centers import Centers
 from starsieve.operators.clustering.quality import cluster_totals, clustering_cost, silhouette
 from starsieve.operators.shapes import geometry
+from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.views import scatter_view
 from starsieve.plans.staging import as_text_files
@@ -73,6 +74,11 @@ def cluster_shape_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def cluster_shape_naming(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shape of each trimmed cluster, with the evidence for it, in place of a look at its plots."""
+    return name_shapes(materialize(_trimmed_clusters(spark, sf_dir)), "cluster_no")
+
+
 def cluster_summary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publishes each trimmed cluster's centroid and variance shares, and returns them as read back."""
     path = scratch_folder(spark, "cluster-summary")
@@ -96,14 +102,18 @@ def kmeans_fit(spark: SparkSession, sf_dir: str, k: int = 6) -> DataFrame:
 
 def kmeans_cost_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The centres and total cost for k = 1 to 14: the elbow curve from which k is chosen."""
-    points = materialize(_cloud(spark, sf_dir))
     return (
-        kmeans.kmeans_cost_curve(points, kmeans.fit_kmeans_range(points, kmeans.ELBOW_KS))
+        _cost_curve(spark, sf_dir)
         .selectExpr("*", "inline(centers)")
         .selectExpr("k", "cluster_no", *unpack_sql("center", "c", POINT_WIDTH), "n_total", "total_cost")
     )
 
 
+def kmeans_elbow(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each further cluster saves, with the k at which the cost curve bends marked as its elbow."""
+    return kmeans.mark_elbow(_cost_curve(spark, sf_dir).select("k", "total_cost"))
+
+
 def kmeans_refine_centers(spark: SparkSession, sf_dir: str, center_set: str = "random_6") -> DataFrame:
     """Runs k-means from stored centres until it settles, and says how many rounds that took."""
     points = materialize(_cloud(spark, sf_dir))
@@ -120,6 +130,11 @@ def _trimmed_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_clusters(points_trim_outliers(spark, sf_dir), centers).drop("squared_distance")
 
 
+def _cost_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    points = materialize(_cloud(spark, sf_dir))
+    return kmeans.kmeans_cost_curve(points, kmeans.fit_kmeans_range(points, kmeans.ELBOW_KS))
+
+
 def _center_report(points: DataFrame, centers: Centers) -> DataFrame:
     return cluster_totals(points, {"fitted": centers}).selectExpr(
         "cluster_no", *unpack_sql("center", "c", POINT_WIDTH), "n_points", "cost"

@@ -6,7 +6,7 @@ from starsieve.jobs.plate_gap_fill import fill_plate_gaps
 from starsieve.operators.grids import summaries
 from starsieve.operators.grids.gaps import gap_regions
 from starsieve.operators.grids.relaxation import grid_smooth_repeatedly
-from starsieve.operators.grids.steady import steady_fill
+from starsieve.operators.grids.steady import departure_from_steady_state, steady_fill
 from starsieve.operators.grids.stencil import CELL, grid_smooth, hot_spots
 from starsieve.sources.outputs import write_table
 from starsieve.sources.tables import read_table, table_path
@@ -26,6 +26,11 @@ def plate_steady_fill_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return steady_fill(_cells(spark, sf_dir))
 
 
+def plate_steady_departure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each snapshot still is from the steady field that its border temperatures lead to."""
+    return departure_from_steady_state(_cells(spark, sf_dir))
+
+
 def plate_coverage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each grid is whole: its bounds, repeated rows, missing readings and absent cells."""
     return summaries.coverage(_cells(spark, sf_dir))

@@ -13,7 +13,7 @@ from starsieve.operators.records import IS_OK, parse_signal_lines
 from starsieve.operators.signals import counts
 from starsieve.operators.signals.counts import SITE, TOLERANCES
 from starsieve.operators.signals.estimates import approx_neighbor_counts, nearly_densest_signal
-from starsieve.operators.signals.linking import linked_sources
+from starsieve.operators.signals.linking import linked_sources, source_drift
 from starsieve.operators.signals.periods import pulse_periods
 from starsieve.plans.staging import as_text_files
 from starsieve.sources.outputs import write_table
@@ -66,6 +66,13 @@ def signal_source_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(peaks, scratch_folder(spark, "source-catalogue"))
 
 
+def signal_source_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The signal-to-noise ratio of every density peak against the detections within one degree and MHz."""
+    signals = materialize(_archive(spark, sf_dir))
+    peaks = counts.source_peaks(signals).select("signal_id", *SITE, "n_neighbors")
+    return counts.source_significance(peaks, signals)
+
+
 def signal_pulse_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pulse period of every repeating position and frequency."""
     return pulse_periods(located_signals(read_table(spark, sf_dir, "radio_signals")))
@@ -76,6 +83,11 @@ def signal_linked_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linked_sources(_archive(spark, sf_dir))
 
 
+def signal_source_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How fast each linked source drifts in frequency, in MHz per second."""
+    return source_drift(_archive(spark, sf_dir))
+
+
 def signal_isolated_noise(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores one-off and repeating detections as separate tables, and returns the one-offs."""
     output = scratch_folder(spark, "isolated-noise")

@@ -74,6 +74,17 @@ WHERE n_neighbors >= 2 AND NOT EXISTS (
     FROM counted b WHERE {matches()} AND (-b.n_neighbors, b.signal_id) < (-a.n_neighbors, a.signal_id))
 """
 
+PEAK_SIGNIFICANCE = f"""
+WITH {ARCHIVE}, peaks AS (
+    SELECT a.* EXCLUDE (time_span), count(*) FILTER (NOT ({matches()})) AS n_background
+    FROM ({SOURCE_PEAKS}) a JOIN signals b ON {matches("1")}
+    GROUP BY ALL
+)
+SELECT *, n_background / 124 AS n_expected,
+       (n_neighbors - n_expected) / sqrt(n_neighbors + n_background / 124 / 124) AS signal_to_noise
+FROM peaks
+"""
+
 ISOLATED_SIGNALS = f"{_PER_SIGNAL} SELECT signal_id, {_SITE}, t FROM counted WHERE n_neighbors = 1"
 
 MERGED_COUNTS = f"""{_PER_SIGNAL}
@@ -105,6 +116,15 @@ SELECT signal_id, min(origin) AS source_id, count(*) OVER (PARTITION BY min(orig
 FROM reached GROUP BY signal_id
 """
 
+SOURCE_DRIFT = f"""
+WITH {ARCHIVE}
+SELECT source_id, source_size, min(frequency) AS lowest_frequency, max(frequency) AS highest_frequency,
+       min(t) AS first_t, max(t) AS last_t, CASE WHEN first_t < last_t THEN regr_slope(frequency, t) END AS drift_rate
+FROM signals JOIN ({LINKED_SOURCES}) USING (signal_id)
+WHERE source_size > 1
+GROUP BY source_id, source_size
+"""
+
 ARCHIVE_MATCHES = f"""
 WITH {ARCHIVE}, pairs AS (
     SELECT a.file_id, a.line_no, b.signal_id,

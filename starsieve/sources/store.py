@@ -23,6 +23,10 @@ class Table(NamedTuple):
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, version long"
+
 
 class _Commit(NamedTuple):
     version: int
@@ -52,11 +56,11 @@ class Store:
         """Adds rows to the tables as one new version, by default the next. A repeated version is skipped."""
         last = self.version
         if version is None or version > last:
-            self._write(rows, last + 1 if version is None else version, "delta")
+            self._write_new(rows, last + 1 if version is None else version, "delta")
 
     def replace(self, rows: Mapping[str, DataFrame]) -> None:
         """Makes these rows the whole content of the tables, as one new version."""
-        self._write(rows, self.version + 1, "base")
+        self._write_new(rows, self.version + 1, "base")
 
     def compact(self) -> None:
         """Rewrites the current rows in one piece, so that readers no longer need earlier commits."""
@@ -70,11 +74,10 @@ class Store:
         It must keep or drop all rows of a key together.
         """
         table = self.tables[name]
-        schema = f"{table.schema}, version long"
         folders = [f"{self.path}/{name}/{commit.name}" for commit in self._live_commits()]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+            return self.spark.createDataFrame([], table.stored_schema).limit(0)
+        rows = self.spark.read.schema(table.stored_schema).option("recursiveFileLookup", "true").parquet(*folders)
         if narrow:
             rows = narrow(rows)
         if not table.keys or len(folders) == 1:
@@ -82,14 +85,16 @@ class Store:
         recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("version")))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
+    def _write_new(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
+        self._write({name: df.withColumn("version", F.lit(version)) for name, df in rows.items()}, version, kind)
+
     def _write(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
         commit = _Commit(version, kind, uuid.uuid4().hex)
         for name, table in self.tables.items():
-            df = rows[name] if "version" in rows[name].columns else rows[name].withColumn("version", F.lit(version))
             # Partition values also stay inside the files, so all commits can be read in one scan.
-            df = df.to(StructType.fromDDL(f"{table.schema}, version long"))
             folders = {f"for_{column}": F.col(column) for column in table.partition_by}
-            df.withColumns(folders).write.partitionBy(*folders).parquet(f"{self.path}/{name}/{commit.name}")
+            df = rows[name].to(StructType.fromDDL(table.stored_schema)).withColumns(folders)
+            df.write.partitionBy(*folders).parquet(f"{self.path}/{name}/{commit.name}")
         touch(self.spark, f"{self.path}/commits/{commit.name}")
 
     def _live_commits(self) -> list[_Commit]:

@@ -19,11 +19,10 @@ from starsieve.operators.blocks import sum_over_rows
 from starsieve.operators.clustering.assignment import assign_clusters, within_limits
 from starsieve.operators.clustering.centers import Centers, cluster_sums
 from starsieve.operators.shapes.profile import cluster_moments
-from starsieve.sources.outputs import write_table
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import POINT_WIDTH, usable_points
 from starsieve.streaming.sink import commit_batches
-from starsieve.workspace import materialize, scratch_folder
+from starsieve.workspace import materialize
 
 _COORDINATES = ", ".join(f"{axis} double" for axis in numbered("x", POINT_WIDTH))
 _DAILY_KEYS = ["received_on", "cluster_no"]
@@ -85,12 +84,17 @@ def update_centers_daily(points: DataFrame, start: Centers, output: str, every:
     store = center_store(points.sparkSession, output)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        # Each date needs a pass of its own, which reads only that date's folder.
-        by_date = write_table(batch, scratch_folder(store.spark, "points-by-date"), ["received_on"])
         model = _RunningCenters(store, start)
-        days = [day for (day,) in by_date.select("received_on").distinct().collect()]
-        rows = [model.add(day, by_date.where(F.col("received_on") == day)) for day in sorted(days)]
-        return {"centers": store.spark.createDataFrame(pa.concat_tables(rows)) if rows else store.read("centers").limit(0)}
+        # Each date needs a pass of its own. Sorted, the cache lets a pass skip the other dates.
+        by_date = batch.sortWithinPartitions("received_on").persist()
+        try:
+            days = sorted(day for (day,) in by_date.select("received_on").distinct().collect())
+            rows = [model.add(day, by_date.where(F.col("received_on") == day)) for day in days]
+        finally:
+            by_date.unpersist()
+        if not rows:
+            return {"centers": store.read("centers").limit(0)}
+        return {"centers": store.spark.createDataFrame(pa.concat_tables(rows)).coalesce(1)}
 
     return commit_batches(_dated_points(points), store, changes, every)
 

@@ -7,6 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     because its executors could not see a folder on this machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (configured and urlparse(configured).path not in in_use):
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

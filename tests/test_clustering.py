@@ -10,7 +10,7 @@ from pytest import approx
 
 from starsieve.operators.clustering.assignment import assign_clusters, drop_outliers
 from starsieve.operators.clustering.centers import Centers, nearest_center
-from starsieve.operators.clustering.kmeans import fit_kmeans
+from starsieve.operators.clustering.kmeans import fit_kmeans, fit_kmeans_range, kmeans_cost_curve, mark_elbow
 from starsieve.operators.clustering.quality import silhouette
 from starsieve.plans import clusters
 from starsieve.plans.clusters_sql import LABELLED_POINTS
@@ -114,6 +114,19 @@ def test_every_point_of_the_cost_curve_is_near_the_best_found(spark, tables, clo
         assert rows.total_cost.max() <= 1.15 * lowest_cost_found(points, k)
 
 
+def test_the_elbow_is_at_the_number_of_planted_clusters(spark):
+    rng = np.random.default_rng(0)
+    points = point_table(spark, {i: rng.normal(rng.uniform(0, 100, 6), 2, (20 + 30 * i, 6)) for i in range(5)})
+    curve = mark_elbow(kmeans_cost_curve(points, fit_kmeans_range(points, range(1, 9))))
+    assert [row.k for row in curve.where("is_elbow").collect()] == [5]
+
+
+def test_the_elbow_query_marks_the_sharpest_fall_in_savings(spark, tables):
+    curve = fetch(clusters.kmeans_elbow(spark, tables)).set_index("k").sort_index()
+    np.testing.assert_allclose(curve.saving, -curve.total_cost.pct_change())
+    assert curve.index[curve.is_elbow].tolist() == [curve.saving.diff(-1).idxmax()]
+
+
 def test_the_geometry_report_follows_from_its_centres(spark, tables, sql):
     report = fetch(clusters.cluster_geometry_job(spark, tables)).sort_values(["cluster_no", "i"])
     points = matrix(sql(f"FROM ({PARSED_POINT_LINES}) WHERE status = 'ok'"))

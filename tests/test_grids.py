@@ -66,7 +66,7 @@ def test_smoothing_history(spark, tables, grids, either_route):
     assert_rows(plates.plate_smoothing_history(spark, tables), rows)
 
 
-def test_gap_regions(spark, tables, grids):
+def test_gap_regions(spark, tables, grids, either_route):
     rows = [
         (*key, *min(gap), len(gap), len({r for r, _ in gap}), len({c for _, c in gap}), len(rim))
         for key, grid in grids
@@ -85,6 +85,17 @@ def test_steady_fill_is_within_its_bound(spark, tables, grids, either_route):
     assert_rows(plates.plate_steady_fill_approx(spark, tables), rows, atol=0.01)
 
 
+def test_departure_from_the_steady_state(spark, tables, grids):
+    rows = []
+    for key, grid in grids:
+        border = {cell: nan if len(neighbors(grid, cell)) == 4 else value for cell, value in grid.items()}
+        solved = (zip(gap, steady_field(border, gap)) for gap, rim in gaps_of(border) if rim)
+        misses = np.array([grid[cell] - value for field in solved for cell, value in field if not isnan(grid[cell])])
+        if len(misses):
+            rows.append((*key, len(misses), misses.mean(), np.abs(misses).mean(), np.abs(misses).max()))
+    assert_rows(plates.plate_steady_departure(spark, tables), rows, atol=0.01)
+
+
 @pytest.mark.parametrize(("height", "width"), [(90, 120), (1, 1500)])
 def test_steady_fill_restores_a_linear_field_across_a_wide_gap(spark, height, width):
     plate = linear_plate(spark, height, width, lambda r, c: 0 < c < width - 1 and (height == 1 or 0 < r < height - 1))

@@ -14,7 +14,8 @@ from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import cluster_pca, cluster_svd
 from starsieve.operators.shapes.profile import distance_histogram, sphere_radius
 from starsieve.operators.shapes.views import scatter_sample
-from starsieve.plans import objects
+from starsieve.plans import clusters, objects
+from starsieve.plans.clusters_sql import IS_KEPT, LABELLED_POINTS
 from starsieve.plans.objects_sql import CENTERED_POINTS, CENTROIDS, OBJECT_POINTS
 from tests.awkward_rows import BOX, CENTRE, LINE, SHELL
 from tests.support import assert_same_rows, fetch, matrix, physical_plan, point_table
@@ -116,6 +117,13 @@ def test_every_object_gets_a_name(spark, tables, sql):
     assert set(named["shape"]) <= {*SHAPES, "unknown"}
 
 
+def test_every_cluster_gets_a_name(spark, tables, sql):
+    named = fetch(clusters.cluster_shape_naming(spark, tables))
+    kept = sql(f"{LABELLED_POINTS} SELECT cluster_no FROM labelled WHERE center_set = 'rough_6' AND {IS_KEPT}")
+    assert dict(zip(named.cluster_no, named.n_points)) == kept.cluster_no.value_counts().to_dict()
+    assert set(named["shape"]) <= {*SHAPES, "unknown"}
+
+
 def test_percentiles_are_within_one_point_in_rank(spark, tables, sql):
     distances = {key: np.sort(rows.distance) for key, rows in sql(CENTERED_POINTS).groupby("object_id")}
     found = objects.object_distance_quantiles_approx(spark, tables).collect()
