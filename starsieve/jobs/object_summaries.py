@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.functions.vectors import numbered
 from starsieve.operators.shapes.profile import cluster_moments, merge_moments
-from starsieve.operators.skew import broadcast_if_small
+from starsieve.operators.skew import broadcast_if_small, within_range_of
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import POINT_WIDTH
 from starsieve.workspace import materialize
@@ -31,9 +31,8 @@ def merge_object_points(store: Store, points: DataFrame) -> None:
     if store.version >= 0:
         points = materialize(points)
         # Ids follow arrival, so their range lets Parquet skip most of the stored ids.
-        lowest, highest = points.selectExpr("min(point_id)", "max(point_id)").first()
-        merged = store.read("merged_ids")
-        points = points.join(merged.where(merged["point_id"].between(lowest, highest)), "point_id", "left_anti")
+        merged = within_range_of(store.read("merged_ids"), points, {"point_id": 0})
+        points = points.join(merged, "point_id", "left_anti")
     points = materialize(points)
     if points.isEmpty():
         return

@@ -57,10 +57,10 @@ def fit_kmeans_range(
     if not len(candidates):
         return {k: Fit(Centers.numbered(candidates), 0) for k in ks}
     with _blocks_of(points) as blocks:
-        sums = blocks.sum(lambda block: cluster_sums(block, candidates)).reshape(len(candidates), -1)
+        (sums,) = _sums_of_each(blocks, [candidates])
         stand_ins, weights = candidates + mean_shifts(sums), sums[:, 0]
         starts = [_best_start(stand_ins, weights, k, np.random.default_rng([seed, k])) for k in ks]
-        return dict(zip(ks, _settle(blocks, starts, tol, max_iter)))
+        return dict(zip(ks, _settle(blocks, starts, tol, max_iter, spares=candidates)))
 
 
 def refine_centers(points: DataFrame, start: Centers, tol: float = TOLERANCE, max_iter: int = MAX_ROUNDS) -> Fit:
@@ -102,27 +102,36 @@ def _blocks_of(points: DataFrame) -> Blocks:
     return Blocks(spread, vector_columns(points), BLOCK_ROWS.of(points))
 
 
-def _settle(blocks: Blocks, starts: Sequence[Centers], tol: float, max_iter: int) -> list[Fit]:
-    """Lloyd's rounds. One pass over the blocks serves all centre sets that are still moving."""
+def _settle(
+    blocks: Blocks, starts: Sequence[Centers], tol: float, max_iter: int, spares: np.ndarray | None = None
+) -> list[Fit]:
+    """Lloyd's rounds. One pass over the blocks serves all centre sets that are still moving.
+
+    A centre without points stays, or jumps to the remotest of the ``spares`` if there are any.
+    """
     fits = [Fit(start, 0) for start in starts]
     moving = list(range(len(fits)))
-    for rounds in range(1, max_iter + 1):
-        if not moving:
-            break
-        shifts = _shifts_to_means(blocks, [fits[i].centers.coordinates for i in moving])
-        for i, shift in zip(moving, shifts):
+    while moving and fits[moving[0]].rounds < max_iter:
+        all_sums = _sums_of_each(blocks, [fits[i].centers.coordinates for i in moving])
+        for i, sums in zip(list(moving), all_sums):
             numbers, coordinates = fits[i].centers
-            fits[i] = Fit(Centers(numbers, coordinates + shift), rounds)
-        moving = [i for i, shift in zip(moving, shifts) if np.linalg.norm(shift, axis=1).max() > tol]
+            moved = coordinates + mean_shifts(sums)
+            if spares is not None and not sums[:, 0].all():
+                moved[sums[:, 0].argmin()] = spares[squared_distances(spares, moved).min(axis=1).argmax()]
+            fits[i] = Fit(Centers(numbers, moved), fits[i].rounds + 1)
+            if np.linalg.norm(moved - coordinates, axis=1).max() <= tol:
+                moving.remove(i)
     return fits
 
 
-def _shifts_to_means(blocks: Blocks, center_sets: list[np.ndarray]) -> list[np.ndarray]:
-    sums = blocks.sum(lambda block: np.concatenate([cluster_sums(block, centers) for centers in center_sets]))
-    if sums is None:
-        return [np.zeros_like(centers) for centers in center_sets]
+def _sums_of_each(blocks: Blocks, center_sets: list[np.ndarray]) -> list[np.ndarray]:
+    """:func:`cluster_sums` over all blocks, for each of the centre sets."""
+
+    def measure(block: np.ndarray) -> np.ndarray:
+        return np.concatenate([cluster_sums(block, centers) for centers in center_sets])
+
     ends = np.cumsum([len(centers) for centers in center_sets])
-    return np.split(mean_shifts(sums.reshape(ends[-1], -1)), ends[:-1])
+    return np.split(blocks.sum(measure).reshape(ends[-1], -1), ends[:-1])
 
 
 def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
@@ -133,15 +142,15 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
     """
     axes = vector_columns(points)
     candidates = np.empty((0, len(axes)))
-    passes = 0
+    n_draws, passes = max(_DRAWS_PER_PASS, 2 * k), 0
     while passes < _DRAW_PASSES or len(candidates) < k:
         weighted = points.withColumn("squared_distance", F.lit(1.0))
         if passes:
             weighted = assign_clusters(points, Centers.numbered(candidates))
         uniform = f"(shiftrightunsigned(xxhash64({seed}L, {passes}, {', '.join(points.columns)}), 11) + 1) / {2**53}D"
         clock = F.expr(f"try_divide(-ln({uniform}), squared_distance) AS clock")
-        first = weighted.select(F.array(*axes), clock).orderBy(F.asc_nulls_last("clock"))
-        drawn = [point for point, rang in first.take(max(_DRAWS_PER_PASS, 2 * k)) if rang is not None]
+        first = weighted.select(F.array(*axes), clock).orderBy(F.asc_nulls_last("clock")).limit(n_draws)
+        drawn = [point for point, _ in first.where("clock IS NOT NULL").collect()]
         if not drawn:
             break
         candidates = np.unique(np.vstack([candidates, drawn]), axis=0)

@@ -101,7 +101,8 @@ def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
     while bound > max_error:
         # One more cell of halo lets a tile also work out the residuals after its last sweep.
         tiles = pack_tiles(cells, _EQUATION + _STATE, halo=n_sweeps + 1)
-        cells = materialize(tiles.mapInArrow(partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk), schema))
+        sweep = partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk)
+        cells = materialize(tiles.mapInArrow(sweep, schema))
         peaks = cells.selectExpr(*(f"max(abs({name}))" for name in ("value", "steps", *_RESIDUALS))).first()
         longest_walk, bound = peaks[1], _error_bound(*peaks)
     return cells.select(*CELL, "value")

@@ -15,7 +15,7 @@ from starsieve.operators.matching.bands import (
     within_tolerance,
 )
 from starsieve.operators.matching.crowded import CrowdedCells
-from starsieve.operators.skew import Summary, broadcast_if_small
+from starsieve.operators.skew import Summary, attach_summary
 from starsieve.settings import CELL_PAIRS
 
 # The census sees about this many rows of a cell that is just full enough to be split.
@@ -141,8 +141,9 @@ def tolerance_join(left: DataFrame, right: DataFrame, tolerances: Tolerances) ->
 def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The points in cells that some probe reaches: a cheap superset of all the probes' matches."""
     bands = as_bands(tolerances)
-    cells = broadcast_if_small(probes.select(F.explode(reached_cells(bands)).alias("_cell")).distinct())
-    return points.join(cells, home_cell(bands) == F.col("_cell"), "left_semi")
+    cells = probes.select(F.explode(reached_cells(bands)).alias("_cell")).groupBy("_cell").count()
+    placed = points.withColumn("_cell", home_cell(bands))
+    return attach_summary(placed, cells, ["_cell"], "count").select(*points.columns)
 
 
 def _set_apart(rows: DataFrame, crowded: Summary) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,7 @@ def _by_aggregates(points: DataFrame, by: str, axes: list[str]) -> DataFrame:
     triangle = ", ".join(
         f"var_samp({a})" if a == b else f"covar_samp({a}, {b})" for a, b in combinations_with_replacement(axes, 2)
     )
-    # Rounding can leave equal points a tiny variance, so equality is judged by their fingerprints.
+    # Rounding can leave equal points a tiny variance, so equality is decided by their fingerprints.
     return (
         points.withColumn("_fingerprint", F.xxhash64(*axes))
         .groupBy(by)

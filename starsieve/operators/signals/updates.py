@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starsieve.operators.matching import CellJoin, Tolerances, near_any
 from starsieve.operators.matching.bands import as_bands
 from starsieve.operators.signals.counts import SITE
+from starsieve.operators.skew import within_range_of
 from starsieve.workspace import materialize
 
 _SIGNAL = ("signal_id", *SITE, "t")
@@ -13,7 +14,7 @@ _SIGNAL = ("signal_id", *SITE, "t")
 def counts_near(counts: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Narrows stored counts to those near enough to match an arrival, or to be matched by one."""
     either_way = {axis: max(map(abs, band)) for axis, band in as_bands(tolerances).items()}
-    return near_any(counts, arrivals, either_way)
+    return near_any(within_range_of(counts, arrivals, either_way), arrivals, either_way)
 
 
 def count_updates(nearby: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins between a large table and a smaller one that stay balanced when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES.of(df) else df
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, margins: Mapping[str, float]) -> DataFrame:
+    """The rows within a margin of the range that ``others`` cover, on each of the named columns.
+
+    The bounds are literals, so a Parquet scan skips the files and row groups outside them.
+    """
+    ranges = others.select(*(F.array(F.min(name), F.max(name)) for name in margins)).first()
+    for (name, margin), (lowest, highest) in zip(margins.items(), ranges):
+        if lowest is None:
+            return rows.limit(0)
+        rows = rows.where(F.col(name).between(lowest - margin, highest + margin))
+    return rows
+
+
 def _row_bytes_sql(df: DataFrame) -> str:
     return " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)])
 

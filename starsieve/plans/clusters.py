@@ -1,4 +1,4 @@
-"""Queries that cluster the unlabelled point cloud, or judge and measure stored clusterings of it."""
+"""Queries that cluster the unlabelled point cloud, or score and measure stored clusterings of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -46,7 +46,8 @@ SILHOUETTES = f"""{LABELLED_POINTS}, clusters AS (
            {each("var_pop(x#)", 6, " + ")} AS spread
     FROM labelled GROUP BY ALL
 ), remoteness AS (
-    SELECT *, {each("pow(x# - m#, 2)", 6, " + ")} + spread AS mean_squared FROM labelled JOIN clusters USING (center_set)
+    SELECT *, {each("pow(x# - m#, 2)", 6, " + ")} + spread AS mean_squared
+    FROM labelled JOIN clusters USING (center_set)
 ), scores AS (
     SELECT center_set, point_id, count(*) AS n_used,
            min(mean_squared * n / nullif(n - 1, 0)) FILTER (cluster_no = other_no) AS a,

@@ -63,7 +63,8 @@ def object_explained_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def object_intrinsic_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many dimensions each object needs to keep 95% of its variance."""
-    return pca.intrinsic_dimension(_components(spark, sf_dir)).select(_BY, "n_points", "n_dimensions", "explained_share")
+    dimensions = pca.intrinsic_dimension(_components(spark, sf_dir))
+    return dimensions.select(_BY, "n_points", "n_dimensions", "explained_share")
 
 
 def object_orientation_angles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starsieve.operators.grids.summaries import (
     snapshot_changes,
     snapshot_pairs,
 )
-from starsieve.operators.skew import broadcast_if_small
+from starsieve.operators.skew import broadcast_if_small, within_range_of
 from starsieve.sources.store import Store, Table
 from starsieve.streaming.sink import commit_batches
 from starsieve.workspace import materialize
@@ -44,7 +44,9 @@ def settling_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, _SETTLING_TABLES)
 
 
-def track_settling(cells: DataFrame, output: str, tol: float = SETTLED_CHANGE, every: str | None = None) -> StreamingQuery:
+def track_settling(
+    cells: DataFrame, output: str, tol: float = SETTLED_CHANGE, every: str | None = None
+) -> StreamingQuery:
     """Publishes the snapshot at which each plate first changed by no more than ``tol``.
 
     A late strip can raise a change, and a late snapshot can come between two that were compared.
@@ -66,9 +68,8 @@ def track_settling(cells: DataFrame, output: str, tol: float = SETTLED_CHANGE, e
             )
         )
         known = batch.where(IS_KNOWN).select(*CELL, "temperature")
-        compared = snapshot_changes(
-            known.unionByName(store.read("known_cells").drop("version")), snapshot_pairs(grids, only="is_touched")
-        )
+        earlier = within_range_of(store.read("known_cells").drop("version"), arrived, {"plate_id": 0})
+        compared = snapshot_changes(known.unionByName(earlier), snapshot_pairs(grids, only="is_touched"))
         grids = materialize(
             grids.join(compared, list(GRID), "left").selectExpr(
                 *GRID, "n_rows", "IF(previous_no IS NULL, stored_change, max_change) AS max_change"

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starsieve.functions.vectors import numbered, vector_columns
 from starsieve.jobs.object_summaries import MOMENT_FIELDS
 from starsieve.operators.arrays import matrix_to_lists
-from starsieve.operators.blocks import sum_over_rows
+from starsieve.operators.blocks import Blocks
 from starsieve.operators.clustering.assignment import assign_clusters, within_limits
 from starsieve.operators.clustering.centers import Centers, cluster_sums
 from starsieve.operators.shapes.profile import cluster_moments
+from starsieve.settings import BLOCK_ROWS
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import POINT_WIDTH, usable_points
 from starsieve.streaming.sink import commit_batches
@@ -84,17 +85,15 @@ def update_centers_daily(points: DataFrame, start: Centers, output: str, every:
     store = center_store(points.sparkSession, output)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        model = _RunningCenters(store, start)
-        # Each date needs a pass of its own. Sorted, the cache lets a pass skip the other dates.
-        by_date = batch.sortWithinPartitions("received_on").persist()
-        try:
-            days = sorted(day for (day,) in by_date.select("received_on").distinct().collect())
-            rows = [model.add(day, by_date.where(F.col("received_on") == day)) for day in days]
-        finally:
-            by_date.unpersist()
-        if not rows:
+        batch = materialize(batch)
+        days = sorted(day for (day,) in batch.select("received_on").distinct().collect())
+        if not days:
             return {"centers": store.read("centers").limit(0)}
-        return {"centers": store.spark.createDataFrame(pa.concat_tables(rows)).coalesce(1)}
+        model = _RunningCenters(store, start)
+        numeric = batch.withColumn("day_no", F.unix_date("received_on"))
+        with Blocks(numeric, ["day_no", *vector_columns(batch)], BLOCK_ROWS.of(batch)) as blocks:
+            rows = pa.concat_tables([model.add(day, blocks) for day in days])
+        return {"centers": store.spark.createDataFrame(rows).coalesce(1)}
 
     return commit_batches(_dated_points(points), store, changes, every)
 
@@ -131,14 +130,14 @@ class _RunningCenters:
             self.day, self.sizes = date.min, np.zeros(len(start.numbers), dtype=np.int64)
             self.before = self.after = start.coordinates
 
-    def add(self, day: date, points: DataFrame) -> pa.Table:
-        """Takes in some points of one date, and returns that date's rows."""
+    def add(self, day: date, blocks: Blocks) -> pa.Table:
+        """Takes in one date's points from blocks of day number and coordinates, and returns its rows."""
         if day < self.day:
             raise ValueError(f"Points of {day} arrived after those of {self.day}.")
         if day > self.day:
             self.day, self.before = day, self.after
-        before = self.before
-        sums = sum_over_rows(points, vector_columns(points), lambda block: cluster_sums(block, before))
+        before, day_no = self.before, (day - date(1970, 1, 1)).days
+        sums = blocks.sum(lambda block: cluster_sums(block[block[:, 0] == day_no, 1:], before))
         counts, _, offsets = np.hsplit(sums.reshape(len(before), -1), [1, 2])
         self.sizes = self.sizes + counts.ravel().astype(np.int64)
         self.after = self.after + (counts * (before - self.after) + offsets) / np.maximum(self.sizes, 1)[:, None]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,4 +39,4 @@ def in_date_order(table: DataFrame, timestamp: str, parts: int = DELIVERIES) ->
         return [table]
     days = timedelta((last - first).days // parts + 1)
     starts = [F.lit(first + i * days).cast(table.schema[timestamp].dataType) for i in range(parts + 1)]
-    return [table.where((F.col(timestamp) >= start) & (F.col(timestamp) < end)) for start, end in zip(starts, starts[1:])]
+    return [table.where((F.col(timestamp) >= start) & (F.col(timestamp) < end)) for start, end in pairwise(starts)]

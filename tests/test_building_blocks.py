@@ -25,7 +25,8 @@ def skewed(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path), {"state": Table("key long, value string", keys=["key"]), "log": Table("key long")})
+    tables = {"state": Table("key long, value string", keys=["key"]), "log": Table("key long")}
+    return Store(spark, str(tmp_path), tables)
 
 
 def entries(store: Store, *rows: tuple[int, str]) -> dict:

@@ -51,7 +51,8 @@ def test_ties_go_to_the_lowest_cluster_number(spark, n_centers, uses_python):
     labelled = assign_clusters(point_table(spark, {0: points}), Centers(np.arange(n_centers) * 10, centers))
     assert ("ArrowEvalPython" in physical_plan(labelled)) == uses_python
     labels, costs = nearest(points, centers)
-    assert labelled.orderBy("point_id").select("cluster_no", "squared_distance").collect() == list(zip(labels * 10, costs))
+    found = labelled.orderBy("point_id").select("cluster_no", "squared_distance").collect()
+    assert found == list(zip(labels * 10, costs))
 
 
 def test_only_the_first_three_axes_have_limits(spark):

@@ -20,7 +20,8 @@ CELL_SCHEMA = "plate_id long, snapshot_no long, r int, c int, temperature double
 
 def linear_plate(spark, height: int, width: int, is_missing=lambda r, c: False):
     cells = product(range(height), range(width))
-    return spark.createDataFrame([(1, 1, r, c, None if is_missing(r, c) else 1.0 + r + 3 * c) for r, c in cells], CELL_SCHEMA)
+    rows = [(1, 1, r, c, None if is_missing(r, c) else 1.0 + r + 3 * c) for r, c in cells]
+    return spark.createDataFrame(rows, CELL_SCHEMA)
 
 
 @pytest.fixture(scope="module")

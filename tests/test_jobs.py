@@ -58,7 +58,8 @@ def test_cluster_geometry_fits_before_it_cuts_outliers(spark, run, tmp_path):
 
 
 def test_regression_quarantines_unequal_files_and_bad_pairs(run, tmp_path):
-    files = {"x/1.csv": "1,2\n3,oops\n5,6\n\n7,8\n", "y/1.csv": "\n1\n2\n3\n4\n", "x/2.csv": "1,2\n3,4\n", "y/2.csv": "1\n"}
+    files = {"x/1.csv": "1,2\n3,oops\n5,6\n\n7,8\n", "y/1.csv": "\n1\n2\n3\n4\n"}
+    files |= {"x/2.csv": "1,2\n3,4\n", "y/2.csv": "1\n"}
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
@@ -80,7 +81,8 @@ def test_a_second_summary_replaces_the_first(spark, tmp_path):
         points = point_table(spark, groups).withColumnRenamed("label", "cluster_no")
         write_cluster_summary(cluster_pca(points, "cluster_no"), str(tmp_path))
         summary = read_cluster_summary(spark, str(tmp_path))
-        assert dict(summary.select("cluster_no", "n_points").collect()) == {key: len(body) for key, body in groups.items()}
+        sizes = dict(summary.select("cluster_no", "n_points").collect())
+        assert sizes == {key: len(body) for key, body in groups.items()}
         assert len(summary.inputFiles()) == len(groups)
 
 
@@ -92,7 +94,8 @@ def test_merging_known_signals_changes_nothing(spark, tables, tmp_path):
 
 
 def test_points_that_are_offered_again_count_once(spark, tables, tmp_path):
-    points, store = usable_object_points(read_table(spark, tables, "object_points")), summary_store(spark, str(tmp_path))
+    points = usable_object_points(read_table(spark, tables, "object_points"))
+    store = summary_store(spark, str(tmp_path))
     for offered in (points.where("point_id % 2 = 0"), points, points):
         merge_object_points(store, offered)
     assert store.version == 1

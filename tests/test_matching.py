@@ -50,7 +50,8 @@ def test_tree_aggregates_exactly_the_matches(probes, points):
 def test_tree_finds_the_nearest_match_with_the_lowest_id(probes, points):
     ids = np.arange(len(points))[::-1]
     separations = np.abs(probes[:, None] - points).max(axis=2)
-    expected = [(i, *min(zip(separations[i, row], ids[row]))) for i, row in enumerate(matching(probes, points)) if row.any()]
+    matches = matching(probes, points)
+    expected = [(i, *min(zip(separations[i, row], ids[row]))) for i, row in enumerate(matches) if row.any()]
     assert list(zip(*BoxTree(points, [(-0.2, 0.2), (0.0, 0.35)]).nearest(probes, ids))) == expected
 
 
@@ -59,7 +60,8 @@ def test_join_equals_all_pairs(spark, either_route):
     join = CellJoin(spark.createDataFrame(probes), spark.createDataFrame(points), TOLERANCES)
 
     left, right = np.nonzero(matching(probes[["u", "v"]].to_numpy(), points[["u", "v"]].to_numpy()))
-    pairs = probes.iloc[left].reset_index(drop=True).join(points.iloc[right].reset_index(drop=True).add_prefix("match_"))
+    matched = points.iloc[right].reset_index(drop=True).add_prefix("match_")
+    pairs = probes.iloc[left].reset_index(drop=True).join(matched)
     assert_same_rows(join.pairs(), pairs)
 
     pairs["separation"] = np.maximum((pairs.u - pairs.match_u).abs(), (pairs.v - pairs.match_v).abs())

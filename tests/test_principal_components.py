@@ -90,7 +90,8 @@ def test_values_of_each_point(spark, tables, object_shapes, query):
     for object_id, point_ids, shape in object_shapes:
         # An uncentred projection magnifies any error in a direction by the distance from the origin.
         scale = np.linalg.norm(shape.centroid) if query is objects.object_projected_points else 1
-        np.testing.assert_allclose(result.loc[object_id].loc[point_ids], VALUES_PER_POINT[query](shape), 0, 1e-7 * scale)
+        found = result.loc[object_id].loc[point_ids]
+        np.testing.assert_allclose(found, VALUES_PER_POINT[query](shape), rtol=0, atol=1e-7 * scale)
 
 
 def test_orientation_angles(spark, tables, object_shapes):
@@ -108,7 +109,9 @@ def test_cluster_shape_report(spark, tables, cluster_shapes):
 
 
 def test_cluster_summary_export(spark, tables, cluster_shapes):
-    rows = [(key, i, s.n, *rest) for key, s in cluster_shapes.items() for i, *rest in per_component(s.centroid, s.shares)]
+    rows = [
+        (key, i, s.n, *rest) for key, s in cluster_shapes.items() for i, *rest in per_component(s.centroid, s.shares)
+    ]
     assert_rows(clusters.cluster_summary_export(spark, tables), rows, atol=1e-10)
 
 

@@ -101,7 +101,8 @@ def test_full_batch_training_ignores_sharding_and_survives_a_stop(spark, tmp_pat
 
 def test_resumed_training_follows_plain_adam(spark, tables, sql, examples):
     layers = layers_of(sql("FROM network_units WHERE network = 'small'"))
-    train, validate = ([np.stack(rows.features), np.stack(rows.targets)] for _, rows in examples.groupby("is_validation"))
+    sides = examples.groupby("is_validation")
+    train, validate = ([np.stack(rows.features), np.stack(rows.targets)] for _, rows in sides)
     first, second, rows = [0] * len(layers), [0] * len(layers), []
     for epoch in range(1, 21):
         for i, slope in enumerate(loss_gradient(layers, *train)):
@@ -118,7 +119,8 @@ def test_the_deep_network_meets_its_target(spark, tables, examples):
     assert_same_rows(result[["row_id", "is_validation"]], examples[["row_id", "is_validation"]])
     trains = ~examples.is_validation
     targets = np.stack(examples.targets[trains])
-    assert np.abs(matrix(result[trains], "p", 4) - targets).mean() <= 0.25 * np.abs(targets - targets.mean(axis=0)).mean()
+    baseline = np.abs(targets - targets.mean(axis=0)).mean()
+    assert np.abs(matrix(result[trains], "p", 4) - targets).mean() <= 0.25 * baseline
     assert result.epochs.nunique() == 1 and 1 <= result.epochs[0] <= 1000
 
 
@@ -149,7 +151,8 @@ def test_the_job_sizes_its_layers_from_the_files_and_saves_what_it_reports(spark
 
 def test_files_are_scored_by_the_reloaded_network(spark, tables, sql):
     lines = sql(f"SELECT file_id, line_no, v FROM {parsed_lines('feature_lines')} WHERE {is_finite_vector('v', 3)}")
-    lines[["p1", "p2", "p3", "p4"]] = forward(layers_of(sql("FROM network_units WHERE network = 'deep'")), np.stack(lines.v))
+    layers = layers_of(sql("FROM network_units WHERE network = 'deep'"))
+    lines[["p1", "p2", "p3", "p4"]] = forward(layers, np.stack(lines.v))
     assert_same_rows(regression.regressor_score_files(spark, tables), lines.drop(columns="v"))
 
 

@@ -83,8 +83,8 @@ def test_the_factors_multiply_back_to_the_centred_points(spark):
     cloud = np.random.default_rng(0).normal(size=(40, 4)) * [4, 3, 2, 1] + 50
     points = point_table(spark, {0: cloud})
     left, right = map(fetch, cluster_svd(points, cluster_pca(points, "label"), "label"))
-    product_of_factors = matrix(left.sort_values("point_id"), "u", 4) * right.singular_value.to_numpy() @ np.stack(right.loadings)
-    np.testing.assert_allclose(product_of_factors, cloud - cloud.mean(axis=0), atol=1e-9)
+    scaled = matrix(left.sort_values("point_id"), "u", 4) * right.singular_value.to_numpy()
+    np.testing.assert_allclose(scaled @ np.stack(right.loadings), cloud - cloud.mean(axis=0), atol=1e-9)
 
 
 def test_wide_covariance_is_accurate_far_from_the_origin(spark):
@@ -135,7 +135,8 @@ def test_percentiles_are_within_one_point_in_rank(spark, tables, sql):
 
 
 def test_the_sample_holds_unchanged_points_of_every_object(spark, tables, sql):
-    points = sql(f"{OBJECT_POINTS} SELECT object_id, count(*) OVER (PARTITION BY object_id) AS n_points, point_id, x1, x2, x3 FROM points")
+    n_points = "count(*) OVER (PARTITION BY object_id) AS n_points"
+    points = sql(f"{OBJECT_POINTS} SELECT object_id, {n_points}, point_id, x1, x2, x3 FROM points")
     sample = fetch(objects.object_scatter_sample(spark, tables))
     assert_same_rows(sample[points.columns], points[points.point_id.isin(sample.point_id)], atol=0)
     numbers = sample.groupby("object_id").sample_no.agg(sorted).to_dict()

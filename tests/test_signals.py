@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from starsieve.operators.signals.counts import SITE, densest_source, detection_times, neighbor_counts, source_detections, top_sources
+from starsieve.operators.signals.counts import (
+    SITE,
+    densest_source,
+    detection_times,
+    neighbor_counts,
+    source_detections,
+    top_sources,
+)
 from starsieve.operators.signals.estimates import nearly_densest_signal
 from starsieve.operators.signals.linking import linked_sources
 from starsieve.plans.signals import signal_densest_source_approx, signal_neighbor_counts_approx
@@ -14,12 +21,12 @@ from tests.support import fetch
 
 def sky(spark, detections):
     rows = [(i, *map(float, detection)) for i, detection in enumerate(detections, 1)]
-    return spark.createDataFrame(rows, "signal_id long, ascension double, declination double, t double, frequency double")
+    return spark.createDataFrame(rows, ["signal_id", "ascension", "declination", "t", "frequency"])
 
 
 def true_counts(sql, tolerance: float):
-    condition = matches(f"{tolerance}::DOUBLE")
-    counts = sql(f"WITH {ARCHIVE} SELECT a.signal_id, count(*) AS n FROM signals a JOIN signals b ON {condition} GROUP BY 1")
+    pairs = f"signals a JOIN signals b ON {matches(f'{tolerance}::DOUBLE')}"
+    counts = sql(f"WITH {ARCHIVE} SELECT a.signal_id, count(*) AS n FROM {pairs} GROUP BY 1")
     return counts.set_index("signal_id").n.sort_index()
 
 
