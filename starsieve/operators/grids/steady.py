@@ -10,6 +10,7 @@ true error, by the maximum principle, and sweeps go on until that bound is met.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ _RESIDUALS = ["value_residual", "steps_residual"]
 # Within a task, the error bound and the momentum are worked out again after this many sweeps.
 _SWEEPS_PER_CHECK = 16
 
+# After this many sweeps per root of the longest walk, any error has shrunk by some thirty digits.
+_SWEEPS_TO_EXHAUSTION = 60
+
 
 def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
     """Each missing cell's ``filled_temperature``, within ``max_error`` of the exact steady field.
@@ -96,16 +100,17 @@ def departure_from_steady_state(cells: DataFrame, max_error: float = 0.01) -> Da
 
 
 def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
-    n_sweeps, longest_walk, bound = widest_halo(cells), 1.0, np.inf
+    n_sweeps, longest_walk = widest_halo(cells), 1.0
     schema = f"{CELL_SCHEMA}, " + ", ".join(f"{name} double" for name in _EQUATION + _STATE + _RESIDUALS)
-    while bound > max_error:
+    for swept in count(n_sweeps, n_sweeps):
         # One more cell of halo lets a tile also work out the residuals after its last sweep.
         tiles = pack_tiles(cells, _EQUATION + _STATE, halo=n_sweeps + 1)
         sweep = partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk)
         cells = materialize(tiles.mapInArrow(sweep, schema))
-        peaks = cells.selectExpr(*(f"max(abs({name}))" for name in ("value", "steps", *_RESIDUALS))).first()
-        longest_walk, bound = peaks[1], _error_bound(*peaks)
-    return cells.select(*CELL, "value")
+        peaks = np.array(cells.selectExpr(*(f"max(abs({name}))" for name in ("steps", *_RESIDUALS))).first())
+        if _is_solved(peaks, swept, max_error):
+            return cells.select(*CELL, "value")
+        longest_walk = peaks[0]
 
 
 class _Equations:
@@ -119,30 +124,37 @@ class _Equations:
         self.neighbors = patches.neighbors()
 
     def sweep(self, cells: np.ndarray, n_sweeps: int, longest_walk: np.ndarray | float) -> np.ndarray:
-        """Sweeps the given cells, and returns what one more plain sweep would add to them."""
-        neighbors, degree, inflow = self.neighbors[:, cells].copy(), self.degree[cells], self.inflow[cells]
+        """Sweeps the cells of some whole patches, and returns what one more plain sweep would add to them."""
+        place = np.full(len(self.now), -1)
+        place[cells] = np.arange(len(cells))
+        neighbors, degree, inflow = place[self.neighbors.take(cells, axis=1)], self.degree[cells], self.inflow[cells]
+        now, before = self.now[np.append(cells, -1)], self.before[np.append(cells, -1)]
+
         slowest_decay = 1 - 1 / np.maximum(longest_walk, 1)
-        weight = np.reshape(2 / (1 + np.sqrt(1 - slowest_decay**2)), (-1, 1))
-        now, before = self.now[cells], self.before[cells]
+        weight = np.reshape(2 / (1 + np.sqrt(1 - slowest_decay**2)), (-1, 1)) * np.ones_like(inflow)
+        gain, drag = weight / degree, 1 - weight
         for _ in range(n_sweeps):
-            now, before = before + weight * ((neighbor_sum(self.now, neighbors) + inflow) / degree - before), now
-            self.now[cells] = now
-        self.before[cells] = before
-        return (neighbor_sum(self.now, neighbors) + inflow) / degree - now
+            before[:-1] *= drag
+            before[:-1] += (neighbor_sum(now, neighbors) + inflow) * gain
+            now, before = before, now
+
+        self.now[cells], self.before[cells] = now[:-1], before[:-1]
+        return (neighbor_sum(now, neighbors) + inflow) / degree - now[:-1]
 
 
 def _solve_whole_gaps(batches: Iterator[pa.RecordBatch], max_error: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         gaps = Patches(batch)
         equations = _Equations(gaps)
-        unsettled, longest_walk = np.arange(len(gaps.owner)), 1.0
-        while len(unsettled):
-            residuals = equations.sweep(unsettled, _SWEEPS_PER_CHECK, longest_walk)
-            starts = np.flatnonzero(np.diff(gaps.owner[unsettled], prepend=-1))
-            peaks = np.maximum.reduceat(np.abs(np.hstack([equations.now[unsettled], residuals])), starts)
-            sizes = np.diff(starts, append=len(unsettled))
-            goes_on = np.repeat(_error_bound(*peaks.T) > max_error, sizes)
-            unsettled, longest_walk = unsettled[goes_on], np.repeat(peaks[:, 1], sizes)[goes_on]
+        unsolved, longest_walk, swept = np.arange(len(gaps.owner)), 1.0, 0
+        while len(unsolved):
+            residuals = equations.sweep(unsolved, _SWEEPS_PER_CHECK, longest_walk)
+            swept += _SWEEPS_PER_CHECK
+            starts = np.flatnonzero(np.diff(gaps.owner[unsolved], prepend=-1))
+            peaks = np.maximum.reduceat(np.abs([equations.now[unsolved, 1], *residuals.T]), starts, axis=1)
+            sizes = np.diff(starts, append=len(unsolved))
+            goes_on = np.repeat(~_is_solved(peaks, swept, max_error), sizes)
+            unsolved, longest_walk = unsolved[goes_on], np.repeat(peaks[0], sizes)[goes_on]
         yield gaps.rows(slice(None), {"value": equations.now[:-1, 0]})
 
 
@@ -156,11 +168,11 @@ def _sweep_tiles(batches: Iterator[pa.RecordBatch], n_sweeps: int, longest_walk:
         yield tiles.rows(tiles.field("is_own"), columns)
 
 
-def _error_bound(largest_value, longest_walk, value_residual, steps_residual):
-    """From the peak magnitudes over a gap, the most that any of its temperatures can be off.
+def _is_solved(peaks: np.ndarray, swept: int, max_error: float) -> np.ndarray:
+    """Whether a gap's error bound is met, from the peaks of its walk and of both residuals.
 
-    A residual that is down to rounding counts as none, as no further sweep could lower it.
+    Absurdly large temperatures cannot meet it in doubles. They stop once only rounding is left.
     """
-    rounding = 4 * np.spacing(largest_value) * np.sqrt(longest_walk)
-    residual = np.where(value_residual > rounding, value_residual, 0.0)
-    return np.where(steps_residual <= 0.5, 2 * residual * longest_walk, np.inf)
+    longest_walk, value_residual, steps_residual = peaks
+    is_within_bound = 2 * longest_walk * value_residual <= max_error
+    return (steps_residual <= 0.5) & (is_within_bound | (swept > _SWEEPS_TO_EXHAUSTION * np.sqrt(longest_walk)))

@@ -48,13 +48,15 @@ def pack_tiles(cells: DataFrame, fields: Sequence[str], halo: int) -> DataFrame:
 class Patches:
     """The cells of a batch of packed rows, such as tiles, laid end to end to be swept all at once.
 
-    ``owner`` gives each cell's row of the batch. Cells of different rows are never neighbours.
+    ``owner`` gives each cell's row of the batch. A row's cells are in reading order, and are never
+    neighbours of another row's.
     """
 
     def __init__(self, batch: pa.RecordBatch):
         self.batch = batch
-        self.cells = batch["cells"].flatten()
         self.owner = list_owners(batch["cells"])
+        cells = batch["cells"].flatten()
+        self.cells = cells.take(np.lexsort((cells.field("c"), cells.field("r"), self.owner)))
 
     def field(self, name: str) -> np.ndarray:
         return self.cells.field(name).to_numpy(zero_copy_only=False)
@@ -66,8 +68,8 @@ class Patches:
         """
         r, c = self.field("r"), self.field("c")
         found = np.full((len(NEIGHBORS), len(r)), -1)
-        for (forward, backward), line, place in ((found[:2], c, r), (found[2:], r, c)):
-            order = np.lexsort((place, line, self.owner))
+        down_columns, along_rows = np.lexsort((c, self.owner)), np.arange(len(r))
+        for (forward, backward), order, line, place in ((found[:2], down_columns, c, r), (found[2:], along_rows, r, c)):
             adjacent = (np.diff(place[order]) == 1) & (np.diff(line[order]) == 0) & (np.diff(self.owner[order]) == 0)
             first, second = order[:-1][adjacent], order[1:][adjacent]
             forward[first], backward[second] = second, first

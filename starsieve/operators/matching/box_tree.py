@@ -41,22 +41,24 @@ class BoxTree:
         return [fold.result() for fold in folds]
 
     def nearest(self, probes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The probes that have a match, with the separation and the id of the nearest one."""
-        reach = np.full(len(probes), np.inf)
-        by_axis = probes.T.copy()
-        found = []
+        """The probes that have a match, with the separation and the lowest id of their nearest ones.
+
+        A subtree is dropped once it lies beyond a known match, and taken as one unit once all its
+        points are equally far, so that a crowd of ties is never walked to its leaves.
+        """
+        lowest_ids = _per_level(ids.take(self.leaves, mode="clip"), np.minimum)
+        by_axis, reach, found = probes.T.copy(), np.full(len(probes), np.inf), []
         for probe, node in _walk_starts(len(probes)):
             for level, (low, high) in enumerate(self.boxes):
-                if level:
-                    probe, node = _children(probe, node)
                 covered, touched = self._compare(by_axis, level, probe, node)
                 above, below = by_axis[:, probe] - high[:, node], low[:, node] - by_axis[:, probe]
                 least = np.maximum(np.maximum(above, below).max(axis=0), 0.0)
                 most = -np.minimum(above, below).min(axis=0)
                 np.minimum.at(reach, probe[covered], most[covered])
-                keep = touched & (least <= reach[probe])
-                probe, node, least = probe[keep], node[keep], least[keep]
-            found.append((probe, least, ids.take(self.leaves[node], mode="clip")))
+                in_reach = touched & (least <= reach[probe])
+                tied = in_reach & covered & (least == most)
+                found.append((probe[tied], np.abs(least[tied]), lowest_ids[level][node[tied]]))
+                probe, node = _children(probe[in_reach & ~tied], node[in_reach & ~tied])
         probe, separation, match_id = map(np.concatenate, zip(*found))
         order = np.lexsort((match_id, separation, probe))
         best = order[np.unique(probe[order], return_index=True)[1]]
@@ -101,9 +103,7 @@ class _Fold:
         else:
             self.combine = {"sum": np.add, "bit_or": np.bitwise_or}[how]
             self.neutral, numbers = 0, values.fill_null(0).to_numpy()
-        self.levels = [np.append(numbers, self.neutral).take(leaves, mode="clip")]
-        while len(self.levels[0]) > 1:
-            self.levels.insert(0, self.combine(self.levels[0][::2], self.levels[0][1::2]))
+        self.levels = _per_level(np.append(numbers, self.neutral).take(leaves, mode="clip"), self.combine)
         self.totals = np.full(n_probes, self.neutral, dtype=np.int64)
 
     def add(self, level: int, probe: np.ndarray, node: np.ndarray) -> None:
@@ -115,6 +115,14 @@ class _Fold:
         return self.ranked.take(pa.array(self.totals, mask=self.totals == self.neutral))
 
 
+def _per_level(leaf_values: np.ndarray, combine: np.ufunc) -> list[np.ndarray]:
+    """The combined values of every subtree, from the root down to the leaves."""
+    levels = [leaf_values]
+    while len(levels[0]) > 1:
+        levels.insert(0, combine(levels[0][::2], levels[0][1::2]))
+    return levels
+
+
 def _walk_starts(n_probes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, n_probes, _PROBES_PER_WALK):
         probe = np.arange(start, min(start + _PROBES_PER_WALK, n_probes))

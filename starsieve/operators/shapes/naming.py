@@ -30,11 +30,11 @@ _SOLID_SHARE = 0.94
 _HOLLOW_SPREAD = 0.12
 _BRANCHED_SPREAD = 0.33
 
-# The corner score is 0 for any ellipsoid and 1.728 for any box, less a little for noise.
-_CORNERED = 0.75
+# The corner score is 0 for any ellipsoid and 1.728 for any box, but a box's score is the noisier.
+_CORNERED = 0.5
 
-# Sampling noise in the corner score of a box, for one point. It falls with the root of their number.
-_CORNER_NOISE = 5
+# With fewer points than this, a solid cube can pass for a ball, so an even body is taken for a cube.
+_SURE_OF_CORNERS = 150
 
 
 def name_shapes(points: DataFrame, by: str) -> DataFrame:
@@ -71,7 +71,7 @@ def name_shapes(points: DataFrame, by: str) -> DataFrame:
 def _shape_sql() -> str:
     # Sampling alone makes an even body look uneven, the more so the fewer points it has.
     is_even = "evenness >= 0.8 - 1.6 / sqrt(n_points)"
-    surely_round = f"corner_score < {_CORNERED} - {_CORNER_NOISE} * 2 / sqrt(n_points)"
+    surely_round = f"corner_score < {_CORNERED} AND n_points >= {_SURE_OF_CORNERS}"
     return f"""CASE
         WHEN n_points < {FEWEST_POINTS} OR line_share IS NULL THEN 'unknown'
         WHEN line_share >= {_LINE_SHARE} THEN 'line'

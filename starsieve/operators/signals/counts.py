@@ -154,8 +154,8 @@ def flag_isolated(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> Da
 
 def cross_match(detections: DataFrame, archive: DataFrame, tolerances: Tolerances = TOLERANCES) -> DataFrame:
     """Each detection with its ``n_matches`` in the archive, and the nearest one's id and separation."""
-    points = archive.selectExpr("signal_id", *tolerances, "1L AS n_signals")
-    join = CellJoin(materialize(detections), materialize(points), tolerances)
+    sites = archive.groupBy(*tolerances).agg(F.expr("min(signal_id) AS signal_id"), F.expr("count(*) AS n_signals"))
+    join = CellJoin(materialize(detections), materialize(sites), tolerances)
     return join.summary_with_nearest({"n_matches": ("sum", "n_signals")}, "signal_id")
 
 

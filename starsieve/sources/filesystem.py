@@ -1,18 +1,21 @@
 """Small files on any file system that Spark can reach, through Hadoop's client."""
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the visible entries of a folder; none if it does not exist."""
-    path, filesystem = _resolve(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(path))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's visible entries in descending order; none if it does not exist.
+
+    They are fetched one by one, so reading only the newest of very many is cheap.
+    """
+    pattern, filesystem = _resolve(spark, f"{folder}/[^._]*")
+    for status in reversed(filesystem.globStatus(pattern) or []):
+        yield status.getPath().getName()
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -50,6 +53,6 @@ def read_bytes(spark: SparkSession, file: str) -> bytes:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

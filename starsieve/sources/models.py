@@ -12,7 +12,7 @@ from starsieve.operators.clustering.centers import Centers
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.training import Training
 from starsieve.settings import MODEL_BYTES
-from starsieve.sources.filesystem import file_size, list_names, read_bytes, write_bytes
+from starsieve.sources.filesystem import file_size, names_last_first, read_bytes, write_bytes
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import read_table
 
@@ -68,10 +68,10 @@ def save_progress(spark: SparkSession, folder: str, training: Training) -> None:
 
 def load_progress(spark: SparkSession, folder: str, start: Training) -> Training:
     """The last state that the run which began as ``start`` saved to ``folder``, or else ``start``."""
-    names = list_names(spark, folder)
-    if not names:
+    latest = next(names_last_first(spark, folder), None)
+    if latest is None:
         return start
-    saved = np.load(io.BytesIO(read_bytes(spark, f"{folder}/{names[-1]}")))
+    saved = np.load(io.BytesIO(read_bytes(spark, f"{folder}/{latest}")))
     if saved["parameters"].shape != start.network.parameters.shape:
         raise ValueError(f"The progress in {folder} belongs to a network of another shape.")
     return Training(start.network._replace(parameters=saved["parameters"]), saved["moments"], saved["history"])

@@ -6,14 +6,14 @@ is ever overwritten or removed. A store expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsieve.sources.filesystem import list_names, touch
+from starsieve.sources.filesystem import names_last_first, touch
 
 
 class Table(NamedTuple):
@@ -50,7 +50,7 @@ class Store:
     @property
     def version(self) -> int:
         """The last committed version, or -1 for an empty store."""
-        return max((commit.version for commit in self._live_commits()), default=-1)
+        return next((commit.version for commit in self._commits_last_first()), -1)
 
     def commit(self, rows: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Adds rows to the tables as one new version, by default the next. A repeated version is skipped."""
@@ -99,9 +99,14 @@ class Store:
 
     def _live_commits(self) -> list[_Commit]:
         """The latest base, if there is one, and every commit after it."""
-        names = (name.split("-") for name in list_names(self.spark, f"{self.path}/commits"))
-        commits = sorted(_Commit(int(version), kind, attempt) for version, kind, attempt in names)
-        bases = [commit for commit in commits if commit.kind == "base"]
-        if not bases:
-            return commits
-        return [bases[-1], *(commit for commit in commits if commit.version > bases[-1].version)]
+        live = []
+        for commit in self._commits_last_first():
+            if commit.kind == "base":
+                return [commit, *(later for later in live if later.version > commit.version)]
+            live.append(commit)
+        return live
+
+    def _commits_last_first(self) -> Iterator[_Commit]:
+        for name in names_last_first(self.spark, f"{self.path}/commits"):
+            version, kind, attempt = name.split("-")
+            yield _Commit(int(version), kind, attempt)

@@ -11,6 +11,7 @@ from starsieve.operators import blocks
 from starsieve.operators.components import connected_components
 from starsieve.operators.skew import attach_summary
 from starsieve.settings import BROADCAST_BYTES, MODEL_BYTES
+from starsieve.sources.filesystem import names_last_first
 from starsieve.sources.models import read_networks
 from starsieve.sources.store import Store, Table
 from starsieve.workspace import shared_folder
@@ -95,6 +96,14 @@ def test_a_commit_that_fails_half_way_changes_nothing(store):
     assert store.read("state").collect() == [(2, "kept", 0)]
 
 
+def test_listings_are_ordered_and_skip_hidden_files(spark, tmp_path):
+    names = [f"{i:03d}" for i in np.random.default_rng(0).permutation(40)]
+    for name in (*names, "_draft", ".hidden"):
+        (tmp_path / name).touch()
+    assert list(names_last_first(spark, str(tmp_path))) == sorted(names, reverse=True)
+    assert not list(names_last_first(spark, str(tmp_path / "absent")))
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

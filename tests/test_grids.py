@@ -86,6 +86,12 @@ def test_steady_fill_is_within_its_bound(spark, tables, grids, either_route):
     assert_rows(plates.plate_steady_fill_approx(spark, tables), rows, atol=0.01)
 
 
+def test_steady_fill_ends_even_where_doubles_cannot_meet_the_bound(spark):
+    strip = [(1, 1, 0, c, {0: 1e30, 40: 9.9e30}.get(c)) for c in range(41)]
+    filled = fetch(steady_fill(spark.createDataFrame(strip, CELL_SCHEMA)))
+    np.testing.assert_allclose(filled.filled_temperature, 1e30 + 8.9e30 * filled.c / 40, rtol=1e-12)
+
+
 def test_departure_from_the_steady_state(spark, tables, grids):
     rows = []
     for key, grid in grids:

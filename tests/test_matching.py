@@ -55,6 +55,14 @@ def test_tree_finds_the_nearest_match_with_the_lowest_id(probes, points):
     assert list(zip(*BoxTree(points, [(-0.2, 0.2), (0.0, 0.35)]).nearest(probes, ids))) == expected
 
 
+def test_a_crowd_of_ties_is_not_walked_to_its_leaves(monkeypatch):
+    n, compared, compare = 4096, [], BoxTree._compare
+    monkeypatch.setattr(BoxTree, "_compare", lambda *call: compared.append(len(call[-1])) or compare(*call))
+    on_a_line = np.column_stack([np.linspace(0, 0.01, n), np.zeros(n)])
+    _, separation, match_id = BoxTree(on_a_line, [(-0.2, 0.2)] * 2).nearest(on_a_line + [0, 0.1], np.arange(n) + 7)
+    assert (set(separation), set(match_id), sum(compared)) == ({0.1}, {7}, n)
+
+
 def test_join_equals_all_pairs(spark, either_route):
     probes, points = random_side(2, 400), random_side(0, 500)
     join = CellJoin(spark.createDataFrame(probes), spark.createDataFrame(points), TOLERANCES)
