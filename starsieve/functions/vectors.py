@@ -1,17 +1,46 @@
 """Vector arithmetic.
 
-Large tables keep a vector as numbered columns (``x1``, ``x2``, ...), which whole-stage code
+Point tables keep a vector as numbered columns (``x1``, ``x2``, ...), which whole-stage code
 generation turns into plain arithmetic; the ``*_sql`` helpers work on those. Per-group tables keep
 arrays, and the Column functions work on these.
+
+Dozens of columns would make that generated code too long to compile, so *wide* points keep one array,
+``x``. Clustering and principal components take either form.
 """
 
 from collections.abc import Sequence
 from itertools import count, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Coordinates(NamedTuple):
+    """The columns that hold the vectors of a point table, and the number of axes."""
+
+    columns: list[str]
+    width: int
+
+    @classmethod
+    def of(cls, points: DataFrame) -> "Coordinates":
+        if axes := vector_columns(points):
+            return cls(axes, len(axes))
+        return cls(["x"], points.schema["x"].metadata["width"])
+
+    @property
+    def is_wide(self) -> bool:
+        return self.columns == ["x"]
+
+    def as_array(self) -> Column:
+        return F.col("x") if self.is_wide else F.array(*self.columns)
+
+
+def as_wide(array: str, width: int) -> Column:
+    """An array that is known to hold ``width`` finite numbers, as the column ``x`` of a wide point table."""
+    return F.col(array).cast("array<double>").alias("x", metadata={"width": width})
+
+
 def numbered(prefix: str, size: int) -> list[str]:
     """The column names ``prefix1`` to ``prefix<size>``."""
     return [f"{prefix}{i}" for i in range(1, size + 1)]

@@ -1,15 +1,22 @@
 """Conversions between Arrow batches and NumPy arrays, for the kernels that run inside tasks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def columns_to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Null-free numeric columns as a matrix with one row per table row, stored column by column."""
-    return np.stack([batch.column(name).to_numpy() for name in names], dtype=np.float64).T
+def to_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Null-free columns of numbers, or of equally long lists of them, side by side as one matrix.
+
+    It is stored column by column, which suits the few, long columns that the kernels work on.
+    """
+    parts = [
+        column.flatten().to_numpy().reshape(len(column), -1).T if pa.types.is_list(column.type) else column.to_numpy()
+        for column in columns
+    ]
+    return np.vstack(parts, dtype=np.float64).T
 
 
 def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
 from starsieve.functions.vectors import (
+    Coordinates,
     elements_sql,
     euclidean_distance,
     numbered,
     squared_distance_sql,
     vector_columns,
 )
+from starsieve.operators.arrays import to_matrix
 from starsieve.operators.clustering.centers import Centers, nearest_center
 
 # The highest value that a point may have on each of the first three axes.
@@ -31,11 +33,12 @@ def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
 
     A tie goes to the lowest number. The points may be a stream.
     """
-    axes = vector_columns(points)
-    if centers.coordinates.shape[1] != len(axes):
-        raise ValueError(f"The centres have {centers.coordinates.shape[1]} axes but the points have {len(axes)}.")
-    nearest = _nearest_unrolled if 0 < centers.coordinates.size <= MOST_UNROLLED_TERMS else _nearest_by_product
-    return points.withColumn("_nearest", nearest(axes, centers)).select(
+    coordinates = Coordinates.of(points)
+    if centers.coordinates.shape[1] != coordinates.width:
+        raise ValueError(f"The centres have {centers.coordinates.shape[1]} axes, the points {coordinates.width}.")
+    unrolls = not coordinates.is_wide and 0 < centers.coordinates.size <= MOST_UNROLLED_TERMS
+    nearest = _nearest_unrolled if unrolls else _nearest_by_product
+    return points.withColumn("_nearest", nearest(coordinates.columns, centers)).select(
         *points.columns, "_nearest.cluster_no", "_nearest.squared_distance"
     )
 
@@ -100,7 +103,7 @@ def _nearest_by_product(axes: list[str], centers: Centers) -> Column:
 
     @F.arrow_udf("squared_distance double, cluster_no long")
     def nearest(*columns: pa.Array) -> pa.Array:
-        points = np.stack([column.to_numpy() for column in columns]).T
+        points = to_matrix(columns)
         index = nearest_center(points, coordinates)
         squared_distance = np.square(points - coordinates[index]).sum(axis=1)
         return pa.StructArray.from_arrays([squared_distance, numbers[index]], ["squared_distance", "cluster_no"])

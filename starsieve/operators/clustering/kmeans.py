@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import vector_columns
+from starsieve.functions.vectors import Coordinates
 from starsieve.operators.blocks import Blocks
 from starsieve.operators.clustering.assignment import assign_clusters
 from starsieve.operators.clustering.centers import Centers, cluster_sums, mean_shifts, squared_distances
@@ -99,7 +99,8 @@ def _blocks_of(points: DataFrame) -> Blocks:
     """The points packed for many passes, in at least one partition per core."""
     cores = points.sparkSession.sparkContext.defaultParallelism
     spread = points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
-    return Blocks(spread, vector_columns(points), BLOCK_ROWS.of(points))
+    axes, width = Coordinates.of(points)
+    return Blocks(spread.select(*axes), width, BLOCK_ROWS.of(points))
 
 
 def _settle(
@@ -140,8 +141,8 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
     Each point runs an exponential clock, seeded by a hash of its row, and the first to ring are
     drawn. The draw is the same whatever the partitioning, and after a task is retried.
     """
-    axes = vector_columns(points)
-    candidates = np.empty((0, len(axes)))
+    coordinates = Coordinates.of(points)
+    candidates = np.empty((0, coordinates.width))
     n_draws, passes = max(_DRAWS_PER_PASS, 2 * k), 0
     while passes < _DRAW_PASSES or len(candidates) < k:
         weighted = points.withColumn("squared_distance", F.lit(1.0))
@@ -149,7 +150,7 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
             weighted = assign_clusters(points, Centers.numbered(candidates))
         uniform = f"(shiftrightunsigned(xxhash64({seed}L, {passes}, {', '.join(points.columns)}), 11) + 1) / {2**53}D"
         clock = F.expr(f"try_divide(-ln({uniform}), squared_distance) AS clock")
-        first = weighted.select(F.array(*axes), clock).orderBy(F.asc_nulls_last("clock")).limit(n_draws)
+        first = weighted.select(coordinates.as_array(), clock).orderBy(F.asc_nulls_last("clock")).limit(n_draws)
         drawn = [point for point, _ in first.where("clock IS NOT NULL").collect()]
         if not drawn:
             break

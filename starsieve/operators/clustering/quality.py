@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import numbered, vector_columns
-from starsieve.operators.arrays import columns_to_matrix, matrix_to_lists, model_table
+from starsieve.functions.vectors import Coordinates, numbered
+from starsieve.operators.arrays import matrix_to_lists, model_table, to_matrix
 from starsieve.operators.clustering.centers import Centers, cluster_sums, mean_shifts, nearest_center
 
 _KEYS = ["center_set", "cluster_no"]
@@ -20,8 +20,8 @@ def cluster_totals(points: DataFrame, center_sets: Mapping[str, Centers]) -> Dat
     These are ``n_points``, their ``cost`` (summed squared distance to the ``center``) and their summed
     offsets from it, ``offset1``, ``offset2``, ... A centre without points has zeros.
     """
-    axes = vector_columns(points)
-    sums = ["n_points", "cost", *numbered("offset", len(axes))]
+    axes, width = Coordinates.of(points)
+    sums = ["n_points", "cost", *numbered("offset", width)]
     keys = {
         "center_set": pa.array([name for name, centers in center_sets.items() for _ in centers.numbers], pa.string()),
         "cluster_no": np.concatenate([centers.numbers for centers in center_sets.values()]),
@@ -31,7 +31,7 @@ def cluster_totals(points: DataFrame, center_sets: Mapping[str, Centers]) -> Dat
     def sums_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(keys["cluster_no"]), len(sums)))
         for batch in batches:
-            block = columns_to_matrix(batch, axes)
+            block = to_matrix(batch.columns)
             total += np.concatenate([cluster_sums(block, centers) for centers in coordinates])
         yield pa.record_batch(keys | dict(zip(sums, total.T)))
 
@@ -70,7 +70,7 @@ def silhouette(points: DataFrame, center_sets: Mapping[str, Centers]) -> DataFra
     A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus
     the cluster's own spread. Two passes therefore give the exact score, with no pairs of points.
     """
-    axes = vector_columns(points)
+    axes = Coordinates.of(points).columns
     totals = cluster_totals(points, center_sets).drop("center").toArrow().sort_by("cluster_no").to_pandas()
     sums = {name: totals[totals["center_set"] == name].drop(columns=_KEYS).to_numpy() for name in center_sets}
     names = pa.array(list(center_sets), pa.string())
@@ -79,7 +79,7 @@ def silhouette(points: DataFrame, center_sets: Mapping[str, Centers]) -> DataFra
     def scores_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, counts = np.zeros((2, len(names)))
         for batch in batches:
-            block = columns_to_matrix(batch, axes)
+            block = to_matrix(batch.columns)
             counts += len(block)
             for i, (name, centers) in enumerate(center_sets.items()):
                 if n_used[i] > 1:

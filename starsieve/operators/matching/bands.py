@@ -10,7 +10,7 @@ from itertools import product
 from math import isfinite
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
@@ -81,13 +81,16 @@ def home_cell(bands: Mapping[str, Band]) -> Column:
     return F.expr(f"xxhash64({', '.join(_cell_sql(axis, band) for axis, band in bands.items())})")
 
 
-def reached_cells(bands: Mapping[str, Band]) -> Column:
-    """The distinct keys of the cells that can hold a probe's matches."""
+def visit_cells(probes: DataFrame, bands: Mapping[str, Band]) -> DataFrame:
+    """One row per probe and ``_cell`` that can hold its matches, numbered by ``_visit`` from 0."""
     ends = [
-        [_cell_sql(f"{axis} - {double_sql(offset)}", band) for offset in band] for axis, band in bands.items()
+        {f"_cell_{end}_{axis}": _cell_sql(f"{axis} - {double_sql(step)}", band) for end, step in band._asdict().items()}
+        for axis, band in bands.items()
     ]
     corners = ", ".join(f"xxhash64({', '.join(corner)})" for corner in product(*ends))
-    return F.expr(f"array_distinct(array({corners}))")
+    return probes.selectExpr("*", *(f"{cell} AS {name}" for both in ends for name, cell in both.items())).selectExpr(
+        *probes.columns, f"posexplode(array_distinct(array({corners}))) AS (_visit, _cell)"
+    )
 
 
 def _cell_sql(value: str, band: Band) -> str:

@@ -6,14 +6,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching.bands import (
-    Measures,
-    Tolerances,
-    as_bands,
-    home_cell,
-    reached_cells,
-    within_tolerance,
-)
+from starsieve.operators.matching.bands import Measures, Tolerances, as_bands, home_cell, visit_cells, within_tolerance
 from starsieve.operators.matching.crowded import CrowdedCells
 from starsieve.operators.skew import Summary, attach_summary
 from starsieve.settings import CELL_PAIRS
@@ -35,7 +28,7 @@ class CellJoin:
     def __init__(self, probes: DataFrame, points: DataFrame, tolerances: Tolerances):
         self.bands = as_bands(tolerances)
         self.probe_columns = probes.columns
-        self.probes, self.points = self._visits(probes), self._residents(points)
+        self.probes, self.points = visit_cells(probes, self.bands), self._residents(points)
         self.crowded = None
 
         census = self._crowded_census(probes, points)
@@ -91,9 +84,6 @@ class CellJoin:
             .selectExpr("* EXCEPT (nearest)", "nearest.*")
         )
 
-    def _visits(self, probes: DataFrame) -> DataFrame:
-        return probes.select("*", F.posexplode(reached_cells(self.bands)).alias("_visit", "_cell"))
-
     def _residents(self, points: DataFrame) -> DataFrame:
         renames = {name: f"match_{name}" for name in points.columns}
         return points.withColumn("_cell", home_cell(self.bands)).withColumnsRenamed(renames)
@@ -105,7 +95,7 @@ class CellJoin:
         """
         limit = CELL_PAIRS.of(probes)
         one_in = max(isqrt(limit) // _CENSUS_ROWS, 1)
-        visits = self._visits(probes.sample(1 / one_in, seed=0)).selectExpr("_cell", "1 AS is_probe")
+        visits = visit_cells(probes.sample(1 / one_in, seed=0), self.bands).selectExpr("_cell", "1 AS is_probe")
         residents = self._residents(points.sample(1 / one_in, seed=0)).selectExpr("_cell", "0 AS is_probe")
         return (
             visits.union(residents)
@@ -141,7 +131,7 @@ def tolerance_join(left: DataFrame, right: DataFrame, tolerances: Tolerances) ->
 def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The points in cells that some probe reaches: a cheap superset of all the probes' matches."""
     bands = as_bands(tolerances)
-    cells = probes.select(F.explode(reached_cells(bands)).alias("_cell")).groupBy("_cell").count()
+    cells = visit_cells(probes, bands).groupBy("_cell").count()
     placed = points.withColumn("_cell", home_cell(bands))
     return attach_summary(placed, cells, ["_cell"], "count").select(*points.columns)
 

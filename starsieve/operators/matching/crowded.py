@@ -9,6 +9,7 @@ of a band need their rows, and each of those is a separate, bounded piece of wor
 from collections.abc import Callable, Mapping
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import double_sql
-from starsieve.operators.arrays import columns_to_matrix
+from starsieve.operators.arrays import to_matrix
 from starsieve.operators.matching.bands import Band, Measures, all_match, may_match, within_tolerance
 from starsieve.operators.matching.box_tree import BoxTree
 from starsieve.settings import BLOCK_ROWS, CELL_PAIRS
@@ -67,7 +68,7 @@ class CrowdedCells:
 
         def summarize(probes: pa.Table, points: pa.Table, tree: BoxTree) -> pa.Table:
             inputs = [(how, points[f"match_{column}"].combine_chunks()) for how, column in measures.values()]
-            results = tree.summarize(columns_to_matrix(probes, list(bands)), inputs)
+            results = tree.summarize(_places(probes, "", bands), inputs)
             return pa.table([*probes.columns, *results], [*probes.column_names, *measures])
 
         from_cut_tiles = self._search(links.where(~covered), bands, summarize, from_whole_tiles.schema)
@@ -86,7 +87,7 @@ class CrowdedCells:
 
         def find_nearest(probes: pa.Table, points: pa.Table, tree: BoxTree) -> pa.Table:
             ids = points[f"match_{id_column}"].cast(pa.int64()).to_numpy()
-            probe, separation, match_id = tree.nearest(columns_to_matrix(probes, list(bands)), ids)
+            probe, separation, match_id = tree.nearest(_places(probes, "", bands), ids)
             nearest = pa.StructArray.from_arrays([separation, match_id], ["separation", "nearest_id"])
             return probes.take(probe).append_column("nearest", nearest)
 
@@ -128,8 +129,8 @@ class CrowdedCells:
         def search_link(probes: pa.Table, points: pa.Table) -> pa.Table:
             if not probes.num_rows or not points.num_rows:
                 return nothing
-            places = columns_to_matrix(points, [f"match_{axis}" for axis in bands])
-            return search(probes.drop_columns(_LINK), points, BoxTree(places, list(bands.values())))
+            tree = BoxTree(_places(points, "match_", bands), list(bands.values()))
+            return search(probes.drop_columns(_LINK), points, tree)
 
         probes, points = self._rows_of(links, bands)
         return probes.groupBy(*_LINK).cogroup(points.groupBy(*_LINK)).applyInArrow(search_link, schema)
@@ -157,6 +158,10 @@ def _cut(rows: DataFrame, prefix: str, bands: Mapping[str, Band], size: int, nam
     )
 
 
+def _places(rows: pa.Table, prefix: str, bands: Mapping[str, Band]) -> np.ndarray:
+    return to_matrix(rows[f"{prefix}{axis}"].combine_chunks() for axis in bands)
+
+
 def _box_aggregates(prefix: str, box: tuple[str, str], bands: Mapping[str, Band]) -> list[Column]:
     return [
         F.expr(f"{extreme}({prefix}{axis}) AS {corner}{axis}")

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import vector_columns
-from starsieve.operators.arrays import columns_to_matrix, lists_to_matrix, matrix_to_lists
+from starsieve.functions.vectors import Coordinates
+from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists, to_matrix
 
 # Up to this width each covariance is a SQL aggregate. Their number grows with the square of the
 # width, so wider vectors use matrix products instead.
@@ -26,8 +26,10 @@ def group_covariances(points: DataFrame, by: str) -> DataFrame:
 
     The covariance is null unless the group has two different points.
     """
-    axes = vector_columns(points)
-    return (_by_aggregates if len(axes) <= WIDEST_FOR_SQL else _by_matrix_products)(points, by, axes)
+    coordinates = Coordinates.of(points)
+    if coordinates.is_wide or coordinates.width > WIDEST_FOR_SQL:
+        return _by_matrix_products(points, by, *coordinates)
+    return _by_aggregates(points, by, coordinates.columns)
 
 
 def _by_aggregates(points: DataFrame, by: str, axes: list[str]) -> DataFrame:
@@ -66,9 +68,7 @@ class _Scatter(NamedTuple):
         return _Scatter(n, self.mean + step * (other.n / n), self.products + other.products + between)
 
 
-def _by_matrix_products(points: DataFrame, by: str, axes: list[str]) -> DataFrame:
-    width = len(axes)
-
+def _by_matrix_products(points: DataFrame, by: str, axes: list[str], width: int) -> DataFrame:
     def as_batch(groups: dict[pa.Scalar, _Scatter]) -> pa.RecordBatch:
         counts, means, products = map(np.array, zip(*groups.values()))
         columns = [pa.array(list(groups)), counts, matrix_to_lists(means), matrix_to_lists(products)]
@@ -79,7 +79,7 @@ def _by_matrix_products(points: DataFrame, by: str, axes: list[str]) -> DataFram
         for batch in batches:
             keys = batch.column(by).dictionary_encode()
             codes = keys.indices.to_numpy()
-            members = np.split(columns_to_matrix(batch, axes)[codes.argsort()], np.bincount(codes).cumsum()[:-1])
+            members = np.split(to_matrix(batch.columns[1:])[codes.argsort()], np.bincount(codes).cumsum()[:-1])
             for key, part in zip(keys.dictionary, map(_Scatter.of, members)):
                 groups[key] = groups[key].merge(part) if key in groups else part
                 if len(groups) * width * width >= _BUFFERED_VALUES:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import double_sql, not_null_sql
-from starsieve.functions.vectors import difference_sql, dot_sql, squared_distance_sql, vector_columns
+from starsieve.functions.vectors import Coordinates, difference_sql, dot_sql, squared_distance_sql, vector_columns
 from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists
 from starsieve.operators.shapes.covariance import group_covariances
 from starsieve.operators.skew import attach_summary
@@ -46,7 +46,7 @@ def cluster_pca(points: DataFrame, by: str) -> DataFrame:
     unit ``components`` (largest loading positive), and whether each direction is ``determined``.
     All are null for a group without two different points.
     """
-    width = len(vector_columns(points))
+    width = Coordinates.of(points).width
     covariances = group_covariances(points, by)
 
     def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

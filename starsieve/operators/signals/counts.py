@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
 from starsieve.operators.matching import CellJoin, Tolerances, within_tolerance
-from starsieve.operators.matching.bands import as_bands, home_cell, reached_cells
+from starsieve.operators.matching.bands import as_bands, home_cell, visit_cells
 from starsieve.operators.ordering import top_ranked
 from starsieve.workspace import materialize
 
@@ -75,13 +75,9 @@ def source_detections(
     Only those ``k`` rows are broadcast, so the signals are not shuffled.
     """
     bands = as_bands(tolerances)
-    sources = (
-        top_sources(counts, k)
-        .withColumn("_cell", F.explode(reached_cells(bands)))
-        .withColumnsRenamed({axis: f"source_{axis}" for axis in bands})
-    )
+    sources = visit_cells(top_sources(counts, k), bands).withColumnsRenamed({axis: f"source_{axis}" for axis in bands})
     belongs = (home_cell(bands) == F.col("_cell")) & within_tolerance("source_", "", bands)
-    return signals.join(F.broadcast(sources), belongs).drop("_cell")
+    return signals.join(F.broadcast(sources), belongs).drop("_visit", "_cell")
 
 
 def detection_times(detections: DataFrame) -> DataFrame:

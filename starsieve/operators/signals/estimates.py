@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
 from starsieve.operators.matching import CellJoin
-from starsieve.operators.matching.bands import as_bands, home_cell, reached_cells
+from starsieve.operators.matching.bands import as_bands, home_cell, visit_cells
 from starsieve.operators.signals.counts import TOLERANCES, count_matches
 from starsieve.operators.skew import attach_summary
 from starsieve.workspace import materialize
@@ -45,18 +45,18 @@ def nearly_densest_signal(
     """
     bands = as_bands(tolerances)
     columns = ["signal_id", *tolerances, "t"]
-    visits = signals.select(*columns, F.explode(reached_cells(bands)).alias("cell"))
-    bounds = materialize(visits.groupBy("cell").agg(F.count("*").alias("bound")))
+    visits = visit_cells(signals.select(*columns), bands)
+    bounds = materialize(visits.groupBy("_cell").agg(F.count("*").alias("bound")))
 
     def densest_in(cells: DataFrame) -> DataFrame:
         visitors = materialize(
-            attach_summary(visits, cells, ["cell"], "bound")
+            attach_summary(visits, cells, ["_cell"], "bound")
             .groupBy(*columns)
-            .agg(F.bool_or(home_cell(bands) == F.col("cell")).alias("lives_there"))
+            .agg(F.bool_or(home_cell(bands) == F.col("_cell")).alias("lives_there"))
         )
         return _densest(count_matches(visitors.where("lives_there").select(*columns), visitors, tolerances))
 
-    best = materialize(densest_in(bounds.orderBy(F.desc("bound"), "cell").limit(1)))
+    best = materialize(densest_in(bounds.orderBy(F.desc("bound"), "_cell").limit(1)))
     found = best.first()
     contenders = bounds.where(F.col("bound") * share > (found["n_neighbors"] if found else 0))
     return best if contenders.isEmpty() else _densest(best.union(densest_in(contenders)))

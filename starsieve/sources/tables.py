@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import finite_or_null, finite_sql, not_null_sql
-from starsieve.functions.vectors import finite_vector_sql, numbered
+from starsieve.functions.vectors import as_wide, finite_vector_sql, numbered
 
 POINT_WIDTH = 6
 EMBEDDING_WIDTH = 64
@@ -61,15 +61,9 @@ def usable_signals(signals: DataFrame) -> DataFrame:
     return located_signals(signals).dropDuplicates(["signal_id"])
 
 
-def unpack_vectors(rows: DataFrame, array: str, width: int) -> DataFrame:
-    """Keeps rows whose array is exactly ``width`` finite numbers, and spreads it over ``x1``, ``x2``, ..."""
-    coordinates = (f"{not_null_sql(f'get({array}, {i})')} AS {name}" for i, name in enumerate(numbered("x", width)))
-    return rows.where(finite_vector_sql(array, width)).selectExpr(f"* EXCEPT ({array})", *coordinates)
-
-
 def usable_points(points: DataFrame) -> DataFrame:
     """Each point with six finite coordinates, once, with the coordinates as ``x1`` to ``x6``."""
-    return unpack_vectors(points, "features", POINT_WIDTH).dropDuplicates(["point_id"])
+    return _with_coordinates(points).dropDuplicates(["point_id"])
 
 
 def usable_object_points(points: DataFrame) -> DataFrame:
@@ -80,7 +74,7 @@ def usable_object_points(points: DataFrame) -> DataFrame:
     small object together, cut a large one into bounded pieces, and still fold copies map-side.
     """
     return (
-        unpack_vectors(points.where("object_id IS NOT NULL"), "features", POINT_WIDTH)
+        _with_coordinates(points.where("object_id IS NOT NULL"))
         .groupBy("object_id", F.shiftright("point_id", ID_RUN_BITS))
         .agg(F.collect_set(F.struct("point_id", *numbered("x", POINT_WIDTH))).alias("run"))
         .selectExpr("object_id", "inline(run)")
@@ -88,8 +82,9 @@ def usable_object_points(points: DataFrame) -> DataFrame:
 
 
 def usable_embeddings(embeddings: DataFrame) -> DataFrame:
-    """The rows with 64 finite values, widened to the double columns ``x1`` to ``x64``."""
-    return unpack_vectors(embeddings, "embedding", EMBEDDING_WIDTH)
+    """The rows with 64 finite values, as wide points in double precision."""
+    usable = embeddings.where(finite_vector_sql("embedding", EMBEDDING_WIDTH))
+    return usable.select("vec_id", "label", as_wide("embedding", EMBEDDING_WIDTH))
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
@@ -99,3 +94,8 @@ def usable_samples(samples: DataFrame) -> DataFrame:
         .where(finite_vector_sql("targets", TARGET_WIDTH))
         .dropDuplicates(["row_id"])
     )
+
+
+def _with_coordinates(points: DataFrame) -> DataFrame:
+    axes = (f"{not_null_sql(f'get(features, {i})')} AS {name}" for i, name in enumerate(numbered("x", POINT_WIDTH)))
+    return points.where(finite_vector_sql("features", POINT_WIDTH)).selectExpr("* EXCEPT (features)", *axes)

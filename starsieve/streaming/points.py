@@ -90,8 +90,8 @@ def update_centers_daily(points: DataFrame, start: Centers, output: str, every:
         if not days:
             return {"centers": store.read("centers").limit(0)}
         model = _RunningCenters(store, start)
-        numeric = batch.withColumn("day_no", F.unix_date("received_on"))
-        with Blocks(numeric, ["day_no", *vector_columns(batch)], BLOCK_ROWS.of(batch)) as blocks:
+        numeric = batch.select(F.unix_date("received_on"), *vector_columns(batch))
+        with Blocks(numeric, 1 + POINT_WIDTH, BLOCK_ROWS.of(batch)) as blocks:
             rows = pa.concat_tables([model.add(day, blocks) for day in days])
         return {"centers": store.spark.createDataFrame(rows).coalesce(1)}
 

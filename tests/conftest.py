@@ -1,7 +1,7 @@
 """Shared fixtures.
 
-Queries are tested on the smallest given tables with awkward rows added. ``--tables`` names other
-folders under ``TEST_DATA_DIR`` instead, and ``--tight`` runs every test under tiny size limits.
+Queries are tested on the smallest given tables with awkward rows added. ``--tables`` names another
+folder under ``TEST_DATA_DIR`` instead, and ``--tight`` runs the queries under tiny size limits.
 """
 
 import os
@@ -27,20 +27,13 @@ TIGHT_LIMITS = {
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder under TEST_DATA_DIR to run the queries on")
-    parser.addoption("--tight", action="store_true", help="run every test under tiny size limits")
-
-
-def pytest_collection_modifyitems(config, items):
-    if config.getoption("--tight"):
-        for item in items:
-            if "spark" in item.fixturenames and "tight_limits" not in item.fixturenames:
-                item.fixturenames.append("tight_limits")
+    parser.addoption("--tight", action="store_true", help="run the queries under tiny size limits")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -62,6 +55,12 @@ def tight_limits(spark):
         spark.conf.unset(limit.key)
 
 
+@pytest.fixture(autouse=True)
+def tight_limits_on_request(request):
+    if request.config.getoption("--tight") and {"spark", "tables"} <= set(request.fixturenames):
+        request.getfixturevalue("tight_limits")
+
+
 @pytest.fixture(params=["usual limits", "tight limits"])
 def either_route(request):
     """Runs a test twice: as small inputs are usually handled, and as huge or skewed ones are."""

@@ -4,13 +4,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starsieve.operators import blocks
 from starsieve.operators.components import connected_components
 from starsieve.operators.skew import attach_summary
-from starsieve.settings import BROADCAST_BYTES, MODEL_BYTES
+from starsieve.settings import MODEL_BYTES
 from starsieve.sources.filesystem import names_last_first
 from starsieve.sources.models import read_networks
 from starsieve.sources.store import Store, Table
@@ -34,8 +35,7 @@ def entries(store: Store, *rows: tuple[int, str]) -> dict:
     return dict.fromkeys(store.tables, store.spark.createDataFrame(rows, "key long, value string").coalesce(1))
 
 
-def test_a_small_summary_is_broadcast(spark, skewed):
-    spark.conf.unset(BROADCAST_BYTES.key)
+def test_a_small_summary_is_broadcast(skewed):
     plan = physical_plan(attach_summary(*skewed, ["key"], "n"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
@@ -69,10 +69,22 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, either_route):
 
 def test_many_partial_sums_are_added_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    with blocks.Blocks(spark.range(0, 1000, numPartitions=7), ["id"], block_rows=50) as packed:
+    with blocks.Blocks(spark.range(0, 1000, numPartitions=7), width=1, block_rows=50) as packed:
         assert packed.sum(lambda block: np.array([len(block), block.sum()])).tolist() == [1000, 499_500]
 
 
+def test_blocks_survive_a_lost_cache_and_failed_tasks(spark):
+    def total_on_second_attempt(block: np.ndarray) -> np.ndarray:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return block.sum(axis=0)
+
+    with blocks.Blocks(spark.range(1000).repartition(3), width=1, block_rows=50) as packed:
+        assert packed.sum(lambda block: block.sum(axis=0)).tolist() == [499_500]
+        spark.catalog.clearCache()
+        assert packed.sum(total_on_second_attempt).tolist() == [499_500]
+
+
 def test_a_store_upserts_appends_and_skips_repeated_versions(store):
     assert (store.version, store.read("state").count()) == (-1, 0)
     store.commit(entries(store, (1, "a"), (2, "b")))

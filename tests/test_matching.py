@@ -88,7 +88,6 @@ def test_join_equals_all_pairs(spark, either_route):
 def test_a_dense_source_is_counted_in_bounded_blocks_without_its_pairs(spark):
     n = 200_000
     source = spark.range(n).selectExpr(f"id / {n} * 0.1D AS u", "1L AS one")
-    spark.conf.unset(BLOCK_ROWS.key)
     join = CellJoin(source, source, {"u": 0.2})
     assert join.crowded.probes.groupBy("_cell", "_block").count().agg(F.max("count")).first()[0] <= BLOCK_ROWS.default
     assert join.summary({"n": ("sum", "one")}).groupBy("n").count().collect() == [(n, n)]

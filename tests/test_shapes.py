@@ -3,7 +3,6 @@
 from itertools import product
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
