@@ -1,7 +1,7 @@
 """K-means for one or many values of k, in the same passes over the points.
 
-MLlib fits one k at a time, from one start, and cannot continue from given centres. An elbow curve
-would take it fourteen times as many passes, each curve point at the mercy of an unlucky start.
+``pyspark.ml`` fits one k at a time, from one start, and cannot continue from given centres. An elbow
+curve would take it fourteen times as many passes, each point at the mercy of an unlucky start.
 """
 
 from collections.abc import Sequence

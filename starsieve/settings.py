@@ -27,7 +27,7 @@ MODEL_BYTES = Limit("spark.starsieve.modelBytes", 256 << 20)
 # The most candidate pairs that one cell of a tolerance join may hold before it is split.
 CELL_PAIRS = Limit("spark.starsieve.cellPairs", 1 << 22)
 
-# The rows in each block of a split cell.
+# The rows that are handled as one piece: a block of a split cell, a run of lines, a packed matrix.
 BLOCK_ROWS = Limit("spark.starsieve.blockRows", 1 << 14)
 
 # The most graph edges, gap cells or training rows that one task holds in memory.
@@ -35,3 +35,7 @@ TASK_ROWS = Limit("spark.starsieve.taskRows", 1 << 20)
 
 # The side, in cells, of the square tiles that grids are cut into.
 TILE_SIDE = Limit("spark.starsieve.tileSide", 256)
+
+# Training shards are averaged at the end of an epoch, once each has made this many updates. At 1,
+# they are averaged after every epoch, however small they are.
+UPDATES_PER_AVERAGE = Limit("spark.starsieve.updatesPerAverage", 50)
