@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import double_sql, not_null_sql
@@ -97,15 +98,20 @@ def with_scores(points: DataFrame, pcs: DataFrame, by: str, wanted: Iterable[int
     axes, wanted = vector_columns(points), list(wanted)
     means = [f"mean_{axis}" for axis in axes]
     loadings = {i: [f"loading{i}_{axis}" for axis in axes] for i in wanted}
-    factors = pcs.selectExpr(
+    factors = pcs.withColumn("flat", F.flatten("components")).selectExpr(
         by,
         "n_points",
         *(f"{not_null_sql(f'centroid[{j}]')} AS {mean}" for j, mean in enumerate(means)),
         *(f"eigenvalues[{i}] AS eigenvalue{i}" for i in range(len(axes))),
         *(f"determined[{i}] <=> true AS determined{i}" for i in wanted),
-        *(f"{not_null_sql(f'components[{i}][{j}]')} AS {name}" for i in wanted for j, name in enumerate(loadings[i])),
+        *(
+            f"{not_null_sql(f'get(flat, {place})')} AS {name}"
+            for i in wanted
+            for place, name in enumerate(loadings[i], i * len(axes))
+        ),
     )
     values = difference_sql(axes, means) if center else axes
+    points = points.withColumns({axis: F.expr(not_null_sql(axis)) for axis in axes})
     return attach_summary(points, factors, [by], "n_points").selectExpr(
         "*",
         f"sqrt({squared_distance_sql(axes, means)}) AS distance",

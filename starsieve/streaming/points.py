@@ -5,6 +5,7 @@ Spark's state store. On a cluster, use the RocksDB provider to keep that state o
 """
 
 from datetime import date
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -86,13 +87,15 @@ def update_centers_daily(points: DataFrame, start: Centers, output: str, every:
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         batch = materialize(batch)
-        days = sorted(day for (day,) in batch.select("received_on").distinct().collect())
-        if not days:
+        sizes = dict(batch.groupBy("received_on").count().collect())
+        if not sizes:
             return {"centers": store.read("centers").limit(0)}
         model = _RunningCenters(store, start)
-        numeric = batch.select(F.unix_date("received_on"), *vector_columns(batch))
+        # Each date takes a pass of its own, so no task should hold less than a block.
+        n_tasks = ceil(sum(sizes.values()) / BLOCK_ROWS.of(batch))
+        numeric = batch.select(F.unix_date("received_on"), *vector_columns(batch)).coalesce(n_tasks)
         with Blocks(numeric, 1 + POINT_WIDTH, BLOCK_ROWS.of(batch)) as blocks:
-            rows = pa.concat_tables([model.add(day, blocks) for day in days])
+            rows = pa.concat_tables([model.add(day, blocks) for day in sorted(sizes)])
         return {"centers": store.spark.createDataFrame(rows).coalesce(1)}
 
     return commit_batches(_dated_points(points), store, changes, every)

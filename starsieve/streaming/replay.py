@@ -1,6 +1,7 @@
 """Feeding a stored table to a streaming job, for backfills and rehearsals."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ from starsieve.workspace import scratch_folder
 
 DELIVERIES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(deliveries: Iterable[DataFrame], job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Drops each delivery into an inbox folder, and runs ``job`` on the stream of that folder.
@@ -23,7 +26,9 @@ def replay(deliveries: Iterable[DataFrame], job: Callable[[DataFrame], Streaming
     for rows in deliveries:
         inbox = inbox or scratch_folder(rows.sparkSession, "inbox")
         rows.write.mode("append").parquet(inbox)
-        job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        with _shuffles_sized_for(rows):
+            query = job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
+        query.awaitTermination()
 
 
 def out_of_order(table: DataFrame, *keys: str, parts: int = DELIVERIES) -> list[DataFrame]:
@@ -40,3 +45,19 @@ def in_date_order(table: DataFrame, timestamp: str, parts: int = DELIVERIES) ->
     days = timedelta((last - first).days // parts + 1)
     starts = [F.lit(first + i * days).cast(table.schema[timestamp].dataType) for i in range(parts + 1)]
     return [table.where((F.col(timestamp) >= start) & (F.col(timestamp) < end)) for start, end in pairwise(starts)]
+
+
+@contextmanager
+def _shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """While a stream is started, allows no more shuffle partitions than there are cores or input splits.
+
+    A stateful stream keeps the number it starts with, and writes state files for each, however empty.
+    """
+    spark = rows.sparkSession
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
