@@ -19,10 +19,11 @@ class Summary:
 
     A small summary is broadcast, so the rows stay where they are. A large one is joined by shuffle,
     and its ``size`` column, the number of rows in each group, tells which groups to spread out.
+    A table that is ``stored`` already is not copied again.
     """
 
-    def __init__(self, table: DataFrame, size: str):
-        self.table, self.size = materialize(table), size
+    def __init__(self, table: DataFrame, size: str, stored: bool = False):
+        self.table, self.size = table if stored else materialize(table), size
         n_bytes, self.n_rows = self.table.selectExpr(f"sum({_row_bytes_sql(table)})", f"sum({size})").first()
         self.is_small = (n_bytes or 0) <= BROADCAST_BYTES.of(table)
 
@@ -50,9 +51,9 @@ def attach_summary(
     return Summary(summary, size).attach(rows, keys, how)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once, and marks it for broadcast if its measured size allows."""
-    df = materialize(df)
+def broadcast_if_small(df: DataFrame, stored: bool = False) -> DataFrame:
+    """Computes ``df`` once, unless it is ``stored`` already, and marks it for broadcast if its measured size allows."""
+    df = df if stored else materialize(df)
     n_bytes = df.selectExpr(f"sum({_row_bytes_sql(df)})").first()[0]
     return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES.of(df) else df
 

@@ -13,26 +13,26 @@ def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
 
     They are fetched one by one, so reading only the newest of very many is cheap.
     """
-    pattern, filesystem = _resolve(spark, f"{folder}/[^._]*")
+    pattern, filesystem = resolve(spark, f"{folder}/[^._]*")
     for status in reversed(filesystem.globStatus(pattern) or []):
         yield status.getPath().getName()
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
-    path, filesystem = _resolve(spark, unquote(uri))
+    path, filesystem = resolve(spark, unquote(uri))
     return filesystem.getFileStatus(path).getLen()
 
 
 def touch(spark: SparkSession, file: str) -> None:
     """Creates an empty file, and fails if there is one already."""
-    path, filesystem = _resolve(spark, file)
+    path, filesystem = resolve(spark, file)
     filesystem.create(path, False).close()
 
 
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Creates a file that appears whole or not at all, and fails if there is one already."""
-    path, filesystem = _resolve(spark, file)
-    draft, _ = _resolve(spark, f"{path.getParent().toString()}/_{uuid.uuid4().hex}")
+    path, filesystem = resolve(spark, file)
+    draft, _ = resolve(spark, f"{path.getParent().toString()}/_{uuid.uuid4().hex}")
     if filesystem.exists(path):
         raise FileExistsError(file)
     stream = filesystem.create(draft, False)
@@ -45,7 +45,7 @@ def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, file: str) -> bytes:
-    path, filesystem = _resolve(spark, file)
+    path, filesystem = resolve(spark, file)
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes())
@@ -53,6 +53,13 @@ def read_bytes(spark: SparkSession, file: str) -> bytes:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and from the root, so that it means the same on every machine."""
+    path, filesystem = resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's path object for ``location``, and the file system that holds it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -7,11 +7,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.sources.filesystem import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +43,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Computes ``df`` once into Parquet, by default in the shared folder, and returns it as read back.
+
+    Unlike a checkpoint, this lets later steps read single columns. The shuffle files behind the
+    table are released as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = path or scratch_folder(spark, "table")
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a :func:`store` whose tables lie in a new folder, which is removed when the ``with`` statement ends."""
+    folder = scratch_folder(spark, "steps")
+    path, filesystem = resolve(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        filesystem.delete(path, True)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Holds a session setting at ``value`` for the length of a ``with`` statement, unless the user has set it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
