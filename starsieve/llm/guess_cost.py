@@ -15,10 +15,10 @@ import ahocorasick
 
 # Very common passwords and stand-ins for one, the commonest first.
 COMMON_WORDS = """
-password secret changeme admin test example token key your here letmein welcome default root user guest login
-pass dummy sample placeholder redacted hidden required optional none null true false undefined string value
-api access private insert replace enter master dragon monkey football baseball iloveyou sunshine princess
-shadow hunter trustno hello love spring summer autumn winter foo bar todo
+password 123456 qwerty 123 abc secret changeme admin test example token key your here letmein welcome default
+root user guest login pass dummy sample placeholder redacted hidden required optional none null true false
+undefined string value api access private insert replace enter master dragon monkey football baseball iloveyou
+sunshine princess shadow hunter trustno hello love spring summer autumn winter foo bar todo
 """.split()
 
 # The rows of a QWERTY keyboard without and with shift. Each row lies half a key to the right of the one above.
