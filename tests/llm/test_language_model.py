@@ -105,11 +105,12 @@ def test_shards_and_a_crown_change_no_score(spark, tmp_path, order):
     docs = with_clashes(documents(spark, [*rows, (None, "lost")]), "score shard block")
     found = sorted(score_texts(docs, model, waves=1).collect())
     assert found == [pytest.approx((key, *plain.scores(text)), rel=1e-9) for key, text in sorted(rows)]
-    score, base, scrambled_score = (sum(row[i] for row in part) for i, part in ((4, found[:31]), (3, found[:31]), (4, found[31:61])))
+    (base, score), (_, scrambled_score) = np.sum(found[1:31], axis=0)[3:], np.sum(found[31:61], axis=0)[3:]
     assert score > base > scrambled_score
 
 
 def test_empty_tables(spark, tmp_path):
     model = train_language_model(documents(spark), str(tmp_path))
-    assert score_texts(documents(spark, [(1, "a b"), (2, None)]), model, 1).collect() == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+    scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), model, 1)
+    assert sorted(scored.collect()) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert score_texts(documents(spark), model, 1).isEmpty()

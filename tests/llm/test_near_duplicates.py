@@ -53,7 +53,7 @@ def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(spark):
 
     with setting(spark, TILE_BLOCK_BYTES.key, "16000"):
         found = near_duplicate_groups(documents(spark, texts.items()), MinHash(shingle_words=2))
-    assert sorted(found.collect()) == [(key, len(sets[key]), expected[key], key == expected[key]) for key in sorted(sets)]
+    assert sorted(found.collect()) == sorted((key, len(sets[key]), low, key == low) for key, low in expected.items())
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

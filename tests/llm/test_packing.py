@@ -98,4 +98,5 @@ def test_a_very_common_length_packs_tightly_whatever_the_partitioning(spark):
 
 def test_no_documents_give_no_pieces_and_blank_ones_only_end_ids(spark):
     assert pack_pieces(training_pieces(documents(spark)), 8).isEmpty()
-    assert [piece.ids for piece in training_pieces(documents(spark, [(1, None), (2, " ")])).collect()] == [b"\2\0\0\0"] * 2
+    blank = training_pieces(documents(spark, [(1, None), (2, " ")]))
+    assert [piece.ids for piece in blank.collect()] == [b"\2\0\0\0"] * 2

@@ -24,7 +24,8 @@ def fixed_findings(text: str) -> list[tuple[int, int, str]]:
         "access": re.finditer("AKIA[A-Z0-9]{16,}", text),
         "hex": re.finditer("[0-9a-f]{24,}", text),
     }
-    return sorted((m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, kind in enumerate(matches) for m in matches[kind])
+    spans = ((i, kind, *match.span()) for i, kind in enumerate(matches) for match in matches[kind])
+    return sorted((start, i, f"{kind}:{start}:{end}") for i, kind, start, end in spans)
 
 
 @pytest.mark.parametrize(
@@ -45,7 +46,7 @@ def test_each_kind_of_segment_is_recognised(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "2001", "01", "asd", "f", "aa", "Z", "$", "é"]), max_size=7).map("".join))
+@given(st.lists(st.sampled_from("pass word 2001 01 asd f aa Z $ é".split()), max_size=7).map("".join))
 def test_the_segmentation_is_the_cheapest_of_all(value):
     options = [segment[1:] for segment in MODEL.patterns(value)]
     options += [(i, j, sum(map(character_cost, value[i:j]))) for j in range(len(value) + 1) for i in range(j)]

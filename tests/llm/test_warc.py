@@ -15,7 +15,7 @@ from tests.support import assert_same_rows
 PAGES = "page_id long, url string, html string"
 
 
-def test_archives_hold_every_page_and_any_reader_can_walk_them(spark, corpus, corpus_sql, rows_of, tmp_path, either_route):
+def test_archives_hold_every_page_in_the_standard_format(spark, corpus, corpus_sql, rows_of, tmp_path, either_route):
     folder, pages = str(tmp_path / "with space"), rows_of("pages")
     assert_same_rows(archived_pages(spark, corpus, folder), corpus_sql(ARCHIVED_PAYLOADS))
     index = read_index(spark, folder)
