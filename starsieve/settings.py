@@ -36,6 +36,6 @@ TASK_ROWS = Limit("spark.starsieve.taskRows", 1 << 20)
 # The side, in cells, of the square tiles that grids are cut into.
 TILE_SIDE = Limit("spark.starsieve.tileSide", 256)
 
-# Training shards are averaged at the end of an epoch, once each has made this many updates. At 1,
-# they are averaged after every epoch, however small they are.
-UPDATES_PER_AVERAGE = Limit("spark.starsieve.updatesPerAverage", 50)
+# The partitions of a new stream's state, where the session does not set spark.sql.shuffle.partitions.
+# A stream keeps the number it starts with.
+STATE_PARTITIONS = Limit("spark.starsieve.statePartitions", 32)

@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Computes ``df`` once into Parquet, by default in the shared folder, and returns it as read back.
 
     Unlike a checkpoint, this lets later steps read single columns. The shuffle files behind the
@@ -52,18 +52,18 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = path or scratch_folder(spark, "table")
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        df.write.parquet(path, compression="zstd")
+        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Gives a :func:`store` whose tables lie in a new folder, which is removed when the ``with`` statement ends."""
     folder = scratch_folder(spark, "steps")
     path, filesystem = resolve(spark, folder)
     filesystem.mkdirs(path)
     try:
-        yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df, partition_by=(): store(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
     finally:
         filesystem.delete(path, True)
 
