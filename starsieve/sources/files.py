@@ -3,6 +3,7 @@
 They return typed rows only. To keep the malformed lines too, use :mod:`starsieve.jobs.loading`.
 """
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ OnMalformed = Literal["raise", "drop"]
 
 def read_signals(spark: SparkSession, path: str, on_malformed: OnMalformed = "raise") -> DataFrame:
     """Reads lines of ascension, declination, time and frequency between spaces or tabs."""
-    return _records(parse_signal_lines(read_lines(spark, path)), on_malformed)
+    return _records(read_lines(spark, path, parse_signal_lines), on_malformed)
 
 
 def read_points(spark: SparkSession, path: str, dim: int = 6, on_malformed: OnMalformed = "raise") -> DataFrame:
     """Reads the first ``dim`` comma-separated numbers of each line as ``x1``, ``x2``, ..."""
-    return _records(parse_point_lines(read_lines(spark, path), dim), on_malformed)
+    return _records(read_lines(spark, path, partial(parse_point_lines, dim=dim)), on_malformed)
 
 
 def read_matrix(spark: SparkSession, path: str, on_malformed: OnMalformed = "raise") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from starsieve.sources.files import read_matrix, read_points, read_signals
 from starsieve.sources.tables import read_table
-from starsieve.sources.text import read_lines, write_lines
+from starsieve.sources.text import list_files, read_lines, write_lines
 from tests.support import assert_same_rows
 
 
@@ -27,16 +27,33 @@ def test_lines_survive_a_round_trip(spark, tables, tmp_path, lines_per_part):
 
 def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, tiny_splits, either_route):
     texts = ["" if i % 7 == 0 else "x" * (i % 50) + str(i) for i in range(300)] + ["y" * 3000, "last"]
-    (tmp_path / "night-12.dat").write_text("\r\n".join(texts))
-    (tmp_path / "night-13.dat.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    (tmp_path / "12.dat").write_text("\r\n".join(texts))
+    (tmp_path / "13.dat.gz").write_bytes(gzip.compress(b"a\nb\n"))
     expected = [(12, line_no, text) for line_no, text in enumerate(texts, 1)] + [(13, 1, "a"), (13, 2, "b")]
     assert sorted(read_lines(spark, str(tmp_path)).collect()) == expected
 
 
-def test_files_that_share_an_id_are_read_as_one(spark, tmp_path):
-    (tmp_path / "west.dat").write_text("c\n")
-    (tmp_path / "east.dat").write_text("a\nb\n")
-    assert sorted(read_lines(spark, str(tmp_path)).collect()) == [(0, 1, "a"), (0, 2, "b"), (0, 3, "c")]
+def test_only_the_files_of_an_id_folder_are_read_as_one(spark, tmp_path):
+    (tmp_path / "file_id=7").mkdir()
+    (tmp_path / "file_id=7/west.dat").write_text("c\n")
+    (tmp_path / "file_id=7/east.dat").write_text("a\nb\n")
+    assert sorted(read_lines(spark, str(tmp_path)).collect()) == [(7, 1, "a"), (7, 2, "b"), (7, 3, "c")]
+
+
+def test_two_files_with_one_number_are_refused(spark, tmp_path):
+    for name in ("7.dat", "007.txt"):
+        (tmp_path / name).write_text("a\n")
+    with pytest.raises(SparkRuntimeException, match="have one id"):
+        read_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("pattern", ["", "/train*"])
+def test_each_matrix_of_a_folder_keeps_its_own_width_and_positions(spark, tmp_path, pattern):
+    (tmp_path / "train_X.csv").write_text("1,2\n3,4\n")
+    (tmp_path / "train Y.csv").write_text("5,6,7\n")
+    rows = read_matrix(spark, f"{tmp_path}{pattern}").join(list_files(spark, str(tmp_path)), "file_id")
+    found = sorted(rows.selectExpr("right(file_path, 5)", "row_pos", "cells").collect())
+    assert found == [("X.csv", 0, [1, 2]), ("X.csv", 1, [3, 4]), ("Y.csv", 0, [5, 6, 7])]
 
 
 def test_a_malformed_line_fails_the_read_unless_it_may_be_dropped(spark, tmp_path):
