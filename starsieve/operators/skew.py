@@ -54,8 +54,12 @@ def attach_summary(
 def broadcast_if_small(df: DataFrame, stored: bool = False) -> DataFrame:
     """Computes ``df`` once, unless it is ``stored`` already, and marks it for broadcast if its measured size allows."""
     df = df if stored else materialize(df)
-    n_bytes = df.selectExpr(f"sum({_row_bytes_sql(df)})").first()[0]
-    return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES.of(df) else df
+    return F.broadcast(df) if measured_bytes(df) <= BROADCAST_BYTES.of(df) else df
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take, uncompressed."""
+    return df.selectExpr(f"sum({_row_bytes_sql(df)})").first()[0] or 0
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, margins: Mapping[str, float]) -> DataFrame:

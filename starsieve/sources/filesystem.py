@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    path, filesystem = resolve(spark, unquote(uri))
-    return filesystem.getFileStatus(path).getLen()
-
-
 def touch(spark: SparkSession, file: str) -> None:
     """Creates an empty file, and fails if there is one already."""
     path, filesystem = resolve(spark, file)

@@ -6,13 +6,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsieve.operators.arrays import matrix_to_lists, model_table
 from starsieve.operators.clustering.centers import Centers
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.training import Training
+from starsieve.operators.skew import measured_bytes
 from starsieve.settings import MODEL_BYTES
-from starsieve.sources.filesystem import file_size, names_last_first, read_bytes, write_bytes
+from starsieve.sources.filesystem import names_last_first, read_bytes, write_bytes
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import read_table
 
@@ -27,6 +29,11 @@ def read_center_sets(spark: SparkSession, folder: str) -> dict[str, Centers]:
     return {name: _centers(rows) for name, rows in table.groupby("center_set")}
 
 
+def read_center_set(spark: SparkSession, folder: str, name: str) -> Centers:
+    """One set of ``center_sets``. The others are neither measured nor fetched."""
+    return _centers(_fetch(read_table(spark, folder, "center_sets").where(F.col("center_set") == name)))
+
+
 def save_centers(spark: SparkSession, centers: Centers, path: str) -> None:
     centers.to_table(spark).coalesce(1).write.parquet(path)
 
@@ -41,6 +48,11 @@ def read_networks(spark: SparkSession, folder: str) -> dict[str, Network]:
     return {name: _network(units) for name, units in table.groupby("network")}
 
 
+def read_network(spark: SparkSession, folder: str, name: str) -> Network:
+    """One network of ``network_units``. The others are neither measured nor fetched."""
+    return _network(_fetch(read_table(spark, folder, "network_units").where(F.col("network") == name)))
+
+
 def save_regressor(spark: SparkSession, network: Network, path: str) -> None:
     """Writes one row per unit, with its activation, bias and incoming weights. Saving again replaces them."""
     widths = network.sizes[1:]
@@ -78,8 +90,8 @@ def load_progress(spark: SparkSession, folder: str, start: Training) -> Training
 
 
 def _fetch(model: DataFrame) -> pd.DataFrame:
-    """The rows of a stored model, once its files are known to be small enough for every executor."""
-    n_bytes = sum(file_size(model.sparkSession, file) for file in model.inputFiles())
+    """The rows of a stored model, once their size in memory is known to be small enough for every executor."""
+    n_bytes = measured_bytes(model)
     if n_bytes > MODEL_BYTES.of(model):
         raise ValueError(f"A model of {n_bytes} bytes is too large to broadcast; raise {MODEL_BYTES.key}.")
     return model.toArrow().to_pandas()
