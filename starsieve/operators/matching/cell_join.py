@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsieve.operators.matching.bands import Measures, Tolerances, as_bands, home_cell, visit_cells, within_tolerance
 from starsieve.operators.matching.crowded import CrowdedCells
-from starsieve.operators.skew import Summary, attach_summary
+from starsieve.operators.skew import Summary
 from starsieve.settings import CELL_PAIRS
 
 # The census sees about this many rows of a cell that is just full enough to be split.
@@ -131,9 +131,12 @@ def tolerance_join(left: DataFrame, right: DataFrame, tolerances: Tolerances) ->
 def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The points in cells that some probe reaches: a cheap superset of all the probes' matches."""
     bands = as_bands(tolerances)
-    cells = visit_cells(probes, bands).groupBy("_cell").count()
+    cells = Summary(visit_cells(probes, bands).groupBy("_cell").count(), "count")
     placed = points.withColumn("_cell", home_cell(bands))
-    return attach_summary(placed, cells, ["_cell"], "count").select(*points.columns)
+    if not cells.is_small:
+        # It is the points that get shuffled, so their number in each cell must size its salt.
+        cells = Summary(placed.groupBy("_cell").count().join(cells.table, "_cell", "left_semi"), "count")
+    return cells.attach(placed, ["_cell"]).select(*points.columns)
 
 
 def _set_apart(rows: DataFrame, crowded: Summary) -> tuple[DataFrame, DataFrame]:

@@ -11,9 +11,14 @@ from starsieve.workspace import materialize
 _SIGNAL = ("signal_id", *SITE, "t")
 
 
+def reach_either_way(tolerances: Tolerances) -> dict[str, float]:
+    """How far apart two signals can be on each axis if either of them matches the other."""
+    return {axis: max(map(abs, band)) for axis, band in as_bands(tolerances).items()}
+
+
 def counts_near(counts: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Narrows stored counts to those near enough to match an arrival, or to be matched by one."""
-    either_way = {axis: max(map(abs, band)) for axis, band in as_bands(tolerances).items()}
+    either_way = reach_either_way(tolerances)
     return near_any(within_range_of(counts, arrivals, either_way), arrivals, either_way)
 
 

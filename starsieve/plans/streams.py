@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from starsieve.functions.vectors import unpack_sql
 from starsieve.operators.shapes.profile import with_total_variance
 from starsieve.plans.regression import PREDICTION_COLUMNS
-from starsieve.sources.models import read_center_sets, read_networks
+from starsieve.sources.models import read_center_set, read_network
 from starsieve.sources.tables import POINT_WIDTH, read_table
 from starsieve.streaming import plates, points, scoring, signals
 from starsieve.streaming.replay import in_date_order, out_of_order, replay
 from starsieve.workspace import scratch_folder
 
 
-def stream_signal_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_signal_file_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Loads detection lines as they arrive, and reports each file's loaded and rejected lines."""
-    output = scratch_folder(spark, "loaded-signals")
+    output = output or scratch_folder(spark, "loaded-signals")
     deliveries = out_of_order(read_table(spark, sf_dir, "signal_lines"), "file_id", "line_no")
     replay(deliveries, partial(signals.load_signal_lines, output=output))
     store = signals.load_store(spark, output)
@@ -37,63 +37,66 @@ def stream_signal_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def stream_densest_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_densest_source(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keeps track of the densest source while detections stream in, and returns the last winner."""
-    output = scratch_folder(spark, "densest-source")
+    output = output or scratch_folder(spark, "densest-source")
     replay(_arriving_signals(spark, sf_dir), partial(signals.track_densest_source, output=output))
     return signals.current_winner(signals.winner_store(spark, output))
 
 
-def stream_repeat_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_repeat_alerts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The alerts for detections that repeat one seen at the same site within the minute before."""
-    output = scratch_folder(spark, "repeat-alerts")
+    output = output or scratch_folder(spark, "repeat-alerts")
     replay(_arriving_signals(spark, sf_dir), partial(signals.raise_repeat_alerts, output=output))
     return signals.alert_store(spark, output).read("alerts").drop("version")
 
 
-def stream_cluster_labeling(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_cluster_labeling(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Labels arriving points, and returns the daily counts and costs that show when the model stops fitting."""
-    output, centers = scratch_folder(spark, "labelled-points"), read_center_sets(spark, sf_dir)["rough_6"]
+    output = output or scratch_folder(spark, "labelled-points")
+    centers = read_center_set(spark, sf_dir, "rough_6")
     deliveries = out_of_order(read_table(spark, sf_dir, "space_points"), "point_id")
     replay(deliveries, partial(points.label_points, centers=centers, output=output))
     return points.label_store(spark, output).read("daily").drop("version")
 
 
-def stream_kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_kmeans_update(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The cluster centres after each day of arriving points, updated without fitting again."""
-    output, start = scratch_folder(spark, "daily-centers"), read_center_sets(spark, sf_dir)["random_6"]
+    output = output or scratch_folder(spark, "daily-centers")
+    start = read_center_set(spark, sf_dir, "random_6")
     deliveries = in_date_order(read_table(spark, sf_dir, "space_points"), "received_at")
     replay(deliveries, partial(points.update_centers_daily, start=start, output=output))
     centers = points.center_store(spark, output).read("centers")
     return centers.selectExpr("received_on", "cluster_no", "n_points", *unpack_sql("center", "c", POINT_WIDTH))
 
 
-def stream_object_daily_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_object_daily_moments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each object's centre and spread per day, kept right while its points arrive late."""
-    output = scratch_folder(spark, "daily-moments")
+    output = output or scratch_folder(spark, "daily-moments")
     deliveries = out_of_order(read_table(spark, sf_dir, "object_points"), "point_id")
     replay(deliveries, partial(points.track_daily_moments, output=output))
     return with_total_variance(points.moment_store(spark, output).read("daily").drop("version"))
 
 
-def stream_regressor_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_regressor_scoring(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Scores arriving examples with the network ``small``, with the error where targets are known."""
-    output, network = scratch_folder(spark, "stream-scores"), read_networks(spark, sf_dir)["small"]
+    output = output or scratch_folder(spark, "stream-scores")
+    network = read_network(spark, sf_dir, "small")
     deliveries = out_of_order(read_table(spark, sf_dir, "orbit_samples"), "row_id")
     replay(deliveries, partial(scoring.score_samples, network=network, output=output))
     return scoring.read_scores(spark, output).selectExpr("row_id", *PREDICTION_COLUMNS, "mae")
 
 
-def stream_plate_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_plate_latest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The latest known temperature of every plate cell, from strips that arrive out of order."""
-    output = scratch_folder(spark, "latest-cells")
+    output = output or scratch_folder(spark, "latest-cells")
     replay(_arriving_strips(spark, sf_dir), partial(plates.track_latest_readings, output=output))
     return plates.latest_store(spark, output).read("cells").drop("version")
 
 
-def stream_plate_settling(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_plate_settling(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The snapshot at which each plate's largest change first fell to 0.01, corrected by late strips."""
-    output = scratch_folder(spark, "plate-settling")
+    output = output or scratch_folder(spark, "plate-settling")
     replay(_arriving_strips(spark, sf_dir), partial(plates.track_settling, output=output))
     return plates.settling_store(spark, output).read("plates").drop("version")
 

@@ -1,0 +1,44 @@
+"""Coarse buckets to partition a growing table by, so that a batch reads only the part of it that it touches."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsieve.functions.numeric import double_sql
+
+
+class Strips(NamedTuple):
+    """An axis cut into strips of one ``width``, which take ``count`` numbers in turn."""
+
+    width: float
+    count: int
+
+    def sql(self, value: str) -> str:
+        return f"floor(({value}) / {double_sql(self.width)})"
+
+
+# Axis column -> its strips. A bucket is one strip number on each axis, so there is a fixed number of them.
+Buckets = Mapping[str, Strips]
+
+
+def bucket_of(buckets: Buckets) -> Column:
+    return _combine({axis: strips.sql(axis) for axis, strips in buckets.items()}, buckets)
+
+
+def touched_buckets(rows: DataFrame, buckets: Buckets, margins: Mapping[str, float] | None = None) -> list[int]:
+    """The buckets that hold a row, or anything within ``margins`` of one."""
+    for axis, strips in buckets.items():
+        margin = double_sql(margins[axis] if margins else 0)
+        reach = f"sequence({strips.sql(f'{axis} - {margin}')}, {strips.sql(f'{axis} + {margin}')})"
+        rows = rows.withColumn(axis, F.explode(F.expr(reach)))
+    touched = rows.select(_combine({axis: axis for axis in buckets}, buckets)).distinct()
+    return [bucket for (bucket,) in touched.collect()]
+
+
+def _combine(numbers: Mapping[str, str], buckets: Buckets) -> Column:
+    bucket = "0"
+    for axis, strips in buckets.items():
+        bucket = f"({bucket}) * {strips.count} + pmod({numbers[axis]}, {strips.count})"
+    return F.expr(f"int({bucket}) AS bucket")

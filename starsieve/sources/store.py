@@ -30,7 +30,8 @@ class Table(NamedTuple):
 
 class _Commit(NamedTuple):
     version: int
-    # A "base" holds all that the tables contain; a "delta" adds to the commits before it.
+    # A "base" holds all that the tables contain, a "delta" adds to the commits before it, and a "merged"
+    # commit holds all that the keyed tables contain.
     kind: str
     attempt: str
 
@@ -63,21 +64,23 @@ class Store:
         self._write_new(rows, self.version + 1, "base")
 
     def compact(self) -> None:
-        """Rewrites the current rows in one piece, so that readers no longer need earlier commits."""
-        if len(self._live_commits()) > 1:
-            self._write({name: self.read(name) for name in self.tables}, self.version, "base")
+        """Rewrites the keyed tables without their replaced rows. Tables that are only appended to have none."""
+        keyed = [name for name, table in self.tables.items() if table.keys and len(self._live_commits(table)) > 1]
+        if keyed:
+            self._write({name: self.read(name) for name in keyed}, self.version, "merged")
 
     def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows of a table, each with the ``version`` that wrote it.
 
         ``narrow`` filters rows before their versions are compared, which spares the rest a shuffle.
-        It must keep or drop all rows of a key together.
+        It must keep or drop all rows of a key together. A filter on a partition column skips whole folders.
         """
         table = self.tables[name]
-        folders = [f"{self.path}/{name}/{commit.name}" for commit in self._live_commits()]
+        folders = [f"{self.path}/{name}/commit={commit.name}" for commit in self._live_commits(table)]
         if not folders:
             return self.spark.createDataFrame([], table.stored_schema).limit(0)
-        rows = self.spark.read.schema(table.stored_schema).option("recursiveFileLookup", "true").parquet(*folders)
+        schema = StructType.fromDDL(table.stored_schema)
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{name}").select(*schema.names)
         if narrow:
             rows = narrow(rows)
         if not table.keys or len(folders) == 1:
@@ -86,24 +89,27 @@ class Store:
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
     def _write_new(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
-        self._write({name: df.withColumn("version", F.lit(version)) for name, df in rows.items()}, version, kind)
+        self._write({name: rows[name].withColumn("version", F.lit(version)) for name in self.tables}, version, kind)
 
     def _write(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
         commit = _Commit(version, kind, uuid.uuid4().hex)
-        for name, table in self.tables.items():
-            # Partition values also stay inside the files, so all commits can be read in one scan.
-            folders = {f"for_{column}": F.col(column) for column in table.partition_by}
-            df = rows[name].to(StructType.fromDDL(table.stored_schema)).withColumns(folders)
-            df.write.partitionBy(*folders).parquet(f"{self.path}/{name}/{commit.name}")
+        for name, df in rows.items():
+            table = self.tables[name]
+            df = df.to(StructType.fromDDL(table.stored_schema))
+            if table.partition_by:
+                # Rebalancing gives each folder few files, and still splits a very full one over tasks.
+                df = df.hint("rebalance", *table.partition_by)
+            df.write.partitionBy(*table.partition_by).parquet(f"{self.path}/{name}/commit={commit.name}")
         touch(self.spark, f"{self.path}/commits/{commit.name}")
 
-    def _live_commits(self) -> list[_Commit]:
-        """The latest base, if there is one, and every commit after it."""
+    def _live_commits(self, table: Table) -> list[_Commit]:
+        """The latest commit that holds all of the table, if there is one, and every delta after it."""
         live = []
         for commit in self._commits_last_first():
-            if commit.kind == "base":
-                return [commit, *(later for later in live if later.version > commit.version)]
-            live.append(commit)
+            if commit.kind == "delta":
+                live.append(commit)
+            elif commit.kind == "base" or table.keys:
+                return [commit, *live]
         return live
 
     def _commits_last_first(self) -> Iterator[_Commit]:

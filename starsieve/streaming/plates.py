@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsieve.operators.grids.stencil import CELL, GRID, IS_KNOWN
+from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, IS_KNOWN
 from starsieve.operators.grids.summaries import (
     SETTLED_CHANGE,
     grid_sizes,
@@ -13,16 +13,20 @@ from starsieve.operators.grids.summaries import (
     snapshot_changes,
     snapshot_pairs,
 )
-from starsieve.operators.skew import broadcast_if_small, within_range_of
+from starsieve.operators.skew import broadcast_if_small
+from starsieve.sources.buckets import Buckets, Strips, bucket_of, touched_buckets
 from starsieve.sources.store import Store, Table
 from starsieve.streaming.sink import commit_batches
 from starsieve.workspace import materialize
 
+# Stored cells are cut by plate and by runs of snapshots, so old snapshots are left unread as time goes on.
+GRID_BUCKETS = {"snapshot_no": Strips(8, 256), "plate_id": Strips(1, 13)}
+
 _LATEST_TABLES = {
     "cells": Table("plate_id long, r long, c long, snapshot_no long, temperature double", ["plate_id", "r", "c"])
 }
 _SETTLING_TABLES = {
-    "known_cells": Table("plate_id long, snapshot_no long, r long, c long, temperature double"),
+    "known_cells": Table(f"{CELL_SCHEMA}, temperature double, bucket int", partition_by=["bucket"]),
     "grids": Table("plate_id long, snapshot_no long, n_rows long, max_change double", GRID),
     "plates": Table("plate_id long, n_snapshots long, settled_no long, last_change double", ["plate_id"]),
 }
@@ -45,12 +49,16 @@ def settling_store(spark: SparkSession, output: str) -> Store:
 
 
 def track_settling(
-    cells: DataFrame, output: str, tol: float = SETTLED_CHANGE, every: str | None = None
+    cells: DataFrame,
+    output: str,
+    tol: float = SETTLED_CHANGE,
+    every: str | None = None,
+    buckets: Buckets = GRID_BUCKETS,
 ) -> StreamingQuery:
     """Publishes the snapshot at which each plate first changed by no more than ``tol``.
 
     A late strip can raise a change, and a late snapshot can come between two that were compared.
-    Each batch therefore compares again every pair of snapshots that it touches, and no others.
+    Each batch therefore compares again every pair of snapshots that it touches, and reads only their buckets.
     """
     store = settling_store(cells.sparkSession, output)
 
@@ -67,9 +75,11 @@ def track_settling(
                 F.expr("bool_or(version IS NULL) AS is_touched"),
             )
         )
-        known = batch.where(IS_KNOWN).select(*CELL, "temperature")
-        earlier = within_range_of(store.read("known_cells").drop("version"), arrived, {"plate_id": 0})
-        compared = snapshot_changes(known.unionByName(earlier), snapshot_pairs(grids, only="is_touched"))
+        pairs = snapshot_pairs(grids, only="is_touched")
+        needed = pairs.selectExpr("plate_id", "explode(array(snapshot_no, previous_no)) AS snapshot_no")
+        earlier = store.read("known_cells", lambda rows: rows.where(rows.bucket.isin(touched_buckets(needed, buckets))))
+        known = batch.where(IS_KNOWN).select(*CELL, "temperature", bucket_of(buckets))
+        compared = snapshot_changes(known.unionByName(earlier.drop("version")), pairs)
         grids = materialize(
             grids.join(compared, list(GRID), "left").selectExpr(
                 *GRID, "n_rows", "IF(previous_no IS NULL, stored_change, max_change) AS max_change"

@@ -1,11 +1,10 @@
 """Streaming jobs on points.
 
 Late rows count however late they are, so there is no watermark and the ids seen so far stay in
-Spark's state store. On a cluster, use the RocksDB provider to keep that state off the heap.
+Spark's state store, on disk.
 """
 
 from datetime import date
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from starsieve.settings import BLOCK_ROWS
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import POINT_WIDTH, usable_points
 from starsieve.streaming.sink import commit_batches
-from starsieve.workspace import materialize
+from starsieve.workspace import materialize, temporary_tables
 
 _COORDINATES = ", ".join(f"{axis} double" for axis in numbered("x", POINT_WIDTH))
 _DAILY_KEYS = ["received_on", "cluster_no"]
@@ -86,16 +85,13 @@ def update_centers_daily(points: DataFrame, start: Centers, output: str, every:
     store = center_store(points.sparkSession, output)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        batch = materialize(batch)
-        sizes = dict(batch.groupBy("received_on").count().collect())
-        if not sizes:
-            return {"centers": store.read("centers").limit(0)}
-        model = _RunningCenters(store, start)
-        # Each date takes a pass of its own, so no task should hold less than a block.
-        n_tasks = ceil(sum(sizes.values()) / BLOCK_ROWS.of(batch))
-        numeric = batch.select(F.unix_date("received_on"), *vector_columns(batch)).coalesce(n_tasks)
-        with Blocks(numeric, 1 + POINT_WIDTH, BLOCK_ROWS.of(batch)) as blocks:
-            rows = pa.concat_tables([model.add(day, blocks) for day in sorted(sizes)])
+        with temporary_tables(store.spark) as keep:
+            by_date = keep(batch.drop("point_id").hint("rebalance", "received_on"), partition_by=["received_on"])
+            days = sorted(day for (day,) in by_date.select("received_on").distinct().collect())
+            if not days:
+                return {"centers": store.read("centers").limit(0)}
+            model = _RunningCenters(store, start)
+            rows = pa.concat_tables([model.add(day, by_date.where(F.col("received_on") == day)) for day in days])
         return {"centers": store.spark.createDataFrame(rows).coalesce(1)}
 
     return commit_batches(_dated_points(points), store, changes, every)
@@ -133,14 +129,14 @@ class _RunningCenters:
             self.day, self.sizes = date.min, np.zeros(len(start.numbers), dtype=np.int64)
             self.before = self.after = start.coordinates
 
-    def add(self, day: date, blocks: Blocks) -> pa.Table:
-        """Takes in one date's points from blocks of day number and coordinates, and returns its rows."""
+    def add(self, day: date, points: DataFrame) -> pa.Table:
+        """Takes in one date's points, and returns that date's rows."""
         if day < self.day:
             raise ValueError(f"Points of {day} arrived after those of {self.day}.")
         if day > self.day:
             self.day, self.before = day, self.after
-        before, day_no = self.before, (day - date(1970, 1, 1)).days
-        sums = blocks.sum(lambda block: cluster_sums(block[block[:, 0] == day_no, 1:], before))
+        before, blocks = self.before, Blocks(points.select(*vector_columns(points)), POINT_WIDTH, BLOCK_ROWS.of(points))
+        sums = blocks.sum(lambda block: cluster_sums(block, before))
         counts, _, offsets = np.hsplit(sums.reshape(len(before), -1), [1, 2])
         self.sizes = self.sizes + counts.ravel().astype(np.int64)
         self.after = self.after + (counts * (before - self.after) + offsets) / np.maximum(self.sizes, 1)[:, None]

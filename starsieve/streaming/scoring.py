@@ -13,7 +13,7 @@ def score_samples(samples: DataFrame, network: Network, output: str, every: str
     """Appends a prediction for each new ``row_id`` with usable features, and its error if targets are known."""
     usable = samples.where(finite_vector_sql("features", network.sizes[0])).dropDuplicates(["row_id"])
     scored = with_errors(predict_regressor(usable, network), network.sizes[-1]).select("row_id", "prediction", "mae")
-    return start(scored.writeStream.format("parquet").option("path", f"{output}/predictions"), output, every)
+    return start(scored, scored.writeStream.format("parquet").option("path", f"{output}/predictions"), output, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:

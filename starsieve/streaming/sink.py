@@ -5,19 +5,31 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsieve.settings import STATE_PARTITIONS
 from starsieve.sources.store import Store
+from starsieve.workspace import setting
 
-# A store is compacted after this many batches, which bounds the commits that a reader must merge.
+# A store's keyed tables are compacted after this many batches, which bounds the commits that a reader must merge.
 BATCHES_PER_COMPACTION = 100
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Starts a query with its checkpoint under ``output``.
+
+def start(stream: DataFrame, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    """Starts a stream's writer with its checkpoint under ``output``.
 
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it takes what has arrived and stops.
+
+    Late rows always count, so state never expires. It is kept in RocksDB, on disk, and each batch saves only
+    its changes. The query copies these settings as it starts; any that the session sets itself take precedence.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    spark, trigger = stream.sparkSession, {"processingTime": every} if every else {"availableNow": True}
+    with (
+        setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER),
+        setting(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+        setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS.of(stream))),
+    ):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
 def commit_batches(
@@ -45,4 +57,4 @@ def commit_batches(
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             store.compact()
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, every)
+    return start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, every)

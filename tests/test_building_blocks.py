@@ -1,6 +1,8 @@
 """The general-purpose pieces: skew-safe joins, connected components, block sums, stores and the workspace."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starsieve.operators import blocks
 from starsieve.operators.components import connected_components
+from starsieve.operators.matching import near_any
 from starsieve.operators.skew import attach_summary
 from starsieve.settings import MODEL_BYTES
 from starsieve.sources.filesystem import names_last_first
-from starsieve.sources.models import read_networks
+from starsieve.sources.models import read_network, read_networks
 from starsieve.sources.store import Store, Table
-from starsieve.workspace import shared_folder
+from starsieve.workspace import SHUFFLE_CLEANUP_SETTING, setting, shared_folder, temporary_tables
 from tests.support import assert_same_rows, fetch, physical_plan
 
 
@@ -50,10 +53,27 @@ def test_a_large_summary_is_joined_with_the_hot_key_spread_out(spark, skewed, ti
     assert rows_per_task.max() < 1.3 * 30_000 / 8
 
 
-def test_an_oversized_model_is_refused(spark, tables):
+def test_a_source_with_a_third_of_the_history_is_spread_over_tasks(spark, skewed, tight_limits):
+    history = skewed[0].selectExpr("id", "key * 100D AS x")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        nearby = near_any(history, history.select("x").distinct(), {"x": 0.2})
+        rows_per_task = fetch(nearby.select(F.spark_partition_id())).value_counts()
+    assert rows_per_task.sum() == 30_000 and rows_per_task.max() < 1.3 * 30_000 / 8
+
+
+def test_temporary_tables_go_with_their_statement_and_leave_no_setting_behind(spark):
+    with temporary_tables(spark) as keep:
+        kept = keep(spark.range(5))
+        file = Path(urlparse(kept.inputFiles()[0]).path)
+        assert kept.count() == 5 and file.exists()
+    assert not file.exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_an_oversized_model_is_refused_but_not_a_small_one_beside_it(spark, tables):
     spark.conf.set(MODEL_BYTES.key, 10_000)
     with pytest.raises(ValueError, match="too large"):
         read_networks(spark, tables)
+    assert read_network(spark, tables, "small").sizes == (3, 16, 16, 4)
     spark.conf.unset(MODEL_BYTES.key)
 
 
@@ -94,7 +114,8 @@ def test_a_store_upserts_appends_and_skips_repeated_versions(store):
         assert sorted(store.read("state").collect()) == [(1, "a", 0), (2, "c", 1), (3, "d", 1)]
         assert sorted(store.read("log").collect()) == [(1, 0), (2, 0), (2, 1), (3, 1)]
         store.compact()
-    assert all("base" in file for file in store.read("log").inputFiles())
+    assert all("-merged-" in file for file in store.read("state").inputFiles())
+    assert all("-delta-" in file for file in store.read("log").inputFiles())
     store.replace(entries(store, (9, "z")))
     assert store.read("state").collect() == [(9, "z", 2)]
 

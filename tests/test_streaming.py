@@ -1,5 +1,6 @@
 """The streaming jobs under rough treatment: copies in other batches, late rows, and crashes."""
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -35,38 +36,74 @@ def test_late_rows_and_copies_in_another_batch_change_nothing(spark, tables, sql
     assert_same_rows(query(spark, tables), sql(STATEMENTS[query]))
 
 
-@pytest.mark.parametrize(
-    "query", [streams.stream_signal_file_load, streams.stream_object_daily_moments], ids=lambda query: query.__name__
-)
-def test_crashes_around_a_commit_lose_and_repeat_nothing(spark, tables, sql, monkeypatch, query):
-    crashes, commit = [(2, "after"), (1, "after"), (1, "before")], Store.commit
-
-    def crash_if_due(version: int, when: str) -> None:
-        if crashes[-1:] == [(version, when)]:
-            raise OSError(f"made-up crash {crashes.pop()}")
-
-    def unreliable_commit(store, rows, version):
-        crash_if_due(version, "before")
+STATEFUL = [
+    streams.stream_cluster_labeling,
+    streams.stream_kmeans_update,
+    streams.stream_object_daily_moments,
+    streams.stream_regressor_scoring,
+    streams.stream_plate_latest,
+]
+STATELESS = [
+    streams.stream_signal_file_load,
+    streams.stream_densest_source,
+    streams.stream_repeat_alerts,
+    streams.stream_plate_settling,
+]
+
+
+@pytest.mark.parametrize("query", STATEFUL + STATELESS, ids=lambda query: query.__name__)
+def test_crashes_around_a_commit_lose_and_repeat_nothing(spark, tables, sql, monkeypatch, tmp_path, query):
+    expected = sql(STATEMENTS[query]) if query in STATEMENTS else query(spark, tables)
+    commit, crashes = Store.commit, []
+
+    def fail_once_before_the_second_commit(store, rows, version):
+        if version == 1 and not crashes:
+            crashes.append("before")
+            raise OSError("made-up crash")
         commit(store, rows, version)
-        crash_if_due(version, "after")
 
-    def replay_with_retries(deliveries, job):
+    def replay_with_crashes(deliveries, job):
         def until_it_succeeds(stream):
-            while True:
-                running = job(stream)
-                try:
-                    running.awaitTermination()
-                    return running
-                except StreamingQueryException as error:
-                    assert "made-up crash" in str(error)
+            running = job(stream)
+            try:
+                running.awaitTermination()
+            except StreamingQueryException as error:
+                assert "made-up crash" in str(error)
+                return until_it_succeeds(stream)
+            if (tmp_path / "checkpoint/commits/1").exists() and "after" not in crashes:
+                # Without its mark in Spark's log, the batch looks as if the job had died just after writing it.
+                crashes.append("after")
+                for mark in ("1", ".1.crc"):
+                    (tmp_path / "checkpoint/commits" / mark).unlink()
+                return until_it_succeeds(stream)
+            return running
 
         replay(deliveries, until_it_succeeds)
 
-    monkeypatch.setattr(Store, "commit", unreliable_commit)
+    monkeypatch.setattr(Store, "commit", fail_once_before_the_second_commit)
     monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
-    monkeypatch.setattr(streams, "replay", replay_with_retries)
-    assert_same_rows(query(spark, tables), sql(STATEMENTS[query]))
-    assert not crashes
+    monkeypatch.setattr(streams, "replay", replay_with_crashes)
+    assert_same_rows(query(spark, tables, str(tmp_path)), expected)
+    assert crashes == (["after"] if query is streams.stream_regressor_scoring else ["before", "after"])
+    assert (tmp_path / "checkpoint/state").exists() == (query in STATEFUL)
+    assert sink.ROCKSDB_PROVIDER in (tmp_path / "checkpoint/offsets/2").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_leaves_the_cells_of_other_plates_and_old_snapshots_unread(spark, tmp_path):
+    def cells(*grids: tuple[int, int]):
+        return spark.createDataFrame([(*grid, 0, 0, float(grid[1]), None) for grid in grids], SCHEMAS["plate_cells"])
+
+    def deliveries():
+        yield cells((1, 0), (1, 20), (2, 20), (3, 20))
+        for file in (tmp_path / "known_cells").rglob("*.parquet"):
+            if tuple(pd.read_parquet(file).iloc[0, :2]) in ((1, 0), (2, 20)):
+                file.write_text("made-up damage, which any read of this file would trip over")
+        yield cells((1, 22), (3, 25))
+
+    replay(deliveries(), lambda stream: track_settling(stream, str(tmp_path)))
+    found = settling_store(spark, str(tmp_path)).read("plates").select("plate_id", "last_change")
+    assert sorted(found.collect()) == [(1, 2), (2, None), (3, 5)]
 
 
 def test_a_late_snapshot_corrects_when_a_plate_settled(spark, tmp_path):
