@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsieve.operators.skew import attach_summary
 from starsieve.workspace import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's place below.
@@ -31,6 +32,25 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     return ranges.withColumn(name, position).drop("_serial"), starts[-1]
 
 
+def with_gaps(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values, with their ``place`` in the sorted table and the ``gap`` to the one before."""
+    ordered, _ = with_positions(materialize(df.select(*keys, value).distinct()), [*keys, value], "place")
+    before = ordered.selectExpr(*keys, "place + 1 AS place", f"{value} AS _before")
+    return ordered.join(before, [*keys, "place"], "left").selectExpr(*keys, value, "place", f"{value} - _before AS gap")
+
+
+def middle_rows(df: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
+    """The one or two rows in the middle of each group by ``value``, with the group's ``n_values`` and ``lowest``.
+
+    The column ``unique`` lets the sort spread equal values over tasks.
+    """
+    ranked, _ = with_positions(df, [*keys, value, unique], "_rank")
+    spans = ranked.groupBy(*keys).agg(
+        F.expr("count(*) AS n_values"), F.expr(f"min({value}) AS lowest"), F.expr("min(_rank) + max(_rank) AS _ends")
+    )
+    return attach_summary(ranked, spans, keys, "n_values").where("abs(2 * _rank - _ends) <= 1").drop("_rank", "_ends")
+
+
 def top_ranked(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``rank_no`` from 1. Each task passes on only ``k`` rows."""
     return df.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")

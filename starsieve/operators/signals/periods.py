@@ -1,18 +1,26 @@
 """Pulse periods, estimated as the median gap between the detections around a site."""
 
+from bisect import bisect_left, bisect_right, insort
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching import CellJoin, Tolerances, tolerance_join
-from starsieve.operators.ordering import with_positions
+from starsieve.operators.matching import Band, CellJoin, Tolerances, tolerance_join
+from starsieve.operators.matching.bands import as_bands, home_cell, visit_cells
+from starsieve.operators.ordering import middle_rows, with_gaps
 from starsieve.operators.signals.counts import TOLERANCES
-from starsieve.operators.skew import attach_summary
-from starsieve.settings import BLOCK_ROWS
+from starsieve.operators.skew import Summary, attach_summary
+from starsieve.settings import BLOCK_ROWS, TASK_ROWS
 from starsieve.workspace import materialize
 
 # A period needs at least two gaps.
 _FEWEST_TIMES = 3
 
+# Sorting a neighbourhood afresh costs about as much as adding or removing one in this many of its times.
+_TIMES_PER_UPDATE = 32
+
 
 def pulse_periods(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> DataFrame:
     """``n_times``, ``pulse_period`` and ``min_gap`` for each site that matches three distinct times.
@@ -21,65 +29,134 @@ def pulse_periods(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> Da
     merged from partial results. Instead, sites whose matches have the same bounding box have the
     very same matches, so each such *neighbourhood* is measured once. A compact source is one
     neighbourhood, whatever its size.
+
+    The detections within reach of a cell are sent once to each block of its neighbourhoods, so no pairs
+    are listed. Only where they are too many for a task are each neighbourhood's times sorted across tasks.
     """
-    axes = list(tolerances)
+    axes, bands = list(tolerances), as_bands(tolerances)
     detections = materialize(signals.select(*axes, "t").distinct())
-    timed = detections.where("t IS NOT NULL").selectExpr("*", "1L AS n_matches")
+    timed = detections.where("t IS NOT NULL")
 
     box = {f"{extreme}_{axis}": (extreme, axis) for axis in axes for extreme in ("min", "max")}
     sites = materialize(
-        CellJoin(detections.select(*axes).distinct(), timed, tolerances)
+        CellJoin(detections.select(*axes).distinct(), timed.selectExpr("*", "1L AS n_matches"), tolerances)
         .summary({**box, "n_matches": ("sum", "n_matches")})
         .where(f"n_matches >= {_FEWEST_TIMES}")
     )
     neighborhoods = materialize(
-        sites.groupBy(*box, "n_matches")
+        sites.groupBy(*box)
         .agg(F.min(F.struct(*axes)).alias("site"), F.count("*").alias("n_sites"))
         .selectExpr("* EXCEPT (site)", "site.*")
+        .withColumn("_cell", home_cell(bands))
     )
 
-    times = tolerance_join(neighborhoods.select(*axes, "n_matches"), timed, tolerances)
-    is_short = F.col("n_matches") <= BLOCK_ROWS.of(signals)
-    periods = _median_gaps_in_arrays(times.where(is_short), axes)
-    if not neighborhoods.where(~is_short).isEmpty():
-        periods = periods.unionByName(_median_gaps_by_sorting(times.where(~is_short), axes))
+    visitors = visit_cells(timed, {axis: Band(-band.high, -band.low) for axis, band in bands.items()})
+    n_blocks = neighborhoods.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(signals)).alias("n_blocks"))
+    cells = Summary(visitors.groupBy("_cell").count().join(n_blocks, "_cell"), "count")
+    neighborhoods, visitors = cells.attach(neighborhoods, ["_cell"]), cells.attach(visitors, ["_cell"])
 
-    periods = neighborhoods.join(periods.where(f"n_times >= {_FEWEST_TIMES}"), axes).drop(*axes, "n_matches")
+    fits = F.col("count") <= TASK_ROWS.of(signals)
+    periods = _median_gaps_by_walking(neighborhoods.where(fits), visitors.where(fits), axes, [*box, "n_sites"])
+    if not cells.table.where(~fits).isEmpty():
+        pairs = tolerance_join(neighborhoods.where(~fits).select(*axes), timed, tolerances)
+        by_sorting = neighborhoods.join(_median_gaps_by_sorting(pairs, axes), axes)
+        periods = periods.union(by_sorting.select(*periods.columns))
+    periods = periods.where(f"n_times >= {_FEWEST_TIMES}")
     return attach_summary(sites, periods, list(box), "n_sites").select(*axes, "n_times", "pulse_period", "min_gap")
 
 
-def _median_gaps_in_arrays(times: DataFrame, keys: list[str]) -> DataFrame:
-    """For groups known to be short enough for one row."""
-    gaps = "zip_with(slice(ts, 1, size(ts) - 1), slice(ts, 2, size(ts) - 1), (earlier, later) -> later - earlier)"
-    return (
-        times.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_set(match_t)) AS ts"))
-        .selectExpr(*keys, "size(ts) AS n", f"sort_array({gaps}) AS gaps")
-        .selectExpr(
-            *keys,
-            "bigint(n) AS n_times",
-            "(get(gaps, int((n - 2) DIV 2)) + get(gaps, int((n - 1) DIV 2))) / 2 AS pulse_period",
-            "get(gaps, 0) AS min_gap",
+class _Gaps:
+    """Sorted times and the sorted gaps between them, kept up as times come and go. Equal times have a gap of 0."""
+
+    def __init__(self, times: np.ndarray):
+        self.times, self.gaps = times.tolist(), np.sort(np.diff(times)).tolist()
+
+    def add(self, t: float) -> None:
+        place = bisect_left(self.times, t)
+        around = self.times[max(place - 1, 0) : place + 1]
+        self.times.insert(place, t)
+        self._replace(around, self.times[max(place - 1, 0) : place + 2])
+
+    def remove(self, t: float) -> None:
+        place = bisect_left(self.times, t)
+        around = self.times[max(place - 1, 0) : place + 2]
+        del self.times[place]
+        self._replace(around, self.times[max(place - 1, 0) : place + 1])
+
+    def summary(self) -> tuple[int, float, float]:
+        """The number of distinct times, and their median and smallest gap."""
+        first, last = bisect_right(self.gaps, 0), len(self.gaps) - 1
+        if first > last:
+            return 1, 0.0, 0.0
+        median = (self.gaps[(first + last) // 2] + self.gaps[(first + last + 1) // 2]) / 2
+        return last - first + 2, median, self.gaps[first]
+
+    def _replace(self, before: list[float], after: list[float]) -> None:
+        for earlier, later in zip(before, before[1:]):
+            del self.gaps[bisect_left(self.gaps, later - earlier)]
+        for earlier, later in zip(after, after[1:]):
+            insort(self.gaps, later - earlier)
+
+
+def walk_boxes(lows: np.ndarray, highs: np.ndarray, points: np.ndarray, times: np.ndarray) -> list[tuple]:
+    """The summary of the gaps in each box. Coordinates have one row per axis, and ``times`` ascend.
+
+    Boxes are visited along their widest axis, so along a drifting source few points enter or leave at
+    each step. They are found by bisection, between the old and the new place of each face.
+    """
+    orders = np.argsort(points, axis=1)
+    ordered = np.take_along_axis(points, orders, axis=1)
+    faces = [
+        (order, np.searchsorted(values, bounds, side).tolist())
+        for corner, side in ((lows, "left"), (highs, "right"))
+        for order, values, bounds in zip(orders, ordered, corner)
+    ]
+    middles = lows + highs
+    found, previous, held, gaps = [None] * lows.shape[1], 0, None, _Gaps(times[:0])
+
+    def inside(box: int, rows: np.ndarray | slice) -> np.ndarray:
+        return ((points[:, rows] >= lows[:, [box]]) & (points[:, rows] <= highs[:, [box]])).all(axis=0)
+
+    for box in np.lexsort(middles[np.argsort(np.ptp(middles, axis=1))]).tolist():
+        if held is None:
+            held, changed = np.zeros(len(times), bool), np.flatnonzero(inside(box, slice(None)))
+        else:
+            passed = np.concatenate([order[slice(*sorted((at[previous], at[box])))] for order, at in faces])
+            changed = np.unique(passed[inside(box, passed) != held[passed]])
+        held[changed] ^= True
+        if len(changed) * _TIMES_PER_UPDATE > len(gaps.times):
+            gaps = _Gaps(times[held])
+        else:
+            for t, entered in zip(times[changed].tolist(), held[changed]):
+                (gaps.add if entered else gaps.remove)(t)
+        found[box], previous = gaps.summary(), box
+    return found
+
+
+def _median_gaps_by_walking(
+    neighborhoods: DataFrame, visitors: DataFrame, axes: list[str], kept: list[str]
+) -> DataFrame:
+    def measure(boxes: pa.Table, detections: pa.Table) -> pa.Table:
+        detections = detections.sort_by("t")
+        lows, highs, points = (
+            np.array([rows[prefix + axis].to_numpy() for axis in axes])
+            for rows, prefix in ((boxes, "min_"), (boxes, "max_"), (detections, ""))
         )
-    )
+        n_times, period, min_gap = np.reshape(walk_boxes(lows, highs, points, detections["t"].to_numpy()), (-1, 3)).T
+        found = {"n_times": n_times.astype(np.int64), "pulse_period": period, "min_gap": min_gap}
+        return pa.table({name: boxes[name] for name in kept} | found)
+
+    blocks = neighborhoods.select("_cell", F.pmod(F.xxhash64(*axes), "n_blocks").alias("block"), *kept)
+    copies = visitors.selectExpr("_cell", "explode(sequence(0L, n_blocks - 1)) AS block", *axes, "t")
+    schema = blocks.selectExpr(*kept, "0L AS n_times", "0D AS pulse_period", "0D AS min_gap").schema
+    return blocks.groupBy("_cell", "block").cogroup(copies.groupBy("_cell", "block")).applyInArrow(measure, schema)
 
 
-def _median_gaps_by_sorting(times: DataFrame, keys: list[str]) -> DataFrame:
+def _median_gaps_by_sorting(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """For groups of any length: one sort across tasks finds the gaps, and a second their middle."""
-    ordered, _ = with_positions(materialize(times.select(*keys, "match_t").distinct()), [*keys, "match_t"], "place")
-    gaps = (
-        ordered.selectExpr(*keys, "match_t", "explode(array(place, place + 1)) AS gap_no")
-        .groupBy(*keys, "gap_no")
-        .agg(F.expr("max(match_t) - min(match_t) AS gap"))
-        .where("gap > 0")
-    )
-    ranked, _ = with_positions(gaps, [*keys, "gap", "gap_no"], "place")
-    spans = ranked.groupBy(*keys).agg(
-        F.expr("count(*) + 1 AS n_times"), F.expr("min(gap) AS min_gap"), F.expr("min(place) + max(place) AS ends")
-    )
+    gaps = with_gaps(pairs, keys, "match_t").where("gap IS NOT NULL")
     return (
-        attach_summary(ranked, spans, keys, "n_times")
-        .where("abs(2 * place - ends) <= 1")
-        .groupBy(*keys, "n_times", "min_gap")
+        middle_rows(gaps, keys, "gap", "place")
+        .groupBy(*keys, F.expr("n_values + 1 AS n_times"), F.expr("lowest AS min_gap"))
         .agg(F.avg("gap").alias("pulse_period"))
     )

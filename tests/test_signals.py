@@ -1,8 +1,10 @@
 """Signal operators on a sky small enough to work out by hand, and the bounds of the estimates."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from starsieve.operators.signals import periods
 from starsieve.operators.signals.counts import (
     SITE,
     densest_source,
@@ -69,3 +71,16 @@ def test_the_quick_look_is_not_misled_by_copies(spark):
     signals = sky(spark, [(0.8, 0.8, 0, 0.8)] + [(40.8, 0.8, 0, 0.8)] * 5)
     copies = signals.where("signal_id = 1").selectExpr("*", "explode(sequence(1, 50)) AS copy").drop("copy")
     assert nearly_densest_signal(signals.union(copies)).select("signal_id", "n_neighbors").collect() == [(2, 5)]
+
+
+def test_periods_along_a_drifting_source_are_exact_without_listing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(periods, "tolerance_join", None)
+    rng, n = np.random.default_rng(0), 20_000
+    sites = np.column_stack([rng.normal(10, 0.03, n), rng.normal(3.2, 0.03, n), np.linspace(99, 100, n)])
+    times = np.round(np.arange(n) * 0.7 + rng.normal(0, 1, n), 1)
+    signals = spark.createDataFrame(pd.DataFrame(sites, columns=SITE).assign(t=times))
+    found = fetch(periods.pulse_periods(signals)).sort_values("frequency").to_numpy()
+    assert len(found) == n
+    for row in found[::23]:
+        gaps = np.diff(np.unique(times[(np.abs(sites - row[:3]) < 0.2).all(axis=1)]))
+        assert row[3:].tolist() == [len(gaps) + 1, np.median(gaps), gaps.min()]
