@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
-from starsieve.operators.grids.stencil import CELL, GRID, IS_KNOWN
-from starsieve.operators.grids.summaries import SETTLED_CHANGE
+from starsieve.operators.grids.stencil import CELL, GRID, IS_KNOWN, NEIGHBORS
+from starsieve.operators.grids.summaries import SETTLED_CHANGE, grid_sizes
 from starsieve.operators.grids.tiles import Patches, neighbor_sum, pack_tiles, widest_halo
 from starsieve.operators.skew import attach_summary
 from starsieve.workspace import materialize
@@ -39,8 +39,23 @@ class Relaxed(NamedTuple):
 
 
 def grid_fill_gaps(cells: DataFrame, max_sweeps: int, tol: float = SETTLED_CHANGE) -> Relaxed:
-    """Starts missing cells at 0 and sweeps them to the mean of their neighbours. Known cells stay."""
-    return _relax(cells, max_sweeps, tol, fill=True)
+    """Starts missing cells at 0 and sweeps them to the mean of their neighbours. Known cells stay.
+
+    Only the missing cells and their rim are tiled and swept. The other known cells never leave the JVM.
+    """
+    missing, known = (cells.where(kind).select(*CELL, "temperature") for kind in (f"NOT {IS_KNOWN}", IS_KNOWN))
+    steps = ", ".join(f"struct(r + ({down}) AS r, c + ({right}) AS c)" for down, right in NEIGHBORS.values())
+    rim = known.join(missing.selectExpr(*GRID, f"inline(array({steps}))"), list(CELL), "left_semi")
+    filled = _relax(missing.union(rim), max_sweeps, tol, fill=True)
+
+    endings = filled.history.groupBy(*GRID).agg(
+        F.expr("max(sweep) AS sweeps"), F.expr("max_by(max_change, sweep) AS last_change")
+    )
+    endings = grid_sizes(cells).join(endings, list(GRID))
+    unchanged = attach_summary(known.dropDuplicates(list(CELL)), endings, GRID, "n_rows", "left").selectExpr(
+        "* EXCEPT (n_rows)", "false AS is_missing", f"last_change <= {double_sql(tol)} AS converged"
+    )
+    return filled._replace(cells=filled.cells.where("is_missing").unionByName(unchanged))
 
 
 def grid_smooth_repeatedly(cells: DataFrame, max_sweeps: int, tol: float = SETTLED_CHANGE) -> Relaxed:

@@ -19,29 +19,33 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import finite_sql
 from starsieve.operators.grids.gaps import label_gaps
-from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, IS_KNOWN, NEIGHBORS, with_neighbors
+from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, NEIGHBORS
 from starsieve.operators.grids.tiles import Patches, neighbor_sum, pack_tiles, widest_halo
 from starsieve.operators.skew import Summary
-from starsieve.settings import TASK_ROWS
+from starsieve.settings import TASK_ROWS, TILE_SIDE
 from starsieve.workspace import materialize
 
 _EQUATION = ["degree", "rim_sum"]
 _STATE = ["value", "steps", "value_before", "steps_before"]
 _RESIDUALS = ["value_residual", "steps_residual"]
+_SOLUTION_SCHEMA = f"{CELL_SCHEMA}, value double, error_bound double"
 
 # Within a task, the error bound and the momentum are worked out again after this many sweeps.
 _SWEEPS_PER_CHECK = 16
 
-# After this many sweeps per root of the longest walk, any error has shrunk by some thirty digits.
-_SWEEPS_TO_EXHAUSTION = 60
+# What one sweep may add to a residual by rounding, as a share of the largest temperature.
+_ROUNDING = 4 * np.finfo(float).eps
 
 
 def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
     """Each missing cell's ``filled_temperature``, within ``max_error`` of the exact steady field.
 
     In that field every missing cell is the mean of its neighbours. A cell is ``fillable`` if its gap
-    touches a known cell, and is left null otherwise. Gaps whose measured size fits a task are solved
-    there, many at a time; larger ones are solved across tasks, in tiles.
+    touches a known cell, and is left null otherwise. Gaps no larger than a tile are solved in a task,
+    many at a time; larger ones are solved across tasks, in tiles.
+
+    ``error_bound`` is the bound that was reached. It exceeds ``max_error`` only for temperatures so
+    absurdly large that their measured residual is down to rounding first.
     """
     if max_error <= 0:
         raise ValueError("The allowed error must be positive.")
@@ -61,44 +65,21 @@ def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
         "*", "rim_mean AS value", "1D AS steps", "rim_mean AS value_before", "1D AS steps_before"
     )
 
-    fits_a_task = F.col("n_cells") <= TASK_ROWS.of(cells)
+    fits_a_task = F.col("n_cells") <= min(TILE_SIDE.of(cells) ** 2, TASK_ROWS.of(cells))
     filled = (
         start.where(fits_a_task)
         .groupBy(*GRID, "gap")
         .agg(F.collect_list(F.struct("r", "c", *_EQUATION, *_STATE)).alias("cells"))
         .drop("gap")
-        .mapInArrow(partial(_solve_whole_gaps, max_error=max_error), f"{CELL_SCHEMA}, value double")
+        .mapInArrow(partial(_solve_whole_gaps, max_error=max_error), _SOLUTION_SCHEMA)
     )
     if not gaps.table.where(~fits_a_task).where("rim_mean IS NOT NULL").isEmpty():
         filled = filled.unionByName(_solve_in_tiles(start.where(~fits_a_task), max_error))
-    return filled.selectExpr(*CELL, "true AS fillable", "value AS filled_temperature").unionByName(
+    return filled.selectExpr(*CELL, "true AS fillable", "value AS filled_temperature", "error_bound").unionByName(
         missing.where("rim_mean IS NULL").selectExpr(*CELL, "false AS fillable"), allowMissingColumns=True
     )
 
 
-def departure_from_steady_state(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
-    """How far each grid's interior is from the field that its border temperatures would settle to.
-
-    Interior cells, those with four neighbours, are solved as if all were missing. The result has
-    ``n_compared``, and the mean signed, mean absolute and largest absolute ``departure`` of the readings.
-    """
-    is_interior = " AND ".join(f"{side} IS NOT NULL" for side in NEIGHBORS)
-    readings = materialize(with_neighbors(cells).selectExpr(*CELL, "temperature", f"{is_interior} AS is_interior"))
-    steady = steady_fill(readings.withColumn("temperature", F.expr("IF(is_interior, NULL, temperature)")), max_error)
-    return (
-        readings.where(IS_KNOWN)
-        .join(steady.where("fillable"), list(CELL))
-        .selectExpr(*GRID, "temperature - filled_temperature AS departure")
-        .groupBy(*GRID)
-        .agg(
-            F.expr("count(*) AS n_compared"),
-            F.expr("avg(departure) AS mean_departure"),
-            F.expr("avg(abs(departure)) AS mean_abs_departure"),
-            F.expr("max(abs(departure)) AS max_abs_departure"),
-        )
-    )
-
-
 def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
     n_sweeps, longest_walk = widest_halo(cells), 1.0
     schema = f"{CELL_SCHEMA}, " + ", ".join(f"{name} double" for name in _EQUATION + _STATE + _RESIDUALS)
@@ -107,9 +88,9 @@ def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
         tiles = pack_tiles(cells, _EQUATION + _STATE, halo=n_sweeps + 1)
         sweep = partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk)
         cells = materialize(tiles.mapInArrow(sweep, schema))
-        peaks = np.array(cells.selectExpr(*(f"max(abs({name}))" for name in ("steps", *_RESIDUALS))).first())
+        peaks = np.array(cells.selectExpr(*(f"max(abs({name}))" for name in ("steps", "value", *_RESIDUALS))).first())
         if _is_solved(peaks, swept, max_error):
-            return cells.select(*CELL, "value")
+            return cells.select(*CELL, "value", F.lit(float(_error_bound(peaks))).alias("error_bound"))
         longest_walk = peaks[0]
 
 
@@ -147,15 +128,17 @@ def _solve_whole_gaps(batches: Iterator[pa.RecordBatch], max_error: float) -> It
         gaps = Patches(batch)
         equations = _Equations(gaps)
         unsolved, longest_walk, swept = np.arange(len(gaps.owner)), 1.0, 0
+        bounds = np.zeros(len(unsolved))
         while len(unsolved):
             residuals = equations.sweep(unsolved, _SWEEPS_PER_CHECK, longest_walk)
             swept += _SWEEPS_PER_CHECK
             starts = np.flatnonzero(np.diff(gaps.owner[unsolved], prepend=-1))
-            peaks = np.maximum.reduceat(np.abs([equations.now[unsolved, 1], *residuals.T]), starts, axis=1)
+            peaks = np.maximum.reduceat(np.abs([*equations.now[unsolved, ::-1].T, *residuals.T]), starts, axis=1)
             sizes = np.diff(starts, append=len(unsolved))
+            bounds[unsolved] = np.repeat(_error_bound(peaks), sizes)
             goes_on = np.repeat(~_is_solved(peaks, swept, max_error), sizes)
             unsolved, longest_walk = unsolved[goes_on], np.repeat(peaks[0], sizes)[goes_on]
-        yield gaps.rows(slice(None), {"value": equations.now[:-1, 0]})
+        yield gaps.rows(slice(None), {"value": equations.now[:-1, 0], "error_bound": bounds})
 
 
 def _sweep_tiles(batches: Iterator[pa.RecordBatch], n_sweeps: int, longest_walk: float) -> Iterator[pa.RecordBatch]:
@@ -168,11 +151,14 @@ def _sweep_tiles(batches: Iterator[pa.RecordBatch], n_sweeps: int, longest_walk:
         yield tiles.rows(tiles.field("is_own"), columns)
 
 
-def _is_solved(peaks: np.ndarray, swept: int, max_error: float) -> np.ndarray:
-    """Whether a gap's error bound is met, from the peaks of its walk and of both residuals.
+def _error_bound(peaks: np.ndarray) -> np.ndarray:
+    """Holds once the walk's own residual is at most a half, as the true walk is then at most twice as long."""
+    longest_walk, _, value_residual, _ = peaks
+    return 2 * longest_walk * value_residual
 
-    Absurdly large temperatures cannot meet it in doubles. They stop once only rounding is left.
-    """
-    longest_walk, value_residual, steps_residual = peaks
-    is_within_bound = 2 * longest_walk * value_residual <= max_error
-    return (steps_residual <= 0.5) & (is_within_bound | (swept > _SWEEPS_TO_EXHAUSTION * np.sqrt(longest_walk)))
+
+def _is_solved(peaks: np.ndarray, swept: int, max_error: float) -> np.ndarray:
+    """From a gap's peaks: whether its bound is met, or its residual is no more than the rounding gathered so far."""
+    _, value, value_residual, steps_residual = peaks
+    is_rounding = value_residual <= _ROUNDING * np.sqrt(swept) * value
+    return (steps_residual <= 0.5) & ((_error_bound(peaks) <= max_error) | is_rounding | ~np.isfinite(value_residual))

@@ -6,16 +6,17 @@ from starsieve.jobs.plate_gap_fill import fill_plate_gaps
 from starsieve.operators.grids import summaries
 from starsieve.operators.grids.gaps import gap_regions
 from starsieve.operators.grids.relaxation import grid_smooth_repeatedly
-from starsieve.operators.grids.steady import departure_from_steady_state, steady_fill
+from starsieve.operators.grids.steady import steady_fill
 from starsieve.operators.grids.stencil import CELL, grid_smooth, hot_spots
 from starsieve.sources.outputs import write_table
 from starsieve.sources.tables import read_table, table_path
 from starsieve.workspace import scratch_folder
 
 
-def plate_gap_fill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def plate_gap_fill_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Stores the grids with their gaps filled by up to 50 sweeps, and returns the cells that were missing."""
-    grids = fill_plate_gaps(spark, table_path(sf_dir, "plate_cells"), scratch_folder(spark, "gap-fill"))
+    output = output or scratch_folder(spark, "gap-fill")
+    grids = fill_plate_gaps(spark, table_path(sf_dir, "plate_cells"), output)
     return grids.where("is_missing").selectExpr(
         *CELL, "temperature AS filled_temperature", "sweeps", "last_change", "converged"
     )
@@ -23,12 +24,7 @@ def plate_gap_fill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plate_steady_fill_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every missing cell filled to within 0.01 of the steady field, however wide its gap."""
-    return steady_fill(_cells(spark, sf_dir))
-
-
-def plate_steady_departure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each snapshot still is from the steady field that its border temperatures lead to."""
-    return departure_from_steady_state(_cells(spark, sf_dir))
+    return steady_fill(_cells(spark, sf_dir)).drop("error_bound")
 
 
 def plate_coverage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,10 +37,13 @@ def plate_smooth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grid_smooth(_cells(spark, sf_dir))
 
 
-def plate_smoothing_history(spark: SparkSession, sf_dir: str, max_sweeps: int = 20) -> DataFrame:
+def plate_smoothing_history(
+    spark: SparkSession, sf_dir: str, max_sweeps: int = 20, output: str | None = None
+) -> DataFrame:
     """Stores the grids smoothed until they settle, and returns how the largest change fell per sweep."""
+    output = output or scratch_folder(spark, "smoothed-grids")
     smoothed = grid_smooth_repeatedly(_cells(spark, sf_dir), max_sweeps)
-    write_table(smoothed.cells, scratch_folder(spark, "smoothed-grids"))
+    write_table(smoothed.cells, output)
     return smoothed.history.withColumnRenamed("mean", "interior_mean")
 
 

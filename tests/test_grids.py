@@ -7,11 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsieve.operators.grids import steady
 from starsieve.operators.grids.relaxation import grid_fill_gaps
 from starsieve.operators.grids.steady import steady_fill
 from starsieve.operators.grids.stencil import grid_smooth, hot_spots
 from starsieve.operators.grids.summaries import grid_max_change
 from starsieve.plans import plates
+from starsieve.settings import TILE_SIDE
+from starsieve.workspace import setting
 from tests.brute_force import gaps_of, grids_of, neighbors, relax, steady_field
 from tests.support import assert_same_rows, fetch
 
@@ -90,17 +93,16 @@ def test_steady_fill_ends_even_where_doubles_cannot_meet_the_bound(spark):
     strip = [(1, 1, 0, c, {0: 1e30, 40: 9.9e30}.get(c)) for c in range(41)]
     filled = fetch(steady_fill(spark.createDataFrame(strip, CELL_SCHEMA)))
     np.testing.assert_allclose(filled.filled_temperature, 1e30 + 8.9e30 * filled.c / 40, rtol=1e-12)
+    assert filled.error_bound.between(0.01, 1e21).all()
 
 
-def test_departure_from_the_steady_state(spark, tables, grids):
-    rows = []
-    for key, grid in grids:
-        border = {cell: nan if len(neighbors(grid, cell)) == 4 else value for cell, value in grid.items()}
-        solved = (zip(gap, steady_field(border, gap)) for gap, rim in gaps_of(border) if rim)
-        misses = np.array([grid[cell] - value for field in solved for cell, value in field if not isnan(grid[cell])])
-        if len(misses):
-            rows.append((*key, len(misses), misses.mean(), np.abs(misses).mean(), np.abs(misses).max()))
-    assert_rows(plates.plate_steady_departure(spark, tables), rows, atol=0.01)
+def test_a_gap_that_outgrows_a_tile_is_solved_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(steady, "_solve_whole_gaps", lambda batches, max_error: iter(()))
+    plate = linear_plate(spark, 40, 40, lambda r, c: 0 < r < 39 and 0 < c < 39)
+    with setting(spark, TILE_SIDE.key, "36"):
+        filled = fetch(steady_fill(plate))
+    assert len(filled) == 38 * 38
+    assert (filled.filled_temperature - (1 + filled.r + 3 * filled.c)).abs().max() <= filled.error_bound.max() <= 0.01
 
 
 @pytest.mark.parametrize(("height", "width"), [(90, 120), (1, 1500)])
