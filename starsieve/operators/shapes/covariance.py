@@ -20,6 +20,9 @@ WIDEST_FOR_SQL = 8
 # A task passes its partial sums on once they hold this many numbers.
 _BUFFERED_VALUES = 1 << 22
 
+# A group's partial sums from this many tasks are merged first, so no one task merges those of a whole cluster.
+_TASKS_PER_MERGE = 512
+
 
 def group_covariances(points: DataFrame, by: str) -> DataFrame:
     """One row per group: ``n_points``, ``centroid`` and ``covariance``, its upper triangle by rows.
@@ -88,13 +91,19 @@ def _by_matrix_products(points: DataFrame, by: str, axes: list[str], width: int)
         if groups:
             yield as_batch(groups)
 
-    def merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(batches: Iterator[pa.RecordBatch]) -> _Scatter:
         parts = (
             _Scatter(n.as_py(), mean.values.to_numpy(), lists_to_matrix(products.values, width))
             for batch in batches
             for n, mean, products in zip(batch["n"], batch["mean"], batch["products"])
         )
-        total = reduce(_Scatter.merge, parts)
+        return reduce(_Scatter.merge, parts)
+
+    def merge_tasks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_batch({key[0]: merged(batches)})
+
+    def merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = merged(batches)
         triangle = total.products[np.triu_indices(width)] / max(total.n - 1, 1)
         yield pa.record_batch(
             {
@@ -106,9 +115,13 @@ def _by_matrix_products(points: DataFrame, by: str, axes: list[str], width: int)
         )
 
     key_field = f"{by} {points.schema[by].dataType.simpleString()}"
+    partial_schema = f"{key_field}, n long, mean array<double>, products array<array<double>>"
     return (
         points.select(by, *axes)
-        .mapInArrow(scatter_per_task, f"{key_field}, n long, mean array<double>, products array<array<double>>")
+        .mapInArrow(scatter_per_task, partial_schema)
+        .withColumn("_tasks", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        .groupBy(by, "_tasks")
+        .applyInArrow(merge_tasks, partial_schema)
         .groupBy(by)
         .applyInArrow(merge_group, f"{key_field}, n_points long, centroid array<double>, covariance array<double>")
     )

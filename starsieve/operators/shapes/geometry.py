@@ -18,7 +18,7 @@ def principal_extents(points: DataFrame, pcs: DataFrame, by: str, n: int = 3) ->
     pcs = materialize(pcs)
     extents = (f"IF(bool_or(determined{i}), max(score{i}) - min(score{i}), NULL)" for i in range(n))
     measured = (
-        with_scores(points, pcs, by, range(n))
+        with_scores(points, pcs, by, range(n), stored=True)
         .groupBy(by)
         .agg(
             F.expr(f"array({', '.join(extents)}) AS extents"),

@@ -12,7 +12,7 @@ from starsieve.operators.shapes.profile import cluster_moments
 from starsieve.operators.skew import Summary
 from starsieve.workspace import materialize
 
-# Fewer points than this do not show a shape.
+# By default, fewer points than this do not show a shape.
 FEWEST_POINTS = 10
 
 # No point of a named shape is further from its centre than this many root-mean-square distances.
@@ -30,16 +30,19 @@ _SOLID_SHARE = 0.94
 _HOLLOW_SPREAD = 0.12
 _BRANCHED_SPREAD = 0.33
 
-# The corner score is 0 for any ellipsoid and 1.728 for any box, but a box's score is the noisier.
-_CORNERED = 0.5
+# The corner score is 0 for any ellipsoid and this much for any box.
+_BOX_SCORE = 1.728
 
-# With fewer points than this, a solid cube can pass for a ball, so an even body is taken for a cube.
-_SURE_OF_CORNERS = 150
+# The score's standard error over n points: about 18 / n for a round body, and a further 7.4 / sqrt(n)
+# for a box. Noise on the points adds a part that no number of them removes.
+_ROUND_ERROR = "hypot(18 / n_points, 0.1)"
+_BOX_ERROR = f"hypot(7.4 / sqrt(n_points), {_ROUND_ERROR})"
 
 
-def name_shapes(points: DataFrame, by: str) -> DataFrame:
+def name_shapes(points: DataFrame, by: str, fewest_points: int = FEWEST_POINTS) -> DataFrame:
     """Each group's ``shape``: line, star, sphere, cube, ellipsoid, slanted box, or unknown.
 
+    A group is unknown if it has fewer than ``fewest_points``, or is a single spot or exactly flat.
     Stray points are set aside first. The evidence is returned with the name:
 
     * ``line_share`` and ``solid_share``: the variance on the first one and three components.
@@ -60,25 +63,25 @@ def name_shapes(points: DataFrame, by: str) -> DataFrame:
         "cumulative_shares[2] AS solid_share",
         "sqrt(eigenvalues[2] / eigenvalues[0]) AS evenness",
     )
-    evidence = spectrum.join(_outline(with_scores(body, pcs, by, range(3)), by), by)
+    evidence = spectrum.join(_outline(with_scores(body, pcs, by, range(3), stored=True), by), by)
     return (
         moments.table.select(by, "n_points")
         .join(evidence, by, "left")
-        .selectExpr(by, f"{_shape_sql()} AS shape", f"* EXCEPT ({by})")
+        .selectExpr(by, f"{_shape_sql(fewest_points)} AS shape", f"* EXCEPT ({by})")
     )
 
 
-def _shape_sql() -> str:
+def _shape_sql(fewest_points: int) -> str:
     # Sampling alone makes an even body look uneven, the more so the fewer points it has.
     is_even = "evenness >= 0.8 - 1.6 / sqrt(n_points)"
-    surely_round = f"corner_score < {_CORNERED} AND n_points >= {_SURE_OF_CORNERS}"
+    is_round = f"corner_score / {_ROUND_ERROR} < ({_BOX_SCORE} - corner_score) / {_BOX_ERROR}"
     return f"""CASE
-        WHEN n_points < {FEWEST_POINTS} OR line_share IS NULL THEN 'unknown'
+        WHEN n_points < {fewest_points} OR line_share IS NULL THEN 'unknown'
         WHEN line_share >= {_LINE_SHARE} THEN 'line'
         WHEN solid_share < {_SOLID_SHARE} THEN IF(radial_spread >= {_BRANCHED_SPREAD}, 'star', 'sphere')
         WHEN corner_score IS NULL THEN 'unknown'
-        WHEN {is_even} THEN IF(radial_spread < {_HOLLOW_SPREAD} OR {surely_round}, 'sphere', 'cube')
-        ELSE IF(corner_score >= {_CORNERED}, 'slanted box', 'ellipsoid')
+        WHEN {is_even} THEN IF(radial_spread < {_HOLLOW_SPREAD} OR {is_round}, 'sphere', 'cube')
+        ELSE IF({is_round}, 'ellipsoid', 'slanted box')
     END"""
 
 

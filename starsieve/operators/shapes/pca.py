@@ -16,7 +16,7 @@ from starsieve.functions.numeric import double_sql, not_null_sql
 from starsieve.functions.vectors import Coordinates, difference_sql, dot_sql, squared_distance_sql, vector_columns
 from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists
 from starsieve.operators.shapes.covariance import group_covariances
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary
 from starsieve.workspace import materialize
 
 # Shares of a group's largest eigenvalue: below the first an eigenvalue is zero, and two that differ
@@ -88,12 +88,14 @@ def intrinsic_dimension(pcs: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
 
 
-def with_scores(points: DataFrame, pcs: DataFrame, by: str, wanted: Iterable[int], center: bool = True) -> DataFrame:
+def with_scores(
+    points: DataFrame, pcs: DataFrame, by: str, wanted: Iterable[int], center: bool = True, stored: bool = False
+) -> DataFrame:
     """Adds each point's ``distance`` to its centroid and, for each wanted component i (from 0), its ``score<i>``.
 
     The group's ``n_points``, ``eigenvalue<i>``, ``determined<i>`` and ``loading<i>_<axis>`` come along.
     They are joined as plain numbers: with nested arrays, the generated code would grow too long for
-    the JVM to compile, and run ten times slower.
+    the JVM to compile, and run ten times slower. ``pcs`` that are ``stored`` already are not copied again.
     """
     axes, wanted = vector_columns(points), list(wanted)
     means = [f"mean_{axis}" for axis in axes]
@@ -112,7 +114,7 @@ def with_scores(points: DataFrame, pcs: DataFrame, by: str, wanted: Iterable[int
     )
     values = difference_sql(axes, means) if center else axes
     points = points.withColumns({axis: F.expr(not_null_sql(axis)) for axis in axes})
-    return attach_summary(points, factors, [by], "n_points").selectExpr(
+    return Summary(factors, "n_points", stored).attach(points, [by]).selectExpr(
         "*",
         f"sqrt({squared_distance_sql(axes, means)}) AS distance",
         *(f"{dot_sql(values, loadings[i])} AS score{i}" for i in wanted),

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starsieve.functions.vectors import numbered, unpack_sql
 from starsieve.jobs.object_summaries import merge_object_points, summary_store
 from starsieve.operators.shapes import geometry, pca, profile, views
-from starsieve.operators.shapes.naming import name_shapes
+from starsieve.operators.shapes.naming import FEWEST_POINTS, name_shapes
 from starsieve.sources.outputs import write_table
 from starsieve.sources.tables import POINT_WIDTH, read_table, usable_object_points
-from starsieve.workspace import materialize, scratch_folder
+from starsieve.workspace import materialize, scratch_folder, store
 
 _BY = "object_id"
 
@@ -101,10 +101,11 @@ def object_reconstructed_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pca.reconstruct_points(*_points_and_components(spark, sf_dir), _BY)
 
 
-def object_svd(spark: SparkSession, sf_dir: str) -> DataFrame:
+def object_svd(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The left singular factor of every point. Singular values and right factors are stored beside it."""
+    output = output or scratch_folder(spark, "right-factors")
     svd = pca.cluster_svd(*_points_and_components(spark, sf_dir), _BY)
-    write_table(svd.right, scratch_folder(spark, "right-factors"))
+    write_table(svd.right, output)
     return svd.left
 
 
@@ -121,20 +122,23 @@ def object_scatter_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sample.select(_BY, "sample_no", "n_points", "point_id", *plotted)
 
 
-def object_shape_naming(spark: SparkSession, sf_dir: str) -> DataFrame:
+def object_shape_naming(spark: SparkSession, sf_dir: str, fewest_points: int = FEWEST_POINTS) -> DataFrame:
     """Each object's shape (cube, sphere, line, star, ellipsoid or slanted box), with the evidence for it."""
-    return name_shapes(_stored_points(spark, sf_dir), _BY)
+    return name_shapes(_stored_points(spark, sf_dir), _BY, fewest_points)
 
 
-def object_summary_merge(spark: SparkSession, sf_dir: str, later_from: str = "2025-03-25") -> DataFrame:
+def object_summary_merge(
+    spark: SparkSession, sf_dir: str, later_from: str = "2025-03-25", output: str | None = None
+) -> DataFrame:
     """Stores summaries of the points measured before a date, merges in the rest, and says what changed."""
+    output = output or scratch_folder(spark, "object-summaries")
     points = read_table(spark, sf_dir, "object_points")
     is_earlier = (F.col("measured_at") < F.lit(later_from).cast("timestamp_ntz")).eqNullSafe(True)
-    store = summary_store(spark, scratch_folder(spark, "object-summaries"))
-    merge_object_points(store, usable_object_points(points.where(is_earlier)))
-    version_before = store.version
-    merge_object_points(store, usable_object_points(points.where(~is_earlier)))
-    return profile.with_total_variance(store.read("summaries")).selectExpr(
+    summaries = summary_store(spark, output)
+    merge_object_points(summaries, usable_object_points(points.where(is_earlier)))
+    version_before = summaries.version
+    merge_object_points(summaries, usable_object_points(points.where(~is_earlier)))
+    return profile.with_total_variance(summaries.read("summaries")).selectExpr(
         "* EXCEPT (merge_action, version)",
         f"IF(version > {version_before}, merge_action, 'unchanged') AS merge_action",
     )
@@ -146,7 +150,7 @@ def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _stored_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return materialize(_points(spark, sf_dir))
+    return store(_points(spark, sf_dir))
 
 
 def _components(spark: SparkSession, sf_dir: str) -> DataFrame:

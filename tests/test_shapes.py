@@ -1,5 +1,6 @@
 """Shape measurements on bodies whose answers are known, and the sampled and estimated views."""
 
+import os
 from itertools import product
 
 import numpy as np
@@ -110,17 +111,35 @@ def test_planted_shapes_are_named(spark):
         assert np.mean([named[i] == shape for i, (shape, n, _) in enumerate(cases) if n == size]) >= accuracy
 
 
-def test_every_object_gets_a_name(spark, tables, sql):
+def test_a_small_solid_ball_is_told_from_a_cube(spark):
+    rng = np.random.default_rng(0)
+    cubes = [rng.uniform(-1, 1, (400, 3)) for _ in range(80)]
+    bodies = [cube[np.linalg.norm(cube, axis=1) < 1] for cube in cubes[:40]] + cubes[40:]
+    groups = {i: np.pad(body[:100], ((0, 0), (0, 3))) @ rotation(rng) for i, body in enumerate(bodies)}
+    names = fetch(name_shapes(point_table(spark, groups), "label")).sort_values("label")["shape"]
+    assert (names[:40] == "sphere").mean() >= 0.85 and (names[40:] == "cube").mean() >= 0.85
+
+
+def test_the_fewest_points_for_a_name_can_be_set(spark):
+    assert name_shapes(point_table(spark, {0: LINE}), "label", fewest_points=3).first()["shape"] == "line"
+
+
+def test_nearly_every_object_with_enough_points_gets_a_name(spark, tables, sql):
     named = fetch(objects.object_shape_naming(spark, tables))
     assert_same_rows(named[["object_id", "n_points"]], sql(CENTROIDS)[["object_id", "n_points"]])
-    assert set(named["shape"]) <= {*SHAPES, "unknown"}
+    assert named["shape"][named.n_points >= 30].isin(SHAPES).mean() >= 0.8
 
 
-def test_every_cluster_gets_a_name(spark, tables, sql):
+def test_every_cluster_is_named_from_all_its_kept_points(spark, tables, sql):
     named = fetch(clusters.cluster_shape_naming(spark, tables))
     kept = sql(f"{LABELLED_POINTS} SELECT cluster_no FROM labelled WHERE center_set = 'rough_6' AND {IS_KEPT}")
     assert dict(zip(named.cluster_no, named.n_points)) == kept.cluster_no.value_counts().to_dict()
-    assert set(named["shape"]) <= {*SHAPES, "unknown"}
+
+
+def test_the_large_cloud_has_six_clusters_and_one_of_each_shape(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    assert sorted(fetch(clusters.cluster_shape_naming(spark, folder))["shape"]) == sorted(SHAPES)
+    assert clusters.kmeans_elbow(spark, folder).where("is_elbow").first().k == 6
 
 
 def test_percentiles_are_within_one_point_in_rank(spark, tables, sql):
