@@ -5,11 +5,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.functions.vectors import numbered
 from starsieve.jobs import loading
 from starsieve.jobs.cluster_geometry import measure_clusters
+from starsieve.jobs.interference_filter import filter_interference
+from starsieve.jobs.object_discovery import discover_objects
 from starsieve.jobs.orbit_regression import score_files, train_from_files
 from starsieve.jobs.plate_gap_fill import fill_plate_gaps
 from starsieve.jobs.pulsar_search import search_pulsar
+from starsieve.jobs.pulsar_timing import time_pulsars
+from starsieve.jobs.regressor_selection import select_regressor
 from starsieve.session import build_session
 
 
@@ -29,19 +34,34 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--strict", action="store_true", help="fail on input that would be quarantined")
         return command.add_argument
 
-    option = add_job("pulsar-search", search_pulsar, path="detection files")
-    option("--position-tolerance", type=float, help="in degrees (default 0.2)")
-    option("--frequency-tolerance", type=float, help="in MHz (default 0.2)")
+    archive = "a Parquet table of detections"
+    search = add_job("pulsar-search", search_pulsar, path="detection files")
+    for option in (search, add_job("pulsar-timing", time_pulsars, strict=False, path=archive)):
+        option("--position-tolerance", type=float, help="in degrees (default 0.2)")
+        option("--frequency-tolerance", type=float, help="in MHz (default 0.2)")
 
-    option = add_job("cluster-geometry", measure_clusters, path="comma-separated point files")
-    option("-k", type=int, help="the number of clusters (default 6)")
-    option("--dim", type=int, help="the coordinates per point, at least 3 (default 6)")
+    option = add_job("interference-filter", filter_interference, strict=False, path=archive)
+    option("--factor", type=int, help="how many times its neighbours' sky patches make a channel suspect (default 10)")
+
+    geometry = add_job("cluster-geometry", measure_clusters, path="comma-separated point files")
+    geometry("-k", type=int, help="the number of clusters (default 6)")
+    for option in (geometry, add_job("object-discovery", discover_objects, path="comma-separated point files")):
+        option("--dim", type=int, help="the coordinates per point, at least 3 (default 6)")
+        option("--limits", type=_axis_limits, help="the highest value on each leading axis (default 90,90,90)")
+        option("--seed", type=int, help="(default 888)")
 
     option = add_job("orbit-regression", train_from_files, features_path="CSV inputs", targets_path="CSV outputs")
     option("--epochs", type=int, help="(default 1000)")
     option("--batch-size", type=int, help="(default 5000)")
     option("--validation-share", type=float, help="the share of rows, at the end, to hold out (default 0.01)")
     option("--progress", help="a folder to save the state of training to, and to resume it from")
+    option("--n-inputs", type=int, help="the numbers in a row of inputs (default: as many as all rows have)")
+    option("--n-outputs", type=int, help="the numbers in a row of outputs (likewise)")
+
+    option = add_job("regressor-selection", select_regressor, strict=False, path="a Parquet table of orbit examples")
+    option("--depths", type=int, nargs="+", help="the numbers of hidden layers to try (default 2 5 10)")
+    option("--folds", type=int, help="(default 3)")
+    option("--epochs", type=int, help="(default 100)")
 
     option = add_job("plate-gap-fill", fill_plate_gaps, strict=False, path="a Parquet table of plate cells")
     option("--max-sweeps", type=int, help="(default 50)")
@@ -58,3 +78,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     result = options.pop("job")(spark or build_session(), **options)
     (result if isinstance(result, DataFrame) else result.records).show(truncate=False)
+
+
+def _axis_limits(text: str) -> dict[str, float]:
+    limits = [float(limit) for limit in text.split(",") if limit]
+    return dict(zip(numbered("x", len(limits)), limits))

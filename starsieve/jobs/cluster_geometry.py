@@ -1,13 +1,14 @@
 """From raw point files to the objects in them, each with its centre, dimension, size and orientation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.jobs.loading import load_point_files
-from starsieve.operators.clustering.assignment import assign_clusters, drop_outliers
-from starsieve.operators.clustering.kmeans import ELBOW_KS, fit_kmeans_range, kmeans_cost_curve
+from starsieve.operators.clustering.assignment import UPPER_LIMITS, assign_clusters, drop_outliers
+from starsieve.operators.clustering.kmeans import ELBOW_KS, SEED, fit_kmeans_range, kmeans_cost_curve, mark_elbow
 from starsieve.operators.shapes.geometry import cluster_shape_report, component_angles
+from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import principal_components, project_points
 from starsieve.operators.shapes.profile import axis_variances, distance_histogram, sphere_radius
 from starsieve.sources.models import save_centers
@@ -23,30 +24,34 @@ def measure_clusters(
     k: int = 6,
     dim: int = 6,
     elbow_ks: Sequence[int] = ELBOW_KS,
+    limits: Mapping[str, float] = UPPER_LIMITS,
+    seed: int = SEED,
     strict: bool = False,
 ) -> DataFrame:
     """Clusters the points, cuts the outliers, and measures what is left of each cluster.
 
-    The centres are fitted before the cut and not again after it. Returns the ``report``, which has
-    one row per cluster and axis or component ``i``. Beside it, ``output`` gets:
+    Outliers are the points above the ``limits`` of their axes. The centres are fitted before the cut and
+    not again after it. Returns the ``report``, which has one row per cluster and axis or component ``i``.
+    Beside it, ``output`` gets:
 
     * ``points``: the typed lines and the quarantine; ``labelled``: all points with their cluster
-    * ``centers``: the model; ``cost_curve``: the cost for each of ``elbow_ks``, to choose ``k`` by
+    * ``centers``: the model; ``cost_curve``: the cost for each of ``elbow_ks``, with the elbow marked
     * ``summary``: variance shares and centroid, one folder per cluster
-    * ``shapes``: dimension, extents, radius, volumes and tilt
+    * ``shapes``: dimension, extents, radius, volumes and tilt; ``shape_names``: each name with its evidence
     * ``components``, ``angles``, ``axis_variances`` and ``distance_histogram``
     * ``projections``: the kept points, uncentred, along their cluster's components
     """
     points = load_point_files(spark, path, f"{output}/points", dim, strict).records
-    fits = fit_kmeans_range(points, sorted({k, *elbow_ks}))
+    fits = fit_kmeans_range(points, sorted({k, *elbow_ks}), seed)
     centers = fits[k].centers
     save_centers(spark, centers, f"{output}/centers")
-    write_table(kmeans_cost_curve(points, fits), f"{output}/cost_curve")
+    write_table(mark_elbow(kmeans_cost_curve(points, fits)), f"{output}/cost_curve")
 
     labelled = write_table(assign_clusters(points, centers).drop("squared_distance"), f"{output}/labelled")
-    kept = drop_outliers(labelled)
+    kept = drop_outliers(labelled, limits)
     shapes = write_table(cluster_shape_report(kept, _BY, dim).join(sphere_radius(kept, _BY), _BY), f"{output}/shapes")
     write_cluster_summary(shapes, f"{output}/summary")
+    write_table(name_shapes(kept, _BY), f"{output}/shape_names")
     write_table(principal_components(shapes, _BY), f"{output}/components")
     write_table(component_angles(shapes, _BY), f"{output}/angles")
     write_table(axis_variances(kept, _BY), f"{output}/axis_variances")

@@ -90,7 +90,7 @@ def mark_elbow(curve: DataFrame) -> DataFrame:
     by_k = "OVER (ORDER BY k)"
     return (
         curve.selectExpr("*", f"1 - try_divide(total_cost, lag(total_cost) {by_k}) AS saving")
-        .selectExpr("*", f"saving - lead(coalesce(saving, 0)) {by_k} AS _fall")
+        .selectExpr("*", f"nvl2(lag(k) {by_k}, nvl(saving, 0), NULL) - lead(nvl(saving, 0)) {by_k} AS _fall")
         .selectExpr("* EXCEPT (_fall)", "row_number() OVER (ORDER BY _fall DESC NULLS LAST, k) = 1 AS is_elbow")
     )
 

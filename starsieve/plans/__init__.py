@@ -1 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of input tables, and returns a DataFrame."""
+"""Ready-made queries. Each takes a session and a folder of tables, and returns a DataFrame.
+
+Those that write or save something take an ``output`` folder, by default a new one in the shared folder.
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.vectors import numbered, unpack_sql
 from starsieve.jobs.cluster_geometry import measure_clusters
+from starsieve.jobs.object_discovery import discover_objects
 from starsieve.operators.clustering import kmeans
 from starsieve.operators.clustering.assignment import assign_clusters, cluster_members, drop_outliers, trim_effect
 from starsieve.operators.clustering.centers import Centers
@@ -14,16 +15,24 @@ from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.views import scatter_view
 from starsieve.plans.staging import as_text_files
-from starsieve.sources.models import read_center_sets, save_centers
+from starsieve.sources.models import read_center_set, read_center_sets, save_centers
 from starsieve.sources.outputs import read_cluster_summary, write_cluster_summary, write_table
 from starsieve.sources.tables import POINT_WIDTH, read_table, usable_points
-from starsieve.workspace import materialize, scratch_folder
+from starsieve.workspace import materialize, scratch_folder, store
 
 
-def cluster_geometry_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cluster_geometry_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Finds six objects in the raw point files, and measures each one's centre, spread and extents."""
+    output = output or scratch_folder(spark, "cluster-geometry")
     path = as_text_files(spark, sf_dir, "point_lines")
-    return measure_clusters(spark, path, scratch_folder(spark, "cluster-geometry"))
+    return measure_clusters(spark, path, output)
+
+
+def object_discovery_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Decides how many objects the raw point files hold, and gives each one's shape and the sizes that suit it."""
+    output = output or scratch_folder(spark, "objects")
+    found = discover_objects(spark, as_text_files(spark, sf_dir, "point_lines"), output)
+    return found.select("cluster_no", *numbered("c", POINT_WIDTH), "n_points", "shape", *numbered("size", 3))
 
 
 def points_trim_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,14 +42,17 @@ def points_trim_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_assign_points(spark: SparkSession, sf_dir: str, center_set: str = "fine_200") -> DataFrame:
     """Every point with its nearest stored centre and its first three coordinates, for the overall plot."""
-    labelled = assign_clusters(_cloud(spark, sf_dir), read_center_sets(spark, sf_dir)[center_set])
+    labelled = assign_clusters(_cloud(spark, sf_dir), read_center_set(spark, sf_dir, center_set))
     with_distance = labelled.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
     return scatter_view(with_distance, numbered("x", 3))
 
 
-def cluster_members_extract(spark: SparkSession, sf_dir: str, cluster_no: int = 0) -> DataFrame:
+def cluster_members_extract(
+    spark: SparkSession, sf_dir: str, cluster_no: int = 0, output: str | None = None
+) -> DataFrame:
     """Stores the trimmed cloud with one folder per cluster, and reads one cluster's points back."""
-    stored = write_table(_trimmed_clusters(spark, sf_dir), scratch_folder(spark, "clusters"), ["cluster_no"])
+    output = output or scratch_folder(spark, "clusters")
+    stored = write_table(_trimmed_clusters(spark, sf_dir), output, ["cluster_no"])
     return cluster_members(stored, cluster_no)
 
 
@@ -56,12 +68,12 @@ def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_trim_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points the outlier limits take from each cluster, and how far that moves its centre."""
-    return trim_effect(_cloud(spark, sf_dir), read_center_sets(spark, sf_dir)["rough_6"])
+    return trim_effect(_cloud(spark, sf_dir), read_center_set(spark, sf_dir, "rough_6"))
 
 
 def cluster_shape_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trimmed cluster's size, centre, spread, dimension, volume, extents and tilt."""
-    return geometry.cluster_shape_report(materialize(_trimmed_clusters(spark, sf_dir)), "cluster_no").selectExpr(
+    return geometry.cluster_shape_report(_stored_clusters(spark, sf_dir), "cluster_no").selectExpr(
         "cluster_no",
         "n_points",
         *unpack_sql("centroid", "c", POINT_WIDTH),
@@ -76,15 +88,15 @@ def cluster_shape_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_shape_naming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shape of each trimmed cluster, with the evidence for it, in place of a look at its plots."""
-    return name_shapes(materialize(_trimmed_clusters(spark, sf_dir)), "cluster_no")
+    return name_shapes(_stored_clusters(spark, sf_dir), "cluster_no")
 
 
-def cluster_summary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cluster_summary_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Publishes each trimmed cluster's centroid and variance shares, and returns them as read back."""
-    path = scratch_folder(spark, "cluster-summary")
-    write_cluster_summary(cluster_pca(_trimmed_clusters(spark, sf_dir), "cluster_no"), path)
+    output = output or scratch_folder(spark, "cluster-summary")
+    write_cluster_summary(cluster_pca(_trimmed_clusters(spark, sf_dir), "cluster_no"), output)
     return (
-        read_cluster_summary(spark, path)
+        read_cluster_summary(spark, output)
         .selectExpr("*", "posexplode(centroid) AS (place, mean)")
         .selectExpr(
             "cluster_no", "place + 1 AS i", "n_points", "mean AS centroid", "variance_shares[place] AS variance_share"
@@ -92,11 +104,12 @@ def cluster_summary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def kmeans_fit(spark: SparkSession, sf_dir: str, k: int = 6) -> DataFrame:
+def kmeans_fit(spark: SparkSession, sf_dir: str, k: int = 6, output: str | None = None) -> DataFrame:
     """Fits and saves ``k`` centres, and returns each with the count and cost of its points."""
+    output = output or scratch_folder(spark, "centers")
     points = materialize(_cloud(spark, sf_dir))
     centers = kmeans.fit_kmeans(points, k).centers
-    save_centers(spark, centers, scratch_folder(spark, "centers"))
+    save_centers(spark, centers, output)
     return _center_report(points, centers)
 
 
@@ -117,7 +130,7 @@ def kmeans_elbow(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_refine_centers(spark: SparkSession, sf_dir: str, center_set: str = "random_6") -> DataFrame:
     """Runs k-means from stored centres until it settles, and says how many rounds that took."""
     points = materialize(_cloud(spark, sf_dir))
-    fit = kmeans.refine_centers(points, read_center_sets(spark, sf_dir)[center_set])
+    fit = kmeans.refine_centers(points, read_center_set(spark, sf_dir, center_set))
     return _center_report(points, fit.centers).withColumn("rounds", F.lit(fit.rounds))
 
 
@@ -126,10 +139,14 @@ def _cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _trimmed_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    centers = read_center_sets(spark, sf_dir)["rough_6"]
+    centers = read_center_set(spark, sf_dir, "rough_6")
     return assign_clusters(points_trim_outliers(spark, sf_dir), centers).drop("squared_distance")
 
 
+def _stored_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return store(_trimmed_clusters(spark, sf_dir).drop("point_id"))
+
+
 def _cost_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     points = materialize(_cloud(spark, sf_dir))
     return kmeans.kmeans_cost_curve(points, kmeans.fit_kmeans_range(points, kmeans.ELBOW_KS))

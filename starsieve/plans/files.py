@@ -10,23 +10,26 @@ from starsieve.sources.tables import FEATURE_WIDTH, TARGET_WIDTH, read_table
 from starsieve.workspace import scratch_folder
 
 
-def signal_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def signal_file_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Loads the detection files, and returns every line with its values or the reason it was set aside."""
+    output = output or scratch_folder(spark, "signals")
     path = as_text_files(spark, sf_dir, "signal_lines")
-    return _all_lines(load_signal_files(spark, path, scratch_folder(spark, "signals")))
+    return _all_lines(load_signal_files(spark, path, output))
 
 
-def point_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def point_file_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Loads the point files, and returns every line with its coordinates or the reason it was set aside."""
+    output = output or scratch_folder(spark, "points")
     path = as_text_files(spark, sf_dir, "point_lines")
-    return _all_lines(load_point_files(spark, path, scratch_folder(spark, "points")))
+    return _all_lines(load_point_files(spark, path, output))
 
 
-def matrix_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def matrix_file_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Loads the feature and target files as matrices of any width, and returns every cell with its place."""
+    output = output or scratch_folder(spark, "matrices")
 
     def cells(side: str, table: str) -> DataFrame:
-        rows = load_matrix_files(spark, as_text_files(spark, sf_dir, table), scratch_folder(spark, side)).records
+        rows = load_matrix_files(spark, as_text_files(spark, sf_dir, table), f"{output}/{side}").records
         return rows.selectExpr("*", "posexplode(cells) AS (i, cell_value)").selectExpr(
             f"'{side}' AS side", "file_id", "row_pos", "i + 1 AS col_no", "cell_value"
         )
@@ -34,9 +37,9 @@ def matrix_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cells("features", "feature_lines").union(cells("targets", "target_lines"))
 
 
-def training_pair_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def training_pair_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Stores the training table: row i of each feature file beside row i of its target file."""
-    output = scratch_folder(spark, "training-pairs")
+    output = output or scratch_folder(spark, "training-pairs")
     pairs = load_training_pairs(*_training_lines(spark, sf_dir), output, FEATURE_WIDTH, TARGET_WIDTH).records
     return pairs.selectExpr(
         "file_id", "row_pos", *unpack_sql("features", "x", FEATURE_WIDTH), *unpack_sql("targets", "y", TARGET_WIDTH)

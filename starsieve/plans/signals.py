@@ -6,7 +6,9 @@ Two detections match when ascension, declination and frequency each differ by le
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.jobs.interference_filter import filter_interference
 from starsieve.jobs.pulsar_search import search_pulsar
+from starsieve.jobs.pulsar_timing import time_pulsars
 from starsieve.jobs.signal_counts import counts_store, merge_signal_counts
 from starsieve.operators.matching import tolerance_join
 from starsieve.operators.records import IS_OK, parse_signal_lines
@@ -17,15 +19,30 @@ from starsieve.operators.signals.linking import linked_sources, source_drift
 from starsieve.operators.signals.periods import pulse_periods
 from starsieve.plans.staging import as_text_files
 from starsieve.sources.outputs import write_table
-from starsieve.sources.tables import located_signals, read_table, usable_signals
+from starsieve.sources.tables import located_signals, read_table, table_path, usable_signals
 from starsieve.workspace import materialize, scratch_folder
 
 SWEPT_TOLERANCES = (0.05, 0.1, 0.2, 0.4)
 
 
-def pulsar_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pulsar_search_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The densest source in the raw detection files, with one row for each of its blip times."""
-    return search_pulsar(spark, as_text_files(spark, sf_dir, "signal_lines"), scratch_folder(spark, "pulsar-search"))
+    output = output or scratch_folder(spark, "pulsar-search")
+    return search_pulsar(spark, as_text_files(spark, sf_dir, "signal_lines"), output)
+
+
+def pulsar_timing_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Each repeating source's fitted period and timing residual, and whether it keeps time like a pulsar."""
+    output = output or scratch_folder(spark, "pulsar-timing")
+    sources = time_pulsars(spark, table_path(sf_dir, "radio_signals"), output)
+    return sources.drop(*SITE)
+
+
+def signal_interference_filter(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Stores clean and interfering detections apart, and returns how widely each one's channel is heard."""
+    output = output or scratch_folder(spark, "interference")
+    flagged = filter_interference(spark, table_path(sf_dir, "radio_signals"), output)
+    return flagged.select("signal_id", "frequency", "n_patches", "usual_patches", "is_interference")
 
 
 def signal_densest_source(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,10 +77,11 @@ def signal_source_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return detections.select("signal_id", "t", *site, "n_blips", "time_span").dropDuplicates(["signal_id"])
 
 
-def signal_source_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def signal_source_peaks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """A stored catalogue of repeating sources, with one entry per local peak of detection density."""
+    output = output or scratch_folder(spark, "source-catalogue")
     peaks = counts.source_peaks(_archive(spark, sf_dir)).select("signal_id", *SITE, "n_neighbors", "time_span")
-    return write_table(peaks, scratch_folder(spark, "source-catalogue"))
+    return write_table(peaks, output)
 
 
 def signal_source_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,9 +106,9 @@ def signal_source_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_drift(_archive(spark, sf_dir))
 
 
-def signal_isolated_noise(spark: SparkSession, sf_dir: str) -> DataFrame:
+def signal_isolated_noise(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Stores one-off and repeating detections as separate tables, and returns the one-offs."""
-    output = scratch_folder(spark, "isolated-noise")
+    output = output or scratch_folder(spark, "isolated-noise")
     flagged = materialize(counts.flag_isolated(_archive(spark, sf_dir).select("signal_id", *SITE, "t")))
     write_table(flagged.where("NOT is_isolated").drop("is_isolated"), f"{output}/repeating")
     return write_table(flagged.where("is_isolated").drop("is_isolated"), f"{output}/isolated")
@@ -127,11 +145,14 @@ def signal_densest_source_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def signal_counts_merge(spark: SparkSession, sf_dir: str, later_from: str = "2025-03-25") -> DataFrame:
+def signal_counts_merge(
+    spark: SparkSession, sf_dir: str, later_from: str = "2025-03-25", output: str | None = None
+) -> DataFrame:
     """Stores match counts for the detections before a date, merges in the rest, and says what changed."""
+    output = output or scratch_folder(spark, "signal-counts")
     signals = read_table(spark, sf_dir, "radio_signals")
     is_earlier = F.col("received_at") < F.lit(later_from).cast("timestamp_ntz")
-    store = counts_store(spark, scratch_folder(spark, "signal-counts"))
+    store = counts_store(spark, output)
     merge_signal_counts(store, usable_signals(signals.where(is_earlier)))
     version_before = store.version
     merge_signal_counts(store, usable_signals(signals.where(~is_earlier)))

@@ -153,3 +153,47 @@ WITH {ARCHIVE}, {_site_counts("signals", "received_at::DATE AS received_on,", _M
 SELECT received_on, {_SITE}, n_blips, time_span
 FROM counts QUALIFY row_number() OVER (PARTITION BY received_on ORDER BY {_DENSEST_FIRST}) = 1
 """
+
+CHANNEL_INTERFERENCE = f"""
+WITH {ARCHIVE}, placed AS (SELECT *, floor(5 * frequency) AS channel FROM signals),
+channels AS (
+    SELECT channel, count(DISTINCT (floor(ascension) + 0, floor(declination) + 0)) AS n_patches FROM placed GROUP BY 1
+), usual AS (
+    SELECT a.channel, a.n_patches,
+           greatest(list_median(list_resize(list(b.n_patches), 101, 0)), 1)::BIGINT AS usual_patches
+    FROM channels a JOIN channels b ON a.channel = b.channel OR abs(a.channel - b.channel) <= 50
+    GROUP BY ALL
+)
+SELECT signal_id, frequency, n_patches, usual_patches, n_patches >= 10 * usual_patches AS is_interference
+FROM placed JOIN usual USING (channel)
+"""
+
+PULSAR_TIMING = f"""
+WITH RECURSIVE {ARCHIVE}, timed AS (FROM signals WHERE t IS NOT NULL),
+links AS MATERIALIZED (SELECT a.signal_id, b.signal_id AS match_id FROM timed a JOIN timed b ON {matches()}),
+reached AS (
+    SELECT signal_id AS origin, signal_id FROM links GROUP BY signal_id HAVING signal_id = min(match_id)
+    UNION
+    SELECT origin, match_id FROM reached JOIN links USING (signal_id)
+), members AS (
+    SELECT min(origin) AS source_id, t FROM reached JOIN timed USING (signal_id) GROUP BY signal_id, t
+), gaps AS (
+    SELECT source_id, t, count(*) AS n_signals, t - lag(t) OVER (PARTITION BY source_id ORDER BY t) AS gap
+    FROM members GROUP BY source_id, t
+), spans AS (
+    SELECT *, coalesce(floor(gap / quantile_disc(gap, 0.5) OVER (PARTITION BY source_id) + 0.5), 0) AS turns FROM gaps
+), counted AS (
+    SELECT *, count_if(turns > 100) OVER so_far AS sitting, sum(if(turns > 100, 0, turns)) OVER so_far AS turn
+    FROM spans WINDOW so_far AS (PARTITION BY source_id ORDER BY t)
+), elapsed AS (
+    SELECT *, t - min(t) OVER (PARTITION BY source_id, sitting) AS since FROM counted
+), centred AS (
+    SELECT *, turn - avg(turn) OVER own AS x, since - avg(since) OVER own AS y
+    FROM elapsed WINDOW own AS (PARTITION BY source_id, sitting)
+), fitted AS (
+    SELECT *, sum(x * y) OVER own / sum(x * x) OVER own AS period FROM centred WINDOW own AS (PARTITION BY source_id)
+)
+SELECT source_id, sum(n_signals)::BIGINT AS n_signals, count(*) AS n_times, count(DISTINCT sitting) AS n_sittings,
+       period, sqrt(avg((y - period * x) ** 2)) AS residual_rms, residual_rms < 0.01 * period AS is_pulsar
+FROM fitted GROUP BY source_id, period HAVING n_times >= 5
+"""

@@ -9,11 +9,14 @@ from starsieve.jobs.object_summaries import merge_object_points, summary_store
 from starsieve.jobs.signal_counts import counts_store, merge_signal_counts
 from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.profile import cluster_moments
+from starsieve.plans import clusters, objects, plates, signals
+from starsieve.plans.signals_sql import ARCHIVE
 from starsieve.sources.models import load_centers
 from starsieve.sources.outputs import read_cluster_summary, write_cluster_summary
-from starsieve.sources.tables import read_table, table_path, usable_object_points, usable_signals
+from starsieve.sources.tables import SCHEMAS, read_table, table_path, usable_object_points, usable_signals
 from tests.awkward_rows import BOX, LINE, SMALL_SKY
 from tests.support import assert_same_rows, point_table
+from tests.test_shapes import SHAPES, planted
 
 
 @pytest.fixture
@@ -33,16 +36,69 @@ def detection_file(tmp_path):
     return tmp_path / "sky.dat"
 
 
+def archive(spark, folder, detections: list[tuple]):
+    spark.createDataFrame(detections, SCHEMAS["radio_signals"]).coalesce(1).write.parquet(str(folder / "archive"))
+    return folder / "archive"
+
+
 def test_pulsar_search_takes_its_tolerances(run, detection_file):
     table = run("pulsar-search", [detection_file], "--position-tolerance", "0.3", "--frequency-tolerance", "0.01")
     assert sorted(table("report").collect()) == [(t, 50, 60, 200, 4, 3, 2) for t in (1, 4)]
     assert table("signals/quarantine").collect() == [(0, 1, "# ascension declination t frequency", "field_count")]
 
 
-def test_a_strict_job_fails_before_it_writes_records(run, detection_file, tmp_path):
+@pytest.mark.parametrize(
+    "job", ["load-signals", "load-points", "load-matrix", "pulsar-search", "cluster-geometry", "object-discovery"]
+)
+def test_a_strict_job_fails_before_it_writes_records(run, tmp_path, job):
+    (tmp_path / "mixed.dat").write_text("1 2 3 4\n1,2,3,4,5,6\n")
     with pytest.raises(MalformedInputError, match="1 malformed"):
-        run("load-signals", [detection_file], "--strict")
-    assert [path.name for path in (tmp_path / "out").iterdir()] == ["quarantine"]
+        run(job, [tmp_path / "mixed.dat"], "--strict")
+    assert [marker.parent.name for marker in (tmp_path / "out").rglob("_SUCCESS")] == ["quarantine"]
+
+
+def test_pulsar_timing_finds_a_period_through_missed_pulses_and_a_pause(spark, run, tmp_path, either_route):
+    turns = np.delete(np.arange(60), [3, 4, 20])
+    steady = 2.0**30 + np.concatenate([1.5 * turns, 1000.25 + 1.5 * turns, [0]])
+    sources = {10.0: steady, 20.0: [0, 1, 2.3, 3.1, 4.4, 5.2], 30.0: [0, 1, 2, 3, 3]}
+    rows = [(ascension, float(t)) for ascension, times in sources.items() for t in times]
+    detections = [(i, ascension + 0.3 * (i % 2), 0.0, t, 100.0, None) for i, (ascension, t) in enumerate(rows)]
+    table = run("pulsar-timing", [archive(spark, tmp_path, detections)], "--position-tolerance", "0.4")
+
+    found = table("sources").select("source_id", "n_signals", "n_times", "n_sittings", "is_pulsar")
+    assert sorted(found.collect()) == [(0, 115, 114, 2, True), (115, 6, 6, 1, False)]
+    assert table("pulsars").select("frequency", "period").collect() == [(100, pytest.approx(1.5, abs=1e-12))]
+    pulses = sorted(table("pulses").where("source_id = 0").select("sitting", "turn", "residual").collect())
+    assert pulses == [(sitting, turn, pytest.approx(0, abs=1e-10)) for sitting in (1, 2) for turn in turns]
+
+
+def test_interference_is_judged_against_the_channels_around_it(spark, run, tmp_path):
+    patches = {channel: 2 for channel in range(500, 601)} | {550: 20, 560: 19, 2000: 10, 3000: 9, 5e31: 1}
+    rows = [(float(patch), channel / 5 + 0.1) for channel, n in patches.items() for patch in [*range(n), 0.5]]
+    detections = [(i, ascension, 0.0, None, frequency, None) for i, (ascension, frequency) in enumerate(rows)]
+    table = run("interference-filter", [archive(spark, tmp_path, detections * 2)])
+    assert sorted(table("channels").collect()) == [(550, 21, 20, 2, True), (2000, 11, 10, 1, True)]
+    assert (table("interfering").count(), table("clean").count()) == (32, len(rows) - 32)
+
+
+def test_six_planted_objects_are_found_named_and_sized(run, tmp_path):
+    rng = np.random.default_rng(1)
+    bodies = [planted(shape, 1200, rng)[1:] for shape in SHAPES]
+    bodies = [body - body.mean(axis=0) for body in bodies]
+    bodies = [body * 2 / body.std() + 70 * np.eye(6)[i] + 25 for i, body in enumerate(bodies)]
+    np.savetxt(tmp_path / "cloud.csv", np.vstack([*bodies, [121] * 6]), delimiter=",")
+    table = run("object-discovery", [tmp_path / "cloud.csv"], "--limits", "120,120,120", "--seed", "5")
+
+    assert table("cost_curve").count() == 14 and table("cost_curve").where("is_elbow").first().k == 6
+    found = sorted(table("objects").collect(), key=lambda row: np.argmax(row.centroid))
+    assert [(row.shape, row.n_points) for row in found] == [(shape.replace(" ", "_"), 1199) for shape in SHAPES]
+    for row, body in zip(found, bodies):
+        centred = body - body.mean(axis=0)
+        _, singular, axes = np.linalg.svd(centred, full_matrices=False)
+        extents, radius = np.ptp(centred @ axes[:3].T, axis=0), [np.linalg.norm(centred, axis=1).mean()]
+        volume = 4 / 3 * np.pi * singular[:3].prod()
+        sizes = {"line": extents[:1], "star": radius, "sphere": radius, "ellipsoid": [volume]}
+        assert [row.size1, row.size2, row.size3] == pytest.approx([*sizes.get(row.shape, extents), None, None][:3])
 
 
 def test_cluster_geometry_fits_before_it_cuts_outliers(spark, run, tmp_path):
@@ -52,17 +108,38 @@ def test_cluster_geometry_fits_before_it_cuts_outliers(spark, run, tmp_path):
     extents = table("report").where("i = 1").orderBy("cluster_no").select("n_points", "extent").collect()
     assert extents == [(5, pytest.approx(28)), (8, pytest.approx(6)), (0, None)]
     sizes = {"labelled": 21, "projections": 13, "cost_curve": 14, "shapes": 2, "components": 12, "angles": 36}
-    sizes |= {"axis_variances": 12, "distance_histogram": 60}
+    sizes |= {"axis_variances": 12, "distance_histogram": 60, "shape_names": 2}
     assert {name: table(name).count() for name in sizes} == sizes
     assert read_cluster_summary(spark, str(tmp_path / "out/summary")).count() == 2
 
 
-def test_regression_quarantines_unequal_files_and_bad_pairs(run, tmp_path):
-    files = {"x/1.csv": "1,2\n3,oops\n5,6\n\n7,8\n", "y/1.csv": "\n1\n2\n3\n4\n"}
-    files |= {"x/2.csv": "1,2\n3,4\n", "y/2.csv": "1\n"}
+def write_files(folder, files: dict[str, str]) -> None:
     for name, text in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(text)
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+
+
+def test_files_named_by_date_are_paired_one_by_one(spark, run, tmp_path):
+    lengths = {"x/2025-03-01.csv": 3, "x/2025-03-02.csv": 2, "y/2025-03-01.csv": 2, "y/2025-03-02.csv": 3}
+    lengths |= {"x/2025-03-03.csv": 4, "y/2025-03-03.csv": 4}
+    write_files(tmp_path, {name: "1,2\n" * n for name, n in lengths.items()})
+    with pytest.raises(MalformedInputError, match="6 malformed"):
+        run("orbit-regression", [tmp_path / "x", tmp_path / "y"], "--strict")
+    rejected = spark.read.parquet(str(tmp_path / "out/pairs/quarantine"))
+    assert [row[1:] for row in rejected.groupBy("file_id", "reason").count().collect()] == [("row_count", 3)] * 2
+
+
+def test_a_majority_of_lines_with_the_wrong_width_decides_nothing(run, tmp_path):
+    write_files(tmp_path, {"x/train_X.csv": "1,2\n" * 5 + "1,2,3\n" * 2, "y/train_Y.csv": "1\n" * 7})
+    with pytest.raises(ValueError, match="from 2 to 3 numbers"):
+        run("orbit-regression", [tmp_path / "x", tmp_path / "y"])
+    table = run("orbit-regression", [tmp_path / "x", tmp_path / "y"], "--n-inputs", "3", "--epochs", "1")
+    assert sorted(row.row_pos for row in table("pairs/records").collect()) == [5, 6]
+
+
+def test_regression_quarantines_unequal_files_and_bad_pairs(run, tmp_path):
+    write_files(tmp_path, {"x/1.csv": "1,2\n3,oops\n5,6\n\n7,8\n", "y/1.csv": "\n1\n2\n3\n4\n"})
+    write_files(tmp_path, {"x/2.csv": "1,2\n3,4\n", "y/2.csv": "1\n"})
     table = run("orbit-regression", [tmp_path / "x", tmp_path / "y"], "--epochs", "2", "--batch-size", "1")
     rejected = table("pairs/quarantine").select("file_id", "row_pos", "reason")
     assert sorted(rejected.collect()) == [(1, 1, "bad_features"), (2, 0, "row_count"), (2, 1, "row_count")]
@@ -86,11 +163,37 @@ def test_a_second_summary_replaces_the_first(spark, tmp_path):
         assert len(summary.inputFiles()) == len(groups)
 
 
-def test_merging_known_signals_changes_nothing(spark, tables, tmp_path):
-    signals, store = usable_signals(read_table(spark, tables, "radio_signals")), counts_store(spark, str(tmp_path))
-    merge_signal_counts(store, signals)
-    merge_signal_counts(store, signals.where("received_at >= '2025-03-25'"))
-    assert store.version == 0
+def test_merging_known_signals_changes_nothing_and_reads_only_their_buckets(spark, tables, tmp_path):
+    known, store = usable_signals(read_table(spark, tables, "radio_signals")), counts_store(spark, str(tmp_path))
+    merge_signal_counts(store, known)
+    merge_signal_counts(store, known.where("received_at >= '2025-03-25'"))
+
+    elsewhere = [file for file in tmp_path.rglob("*.parquet") if file.parent.name not in ("bucket=1", "bucket=20")]
+    for file in elsewhere:
+        file.write_text("made-up damage, which any read of this file would trip over")
+    far_apart = known.where("ascension BETWEEN 16 AND 29 OR ascension BETWEEN 301 AND 314")
+    merge_signal_counts(store, far_apart)
+    assert store.version == 0 and len(elsewhere) >= 22 and not far_apart.isEmpty()
+
+
+def test_side_outputs_can_be_read_back(spark, tables, sql, tmp_path):
+    def read(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    fitted = sorted(clusters.kmeans_fit(spark, tables, output=str(tmp_path / "centers")).collect())
+    assert load_centers(spark, str(tmp_path / "centers")).coordinates.tolist() == [list(row[1:7]) for row in fitted]
+
+    isolated = signals.signal_isolated_noise(spark, tables, str(tmp_path / "noise"))
+    both = isolated.union(read("noise/repeating")).select("signal_id")
+    assert_same_rows(both, sql(f"WITH {ARCHIVE} SELECT signal_id FROM signals"))
+
+    objects.object_svd(spark, tables, str(tmp_path / "factors"))
+    values = objects.object_explained_variance(spark, tables).select("object_id", "component", "singular_value")
+    assert_same_rows(read("factors").select(*values.columns), values, atol=1e-6)
+
+    plates.plate_smoothing_history(spark, tables, max_sweeps=1, output=str(tmp_path / "smoothed"))
+    once = plates.plate_smooth(spark, tables).selectExpr("plate_id", "snapshot_no", "r", "c", "smoothed AS temperature")
+    assert_same_rows(read("smoothed").select(*once.columns), once)
 
 
 def test_points_that_are_offered_again_count_once(spark, tables, tmp_path):

@@ -1,13 +1,18 @@
 """Networks: their arithmetic, their training, and saving them."""
 
+from itertools import count, islice
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from starsieve.jobs.orbit_regression import score_files, train_from_files
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.scoring import predict_regressor, regression_metrics, tail_split, with_errors
+from starsieve.operators.regression.selection import cross_validate, orbit_folds
+from starsieve.operators.regression.shuffling import shuffled_places
 from starsieve.operators.regression.training import Training, baseline_mae, fit_full_batch, fit_regressor
 from starsieve.plans import regression
 from starsieve.plans.common_sql import is_finite_vector, parsed_lines
@@ -64,23 +69,89 @@ def test_the_last_rows_validate(spark, n, fraction, n_train):
     assert sorted(split.rows.collect()) == [(i * i, i, i >= n_train) for i in range(n)]
 
 
-def test_averaged_shards_learn_and_never_see_validation_targets(spark):
+def test_networks_learn_and_never_see_validation_targets(spark):
     features, targets = curved_examples(2000)
     split, start = split_of(spark, features, targets, 0.1), Training.fresh(2, 3, hidden=(32, 32))
-    trained = fit_regressor(split, start, epochs=60, batch_size=50, rate=0.01)
+    trained = fit_regressor(split, start, epochs=30, batch_size=50, rate=0.01, n_shards=1)
     held_out_errors = trained.network.predict(features[1800:]) - targets[1800:]
     assert trained.history[-1, 2:] == approx([np.square(held_out_errors).mean(), np.abs(held_out_errors).mean()])
     assert trained.history[-1, 3] < 0.15 * baseline_mae(split, 3)
 
     targets[1800:] += 100
-    misled = fit_regressor(split_of(spark, features, targets, 0.1), start, epochs=60, batch_size=50, rate=0.01)
+    misled = fit_regressor(split_of(spark, features, targets, 0.1), start, 30, batch_size=50, rate=0.01, n_shards=1)
     np.testing.assert_array_equal(misled.network.parameters, trained.network.parameters)
 
 
-def test_training_stops_at_the_first_epoch_that_meets_the_target(spark):
-    split, start = split_of(spark, *curved_examples(90), 0.0), Training.fresh(2, 3, hidden=(16,))
-    history = fit_regressor(split, start, rate=0.01, target_mae=0.15).history
-    assert history[-1, 1] <= 0.15 < history[:-1, 1].min()
+def plain_adam(start: Training, features: np.ndarray, targets: np.ndarray, n_train: int, batch_size: int, rate: float):
+    """Epoch after epoch on one machine: the layers, the mean errors over the batches, and the errors after them."""
+    layers, step = [np.vstack(layer).T for layer in start.network.layers()], 0
+    first, second = [0] * len(layers), [0] * len(layers)
+    for epoch in count():
+        misses, order = [], np.argsort(shuffled_places(np.arange(n_train), n_train, 0, epoch))
+        for batch in np.split(order, range(batch_size, n_train, batch_size)):
+            step += 1
+            misses.append(forward(layers, features[batch]) - targets[batch])
+            for i, slope in enumerate(loss_gradient(layers, features[batch], targets[batch])):
+                first[i], second[i] = 0.9 * first[i] + 0.1 * slope, 0.999 * second[i] + 0.001 * slope**2
+                layers[i] -= rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step) * first[i] / (second[i] ** 0.5 + 1e-7)
+        kinds = (np.vstack(misses), *np.split(forward(layers, features) - targets, [n_train]))
+        yield layers, *([np.mean(np.abs(miss) ** power) for power in (2, 1)] for miss in kinds)
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 5, 64, 65, 5000])
+def test_each_epoch_visits_every_row_once_in_an_order_of_its_own(n_rows):
+    orders = [shuffled_places(np.arange(n_rows), n_rows, seed, epoch) for seed, epoch in ((0, 0), (0, 1), (1, 0))]
+    assert all(sorted(order) == list(range(n_rows)) for order in orders)
+    if n_rows == 5000:
+        assert np.corrcoef([range(n_rows), *orders]) == approx(np.eye(4), abs=0.05)
+
+
+def test_any_number_of_shards_follows_plain_adam_and_stops_at_the_same_epoch(spark):
+    examples, start = curved_examples(300), Training.fresh(2, 3, hidden=(6,))
+    layers, _, after, validation = zip(*islice(plain_adam(start, *examples, 270, 100, 0.02), 3))
+    split, target = split_of(spark, *examples, 0.1), (after[1][1] + after[2][1]) / 2
+    runs = [fit_regressor(split, start, batch_size=100, rate=0.02, target_mae=target, n_shards=n) for n in (1, 2, 4)]
+    for run in runs:
+        np.testing.assert_allclose(run.history, np.hstack([after, validation]), rtol=1e-5)
+        np.testing.assert_allclose(run.network.parameters, np.concatenate([a.T.ravel() for a in layers[-1]]), atol=1e-5)
+        np.testing.assert_array_equal(run.network.parameters, runs[0].network.parameters)
+
+
+def test_a_large_table_is_trained_leg_by_leg_with_the_same_batches(spark, tight_limits):
+    examples, start = curved_examples(100), Training.fresh(2, 3, hidden=(6,))
+    _, during, _, validation = zip(*islice(plain_adam(start, *examples, 90, 40, 0.02), 2))
+    run = fit_regressor(split_of(spark, *examples, 0.1), start, epochs=2, batch_size=40, rate=0.02, n_shards=2)
+    np.testing.assert_allclose(run.history, np.hstack([during, validation]), rtol=1e-5)
+
+
+def test_depths_are_compared_on_unseen_orbits_and_the_best_is_saved(spark, tables, examples, tmp_path):
+    result = fetch(regression.regressor_selection_job(spark, tables, str(tmp_path)))
+    targets = np.stack(examples.targets)
+    folds = np.unique(np.stack(examples.features)[:, :2], axis=0, return_inverse=True)[1] % 3
+    assert set(result.depth) == {2, 5, 10}
+    for _, rows in result.sort_values("row_id").groupby("depth"):
+        assert (rows.row_id.tolist(), rows.fold.tolist()) == (examples.row_id.tolist(), folds.tolist())
+        assert rows.cv_mae.to_numpy() == approx(np.abs(matrix(rows, "p", 4) - targets).mean())
+    (best,) = set(result.depth[result.is_best])
+    assert best == result.depth[result.cv_mae.idxmin()]
+    assert load_regressor(spark, str(tmp_path / "network")).sizes == (3, *[128] * best, 4)
+
+    errors = fetch(spark.read.parquet(str(tmp_path / "errors")))
+    assert len(errors) == 18
+    assert all(row.n_rows == np.sum((folds == row.held_fold) == row.is_validation) for row in errors.itertuples())
+
+
+def test_a_held_out_fold_never_affects_its_own_predictions(spark):
+    features, targets = curved_examples(30)
+
+    def predictions_for_the_first_fold(shift: float) -> list:
+        folded = orbit_folds(split_of(spark, features, targets, 0).rows.select("row_id", "features", "targets"), 2)
+        misled = folded.withColumn("targets", F.expr(f"transform(targets, y -> y + IF(fold = 0, {shift}, 0))"))
+        scored = cross_validate(misled, 2, 2, 3, depths=[1], epochs=3).where("held_fold = 0 AND is_validation")
+        return sorted(scored.select("row_id", "prediction").collect())
+
+    assert predictions_for_the_first_fold(0) == predictions_for_the_first_fold(100) != []
+    assert orbit_folds(split_of(spark, features[[0, 0, 1]], targets[:3], 0).rows, 3).isEmpty()
 
 
 def test_full_batch_training_ignores_sharding_and_survives_a_stop(spark, tmp_path, request):
@@ -114,8 +185,10 @@ def test_resumed_training_follows_plain_adam(spark, tables, sql, examples):
     assert_same_rows(result, pd.DataFrame(rows, columns=result.columns))
 
 
-def test_the_deep_network_meets_its_target(spark, tables, examples):
-    result = fetch(regression.regressor_fit_to_target(spark, tables)).sort_values("row_id", ignore_index=True)
+def test_the_deep_network_meets_its_target_and_is_saved(spark, tables, examples, tmp_path):
+    result = fetch(regression.regressor_fit_to_target(spark, tables, output=str(tmp_path)))
+    result = result.sort_values("row_id", ignore_index=True)
+    assert matrix(result, "p", 4) == approx(load_regressor(spark, str(tmp_path)).predict(np.stack(examples.features)))
     assert_same_rows(result[["row_id", "is_validation"]], examples[["row_id", "is_validation"]])
     trains = ~examples.is_validation
     targets = np.stack(examples.targets[trains])
@@ -139,14 +212,14 @@ def test_the_job_sizes_its_layers_from_the_files_and_saves_what_it_reports(spark
     for path, values in zip(paths, (features, targets)):
         np.savetxt(path, values, delimiter=",")
     options = {"batch_size": 20, "validation_share": 0.25, "hidden": (8,), "progress": str(tmp_path / "progress")}
-    early = train_from_files(spark, *paths, str(tmp_path / "early"), epochs=3, **options)
-    history = train_from_files(spark, *paths, str(tmp_path / "late"), epochs=5, **options)
-    assert_same_rows(history.where("epoch <= 3"), early)
+    early = train_from_files(spark, *paths, str(tmp_path / "early"), epochs=2, **options)
+    history = train_from_files(spark, *paths, str(tmp_path / "late"), epochs=3, **options)
+    assert_same_rows(history.where("epoch <= 2"), early)
 
     network = load_regressor(spark, str(tmp_path / "late/network"))
     assert network.sizes == (2, 8, 3)
     val_loss = np.square(network.predict(features[60:]) - targets[60:]).mean()
-    assert history.where("epoch = 5").first().val_loss == approx(val_loss, rel=1e-12)
+    assert history.where("epoch = 3").first().val_loss == approx(val_loss, rel=1e-12)
 
 
 def test_files_are_scored_by_the_reloaded_network(spark, tables, sql):
