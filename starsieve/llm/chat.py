@@ -114,8 +114,18 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
+    """The unescaped text under each span of the loss mask.
+
+    Spans are cut from a fixed-width copy, made once, as finding each in UTF-8 would rescan the conversation.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        # The line feed before the span comes along, or a leading U+FEFF would pass for a byte order mark.
+        text = F.decode(F.substring(wide, 4 * span.start - 3, 4 * (span.end - span.start + 1)), "UTF-32")
+        return unescape(F.substr(text, F.lit(2)))
+
+    copy = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(copy, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))[0]
 
 
 def _concatenate(segments: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.odd_rows import LONG_TEXT, table, with_clashes
 from tests.support import physical_plan
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", "\n", "%0A", "%", "$1", "é", "😀", "ok", ""]
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", "\n", "%0A", "%", "$1", "é", "😀", "\ufeff", "ok", ""]
 
 
 def read_back(formatted) -> dict:
@@ -73,10 +73,11 @@ def test_ties_long_texts_and_rows_without_a_conversation(spark):
     assert read_back(format_conversations(table(spark, EVENTS, log))) == expected
 
 
-def test_a_huge_conversation_is_rendered_in_bounded_parts(spark):
-    fixed = ("1L AS conv_id", "0 AS message_id", "'message' AS kind", "'assistant' AS role", "'x' AS text")
-    parts = render_parts(fold_events(spark.range(2560).selectExpr("id AS turn", "id AS seq", *fixed)))
-    assert [len(part.loss_spans) for part in parts.collect()] == [256] * 10
+def test_a_huge_conversation_is_rendered_in_bounded_parts_and_reads_back(spark):
+    fixed = ("1L AS conv_id", "0 AS message_id", "'message' AS kind", "'assistant' AS role")
+    events = spark.range(25_600).selectExpr("id AS turn", "id AS seq", "repeat('é', 200) || id AS text", *fixed)
+    assert render_parts(fold_events(events)).select(F.size("loss_spans")).collect() == [(256,)] * 100
+    assert read_back(format_conversations(events))[1][1] == [f"{'é' * 200}{turn}" for turn in range(25_600)]
 
 
 def test_an_empty_log_gives_no_conversations(spark):
