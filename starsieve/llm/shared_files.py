@@ -4,6 +4,7 @@ Locations are full URIs on a file system that PyArrow opens: a shared mount, HDF
 """
 
 import posixpath
+import re
 import shutil
 import tempfile
 import uuid
@@ -17,7 +18,7 @@ from pyarrow import fs
 @contextmanager
 def create(uri: str) -> Iterator[pa.NativeFile]:
     """Opens a file that appears under its name only once it is whole, so a lost task leaves no half of one."""
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = _resolve(uri)
     folder = posixpath.dirname(path)
     filesystem.create_dir(folder)
     draft = f"{folder}/_{uuid.uuid4().hex}"
@@ -28,7 +29,7 @@ def create(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_ranges(uri: str) -> pa.NativeFile:
     """Opens a file for reads at any offset."""
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = _resolve(uri)
     return filesystem.open_input_file(path)
 
 
@@ -39,10 +40,15 @@ def write_table(uri: str, table: pa.Table) -> None:
 
 def map_table(uri: str) -> pa.Table:
     """A table from :func:`write_table` whose buffers are memory-mapped. A remote file is first copied to disk."""
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = _resolve(uri)
     if isinstance(filesystem, fs.LocalFileSystem):
         return pa.ipc.open_file(pa.memory_map(path)).read_all()
     with filesystem.open_input_stream(path) as source, tempfile.NamedTemporaryFile() as copy:
         shutil.copyfileobj(source, copy)
         copy.flush()
         return pa.ipc.open_file(pa.memory_map(copy.name)).read_all()
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop and PyArrow name S3 differently."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

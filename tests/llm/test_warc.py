@@ -2,10 +2,13 @@
 
 import gzip
 import re
+from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from starsieve.llm import shared_files
 from starsieve.llm.queries import archived_pages
 from starsieve.llm.queries_sql import ARCHIVED_PAYLOADS
 from starsieve.llm.warc import coalesce_ranges, read_index, read_records, resolve_revisits, write_archives
@@ -49,6 +52,22 @@ def test_a_selection_is_read_without_touching_a_damaged_neighbour(spark, tmp_pat
         read_records(index, str(tmp_path)).collect()
 
 
+def test_a_task_that_dies_after_writing_its_archive_adds_nothing_to_the_index(spark, tmp_path, monkeypatch):
+    create = shared_files.create
+
+    @contextmanager
+    def create_then_die(uri: str):
+        with create(uri) as stream:
+            yield stream
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(shared_files, "create", create_then_die)
+    index = write_archives(table(spark, PAGES, [(i, None, "x") for i in range(4)]).coalesce(1), str(tmp_path))
+    assert len(list((tmp_path / "archives").iterdir())) == 2
+    assert sorted(row.page_id for row in read_records(index, str(tmp_path)).collect()) == [0, 1, 2, 3]
+
+
 def test_ranges_merge_across_small_gaps_up_to_a_limit():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 200), (200, 210)]
     assert list(coalesce_ranges(ranges, max_gap=5, max_read=100)) == [ranges[:3], *([one] for one in ranges[3:])]
