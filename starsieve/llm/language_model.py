@@ -23,14 +23,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm import shared_files
-from starsieve.llm.batches import chain_hash, from_binary, offsets, run_starts, split_words, text_chunks, to_binary
+from starsieve.llm.batches import (
+    chain_hash,
+    from_binary,
+    offsets,
+    run_starts,
+    split_words,
+    text_chunks,
+    text_slices,
+    to_binary,
+)
 from starsieve.llm.ngram_trie import PROBABILITIES, ROOT_KEY, Crown, Shard, build_shard, id_type, word_ids
 from starsieve.llm.tables import broadcast_model, identified_texts
+from starsieve.settings import Limit
 from starsieve.sources.filesystem import full_uri, touch
 from starsieve.workspace import store
 
 BLOCK_BYTES = 5 << 20
 
+# The most text whose windows one task looks up. Beyond it, several tasks open the same shard.
+LOOKUP_BYTES = Limit("spark.starsieve.lookupBytes", 64 << 20)
+
 # A context joins the crown when it is drawn CROWN_DRAWS times, among about DRAWS_PER_SHARD draws for each
 # shard and MOST_DRAWS in all. That bounds the crown. The draws decide where n-grams lie, never a score.
 CROWN_DRAWS = 16
@@ -110,9 +123,14 @@ def score_texts(
     """
     texts = identified_texts(docs, id_column, text_column)
     shared = broadcast_model(docs.sparkSession, model)
-    wave_no = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-    scored = (_add_up(_answer(_ask(texts.where(wave_no == wave), shared), shared), shared) for wave in range(waves))
-    return reduce(DataFrame.union, map(store, scored))
+    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0]
+    n_readers = n_bytes // (waves * model.n_shards * LOOKUP_BYTES.of(docs)) + 1
+
+    def score(wave: int) -> DataFrame:
+        questions = _ask(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), shared)
+        return store(_add_up(_answer(questions, shared, n_readers), shared))
+
+    return reduce(DataFrame.union, map(score, range(waves)))
 
 
 class _Block:
@@ -272,10 +290,13 @@ def _ask(texts: DataFrame, model: Broadcast) -> DataFrame:
     )
 
 
-def _answer(questions: DataFrame, model: Broadcast) -> DataFrame:
+def _answer(questions: DataFrame, model: Broadcast, n_readers: int) -> DataFrame:
+    """Each shard's questions are shared among ``n_readers`` tasks, so a small model can score a huge corpus."""
+    n_shards = model.value.n_shards
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["word0"], BLOCK_BYTES)):
             if shard is None:
                 levels = shared_files.map_table(model.value.shard_file(batch["shard"][0].as_py()))
                 shard = Shard(levels, model.value.crown, model.value.discount)
@@ -284,7 +305,8 @@ def _answer(questions: DataFrame, model: Broadcast) -> DataFrame:
             answers = batch.select(["block", "shard", "layout"]).append_column("counts", to_binary(counts, edges))
             yield answers.append_column("codes", to_binary(codes, edges))
 
-    return questions.repartitionById(model.value.n_shards, "shard").mapInArrow(
+    task = F.expr(f"shard + {n_shards} * pmod(hash(block), {n_readers})")
+    return questions.repartitionById(n_shards * n_readers, task).mapInArrow(
         answer, "block string, shard int, layout binary, counts binary, codes binary"
     )
 

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsieve.llm.elias_fano import EliasFano, encode
-from starsieve.llm.language_model import load_language_model, score_texts, train_language_model
+from starsieve.llm.language_model import LOOKUP_BYTES, load_language_model, score_texts, train_language_model
 from starsieve.llm.ngram_trie import PROBABILITIES, quantise
 from starsieve.llm.queries import document_likelihoods
+from starsieve.workspace import setting
 from tests.llm.odd_rows import documents, with_clashes, words_of
 
 BEGIN, END = " begin", " end"
@@ -103,7 +104,8 @@ def test_shards_and_a_crown_change_no_score(spark, tmp_path, order):
     scrambled = [" ".join(text.split()[::-1]) for text in fresh]
     rows = [*enumerate([*fresh, *scrambled, *training[-8:], "of the unheard of"]), (0, fresh[0])]
     docs = with_clashes(documents(spark, [*rows, (None, "lost")]), "score shard block")
-    found = sorted(score_texts(docs, model, waves=1).collect())
+    with setting(spark, LOOKUP_BYTES.key, "900"):
+        found = sorted(score_texts(docs.repartition(3), model, waves=1).collect())
     assert found == [pytest.approx((key, *plain.scores(text)), rel=1e-9) for key, text in sorted(rows)]
     (base, score), (_, scrambled_score) = np.sum(found[1:31], axis=0)[3:], np.sum(found[31:61], axis=0)[3:]
     assert score > base > scrambled_score
