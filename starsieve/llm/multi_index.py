@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from starsieve.llm.batches import offsets, places_within, run_starts
 from starsieve.llm.tables import shuffle_partitions
 from starsieve.operators.arrays import lists_to_matrix
+from starsieve.operators.skew import Summary
+from starsieve.settings import Limit
 from starsieve.workspace import store
 
 CELL_ENTRIES = 16
 MOST_CENTROIDS = 1024
 LLOYD_ROUNDS = 10
 
-# The queries that meet a shard at once.
-QUERY_BLOCK = 4096
+# The queries that meet a shard at once. A shard is sent once to each such block of the queries that visit it.
+QUERY_BLOCK = Limit("spark.starsieve.queryBlock", 4096)
 
 NEIGHBORS = "query_id long, rank int, vec_id long, score double"
 
@@ -133,8 +135,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_cells: int, shard_en
     Returns the columns of :func:`nearest_neighbors` and each neighbour's ``cell``. Visiting all cells
     is exhaustive search.
     """
-    n_blocks, n_tasks = queries.count() // QUERY_BLOCK + 1, shuffle_partitions(queries)
-    cell_edges, width = index.cell_edges, index.codebooks.width
+    cell_edges, width, n_tasks = index.cell_edges, index.codebooks.width, shuffle_partitions(queries)
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, scatter: pa.Array) -> pa.Array:
@@ -144,10 +145,12 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_cells: int, shard_en
     def rerank(visits: pa.Table, entries: pa.Table) -> pa.Table:
         return _rerank(visits, entries, width, k)
 
-    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    visits = _route(index, queries.repartition(n_tasks, "vec_id"), k + 1, n_cells, shard_entries)
-    visits = visits.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
+    visits = store(_route(index, queries.repartition(n_tasks, "vec_id"), k + 1, n_cells, shard_entries))
+    demand = Summary(visits.groupBy("shard").count(), "count")
+    last_block = f"(count - 1) div {QUERY_BLOCK.of(queries)}"
+    visits = demand.attach(visits, ["shard"]).withColumn("block", F.expr(f"pmod(xxhash64(query_id), {last_block} + 1)"))
+    entries = demand.attach(index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))), ["shard"])
+    entries = entries.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
     meeting = ("shard", "block")
     visits, entries = (rows.repartition(n_tasks, *meeting).groupBy(*meeting) for rows in (visits, entries))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -5,8 +5,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starsieve.llm.multi_index import build_index, cells_for_recall, nearest_neighbors, search, traverse_cells
+from starsieve.llm.multi_index import (
+    QUERY_BLOCK,
+    build_index,
+    cells_for_recall,
+    nearest_neighbors,
+    search,
+    traverse_cells,
+)
 from starsieve.llm.queries import embedding_neighbors
+from starsieve.workspace import setting
 from tests.llm.odd_rows import table, with_clashes
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -48,7 +56,8 @@ def test_clustered_vectors_need_few_cells_also_for_unmeasured_queries_and_a_crow
     n_cells = cells_for_recall(index, vectors.where("vec_id % 20 = 1"), 5, 0.97, sample_rows=100)
     assert n_cells < index.codebooks.n_cells / 10 and index.entries.count() == 3000
 
-    rows = search(index, vectors.where("vec_id % 20 = 0"), 5, n_cells, shard_entries=128).collect()
+    with setting(spark, QUERY_BLOCK.key, "20"):
+        rows = search(index, vectors.where("vec_id % 20 = 0"), 5, n_cells, shard_entries=128).collect()
     assert recall(rows, dict(enumerate(points)), list(range(0, 3000, 20))) >= 0.9
     assert [row.vec_id for row in sorted(rows) if row.query_id == 60] == [0, 3, 6, 9, 12]
 
