@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from starsieve.llm.batches import split_words, text_chunks
 from starsieve.llm.guess_cost import GuessModel
+from starsieve.workspace import temporary_tables
 
 # Each fixed kind's pattern, whose group is the secret value, and the fewest characters of that value.
 PATTERNS = {
@@ -78,8 +79,15 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "t
             yield pa.record_batch({"word": words.vocabulary, "n": counts}).filter(alphabetic)
 
     texts = docs.select(F.col(text_column).cast("string").alias("text")).dropna()
-    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [word for word, _ in counts.orderBy(F.desc("n"), "word").limit(n_words).collect()]
+    with temporary_tables(docs.sparkSession) as keep:
+        counts = keep(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        # A floor on the count spares every task from sending its own commonest words, which is most of them.
+        floor, n_above = 1, 0
+        for bits, size in sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+            if n_above < n_words:
+                floor, n_above = 1 << bits - 1, n_above + size
+        commonest = counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(n_words)
+        return [word for word, _ in commonest.collect()]
 
 
 def secret_spans(text: Column, words: Iterable[str] = (), min_log10_guesses: float = 6.0) -> Column:

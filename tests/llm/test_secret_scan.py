@@ -88,6 +88,7 @@ def test_words_are_learned_but_not_from_credentials(spark):
     docs = documents(spark, enumerate(["Plain words and pwd: zqxvjkwp", None, "more plain words"] * 3))
     words = frequent_words(with_clashes(docs, "word n"))
     assert words == ["plain", "words", "and", "more"]
+    assert [frequent_words(docs, n_words) for n_words in (2, 3)] == [words[:2], words[:3]]
     ((span,),) = docs.select(secret_spans(F.col("text"), words)).first()
     assert span[:4] == ("credential", 21, 29, 21)
 
