@@ -32,9 +32,6 @@ class Coordinates(NamedTuple):
     def is_wide(self) -> bool:
         return self.columns == ["x"]
 
-    def as_array(self) -> Column:
-        return F.col("x") if self.is_wide else F.array(*self.columns)
-
 
 def as_wide(array: str, width: int) -> Column:
     """An array that is known to hold ``width`` finite numbers, as the column ``x`` of a wide point table."""

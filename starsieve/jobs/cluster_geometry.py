@@ -45,7 +45,7 @@ def measure_clusters(
     fits = fit_kmeans_range(points, sorted({k, *elbow_ks}), seed)
     centers = fits[k].centers
     save_centers(spark, centers, f"{output}/centers")
-    write_table(mark_elbow(kmeans_cost_curve(points, fits)), f"{output}/cost_curve")
+    write_table(mark_elbow(kmeans_cost_curve(spark, fits)), f"{output}/cost_curve")
 
     labelled = write_table(assign_clusters(points, centers).drop("squared_distance"), f"{output}/labelled")
     kept = drop_outliers(labelled, limits)

@@ -41,7 +41,7 @@ def discover_objects(
     """
     points = load_point_files(spark, path, f"{output}/points", dim, strict).records
     fits = fit_kmeans_range(points, ELBOW_KS, seed)
-    curve = write_table(mark_elbow(kmeans_cost_curve(points, fits)), f"{output}/cost_curve")
+    curve = write_table(mark_elbow(kmeans_cost_curve(spark, fits)), f"{output}/cost_curve")
     elbow = curve.where("is_elbow").select("k").first()
     centers = fits[elbow.k if elbow else min(fits)].centers
 

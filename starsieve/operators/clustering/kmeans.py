@@ -5,17 +5,18 @@ curve would take it fourteen times as many passes, each point at the mercy of an
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.vectors import Coordinates
+from starsieve.operators.arrays import matrix_to_lists, model_table
 from starsieve.operators.blocks import Blocks
-from starsieve.operators.clustering.assignment import assign_clusters
-from starsieve.operators.clustering.centers import Centers, cluster_sums, mean_shifts, squared_distances
-from starsieve.operators.clustering.quality import cluster_totals
+from starsieve.operators.clustering.centers import Centers, cluster_sums, mean_shifts, nearest_center, squared_distances
 from starsieve.settings import BLOCK_ROWS
 
 SEED = 888
@@ -30,10 +31,12 @@ _RESTARTS = 16
 
 
 class Fit(NamedTuple):
-    """Fitted centres, and the number of rounds that it took for them to settle."""
+    """Fitted centres, the rounds that they took to settle, and the number and cost of each one's points."""
 
     centers: Centers
     rounds: int
+    sizes: np.ndarray
+    costs: np.ndarray
 
 
 def fit_kmeans(
@@ -53,10 +56,10 @@ def fit_kmeans_range(
     """
     if min(ks) < 1:
         raise ValueError("k must be at least 1.")
-    candidates = _draw_candidates(points, max(ks), seed)
-    if not len(candidates):
-        return {k: Fit(Centers.numbered(candidates), 0) for k in ks}
     with _blocks_of(points) as blocks:
+        candidates = _draw_candidates(blocks, max(ks), seed)
+        if not len(candidates):
+            return {k: Fit(Centers.numbered(candidates), 0, np.zeros(0), np.zeros(0)) for k in ks}
         (sums,) = _sums_of_each(blocks, [candidates])
         stand_ins, weights = candidates + mean_shifts(sums), sums[:, 0]
         starts = [_best_start(stand_ins, weights, k, np.random.default_rng([seed, k])) for k in ks]
@@ -69,11 +72,25 @@ def refine_centers(points: DataFrame, start: Centers, tol: float = TOLERANCE, ma
         return _settle(blocks, [start], tol, max_iter)[0]
 
 
-def kmeans_cost_curve(points: DataFrame, fits: dict[int, Fit]) -> DataFrame:
+def fitted_centers(spark: SparkSession, fits: dict[int, Fit]) -> DataFrame:
+    """One row per ``k`` and ``cluster_no``, with the ``center`` and the ``n_points`` and ``cost`` of its points."""
+    return model_table(
+        spark,
+        {
+            "k": np.repeat(list(fits), [len(fit.sizes) for fit in fits.values()]).astype(np.int32),
+            "cluster_no": np.concatenate([fit.centers.numbers for fit in fits.values()]),
+            "center": pa.concat_arrays([matrix_to_lists(fit.centers.coordinates) for fit in fits.values()]),
+            "n_points": np.concatenate([fit.sizes for fit in fits.values()]).astype(np.int64),
+            "cost": np.concatenate([fit.costs for fit in fits.values()]),
+        },
+    )
+
+
+def kmeans_cost_curve(spark: SparkSession, fits: dict[int, Fit]) -> DataFrame:
     """One row per ``k`` with its ``centers``, ``n_total`` and ``total_cost``: the elbow curve."""
     return (
-        cluster_totals(points, {str(k): fit.centers for k, fit in fits.items()})
-        .groupBy(F.expr("int(center_set) AS k"))
+        fitted_centers(spark, fits)
+        .groupBy("k")
         .agg(
             F.expr("sort_array(collect_list(struct(cluster_no, center))) AS centers"),
             F.expr("sum(n_points) AS n_total"),
@@ -96,11 +113,10 @@ def mark_elbow(curve: DataFrame) -> DataFrame:
 
 
 def _blocks_of(points: DataFrame) -> Blocks:
-    """The points packed for many passes, in at least one partition per core."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    spread = points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
+    """The points packed once for all passes. A hash of each row, which seeds its draws, comes before its axes."""
     axes, width = Coordinates.of(points)
-    return Blocks(spread.select(*axes), width, BLOCK_ROWS.of(points))
+    row_hash = F.shiftrightunsigned(F.xxhash64(*points.columns), 11)
+    return Blocks(points.select(row_hash, *axes), 1 + width, BLOCK_ROWS.of(points))
 
 
 def _settle(
@@ -110,55 +126,65 @@ def _settle(
 
     A centre without points stays, or jumps to the remotest of the ``spares`` if there are any.
     """
-    fits = [Fit(start, 0) for start in starts]
-    moving = list(range(len(fits)))
-    while moving and fits[moving[0]].rounds < max_iter:
-        all_sums = _sums_of_each(blocks, [fits[i].centers.coordinates for i in moving])
+    centers, rounds = list(starts), [0] * len(starts)
+    moving = list(range(len(starts)))
+    while moving and rounds[moving[0]] < max_iter:
+        all_sums = _sums_of_each(blocks, [centers[i].coordinates for i in moving])
         for i, sums in zip(list(moving), all_sums):
-            numbers, coordinates = fits[i].centers
+            numbers, coordinates = centers[i]
             moved = coordinates + mean_shifts(sums)
             if spares is not None and not sums[:, 0].all():
                 moved[sums[:, 0].argmin()] = spares[squared_distances(spares, moved).min(axis=1).argmax()]
-            fits[i] = Fit(Centers(numbers, moved), fits[i].rounds + 1)
+            centers[i], rounds[i] = Centers(numbers, moved), rounds[i] + 1
             if np.linalg.norm(moved - coordinates, axis=1).max() <= tol:
                 moving.remove(i)
-    return fits
+    totals = _sums_of_each(blocks, [own.coordinates for own in centers])
+    return [Fit(own, n_rounds, sums[:, 0], sums[:, 1]) for own, n_rounds, sums in zip(centers, rounds, totals)]
 
 
 def _sums_of_each(blocks: Blocks, center_sets: list[np.ndarray]) -> list[np.ndarray]:
     """:func:`cluster_sums` over all blocks, for each of the centre sets."""
 
     def measure(block: np.ndarray) -> np.ndarray:
-        return np.concatenate([cluster_sums(block, centers) for centers in center_sets])
+        return np.concatenate([cluster_sums(block[:, 1:], centers) for centers in center_sets])
 
     ends = np.cumsum([len(centers) for centers in center_sets])
     return np.split(blocks.sum(measure).reshape(ends[-1], -1), ends[:-1])
 
 
-def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
+def _draw_candidates(blocks: Blocks, k: int, seed: int) -> np.ndarray:
     """Distinct points: a uniform draw, then draws weighted by squared distance to those drawn so far.
 
     Each point runs an exponential clock, seeded by a hash of its row, and the first to ring are
     drawn. The draw is the same whatever the partitioning, and after a task is retried.
     """
-    coordinates = Coordinates.of(points)
-    candidates = np.empty((0, coordinates.width))
-    n_draws, passes = max(_DRAWS_PER_PASS, 2 * k), 0
+    candidates, passes = np.empty((0, blocks.width - 1)), 0
+    earliest = partial(_earliest, n=max(_DRAWS_PER_PASS, 2 * k), width=blocks.width)
     while passes < _DRAW_PASSES or len(candidates) < k:
-        weighted = points.withColumn("squared_distance", F.lit(1.0))
-        if passes:
-            weighted = assign_clusters(points, Centers.numbered(candidates))
-        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {passes}, {', '.join(points.columns)}), 11) + 1) / {2**53}D"
-        clock = F.expr(f"try_divide(-ln({uniform}), squared_distance) AS clock")
-        first = weighted.select(coordinates.as_array(), clock).orderBy(F.asc_nulls_last("clock")).limit(n_draws)
-        drawn = [point for point, _ in first.where("clock IS NOT NULL").collect()]
-        if not drawn:
+        (scrambler,) = np.random.SeedSequence([seed, passes]).generate_state(1, np.uint64) | np.uint64(1)
+        drawn = blocks.sum(lambda block: earliest(_clocks(block, candidates, scrambler)), earliest)
+        if not len(drawn):
             break
-        candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
+        candidates = np.unique(np.vstack([candidates, drawn.reshape(-1, blocks.width)[:, 1:]]), axis=0)
         passes += 1
     return candidates
 
 
+def _clocks(block: np.ndarray, candidates: np.ndarray, scrambler: np.uint64) -> np.ndarray:
+    """The points that are not candidates yet, each after the time at which its clock rings."""
+    points, weights = block[:, 1:], np.ones(len(block))
+    if len(candidates):
+        weights = np.square(points - candidates[nearest_center(points, candidates)]).sum(axis=1)
+    uniform = ((block[:, 0].astype(np.uint64) * scrambler >> 11) + 1) / 2**53
+    running = weights > 0
+    return np.column_stack([-np.log(uniform[running]) / weights[running], points[running]]).ravel()
+
+
+def _earliest(*clocks: np.ndarray, n: int, width: int) -> np.ndarray:
+    rows = np.concatenate(clocks).reshape(-1, width)
+    return rows[np.argsort(rows[:, 0])[:n]].ravel()
+
+
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> Centers:
     """The cheapest of several weighted k-means++ fits to the candidates, in coordinate order."""
     between = squared_distances(points, points)

@@ -8,8 +8,7 @@ from starsieve.jobs.cluster_geometry import measure_clusters
 from starsieve.jobs.object_discovery import discover_objects
 from starsieve.operators.clustering import kmeans
 from starsieve.operators.clustering.assignment import assign_clusters, cluster_members, drop_outliers, trim_effect
-from starsieve.operators.clustering.centers import Centers
-from starsieve.operators.clustering.quality import cluster_totals, clustering_cost, silhouette
+from starsieve.operators.clustering.quality import clustering_cost, silhouette
 from starsieve.operators.shapes import geometry
 from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import cluster_pca
@@ -18,7 +17,7 @@ from starsieve.plans.staging import as_text_files
 from starsieve.sources.models import read_center_set, read_center_sets, save_centers
 from starsieve.sources.outputs import read_cluster_summary, write_cluster_summary, write_table
 from starsieve.sources.tables import POINT_WIDTH, read_table, usable_points
-from starsieve.workspace import materialize, scratch_folder, store
+from starsieve.workspace import scratch_folder, store
 
 
 def cluster_geometry_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -63,7 +62,7 @@ def cluster_cost_by_center_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each stored clustering separates the points, from -1 to 1."""
-    return silhouette(materialize(_cloud(spark, sf_dir)), read_center_sets(spark, sf_dir))
+    return silhouette(store(_cloud(spark, sf_dir).drop("point_id")), read_center_sets(spark, sf_dir))
 
 
 def cluster_trim_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,10 +106,9 @@ def cluster_summary_export(spark: SparkSession, sf_dir: str, output: str | None
 def kmeans_fit(spark: SparkSession, sf_dir: str, k: int = 6, output: str | None = None) -> DataFrame:
     """Fits and saves ``k`` centres, and returns each with the count and cost of its points."""
     output = output or scratch_folder(spark, "centers")
-    points = materialize(_cloud(spark, sf_dir))
-    centers = kmeans.fit_kmeans(points, k).centers
-    save_centers(spark, centers, output)
-    return _center_report(points, centers)
+    fit = kmeans.fit_kmeans(_cloud(spark, sf_dir), k)
+    save_centers(spark, fit.centers, output)
+    return _center_report(spark, fit)
 
 
 def kmeans_cost_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,9 +127,8 @@ def kmeans_elbow(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kmeans_refine_centers(spark: SparkSession, sf_dir: str, center_set: str = "random_6") -> DataFrame:
     """Runs k-means from stored centres until it settles, and says how many rounds that took."""
-    points = materialize(_cloud(spark, sf_dir))
-    fit = kmeans.refine_centers(points, read_center_set(spark, sf_dir, center_set))
-    return _center_report(points, fit.centers).withColumn("rounds", F.lit(fit.rounds))
+    fit = kmeans.refine_centers(_cloud(spark, sf_dir), read_center_set(spark, sf_dir, center_set))
+    return _center_report(spark, fit).withColumn("rounds", F.lit(fit.rounds))
 
 
 def _cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,11 +145,10 @@ def _stored_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _cost_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    points = materialize(_cloud(spark, sf_dir))
-    return kmeans.kmeans_cost_curve(points, kmeans.fit_kmeans_range(points, kmeans.ELBOW_KS))
+    return kmeans.kmeans_cost_curve(spark, kmeans.fit_kmeans_range(_cloud(spark, sf_dir), kmeans.ELBOW_KS))
 
 
-def _center_report(points: DataFrame, centers: Centers) -> DataFrame:
-    return cluster_totals(points, {"fitted": centers}).selectExpr(
+def _center_report(spark: SparkSession, fit: kmeans.Fit) -> DataFrame:
+    return kmeans.fitted_centers(spark, {len(fit.sizes): fit}).selectExpr(
         "cluster_no", *unpack_sql("center", "c", POINT_WIDTH), "n_points", "cost"
     )

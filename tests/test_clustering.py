@@ -118,7 +118,7 @@ def test_every_point_of_the_cost_curve_is_near_the_best_found(spark, tables, clo
 def test_the_elbow_is_at_the_number_of_planted_clusters(spark):
     rng = np.random.default_rng(0)
     points = point_table(spark, {i: rng.normal(rng.uniform(0, 100, 6), 2, (20 + 30 * i, 6)) for i in range(5)})
-    curve = mark_elbow(kmeans_cost_curve(points, fit_kmeans_range(points, range(1, 9))))
+    curve = mark_elbow(kmeans_cost_curve(spark, fit_kmeans_range(points, range(1, 9))))
     assert [row.k for row in curve.where("is_elbow").collect()] == [5]
 
 
