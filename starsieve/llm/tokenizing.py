@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,12 @@ REMEMBERED_WORDS = 700_000
 REMEMBERED_LENGTH = 40
 
 # The most strings that are given to the tokenizer at once.
-ENCODE_ROWS = 2048
+ENCODE_ROWS = 128
+
+# A call of the tokenizer costs more than a word does, so new words go in this many at a time, with a
+# rare word between them.
+JOINED_WORDS = 64
+DIVIDER = "^"
 
 
 def tokenize_pieces(
@@ -95,10 +100,28 @@ class _Encoder:
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         spelled = np.fromiter(map(self.remembered.get, vocabulary), object, len(vocabulary))
         new = np.flatnonzero(np.equal(spelled, None))
-        spelled[new] = to_binary(*self.encode_whole(words.vocabulary.take(new))).to_numpy(zero_copy_only=False)
+        groups = (vocabulary[new[first : first + JOINED_WORDS]].tolist() for first in range(0, len(new), JOINED_WORDS))
+        spelled[new] = np.fromiter(chain.from_iterable(map(self._spell, groups)), object, len(new))
         short = (entry for entry in zip(vocabulary[new], spelled[new]) if len(entry[0]) <= REMEMBERED_LENGTH)
         self.remembered.update(islice(short, REMEMBERED_WORDS - len(self.remembered)))
 
         _, word_edges, data = pa.array(spelled, pa.large_binary()).take(words.codes).buffers()
         edges = np.frombuffer(word_edges, np.int64)[offsets(words.counts)] // TOKEN.itemsize
         return np.frombuffer(data, TOKEN, edges[-1]), edges
+
+    def _spell(self, words: list[str]) -> list[bytes]:
+        """Each word's ids. If a word has the divider's id itself, that shows in their count, and each goes in alone."""
+        ids = self._ids(f" {DIVIDER} ".join(words))
+        cuts = (np.flatnonzero(ids == self._divider_id) * TOKEN.itemsize).tolist()
+        if len(cuts) != len(words) - 1:
+            return [self._ids(word).tobytes() for word in words]
+        data = ids.tobytes()
+        return [data[start + TOKEN.itemsize : end] for start, end in pairwise([-TOKEN.itemsize, *cuts, len(data)])]
+
+    @cached_property
+    def _divider_id(self) -> int:
+        ids = self._ids(DIVIDER)
+        return int(ids[0]) if len(ids) == 1 else -1
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
