@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents, by MinHash with banding.
 
-Documents with equal sets become one node. Nodes that share a band's bucket are compared in two rounds:
+Documents with equal sets become one node. Nodes that share a band's bucket are compared in two passes:
 
 1. Each node is compared with the leaders of its buckets. That settles a group of near copies of any
    size with work in proportion to it.
 2. In the buckets that still hold several components, every node outside the largest is compared with
    all others. No link within a bucket is lost, and no bucket is capped.
 
-Both rounds work on tiles of bounded size, first with signatures and then with the full sets of the
+Both passes work on tiles of bounded size, first with signatures and then with the full sets of the
 nodes that pass. A tile returns a spanning forest of its links, never a list of pairs.
 """
 

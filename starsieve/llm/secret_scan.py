@@ -38,7 +38,7 @@ CONTEXT = re.compile(
 SHORTEST_CREDENTIAL = 6
 
 # Values such as <name>, {{name}} and ${name} refer to a secret that is kept elsewhere.
-REFERENCE = re.compile(r"<[\w -]*>|\{\{.*\}\}|\$\{.*\}|\$\(.*\)|\$[A-Z_]+")
+STAND_IN = re.compile(r"<[\w -]*>|\{\{.*\}\}|\$\{.*\}|\$\(.*\)|\$[A-Z_]+")
 
 # Every text with a finding matches this. It runs on whole batches, so that Python sees few texts.
 CUE = r"(?i:pass|pwd|secret|token|credential|key|authorization)|://[^\s/]*@|AKIA|[0-9a-f]{24}"
@@ -141,7 +141,7 @@ def find_spans(text: str, model: GuessModel, min_log10_guesses: float) -> list[S
     ]
     for match in CONTEXT.finditer(text):
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-        if len(value) >= SHORTEST_CREDENTIAL and not REFERENCE.fullmatch(value):
+        if len(value) >= SHORTEST_CREDENTIAL and not STAND_IN.fullmatch(value):
             if (cost := model.log10_guesses(value.rstrip("."))) >= min_log10_guesses:
                 spans.append(Span("credential", start, end, start, cost))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
