@@ -40,7 +40,7 @@ def time_pulses(signals: DataFrame) -> Timing:
     ``n_times``, ``n_sittings`` and ``residual_rms``, and whether it ``is_pulsar``.
     """
     pulses = materialize(_count_turns(materialize(with_gaps(signals, _SOURCE, "t"))))
-    # Measuring from each sitting's own start keeps the sums small, whenever the survey began.
+    # Measuring from each sitting's own start keeps the sums small, whenever the clock began.
     starts = pulses.groupBy(*_SITTING).agg(*map(F.expr, ("min(t) AS t0", "min(turn) AS turn0", "count(*) AS n")))
     pulses = attach_summary(pulses, starts, _SITTING, "n").selectExpr(
         *_SITTING, "t", "turn - turn0 AS turn", "t - t0 AS elapsed"
