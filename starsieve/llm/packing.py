@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.tokenizing import TOKEN
 from starsieve.operators.arrays import model_table
-from starsieve.workspace import store
+from starsieve.workspace import setting, store
 
 # Pieces of one length are ranked in groups that hold about one part in this many of all pieces, so
 # a very common length is spread over tasks. No group needs to be smaller than the second number.
@@ -69,7 +69,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     so the result does not depend on partitioning. Repeated rows each get a place; no rows give no rows.
     """
     spark = pieces.sparkSession
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    # The pieces are usually tokenized within this step. Small batches leave the workers room for the tokenizer.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        pieces = store(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().collect())
     patterns = shortest_pack_first(histogram, max_tokens)
     share = max(sum(histogram.values()) // RANK_SHARES, SMALLEST_SHARE)

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,9 +17,8 @@ from starsieve.llm.tables import broadcast_model, identified_texts
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 2 << 20
 
-# The most words, and the longest word, whose ids one Python worker remembers.
-REMEMBERED_WORDS = 700_000
-REMEMBERED_LENGTH = 40
+# The most bytes of words and their ids that one Python worker remembers.
+REMEMBERED_BYTES = 32 << 20
 
 # The most strings that are given to the tokenizer at once.
 ENCODE_ROWS = 128
@@ -77,7 +77,7 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = pa.RecordBatch.from_pylist([], pa.schema({"word": pa.string(), "ids": pa.large_binary()}))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -97,18 +97,23 @@ class _Encoder:
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        spelled = np.fromiter(map(self.remembered.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(spelled, None))
-        groups = (vocabulary[new[first : first + JOINED_WORDS]].tolist() for first in range(0, len(new), JOINED_WORDS))
-        spelled[new] = np.fromiter(chain.from_iterable(map(self._spell, groups)), object, len(new))
-        short = (entry for entry in zip(vocabulary[new], spelled[new]) if len(entry[0]) <= REMEMBERED_LENGTH)
-        self.remembered.update(islice(short, REMEMBERED_WORDS - len(self.remembered)))
-
-        _, word_edges, data = pa.array(spelled, pa.large_binary()).take(words.codes).buffers()
+        _, word_edges, data = self._recall_or_spell(words.vocabulary.cast(pa.string())).take(words.codes).buffers()
         edges = np.frombuffer(word_edges, np.int64)[offsets(words.counts)] // TOKEN.itemsize
         return np.frombuffer(data, TOKEN, edges[-1]), edges
 
+    def _recall_or_spell(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are remembered while there is room."""
+        places = pc.index_in(self.remembered["word"], vocabulary)
+        recalled, old = self.remembered["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
+        words = vocabulary.take(new).to_numpy(zero_copy_only=False).tolist()
+        groups = (words[first : first + JOINED_WORDS] for first in range(0, len(words), JOINED_WORDS))
+        learned = pa.record_batch([words, list(chain.from_iterable(map(self._spell, groups)))], self.remembered.schema)
+        if self.remembered.nbytes + learned.nbytes <= REMEMBERED_BYTES:
+            self.remembered = pa.concat_batches([self.remembered, learned])
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([recalled, learned["ids"]]).take(np.argsort(np.append(old, new)))
+
     def _spell(self, words: list[str]) -> list[bytes]:
         """Each word's ids. If a word has the divider's id itself, that shows in their count, and each goes in alone."""
         ids = self._ids(f" {DIVIDER} ".join(words))
