@@ -268,7 +268,7 @@ def _sum_tallies(tallies: DataFrame, crown: Crown) -> np.ndarray:
 
 
 def _ask(texts: DataFrame, model: Broadcast) -> DataFrame:
-    """Each block's windows by shard. Its first row also carries the ``layout`` that puts the answers back in order.
+    """Each block's windows by shard. One row, any of them, also carries the ``layout`` that orders the answers.
 
     Sorting makes a task that is run again cut the same blocks, so its rows fit those already delivered.
     """
@@ -281,9 +281,10 @@ def _ask(texts: DataFrame, model: Broadcast) -> DataFrame:
             columns, edges, places = block.parcels(model.value)
             header = np.concatenate([[len(chunk)], chunk["doc_id"].to_numpy(), block.sizes], dtype="<i8")
             layout, n_rows = header.tobytes() + places.tobytes(), len(edges) - 1
-            name = f"{task}-{serial}-{xxhash.xxh32_hexdigest(layout)}"
-            layouts = pa.array([layout] + [None] * (n_rows - 1))
-            yield pa.record_batch(columns | {"block": pa.repeat(name, n_rows), "layout": layouts})
+            digest, layouts = xxhash.xxh32_intdigest(layout), [None] * n_rows
+            layouts[digest % n_rows] = layout
+            names = pa.repeat(f"{task}-{serial}-{digest}", n_rows)
+            yield pa.record_batch(columns | {"block": names, "layout": pa.array(layouts)})
 
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         ask, f"{_parcel_schema(order)}, block string, layout binary"
@@ -316,7 +317,7 @@ def _add_up(answers: DataFrame, model: Broadcast) -> DataFrame:
 
     def add_up(block: pa.Table) -> pa.Table:
         block = block.sort_by("shard")
-        layout, counts = block["layout"][0].as_py(), from_binary(block["counts"], np.int64)
+        layout, counts = block["layout"].drop_null()[0].as_py(), from_binary(block["counts"], np.int64)
         n_texts = int.from_bytes(layout[:8], "little")
         doc_ids, sizes = np.frombuffer(layout, "<i8", 2 * n_texts, offset=8).reshape(2, -1)
         places = np.frombuffer(layout, "<u4", offset=8 + 16 * n_texts)
