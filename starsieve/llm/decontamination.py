@@ -13,6 +13,7 @@ for containment (Broder, 1997), tuned for each partition of the items by size (Z
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,9 @@ from starsieve.workspace import store, temporary_tables
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# Items that share an id are told apart by a hash of their words.
+_ITEM = ["item_id", "wording"]
+
 
 class _Partition(NamedTuple):
     width: int  # words per shingle
@@ -57,16 +61,13 @@ def find_contamination(
 
         candidates = keep(
             _document_sketches(texts, widths, partitions)
-            .join(broadcast_if_small(sketches.select("hash", "item_id"), stored=True), "hash")
-            .select("doc_id", "item_id")
+            .join(broadcast_if_small(sketches.select("hash", *_ITEM), stored=True), "hash")
+            .select("doc_id", *_ITEM)
             .distinct()
         )
-        suspects = broadcast_if_small(keep(candidates.select("doc_id").distinct()), stored=True)
-        held = _windows(texts.join(suspects, "doc_id", "left_semi"), widths).select("doc_id", _shingle_text())
         return store(
-            candidates.join(broadcast_if_small(shingles.drop("hash", "width"), stored=True), "item_id")
-            .join(held.distinct(), ["doc_id", "shingle"], "left_semi")
-            .groupBy("doc_id", "item_id", "wording", "n_copies", "n_shingles", "needed")
+            _shared_shingles(candidates, shingles, texts, widths, keep)
+            .groupBy("doc_id", *_ITEM, "n_copies", "n_shingles", "needed")
             .count()
             .where("count >= needed")
             .selectExpr("doc_id", "item_id", "n_copies", "count / n_shingles AS containment")
@@ -133,20 +134,20 @@ def _item_shingles(items: DataFrame, shingle_words: int, min_percent: int) -> Da
     )
     return (
         wordings.selectExpr("*", "explode(sequence(0, size(words) - width)) AS place")
-        .select("item_id", "wording", "n_copies", "width", _shingle_text(), _shingle_hash(shingle_words).alias("hash"))
+        .select(*_ITEM, "n_copies", "width", _shingle_text(), _shingle_hash(shingle_words).alias("hash"))
         .distinct()
-        .withColumn("n_shingles", F.count("*").over(Window.partitionBy("item_id", "wording")))
+        .withColumn("n_shingles", F.count("*").over(Window.partitionBy(*_ITEM)))
         .withColumn("needed", F.expr(f"(n_shingles * {min_percent} + 99) div 100"))
     )
 
 
 def _item_sketches(shingles: DataFrame) -> DataFrame:
     """Shingles that many items share come last, so a stock phrase does not pair a document with all of them."""
-    smallest_first = Window.partitionBy("item_id", "wording").orderBy(F.asc_nulls_first("n_holders"), "hash")
+    smallest_first = Window.partitionBy(*_ITEM).orderBy(F.asc_nulls_first("n_holders"), "hash")
     return (
         shingles.withColumn("rank", F.row_number().over(smallest_first))
         .where("rank <= n_shingles - needed + 1")
-        .select("item_id", "width", "n_shingles", "needed", "hash")
+        .select(*_ITEM, "width", "n_shingles", "needed", "hash")
     )
 
 
@@ -163,3 +164,27 @@ def _document_sketches(texts: DataFrame, widths: list[int], partitions: list[_Pa
         cutoff = F.when(F.expr(fits), partition.cutoff).otherwise(cutoff)
     hashes = _windows(texts, widths).withColumn("hash", _shingle_hash(max(widths)))
     return hashes.where(F.col("hash") <= cutoff).select("doc_id", "hash")
+
+
+def _shared_shingles(
+    candidates: DataFrame, shingles: DataFrame, texts: DataFrame, widths: list[int], keep: Callable[..., DataFrame]
+) -> DataFrame:
+    """One row for each candidate pair and each shingle of the item that the document holds.
+
+    An item that very many documents quote is joined by broadcast or salt. Of a document, only the shingles
+    whose hash is in a candidate item go on to be compared as text.
+    """
+    quoted = keep(
+        shingles.join(candidates.groupBy(*_ITEM).agg(F.count("*").alias("n_docs")), _ITEM)
+        .groupBy(*_ITEM, "n_copies", "n_shingles", "needed", "n_docs")
+        .agg(F.collect_list(F.struct("hash", "shingle")).alias("shingles"))
+    )
+    asked = Summary(quoted, "n_docs", stored=True).attach(candidates, _ITEM).selectExpr("*", "inline(shingles)")
+    hashes = keep(quoted.selectExpr("n_docs", "inline(shingles)").groupBy("hash").agg(F.sum("n_docs").alias("n_docs")))
+
+    suspects = broadcast_if_small(keep(candidates.select("doc_id").distinct()), stored=True)
+    windows = _windows(texts.join(suspects, "doc_id", "left_semi"), widths).select(
+        "doc_id", _shingle_hash(max(widths)).alias("hash"), _shingle_text()
+    )
+    held = Summary(hashes, "n_docs", stored=True).attach(windows, ["hash"]).select("doc_id", "shingle").distinct()
+    return asked.drop("shingles").join(held, ["doc_id", "shingle"])
