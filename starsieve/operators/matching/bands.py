@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql
 
-# A cell is this many bands wide, so on each axis one probe in eight reaches into a second cell.
-BANDS_PER_CELL = 8
+# How many bands a cell may span. In the widest, one probe in eight reaches into a second cell on each axis.
+CELL_SPANS = (2, 4, 8)
+WIDEST_SPAN = max(CELL_SPANS)
 
 
 class Band(NamedTuple):
@@ -26,8 +27,8 @@ class Band(NamedTuple):
     high: float
 
     @property
-    def cell_width(self) -> float:
-        return BANDS_PER_CELL * (self.high - self.low)
+    def width(self) -> float:
+        return self.high - self.low
 
 
 # Axis column -> a band, or a number t for the band from -t to t.
@@ -39,7 +40,7 @@ Measures = Mapping[str, tuple[str, str]]
 
 def as_bands(tolerances: Tolerances) -> dict[str, Band]:
     bands = {axis: t if isinstance(t, Band) else Band(-t, t) for axis, t in tolerances.items()}
-    if not bands or not all(band.low < band.high and isfinite(band.cell_width) for band in bands.values()):
+    if not bands or not all(band.width > 0 and isfinite(WIDEST_SPAN * band.width) for band in bands.values()):
         raise ValueError(f"Tolerances must be positive and finite, on at least one axis: {dict(tolerances)}")
     return bands
 
@@ -73,18 +74,18 @@ def may_match(probe_box: tuple[str, str], point_box: tuple[str, str], bands: Map
     return all_match(probe_box[::-1], point_box[::-1], bands)
 
 
-def home_cell(bands: Mapping[str, Band]) -> Column:
-    """The key of the one cell that a point lies in.
+def home_cell(bands: Mapping[str, Band], span: int | str = WIDEST_SPAN) -> Column:
+    """The key of the one cell that a point lies in. Cells are ``span`` bands wide: a number or a column's name.
 
     Cells that share a key, by hash collision or beyond the range of longs, act as one larger cell.
     """
-    return F.expr(f"xxhash64({', '.join(_cell_sql(axis, band) for axis, band in bands.items())})")
+    return F.expr(f"xxhash64({', '.join(_cell_sql(axis, band, span) for axis, band in bands.items())})")
 
 
-def visit_cells(probes: DataFrame, bands: Mapping[str, Band]) -> DataFrame:
+def visit_cells(probes: DataFrame, bands: Mapping[str, Band], span: int | str = WIDEST_SPAN) -> DataFrame:
     """One row per probe and ``_cell`` that can hold its matches, numbered by ``_visit`` from 0."""
     ends = [
-        {f"_cell_{end}_{axis}": _cell_sql(f"{axis} - {double_sql(step)}", band) for end, step in band._asdict().items()}
+        {f"_cell_{end}_{axis}": _cell_sql(f"{axis} - {double_sql(step)}", band, span) for end, step in enumerate(band)}
         for axis, band in bands.items()
     ]
     corners = ", ".join(f"xxhash64({', '.join(corner)})" for corner in product(*ends))
@@ -93,5 +94,5 @@ def visit_cells(probes: DataFrame, bands: Mapping[str, Band]) -> DataFrame:
     )
 
 
-def _cell_sql(value: str, band: Band) -> str:
-    return f"floor(({value}) / {double_sql(band.cell_width)})"
+def _cell_sql(value: str, band: Band, span: int | str) -> str:
+    return f"floor(({value}) / ({span} * {double_sql(band.width)}))"

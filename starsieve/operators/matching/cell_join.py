@@ -6,7 +6,16 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching.bands import Measures, Tolerances, as_bands, home_cell, visit_cells, within_tolerance
+from starsieve.operators.matching.bands import (
+    CELL_SPANS,
+    WIDEST_SPAN,
+    Measures,
+    Tolerances,
+    as_bands,
+    home_cell,
+    visit_cells,
+    within_tolerance,
+)
 from starsieve.operators.matching.crowded import CrowdedCells
 from starsieve.operators.skew import Summary
 from starsieve.settings import CELL_PAIRS
@@ -14,12 +23,16 @@ from starsieve.settings import CELL_PAIRS
 # The census sees about this many rows of a cell that is just full enough to be split.
 _CENSUS_ROWS = 64
 
+# Shuffling and sorting a probe's visit to a cell costs about as much as testing this many candidate pairs.
+_PAIRS_PER_VISIT = 64
+
 
 class CellJoin:
     """Matches ``probes`` against ``points`` within per-axis tolerances.
 
     A point lies in one cell and a probe visits the few cells within its reach, so no pair is lost
-    or seen twice. The cells are sized up first. Those with a bounded number of candidate pairs are
+    or seen twice. A census first picks the cells' ``span``: wide cells take fewer visits, and narrow
+    ones hold fewer pairs that do not match. Cells with a bounded number of candidate pairs are then
     joined directly, and any others are split over many tasks by :class:`CrowdedCells`.
 
     Axis values must be finite. Both inputs are read more than once, so materialize costly ones.
@@ -28,13 +41,13 @@ class CellJoin:
     def __init__(self, probes: DataFrame, points: DataFrame, tolerances: Tolerances):
         self.bands = as_bands(tolerances)
         self.probe_columns = probes.columns
-        self.probes, self.points = visit_cells(probes, self.bands), self._residents(points)
+        census = self._census(probes, points)
+        self.span, most_rows = _cheapest_span(census)
+        self.probes, self.points = visit_cells(probes, self.bands, self.span), self._residents(points)
         self.crowded = None
 
-        census = self._crowded_census(probes, points)
-        most_rows = census.agg(F.max("_n_rows")).first()[0]
         if most_rows is not None:
-            crowded = Summary(census, "_n_rows")
+            crowded = Summary(census.where(f"_span = {self.span} AND _crowded").select("_cell", "_n_rows"), "_n_rows")
             self.probes, crowded_probes = _set_apart(self.probes, crowded)
             self.points, crowded_points = _set_apart(self.points, crowded)
             self.crowded = CrowdedCells(crowded_probes.drop("_visit"), crowded_points, self.bands, most_rows)
@@ -86,26 +99,34 @@ class CellJoin:
 
     def _residents(self, points: DataFrame) -> DataFrame:
         renames = {name: f"match_{name}" for name in points.columns}
-        return points.withColumn("_cell", home_cell(self.bands)).withColumnsRenamed(renames)
+        return points.withColumn("_cell", home_cell(self.bands, self.span)).withColumnsRenamed(renames)
 
-    def _crowded_census(self, probes: DataFrame, points: DataFrame) -> DataFrame:
-        """The cells with too many candidate pairs, with an estimate of their ``_n_rows``.
+    def _census(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """For each ``_span`` and ``_cell``, estimates of its ``_n_rows`` and ``_cost``, and whether it is ``_crowded``.
 
-        A sample is enough to spot them. It only picks each cell's route, and both routes are exact.
+        A sample is enough. It only picks the cells' width and each one's route, and all choices are exact.
         """
         limit = CELL_PAIRS.of(probes)
         one_in = max(isqrt(limit) // _CENSUS_ROWS, 1)
-        visits = visit_cells(probes.sample(1 / one_in, seed=0), self.bands).selectExpr("_cell", "1 AS is_probe")
-        residents = self._residents(points.sample(1 / one_in, seed=0)).selectExpr("_cell", "0 AS is_probe")
+        spans = f"explode(array{CELL_SPANS}) AS _span"
+        # The two sides are drawn independently, or every row drawn from a self-join would find itself.
+        probes, points = (
+            rows.sample(1 / one_in, seed << 32).selectExpr(*self.bands, spans)
+            for seed, rows in enumerate((probes, points))
+        )
+        visits = visit_cells(probes, self.bands, "_span").selectExpr("_span", "_cell", "1 AS is_probe")
+        residents = points.select("_span", home_cell(self.bands, "_span"), F.lit(0))
         return (
             visits.union(residents)
-            .groupBy("_cell")
-            .agg(
-                F.expr(f"greatest(sum(is_probe), 1) * {one_in} AS _n_probes"),
-                F.expr(f"greatest(sum(1 - is_probe), 1) * {one_in} AS _n_points"),
+            .groupBy("_span", "_cell")
+            .agg(F.expr(f"sum(is_probe) * {one_in} AS n_probes"), F.expr(f"sum(1 - is_probe) * {one_in} AS n_points"))
+            .selectExpr(
+                "_span",
+                "_cell",
+                "n_probes + n_points AS _n_rows",
+                f"double(n_probes) * ({_PAIRS_PER_VISIT} + least(n_points, {isqrt(limit)})) AS _cost",
+                f"double(greatest(n_probes, {one_in})) * greatest(n_points, {one_in}) > {limit} AS _crowded",
             )
-            .where(f"double(_n_probes) * _n_points > {limit}")
-            .selectExpr("_cell", "_n_probes + _n_points AS _n_rows")
         )
 
     def _direct_pairs(self, tolerances: Tolerances, how: str) -> DataFrame:
@@ -139,6 +160,13 @@ def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> Da
     return cells.attach(placed, ["_cell"]).select(*points.columns)
 
 
+def _cheapest_span(census: DataFrame) -> tuple[int, int | None]:
+    """The span of the lowest total cost, and the rows of its fullest crowded cell if it has any."""
+    totals = census.groupBy("_span").agg(F.sum("_cost"), F.expr("max(_n_rows) FILTER (WHERE _crowded)")).collect()
+    span, _, most_rows = min(totals, key=lambda total: (total[1], -total[0]), default=(WIDEST_SPAN, 0, None))
+    return span, most_rows
+
+
 def _set_apart(rows: DataFrame, crowded: Summary) -> tuple[DataFrame, DataFrame]:
     """The rows outside the crowded cells, and those inside."""
     marked = crowded.attach(rows, ["_cell"], "left")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import double_sql
 from starsieve.operators.arrays import to_matrix
-from starsieve.operators.matching.bands import Band, Measures, all_match, may_match, within_tolerance
+from starsieve.operators.matching.bands import WIDEST_SPAN, Band, Measures, all_match, may_match, within_tolerance
 from starsieve.operators.matching.box_tree import BoxTree
 from starsieve.settings import BLOCK_ROWS, CELL_PAIRS
 from starsieve.workspace import materialize
@@ -140,7 +140,7 @@ def _cut(rows: DataFrame, prefix: str, bands: Mapping[str, Band], size: int, nam
     """Sorts each cell along a Z-order curve, across tasks, and numbers runs of at most ``size`` rows."""
     bits = min(62 // len(bands), 16)
     steps = {
-        f"_step{i}": F.expr(f"floor({prefix}{axis} / {double_sql(band.cell_width / 2 ** (bits - 1))})")
+        f"_step{i}": F.expr(f"floor({prefix}{axis} / {double_sql(WIDEST_SPAN * band.width / 2 ** (bits - 1))})")
         for i, (axis, band) in enumerate(bands.items())
     }
     curve = " | ".join(

@@ -93,6 +93,16 @@ def test_a_dense_source_is_counted_in_bounded_blocks_without_its_pairs(spark):
     assert join.summary({"n": ("sum", "one")}).groupBy("n").count().collect() == [(n, n)]
 
 
+@pytest.mark.parametrize(("side", "span"), [(3.2, 2), (22.0, 4), (400.0, 8)])
+def test_cells_narrow_as_the_sky_fills_and_lose_no_match(spark, side, span):
+    sky = pd.DataFrame(np.random.default_rng(0).uniform(0, side, (4000, 2)), columns=["u", "v"]).assign(one=1)
+    rows = spark.createDataFrame(sky).coalesce(1)
+    join = CellJoin(rows, rows, TOLERANCES)
+    assert join.span == span
+    expected = sky.assign(n=matching(sky[["u", "v"]].to_numpy(), sky[["u", "v"]].to_numpy()).sum(axis=1))
+    assert_same_rows(join.summary({"n": ("sum", "one")}), expected)
+
+
 def test_near_any_keeps_every_match(spark):
     probes, points = random_side(2, 20), random_side(0, 500)
     kept = fetch(near_any(spark.createDataFrame(points), spark.createDataFrame(probes), TOLERANCES))
