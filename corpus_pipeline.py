@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm.decontamination import drop_contaminated, find_contamination
-from starsieve.llm.language_id import keep_identified, learn_profiles
+from starsieve.llm.language_id import keep_identified, learn_profiles, score_floors
 from starsieve.llm.near_duplicates import drop_near_duplicates
 from starsieve.llm.packing import pack_pieces
 from starsieve.llm.queries import SEQUENCE_TOKENS, training_pieces
@@ -26,9 +26,11 @@ from starsieve.workspace import scratch_folder, store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns a profile of each labelled language, and drops the texts that fit none, such as null and empty ones.
 
-    A document needs no label of its own to stay.
+    A text fits if it scores 40% of what its language's texts do on average, which noise, encoded data and
+    unrelated languages do not. A document needs no label of its own to stay, and a label does not save it.
     """
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_identified(docs, profiles, floors=score_floors(docs, profiles))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ characters within a word, in lower case, with a space standing for either end of
 frequent n-grams rank alphabetically. A text's language is that whose ranks are least out of place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -77,20 +77,41 @@ def language_of(text: Column, profiles: DataFrame, text_profile_size: int = 300)
     return identify(text.cast("string"))
 
 
+def score_floors(
+    docs: DataFrame, profiles: DataFrame, share: float = 0.4, label_column: str = "lang", text_column: str = "text"
+) -> dict[str, float]:
+    """For each language, ``share`` of the mean score of all texts that are both labelled and identified as it.
+
+    Noise and foreign languages in a known script still score about 0.3, for their single letters, while a
+    language of thousands of characters scores little more on its own texts. So no one floor suits all
+    languages. Rows with a null label or text do not count, and an empty table gives no floors.
+    """
+    labelled = docs.select(F.col(label_column).cast("string"), text_column).toDF("lang", "text").dropna()
+    judged = labelled.select("lang", language_of(F.col("text"), profiles).alias("found"))
+    means = judged.groupBy("found.lang").agg(F.expr("avg(IF(found.lang = lang, found.score, NULL)) AS mean"))
+    return {lang: share * mean for lang, mean in means.dropna().collect()}
+
+
 def keep_identified(
     docs: DataFrame,
     profiles: DataFrame,
     min_score: float = 0.1,
     languages: list[str] | None = None,
     text_column: str = "text",
+    floors: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The rows whose text is in a learned language, or in one of ``languages``, with all their columns.
 
-    The default score rejects texts without letters and those mostly in a script that no profile has.
+    The default score rejects texts without letters and those mostly in a script that no profile has. With
+    ``floors``, such as those of :func:`score_floors`, a text must also reach that of its language.
     """
     judged = docs.select(F.struct("*").alias("row"), language_of(F.col(text_column), profiles).alias("found"))
     wanted = F.col("found.lang") != UNDETERMINED if languages is None else F.col("found.lang").isin(languages)
-    return judged.where(wanted & (F.col("found.score") >= min_score)).select("row.*")
+    lowest = F.lit(min_score)
+    if floors:
+        by_language = F.map_from_arrays(F.lit(list(floors)), F.lit(list(floors.values())))
+        lowest = F.greatest(lowest, by_language[F.col("found.lang")])
+    return judged.where(wanted & (F.col("found.score") >= lowest)).select("row.*")
 
 
 class _Counts(NamedTuple):
