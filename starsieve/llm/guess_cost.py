@@ -6,9 +6,13 @@ Costs are log10 guesses, so they add up over segments. Each segment also pays fo
 
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import merge
+from itertools import pairwise, product
 from math import inf, log10
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,11 +33,17 @@ KEY_STEPS = ((0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0))
 # Characters that are written for the letters they resemble.
 LOOKALIKES = str.maketrans("@4310$57", "aaeiosst")
 
-KIND_COST = log10(5)
+SEGMENT_KINDS = ("word", "date", "repeat", "keyboard", "brute_force")
+KIND_COST = log10(len(SEGMENT_KINDS))
 N_YEARS = 200
 LONGEST_WALK = 26
 
 _KEYS = {key: (r, c) for rows in (KEY_ROWS, SHIFTED_ROWS) for r, row in enumerate(rows) for c, key in enumerate(row)}
+_STEPS = {
+    (a, b): step
+    for a, b in product(_KEYS, repeat=2)
+    if (step := (_KEYS[b][0] - _KEYS[a][0], _KEYS[b][1] - _KEYS[a][1])) in KEY_STEPS
+}
 _SHIFTED = frozenset("".join(SHIFTED_ROWS))
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
@@ -43,7 +53,7 @@ _DATES = {
     re.compile(f"(?=({_DAY_AND_MONTH}[-./]?[0-9]{{2}}))"): 366 * 100,
     re.compile(f"(?=({_DAY_AND_MONTH}[-./]?{_YEAR}|{_YEAR}[-./]?{_DAY_AND_MONTH}))"): 366 * N_YEARS,
 }
-_REPEATS = (re.compile(r"(.{1,16}?)\1+", re.DOTALL), re.compile(r"(.{2,16})\1+", re.DOTALL))
+_REPEATS = (re.compile(r"(.{1,16}?)\1++", re.DOTALL), re.compile(r"(.{2,16})\1++", re.DOTALL))
 
 
 class Segment(NamedTuple):
@@ -66,41 +76,62 @@ class GuessModel:
         return sum(KIND_COST + segment.cost for segment in self.segments(value))
 
     def segments(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, by dynamic programming over prefixes, in time linear in the length."""
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-        cheapest, last = [0.0], [None]
-        forced = Segment("brute_force", 0, 0, inf)
-        for place, character in enumerate(value):
-            if cheapest[place] < cheapest[forced.start] + forced.cost:
-                forced = Segment("brute_force", place, place, 0.0)
-            forced = forced._replace(end=place + 1, cost=forced.cost + character_cost(character))
-            last.append(min([*ending_at[place + 1], forced], key=lambda option: cheapest[option.start] + option.cost))
-            cheapest.append(cheapest[last[-1].start] + KIND_COST + last[-1].cost)
+        """The cheapest segmentation, by dynamic programming over prefixes, in time linear in the length.
+
+        A prefix keeps only a few packed numbers, so a value of megabytes, such as a hex dump, fits a task.
+        """
+        kinds, starts, costs = bytearray(), array("q"), array("d")
+        for last in self._last_segments(value):
+            kinds.append(SEGMENT_KINDS.index(last.kind))
+            starts.append(last.start)
+            costs.append(last.cost)
 
         chosen, end = [], len(value)
         while end:
-            chosen.append(last[end])
-            end = last[end].start
+            chosen.append(Segment(SEGMENT_KINDS[kinds[end - 1]], starts[end - 1], end, costs[end - 1]))
+            end = starts[end - 1]
         return chosen[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and keyboard walk that a segmentation may use."""
+        """Every word, date, repeat and keyboard walk that a segmentation may use.
+
+        They come from left to right: each one before any that starts at or after its end.
+        """
         lower = value.translate(_LOWER)
-        for spelling in dict.fromkeys([lower, lower.translate(LOOKALIKES)]):
-            for last, (length, cost) in self.dictionary.iter(spelling):
-                span = slice(last + 1 - length, last + 1)
-                choices = _capital_choices(value[span]) + sum(map(str.__ne__, lower[span], spelling[span]))
-                yield Segment("word", span.start, span.stop, cost + choices * log10(2))
-        for pattern, n_dates in _DATES.items():
-            for match in pattern.finditer(value):
-                yield Segment("date", *match.span(1), log10(n_dates))
-        for pattern in _REPEATS:
-            for match in pattern.finditer(value):
-                unit_cost = self.log10_guesses(match[1]) - KIND_COST
-                yield Segment("repeat", *match.span(), unit_cost + log10(len(match[0]) / len(match[1])))
-        yield from _keyboard_walks(value)
+        spellings = dict.fromkeys([lower, lower.translate(LOOKALIKES)])
+        return merge(
+            *(self._words(value, lower, spelling) for spelling in spellings),
+            *(_dates(value, pattern, n_dates) for pattern, n_dates in _DATES.items()),
+            *(self._repeats(value, pattern) for pattern in _REPEATS),
+            _keyboard_walks(value),
+            key=attrgetter("start"),
+        )
+
+    def _last_segments(self, value: str) -> Iterator[Segment]:
+        """For each prefix, the segment that ends its cheapest segmentation."""
+        patterns, ending_at, cheapest = self.patterns(value), defaultdict(list), array("d", [0])
+        upcoming, forced = next(patterns, None), Segment("brute_force", 0, 0, inf)
+        for place, character in enumerate(value):
+            while upcoming and upcoming.start <= place:
+                ending_at[upcoming.end].append(upcoming)
+                upcoming = next(patterns, None)
+            if cheapest[place] < cheapest[forced.start] + forced.cost:
+                forced = Segment("brute_force", place, place, 0.0)
+            forced = Segment("brute_force", forced.start, place + 1, forced.cost + character_cost(character))
+            last = min([*ending_at.pop(place + 1, ()), forced], key=lambda option: cheapest[option.start] + option.cost)
+            cheapest.append(cheapest[last.start] + KIND_COST + last.cost)
+            yield last
+
+    def _words(self, value: str, lower: str, spelling: str) -> Iterator[Segment]:
+        for last, (length, cost) in self.dictionary.iter(spelling):
+            span = slice(last + 1 - length, last + 1)
+            choices = _capital_choices(value[span]) + sum(map(str.__ne__, lower[span], spelling[span]))
+            yield Segment("word", span.start, span.stop, cost + choices * log10(2))
+
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
+        for match in pattern.finditer(value):
+            unit_cost = self.log10_guesses(match[1]) - KIND_COST
+            yield Segment("repeat", *match.span(), unit_cost + log10(len(match[0]) / len(match[1])))
 
 
 def character_cost(character: str) -> float:
@@ -113,14 +144,17 @@ def _capital_choices(word: str) -> int:
     return 1 if word.isupper() or word.istitle() else sum(map(str.isupper, word))
 
 
+def _dates(value: str, pattern: re.Pattern, n_dates: int) -> Iterator[Segment]:
+    return (Segment("date", *match.span(1), log10(n_dates)) for match in pattern.finditer(value))
+
+
 def _keyboard_walks(value: str) -> Iterator[Segment]:
     """Runs of three or more neighbouring keys. The choices are the first key, the length, each turn and each shift."""
-    keys = [_KEYS.get(character) for character in value]
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(keys, keys[1:])]
+    steps = list(map(_STEPS.get, pairwise(value)))
     for start in range(len(steps)):
         guesses = len(_KEYS)
         for place in range(start, min(start + LONGEST_WALK - 1, len(steps))):
-            if steps[place] not in KEY_STEPS:
+            if steps[place] is None:
                 break
             if place == start or steps[place] != steps[place - 1]:
                 guesses *= len(KEY_STEPS)

@@ -1,7 +1,9 @@
 """Guess costs and secret spans. Every password, key and token here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -59,6 +61,18 @@ def test_the_segmentation_is_the_cheapest_of_all(value):
     assert MODEL.log10_guesses(value) == pytest.approx(cheapest(0))
 
 
+@pytest.mark.parametrize("value", [random.Random(0).randbytes(15_000).hex(), "a" * 30_000], ids=["dump", "run"])
+def test_a_very_long_value_is_priced_whole_in_little_memory(value):
+    tracemalloc.start()
+    try:
+        segments = MODEL.segments(value)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert "".join(value[segment.start : segment.end] for segment in segments) == value
+    assert peak < 50 * len(value)
+
+
 def test_the_query_reports_the_fixed_patterns_exactly(spark, corpus, texts):
     rows = document_secrets(spark, corpus).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.n_assign for row in rows)
