@@ -77,7 +77,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps one row of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Of repeated rows one stays. Rows without an id, and distinct documents without words, all stay.
+    Of repeated rows one stays. Different texts under one id stay or go together, and stay if any of them
+    is its group's choice. Rows without an id, and distinct documents without words, all stay.
     """
     groups = near_duplicate_groups(docs, minhash, id_column, text_column)
     fates = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -87,7 +88,8 @@ def drop_near_duplicates(
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
         copies = rows.join(broadcast_if_small(repeated, stored=True), "doc_id", "left_semi")
-        survivors = survivors.union(copies.dropDuplicates(["doc_id"]))
+        copies = copies.withColumn("wording", F.xxhash64(F.col("row")[text_column]))
+        survivors = survivors.union(copies.dropDuplicates(["doc_id", "wording"]).drop("wording"))
     return survivors.select("row.*")
 
 

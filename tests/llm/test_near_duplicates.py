@@ -65,6 +65,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(kept.fillna(0).select("doc_id", "kept").collect()) == [(key, "clash") for key in (0, 3, 7, 8, 9)]
 
 
+def test_a_group_keeps_its_text_when_its_smallest_id_also_names_another_text(spark):
+    rows = [(5, "one text"), (5, "another text"), (5, "another text"), (7, "one text"), (8, "another text")]
+    assert sorted(drop_near_duplicates(documents(spark, rows)).collect()) == [(5, "another text"), (5, "one text")]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark)).isEmpty()
 
