@@ -11,6 +11,7 @@ for containment (Broder, 1997), tuned for each partition of the items by size (Z
 4. Pairs whose sketches meet are verified by counting the shingles they share, as text.
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
+In scripts that put no spaces between words, each character is a word.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,10 @@ from starsieve.llm.tables import identified_texts
 from starsieve.operators.skew import Summary, broadcast_if_small
 from starsieve.workspace import store, temporary_tables
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, the Japanese kana, and the Han characters.
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+WORD = f"[{WORD_CHARACTER}&&[^{UNSPACED}]]+|{WORD_CHARACTER}"
 
 # Items that share an id are told apart by a hash of their words.
 _ITEM = ["item_id", "wording"]
