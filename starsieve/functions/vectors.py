@@ -58,7 +58,7 @@ def unpack_sql(array: str, prefix: str, size: int) -> list[str]:
     return [f"double(get({array}, {i})) AS {name}" for i, name in enumerate(numbered(prefix, size))]
 
 
-def finite_vector_sql(array: str, size: int) -> str:
+def finite_vector_sql(array: str, size: int | str) -> str:
     """SQL that holds when the array is exactly ``size`` finite numbers.
 
     ``array_contains`` is null, and so fails the test, for an array that holds a null.

@@ -1,17 +1,22 @@
 """Row numbers and rankings that never funnel a table through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsieve.functions.numeric import floor_div_sql
 from starsieve.operators.skew import attach_summary
+from starsieve.settings import BLOCK_ROWS
 from starsieve.workspace import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's place below.
 _PLACE_BITS = 33
 
+# The aggregates that can be carried from one run of rows to the next, each with its operator.
+_CARRIED = {"sum": "+", "bit_xor": "^"}
+
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Adds each row's place in ``order``, from 0 without gaps, and also returns the row count.
@@ -32,6 +37,38 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     return ranges.withColumn(name, position).drop("_serial"), starts[-1]
 
 
+def with_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str, size: str) -> DataFrame:
+    """Adds each row's ``rank`` in its group, from 1 in ``order`` with nulls first, and the group's ``size``.
+
+    Unlike a window, this spreads a large group over tasks. Keys must not be null.
+    """
+    placed, _ = with_positions(df, [*keys, *order], rank)
+    groups = placed.groupBy(*keys).agg(F.count("*").alias(size), F.min(rank).alias("_first"))
+    return attach_summary(placed, groups, keys, size).selectExpr(*df.columns, f"{rank} - _first + 1 AS {rank}", size)
+
+
+def with_running_totals(df: DataFrame, key: str, place: str, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Adds to each row the ``totals`` of its group up to it. Each is ``sum`` or ``bit_xor`` and a null-free column.
+
+    ``place`` is SQL that numbers a group's rows consecutively. Windows cover bounded runs of places, and each
+    run is handed the totals of those before it. ``df`` is read twice.
+    """
+    runs = df.selectExpr("*", f"{floor_div_sql(place, BLOCK_ROWS.of(df))} AS _run")
+    earlier_runs = f"OVER (PARTITION BY {key} ORDER BY _run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = (
+        runs.groupBy(key, "_run")
+        .agg(F.expr("count(*) AS _n"), *(F.expr(f"{how}({column}) AS {name}") for name, (how, column) in totals.items()))
+        .selectExpr(key, "_run", "_n", *(f"{how}({name}) {earlier_runs} AS _{name}" for name, (how, _) in totals.items()))
+        .dropna()
+    )
+    so_far = f"OVER (PARTITION BY {key}, _run ORDER BY {place} ROWS UNBOUNDED PRECEDING)"
+    running = (
+        f"{how}({column}) {so_far} {_CARRIED[how]} coalesce(_{name}, 0) AS {name}"
+        for name, (how, column) in totals.items()
+    )
+    return attach_summary(runs, carried, [key, "_run"], "_n", "left").selectExpr(*df.columns, *running)
+
+
 def with_gaps(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values, with their ``place`` in the sorted table and the ``gap`` to the one before."""
     ordered, _ = with_positions(materialize(df.select(*keys, value).distinct()), [*keys, value], "place")
