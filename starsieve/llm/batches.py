@@ -1,5 +1,6 @@
 """Helpers for the kernels that run on Arrow batches inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,6 +13,8 @@ import xxhash
 # What a row costs besides its text. It bounds the number of rows in a chunk of very short texts.
 ROW_BYTES = 512
 
+_WORD_END = re.compile(r"(?<=\S)[ \t-\r]")
+
 
 class Words(NamedTuple):
     """The words of several texts, one after another."""
@@ -49,6 +52,16 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch[rows]
 
 
+def word_stretches(text: str, size: int) -> Iterator[str]:
+    """Cuts a text at the first end of a word after every ``size`` characters. An empty text has no stretch."""
+    start = 0
+    while start < len(text):
+        cut = _WORD_END.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of equal numbers in the column ``key``. This suits very many small groups."""
     pending, last = [], None

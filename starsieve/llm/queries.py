@@ -1,10 +1,12 @@
 """Ready-made queries over a folder of corpus tables. Each runs one operator over a whole table."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
 from starsieve.llm.decontamination import contamination_report, find_contamination
 from starsieve.llm.language_id import language_of, learn_profiles
 from starsieve.llm.language_model import score_texts, train_language_model
@@ -16,13 +18,16 @@ from starsieve.llm.secret_scan import PATTERNS, frequent_words, secret_spans
 from starsieve.llm.tables import identified_texts, read_corpus_table
 from starsieve.llm.tokenizing import tokenize_pieces
 from starsieve.llm.url_rules import judge_urls
+from starsieve.llm.vector_codes import compress_vectors
 from starsieve.llm.warc import read_records, resolve_revisits, write_archives
 from starsieve.operators.arrays import model_table
+from starsieve.operators.skew import attach_summary
 from starsieve.workspace import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The crawl policy: a verdict, a host and a path.
 URL_RULES = (
@@ -39,7 +44,7 @@ QUERY_STEP = 50
 
 def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Documents as pieces of ids under the word-level tokenizer. Its folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_file = _tokenizer_file(TOKENIZER_FILE, tokenizer_folder)
     return tokenize_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS, by_word=True)
 
 
@@ -118,6 +123,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight parts, its squared error, that of its whole label, and the codebooks' digest."""
+    compressed = compress_vectors(read_corpus_table(spark, folder, "embeddings"), carry=["label"])
+    labels = compressed.codes.groupBy("carried").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    digest = sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    return attach_summary(compressed.codes, labels, ["carried"], "n").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the text that these decode to."""
+    vocabulary = Vocabulary.from_file(_tokenizer_file(BYTE_TOKENIZER_FILE, tokenizer_folder))
+    encoded = encode_texts(read_corpus_table(spark, folder, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == 2
 
