@@ -4,6 +4,8 @@ Wide arithmetic in this package is written as SQL text. It gives the same plan a
 but crosses into the JVM once rather than once per operator.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def round_down_sql(value: str, step: float) -> str:
     return f"IF(abs({value}) < {double_sql(step * 2**52)}, {rounded}, {value})"
 
 
+def z_order_sql(steps: Sequence[str], bits: int) -> str:
+    """SQL that interleaves the low ``bits`` of some longs: their place on a Z-order curve."""
+    return " | ".join(
+        f"shiftleft({step} & {1 << bit}, {bit * (len(steps) - 1) + i})"
+        for i, step in enumerate(steps)
+        for bit in range(bits)
+    )
+
+
 def bin_sql(value: str, low: str, high: str, bins: int) -> str:
     """SQL for the equal-width bin, from 0, of a value. The last bin includes its upper edge."""
     return f"int(greatest(least(floor(({value} - {low}) / ({high} - {low}) * {bins}), {bins - 1}), 0))"

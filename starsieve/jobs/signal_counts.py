@@ -1,47 +1,46 @@
-"""A stored table of per-signal match counts that new detections are merged into."""
+"""A stored table of per-signal match counts that new detections are merged into.
+
+The table is sorted by cells of position and frequency, whose size follows from the tolerances. A store must
+therefore keep the tolerances that it was begun with.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsieve.operators.matching import Tolerances
 from starsieve.operators.signals.counts import TOLERANCES
-from starsieve.operators.signals.updates import count_updates, counts_near, reach_either_way
-from starsieve.sources.buckets import Buckets, Strips, bucket_of, touched_buckets
+from starsieve.operators.signals.updates import cells_in_reach, count_updates, signals_near, with_home_cell
 from starsieve.sources.store import Store, Table
 from starsieve.workspace import materialize
 
 COUNTS = Table(
     "signal_id long, ascension double, declination double, frequency double, t double, "
-    "n_neighbors long, first_t double, last_t double, merge_action string, bucket int",
+    "n_neighbors long, first_t double, last_t double, merge_action string, cell long",
     keys=["signal_id"],
-    partition_by=["bucket"],
+    cluster_by="cell",
 )
 
-# One bucket for each hour of right ascension. A store must keep the buckets that it was begun with.
-SKY_BUCKETS = {"ascension": Strips(15, 24)}
-
 
 def counts_store(spark: SparkSession, path: str) -> Store:
     """The store at ``path``, whose table ``counts`` has one entry per signal."""
     return Store(spark, path, {"counts": COUNTS})
 
 
-def merge_signal_counts(
-    store: Store, arrivals: DataFrame, tolerances: Tolerances = TOLERANCES, buckets: Buckets = SKY_BUCKETS
-) -> None:
+def merge_signal_counts(store: Store, arrivals: DataFrame, tolerances: Tolerances = TOLERANCES) -> None:
     """Inserts the arrivals and updates the entries that gain neighbours. Known signals change nothing."""
-    changes = changed_counts(store, arrivals, tolerances, buckets)
+    changes = changed_counts(store, arrivals, tolerances)
     if not changes.isEmpty():
         store.commit({"counts": changes})
+        store.compact_in_tiers()
 
 
-def changed_counts(store: Store, arrivals: DataFrame, tolerances: Tolerances, buckets: Buckets) -> DataFrame:
-    """The entries of ``counts`` to upsert. Only the buckets within reach of an arrival are read."""
+def changed_counts(store: Store, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """The entries of ``counts`` to upsert."""
     arrivals = materialize(arrivals)
+    nearby = read_nearby(store, "counts", arrivals, tolerances)
+    return materialize(with_home_cell(count_updates(nearby, arrivals, tolerances), tolerances))
 
-    def narrow(counts: DataFrame) -> DataFrame:
-        touched = touched_buckets(arrivals, buckets, reach_either_way(tolerances))
-        return counts_near(counts.where(F.col("bucket").isin(touched)), arrivals, tolerances)
 
-    nearby = materialize(store.read("counts", narrow))
-    return materialize(count_updates(nearby, arrivals, tolerances).select("*", bucket_of(buckets)))
+def read_nearby(store: Store, table: str, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """The stored signals around the arrivals. Only the pages of the cells within their reach are read."""
+    cells = cells_in_reach(arrivals, tolerances)
+    return materialize(store.read(table, lambda stored: signals_near(stored, arrivals, tolerances), cells))

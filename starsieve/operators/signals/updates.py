@@ -5,27 +5,39 @@ from pyspark.sql import DataFrame
 from starsieve.operators.matching import CellJoin, Tolerances, near_any
 from starsieve.operators.matching.bands import as_bands
 from starsieve.operators.signals.counts import SITE
-from starsieve.operators.skew import within_range_of
+from starsieve.sources.key_ranges import with_cells
 from starsieve.workspace import materialize
 
 _SIGNAL = ("signal_id", *SITE, "t")
 
+# Stored signals are sorted by cells of this many tolerances a side, so an arrival touches two or three.
+_CELL_TOLERANCES = 5
+
 
 def reach_either_way(tolerances: Tolerances) -> dict[str, float]:
     """How far apart two signals can be on each axis if either of them matches the other."""
     return {axis: max(map(abs, band)) for axis, band in as_bands(tolerances).items()}
 
 
-def counts_near(counts: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
-    """Narrows stored counts to those near enough to match an arrival, or to be matched by one."""
-    either_way = reach_either_way(tolerances)
-    return near_any(within_range_of(counts, arrivals, either_way), arrivals, either_way)
+def with_home_cell(signals: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Adds the ``cell`` that a stored signal is sorted by."""
+    return with_cells(signals, _cell_widths(tolerances))
+
+
+def cells_in_reach(arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Every ``cell`` that may hold a signal which matches an arrival, or is matched by one."""
+    return with_cells(arrivals, _cell_widths(tolerances), reach_either_way(tolerances)).select("cell")
+
+
+def signals_near(stored: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Narrows stored signals to those near enough to match an arrival, or to be matched by one."""
+    return near_any(stored, arrivals, reach_either_way(tolerances))
 
 
 def count_updates(nearby: DataFrame, arrivals: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The entries that arrivals add to a table of counts, or change in it, with their ``merge_action``.
 
-    ``nearby`` holds the current entries that :func:`counts_near` keeps. A signal that was merged
+    ``nearby`` holds the current entries that :func:`signals_near` keeps. A signal that was merged
     before is among them, at its own coordinates, and is recognised there and ignored.
     """
     known = nearby.selectExpr(*_SIGNAL, "n_neighbors", "first_t", "last_t", "false AS is_new")
@@ -43,3 +55,7 @@ def count_updates(nearby: DataFrame, arrivals: DataFrame, tolerances: Tolerances
         "greatest(last_t, latest) AS last_t",
         "IF(is_new, 'inserted', 'updated') AS merge_action",
     )
+
+
+def _cell_widths(tolerances: Tolerances) -> dict[str, float]:
+    return {axis: _CELL_TOLERANCES * reach for axis, reach in reach_either_way(tolerances).items()}

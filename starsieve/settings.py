@@ -33,6 +33,12 @@ BLOCK_ROWS = Limit("spark.starsieve.blockRows", 1 << 14)
 # The most graph edges, gap cells or training rows that one task holds in memory.
 TASK_ROWS = Limit("spark.starsieve.taskRows", 1 << 20)
 
+# The most rows in one file of a table that is sorted by key.
+FILE_ROWS = Limit("spark.starsieve.fileRows", 1 << 19)
+
+# The most keys that a reader of such a table lists. Beyond it, neighbouring keys are joined into ranges.
+TOUCHED_KEYS = Limit("spark.starsieve.touchedKeys", 1 << 18)
+
 # The side, in cells, of the square tiles that grids are cut into.
 TILE_SIDE = Limit("spark.starsieve.tileSide", 256)
 

@@ -17,6 +17,11 @@ def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    path, filesystem = resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Creates an empty file, and fails if there is one already."""
     path, filesystem = resolve(spark, file)

@@ -3,6 +3,8 @@
 A commit writes its tables to folders that nothing has used, and then creates one empty marker
 file. Readers see only marked folders, so a commit that dies half-way changes nothing, and no file
 is ever overwritten or removed. A store expects one writer at a time.
+
+A table with ``cluster_by`` is kept sorted by that key, so a batch reads only the part that it touches.
 """
 
 import uuid
@@ -13,15 +15,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsieve.sources.filesystem import names_last_first, touch
+from starsieve.sources.filesystem import exists, names_last_first, touch
+from starsieve.sources.key_ranges import KeyRanges, file_ranges, write_sorted
+
+# So many commits of one size are compacted into one of the next size.
+COMMITS_PER_TIER = 10
 
 
 class Table(NamedTuple):
-    """A table of a store. With ``keys``, a later row replaces an earlier one that has the same keys."""
+    """A table of a store. With ``keys``, a later row replaces an earlier one that has the same keys.
+
+    ``cluster_by`` names a null-free column of longs, which all rows with the same keys must agree on.
+    """
 
     schema: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
+
+    @property
+    def is_compacted(self) -> bool:
+        return bool(self.keys or self.cluster_by)
 
     @property
     def stored_schema(self) -> str:
@@ -30,14 +44,21 @@ class Table(NamedTuple):
 
 class _Commit(NamedTuple):
     version: int
-    # A "base" holds all that the tables contain, a "delta" adds to the commits before it, and a "merged"
-    # commit holds all that the keyed tables contain.
+    # A "base" holds all that the tables contain, and a "delta" adds to the commits before it. A "merged"
+    # commit stands for the versions from ``since`` on, in the tables that are compacted.
     kind: str
     attempt: str
+    since: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        version, kind, attempt, *since = name.split("-")
+        return cls(int(version), kind, attempt, int(version) if kind == "delta" else int(*since))
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.attempt}"
+        since = f"-{self.since}" if self.kind == "merged" and self.since else ""
+        return f"{self.version:010d}-{self.kind}-{self.attempt}{since}"
 
 
 class Store:
@@ -63,56 +84,106 @@ class Store:
         """Makes these rows the whole content of the tables, as one new version."""
         self._write_new(rows, self.version + 1, "base")
 
-    def compact(self) -> None:
-        """Rewrites the keyed tables without their replaced rows. Tables that are only appended to have none."""
-        keyed = [name for name, table in self.tables.items() if table.keys and len(self._live_commits(table)) > 1]
-        if keyed:
-            self._write({name: self.read(name) for name in keyed}, self.version, "merged")
+    def compact(self, since: int = 0) -> None:
+        """Rewrites the versions from ``since`` on as one: without replaced rows, and as one sorted run."""
+        names = [name for name, table in self.tables.items() if table.is_compacted]
+        commits = [commit for commit in self._live_commits(is_compacted=True) if commit.version >= since]
+        if names and len(commits) > 1:
+            rows = {name: self._read(name, commits) for name in names}
+            self._write(rows, commits[0].version, "merged", commits[-1].since)
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def compact_in_tiers(self, per_tier: int = COMMITS_PER_TIER) -> None:
+        """To be called after each commit. Compacts the last 10 versions at every 10th, 100 at every 100th, and so on.
+
+        So a row is rewritten, and a reader meets commits, only logarithmically often.
+        """
+        n_versions, size = self.version + 1, 1
+        while n_versions and n_versions % (size * per_tier) == 0:
+            size *= per_tier
+        if size > 1:
+            self.compact(n_versions - size)
+
+    def read(
+        self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None, touching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows of a table, each with the ``version`` that wrote it.
 
+        ``touching`` is a column of values of the table's ``cluster_by``. All rows that have one are returned,
+        and of the others, few are even read.
+
         ``narrow`` filters rows before their versions are compared, which spares the rest a shuffle.
         It must keep or drop all rows of a key together. A filter on a partition column skips whole folders.
         """
+        commits = self._live_commits(self.tables[name].is_compacted)
+        return self._read(name, commits, narrow, KeyRanges.of(touching) if commits and touching is not None else None)
+
+    def _read(
+        self,
+        name: str,
+        commits: list[_Commit],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        ranges: KeyRanges | None = None,
+    ) -> DataFrame:
         table = self.tables[name]
-        folders = [f"{self.path}/{name}/commit={commit.name}" for commit in self._live_commits(table)]
-        if not folders:
+        listed = [commit for commit in commits if ranges and exists(self.spark, self._folder(f"files/{name}", commit))]
+        paths = [self._folder(name, commit) for commit in commits if commit not in listed]
+        paths += self._files_within(name, listed, ranges) if listed else []
+        if not paths:
             return self.spark.createDataFrame([], table.stored_schema).limit(0)
         schema = StructType.fromDDL(table.stored_schema)
-        rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{name}").select(*schema.names)
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=f"{self.path}/{name}").select(*schema.names)
+        if ranges:
+            rows = rows.where(ranges.filter(table.cluster_by))
+        if listed and table.keys:
+            # The latest version of a row outside the ranges may lie in a file that was not opened.
+            rows = rows.where(ranges.overlaps(table.cluster_by, table.cluster_by))
         if narrow:
             rows = narrow(rows)
-        if not table.keys or len(folders) == 1:
+        if not table.keys or len(commits) == 1:
             return rows
         recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("version")))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
+    def _files_within(self, name: str, commits: list[_Commit], ranges: KeyRanges) -> list[str]:
+        lists = [self._folder(f"files/{name}", commit) for commit in commits]
+        schema = "file string, lowest long, highest long, commit string"
+        files = self.spark.read.load(lists, "parquet", schema, basePath=f"{self.path}/files/{name}")
+        wanted = files.where(ranges.overlaps("lowest", "highest")).select("commit", "file")
+        return [f"{self.path}/{name}/commit={commit}/{file}" for commit, file in wanted.collect()]
+
     def _write_new(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
-        self._write({name: rows[name].withColumn("version", F.lit(version)) for name in self.tables}, version, kind)
+        versioned = {name: rows[name].withColumn("version", F.lit(version)) for name in self.tables}
+        self._write(versioned, version, kind, since=version if kind == "delta" else 0)
 
-    def _write(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
-        commit = _Commit(version, kind, uuid.uuid4().hex)
+    def _write(self, rows: Mapping[str, DataFrame], version: int, kind: str, since: int) -> None:
+        commit = _Commit(version, kind, uuid.uuid4().hex, since)
         for name, df in rows.items():
-            table = self.tables[name]
+            table, folder = self.tables[name], self._folder(name, commit)
             df = df.to(StructType.fromDDL(table.stored_schema))
-            if table.partition_by:
+            if table.cluster_by:
+                write_sorted(df, folder, table.cluster_by)
+                written = self.spark.read.schema(df.schema).parquet(folder)
+                if len(written.inputFiles()) > 1:
+                    file_ranges(written, table.cluster_by).write.parquet(self._folder(f"files/{name}", commit))
+            elif table.partition_by:
                 # Rebalancing gives each folder few files, and still splits a very full one over tasks.
-                df = df.hint("rebalance", *table.partition_by)
-            df.write.partitionBy(*table.partition_by).parquet(f"{self.path}/{name}/commit={commit.name}")
+                df.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(folder)
+            else:
+                df.write.parquet(folder)
         touch(self.spark, f"{self.path}/commits/{commit.name}")
 
-    def _live_commits(self, table: Table) -> list[_Commit]:
-        """The latest commit that holds all of the table, if there is one, and every delta after it."""
+    def _folder(self, name: str, commit: _Commit) -> str:
+        return f"{self.path}/{name}/commit={commit.name}"
+
+    def _live_commits(self, is_compacted: bool) -> list[_Commit]:
+        """Commits, the latest first, that together cover each version once."""
         live = []
         for commit in self._commits_last_first():
-            if commit.kind == "delta":
+            if (is_compacted or commit.kind != "merged") and (not live or commit.version < live[-1].since):
                 live.append(commit)
-            elif commit.kind == "base" or table.keys:
-                return [commit, *live]
+                if commit.since == 0:
+                    break
         return live
 
     def _commits_last_first(self) -> Iterator[_Commit]:
-        for name in names_last_first(self.spark, f"{self.path}/commits"):
-            version, kind, attempt = name.split("-")
-            yield _Commit(int(version), kind, attempt)
+        return map(_Commit.parse, names_last_first(self.spark, f"{self.path}/commits"))

@@ -14,20 +14,20 @@ from starsieve.operators.grids.summaries import (
     snapshot_pairs,
 )
 from starsieve.operators.skew import broadcast_if_small
-from starsieve.sources.buckets import Buckets, Strips, bucket_of, touched_buckets
 from starsieve.sources.store import Store, Table
 from starsieve.streaming.sink import commit_batches
 from starsieve.workspace import materialize
 
-# Stored cells are cut by plate and by runs of snapshots, so old snapshots are left unread as time goes on.
-GRID_BUCKETS = {"snapshot_no": Strips(8, 256), "plate_id": Strips(1, 13)}
+# Stored cells are sorted by plate, snapshot and band of 16 rows. Far-off ones may share a key.
+_BAND = "shiftright(r, 4)"
+_STRIP = "shiftleft(plate_id, 32) ^ shiftleft(snapshot_no & 65535, 16) ^ (band & 65535) AS strip"
 
 _LATEST_TABLES = {
     "cells": Table("plate_id long, r long, c long, snapshot_no long, temperature double", ["plate_id", "r", "c"])
 }
 _SETTLING_TABLES = {
-    "known_cells": Table(f"{CELL_SCHEMA}, temperature double, bucket int", partition_by=["bucket"]),
-    "grids": Table("plate_id long, snapshot_no long, n_rows long, max_change double", GRID),
+    "known_cells": Table(f"{CELL_SCHEMA}, temperature double, strip long", cluster_by="strip"),
+    "grids": Table("plate_id long, snapshot_no long, n_rows long, max_change double", GRID, cluster_by="plate_id"),
     "plates": Table("plate_id long, n_snapshots long, settled_no long, last_change double", ["plate_id"]),
 }
 
@@ -49,23 +49,20 @@ def settling_store(spark: SparkSession, output: str) -> Store:
 
 
 def track_settling(
-    cells: DataFrame,
-    output: str,
-    tol: float = SETTLED_CHANGE,
-    every: str | None = None,
-    buckets: Buckets = GRID_BUCKETS,
+    cells: DataFrame, output: str, tol: float = SETTLED_CHANGE, every: str | None = None
 ) -> StreamingQuery:
     """Publishes the snapshot at which each plate first changed by no more than ``tol``.
 
-    A late strip can raise a change, and a late snapshot can come between two that were compared.
-    Each batch therefore compares again every pair of snapshots that it touches, and reads only their buckets.
+    A late strip can raise a change, and a late snapshot can come between two that were compared. Either way,
+    every new difference has a cell of the batch on one side. So a batch reads only the same rows of the
+    snapshots before and after its own, however large the plate and the history are.
     """
     store = settling_store(cells.sparkSession, output)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrived = materialize(grid_sizes(batch))
         plates = arrived.select("plate_id").distinct()
-        stored = store.read("grids", lambda rows: rows.join(broadcast_if_small(plates), "plate_id", "left_semi"))
+        stored = store.read("grids", lambda rows: rows.join(broadcast_if_small(plates), "plate_id", "semi"), plates)
         grids = materialize(
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*GRID)
@@ -73,18 +70,31 @@ def track_settling(
                 F.expr("sum(n_rows) AS n_rows"),
                 F.expr("max(max_change) AS stored_change"),
                 F.expr("bool_or(version IS NULL) AS is_touched"),
+                F.expr("bool_and(version IS NULL) AS is_new"),
             )
+            .selectExpr("*", "lag(is_new) OVER (PARTITION BY plate_id ORDER BY snapshot_no) AS follows_new")
         )
         pairs = snapshot_pairs(grids, only="is_touched")
-        needed = pairs.selectExpr("plate_id", "explode(array(snapshot_no, previous_no)) AS snapshot_no")
-        earlier = store.read("known_cells", lambda rows: rows.where(rows.bucket.isin(touched_buckets(needed, buckets))))
-        known = batch.where(IS_KNOWN).select(*CELL, "temperature", bucket_of(buckets))
-        compared = snapshot_changes(known.unionByName(earlier.drop("version")), pairs)
+        known = with_strips(batch.where(IS_KNOWN).select(*CELL, "temperature"))
+        compared = snapshot_changes(known.unionByName(opposite_cells(store, known, pairs).drop("version")), pairs)
         grids = materialize(
             grids.join(compared, list(GRID), "left").selectExpr(
-                *GRID, "n_rows", "IF(previous_no IS NULL, stored_change, max_change) AS max_change"
+                *GRID, "n_rows", "greatest(IF(follows_new, NULL, stored_change), max_change) AS max_change"
             )
         )
         return {"known_cells": known, "grids": grids, "plates": settling(grids, tol)}
 
     return commit_batches(cells, store, changes, every)
+
+
+def with_strips(cells: DataFrame) -> DataFrame:
+    """Adds the ``strip`` that a stored cell is sorted by."""
+    return cells.withColumn("band", F.expr(_BAND)).selectExpr(*cells.columns, _STRIP)
+
+
+def opposite_cells(store: Store, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The stored cells that lie in the rows of ``cells``, in the other snapshot of one of the ``pairs``."""
+    either_way = "array((snapshot_no AS own, previous_no AS other), (previous_no AS own, snapshot_no AS other))"
+    partners = pairs.selectExpr("plate_id", f"inline({either_way}) AS (snapshot_no, other_no)")
+    bands = cells.selectExpr(*GRID, f"{_BAND} AS band").distinct().join(partners, list(GRID))
+    return store.read("known_cells", touching=bands.withColumn("snapshot_no", F.col("other_no")).selectExpr(_STRIP))

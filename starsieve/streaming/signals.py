@@ -1,7 +1,7 @@
 """Streaming jobs on radio detections.
 
 A detection can match one from any earlier batch, so nothing may expire. That history lives in a
-Parquet store rather than in executor state, and each batch reads only the buckets of it nearby.
+Parquet store rather than in executor state, and each batch reads only the cells of it nearby.
 """
 
 from math import inf, nextafter
@@ -10,18 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsieve.jobs.signal_counts import COUNTS, SKY_BUCKETS, changed_counts
+from starsieve.jobs.signal_counts import COUNTS, changed_counts
 from starsieve.operators.matching import Band, Tolerances
 from starsieve.operators.records import IS_OK, parse_signal_lines
 from starsieve.operators.signals.counts import SITE, TOLERANCES, top_sources
-from starsieve.sources.buckets import Buckets, Strips
 from starsieve.sources.store import Store, Table
 from starsieve.sources.tables import usable_signals
 from starsieve.streaming.sink import commit_batches
 
-# Alerts look back only briefly, so their history is also cut by day, and a batch reads just its own days.
-SKY_AND_DAY_BUCKETS = {"t": Strips(86_400, 1024), "ascension": Strips(90, 4)}
-
 _LOAD_TABLES = {
     "records": Table("file_id long, line_no long, ascension double, declination double, t double, frequency double"),
     "quarantine": Table("file_id long, line_no long, line_text string, reason string"),
@@ -64,11 +60,7 @@ def current_winner(store: Store) -> DataFrame:
 
 
 def track_densest_source(
-    signals: DataFrame,
-    output: str,
-    tolerances: Tolerances = TOLERANCES,
-    every: str | None = None,
-    buckets: Buckets = SKY_BUCKETS,
+    signals: DataFrame, output: str, tolerances: Tolerances = TOLERANCES, every: str | None = None
 ) -> StreamingQuery:
     """Publishes the site with the most blips after each batch.
 
@@ -77,7 +69,7 @@ def track_densest_source(
     store = winner_store(signals.sparkSession, output)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        counts = changed_counts(store, usable_signals(batch), tolerances, buckets)
+        counts = changed_counts(store, usable_signals(batch), tolerances)
         sites = counts.groupBy(*SITE).agg(
             F.expr("sum(n_neighbors) AS n_blips"), F.expr("max(last_t) - min(first_t) AS time_span")
         )
@@ -97,17 +89,17 @@ def raise_repeat_alerts(
     within_seconds: float = 60.0,
     tolerances: Tolerances = TOLERANCES,
     every: str | None = None,
-    buckets: Buckets = SKY_AND_DAY_BUCKETS,
 ) -> StreamingQuery:
     """Keeps an alert for each signal that matches *forerunners* up to ``within_seconds`` before it.
 
-    A forerunner that arrives late raises, or corrects, the alerts of the signals that followed it.
+    A forerunner that arrives late raises, or corrects, the alerts of the signals that followed it. Time is one
+    more axis of the stored cells, so a batch reads just its own minutes of the history.
     """
     store = alert_store(signals.sparkSession, output)
     shortly_before = {**tolerances, "t": Band(0.0, nextafter(within_seconds, inf))}
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        counts = changed_counts(store, usable_signals(batch).where("t IS NOT NULL"), shortly_before, buckets)
+        counts = changed_counts(store, usable_signals(batch).where("t IS NOT NULL"), shortly_before)
         alerts = counts.where("n_neighbors > 0").selectExpr(
             "signal_id", "t", "n_neighbors AS n_forerunners", "last_t AS previous_t"
         )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsieve.settings import STATE_PARTITIONS
-from starsieve.sources.store import Store
+from starsieve.sources.store import COMMITS_PER_TIER, Store
 from starsieve.workspace import setting
 
-# A store's keyed tables are compacted after this many batches, which bounds the commits that a reader must merge.
-BATCHES_PER_COMPACTION = 100
+# A store is compacted after this many batches, which bounds the commits that a reader must merge.
+BATCHES_PER_COMPACTION = COMMITS_PER_TIER
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,7 +54,6 @@ def commit_batches(
             batch.write.format("noop").mode("append").save()
             return
         store.commit(changes(batch), batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            store.compact()
+        store.compact_in_tiers(BATCHES_PER_COMPACTION)
 
     return start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, every)

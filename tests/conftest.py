@@ -22,6 +22,8 @@ TIGHT_LIMITS = {
     settings.BLOCK_ROWS: 24,
     settings.TASK_ROWS: 100,
     settings.TILE_SIDE: 32,
+    settings.FILE_ROWS: 100,
+    settings.TOUCHED_KEYS: 50,
 }
 
 

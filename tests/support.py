@@ -48,3 +48,11 @@ def point_table(spark: SparkSession, groups: Mapping[int | str, np.ndarray]) ->
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Runs a plan without shuffles, and returns how many rows its scans decoded before any filter."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))

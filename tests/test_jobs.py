@@ -1,6 +1,7 @@
 """The batch jobs through their command line, with all that they write. The files are made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starsieve.cli import main
@@ -9,11 +10,15 @@ from starsieve.jobs.object_summaries import merge_object_points, summary_store
 from starsieve.jobs.signal_counts import counts_store, merge_signal_counts
 from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.profile import cluster_moments
+from starsieve.operators.signals.counts import TOLERANCES
+from starsieve.operators.signals.updates import cells_in_reach
 from starsieve.plans import clusters, objects, plates, signals
 from starsieve.plans.signals_sql import ARCHIVE
+from starsieve.settings import FILE_ROWS
 from starsieve.sources.models import load_centers
 from starsieve.sources.outputs import read_cluster_summary, write_cluster_summary
 from starsieve.sources.tables import SCHEMAS, read_table, table_path, usable_object_points, usable_signals
+from starsieve.workspace import setting
 from tests.awkward_rows import BOX, LINE, SMALL_SKY
 from tests.support import assert_same_rows, point_table
 from tests.test_shapes import SHAPES, planted
@@ -163,15 +168,18 @@ def test_a_second_summary_replaces_the_first(spark, tmp_path):
         assert len(summary.inputFiles()) == len(groups)
 
 
-def test_merging_known_signals_changes_nothing_and_reads_only_their_buckets(spark, tables, tmp_path):
+def test_merging_known_signals_changes_nothing_and_opens_only_their_files(spark, tables, tmp_path):
     known, store = usable_signals(read_table(spark, tables, "radio_signals")), counts_store(spark, str(tmp_path))
-    merge_signal_counts(store, known)
+    with setting(spark, FILE_ROWS.key, "20"):
+        merge_signal_counts(store, known)
     merge_signal_counts(store, known.where("received_at >= '2025-03-25'"))
 
-    elsewhere = [file for file in tmp_path.rglob("*.parquet") if file.parent.name not in ("bucket=1", "bucket=20")]
+    far_apart = known.where("ascension BETWEEN 16 AND 20 OR ascension BETWEEN 301 AND 305")
+    cells = [cell for (cell,) in cells_in_reach(far_apart, TOLERANCES).collect()]
+    ranges = {file: pd.read_parquet(file).cell.agg(["min", "max"]) for file in (tmp_path / "counts").rglob("*.parquet")}
+    elsewhere = [file for file, (low, high) in ranges.items() if not any(low <= cell <= high for cell in cells)]
     for file in elsewhere:
         file.write_text("made-up damage, which any read of this file would trip over")
-    far_apart = known.where("ascension BETWEEN 16 AND 29 OR ascension BETWEEN 301 AND 314")
     merge_signal_counts(store, far_apart)
     assert store.version == 0 and len(elsewhere) >= 22 and not far_apart.isEmpty()
 

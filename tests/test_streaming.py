@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starsieve.operators.clustering.centers import Centers
 from starsieve.plans import streams
+from starsieve.settings import FILE_ROWS
 from starsieve.sources.store import Store
 from starsieve.sources.tables import SCHEMAS
 from starsieve.streaming import sink
 from starsieve.streaming.plates import settling_store, track_settling
 from starsieve.streaming.points import center_store, update_centers_daily
 from starsieve.streaming.replay import replay
+from starsieve.workspace import setting
 from tests.support import assert_same_rows
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -101,7 +103,8 @@ def test_a_batch_leaves_the_cells_of_other_plates_and_old_snapshots_unread(spark
                 file.write_text("made-up damage, which any read of this file would trip over")
         yield cells((1, 22), (3, 25))
 
-    replay(deliveries(), lambda stream: track_settling(stream, str(tmp_path)))
+    with setting(spark, FILE_ROWS.key, "1"):
+        replay(deliveries(), lambda stream: track_settling(stream, str(tmp_path)))
     found = settling_store(spark, str(tmp_path)).read("plates").select("plate_id", "last_change")
     assert sorted(found.collect()) == [(1, 2), (2, None), (3, 5)]
 
