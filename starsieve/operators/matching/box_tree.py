@@ -1,21 +1,15 @@
-"""The index that a task builds over one tile of a crowded cell."""
+"""The index that a task builds over one tile of a crowded cell, to find nearest matches."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 # Probes walk the tree this many at a time, which bounds the memory of a walk.
 _PROBES_PER_WALK = 256
 
 
 class BoxTree:
-    """A balanced k-d tree that whole arrays of probes walk one level at a time.
-
-    A subtree that lies wholly within a probe's bands is taken as one unit, so the work per probe
-    follows the surface of its bands rather than the number of its matches.
-    """
+    """A balanced k-d tree that whole arrays of probes walk one level at a time."""
 
     def __init__(self, points: np.ndarray, bands: Sequence[tuple[float, float]]):
         self.bands = bands
@@ -32,14 +26,6 @@ class BoxTree:
             along_widest = places[np.arange(len(members)), :, (high - low).argmax(axis=1)]
             self.leaves = np.take_along_axis(members, along_widest.argsort(axis=1), axis=1).ravel()
 
-    def summarize(self, probes: np.ndarray, measures: Sequence[tuple[str, pa.Array]]) -> list[pa.Array]:
-        """For each (aggregate, point values) pair, the aggregate over each probe's matches."""
-        folds = [_Fold(how, values, self.leaves, len(probes)) for how, values in measures]
-        for level, probe, node in self._covered_nodes(probes.T.copy()):
-            for fold in folds:
-                fold.add(level, probe, node)
-        return [fold.result() for fold in folds]
-
     def nearest(self, probes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The probes that have a match, with the separation and the lowest id of their nearest ones.
 
@@ -64,17 +50,6 @@ class BoxTree:
         best = order[np.unique(probe[order], return_index=True)[1]]
         return probe[best], separation[best], match_id[best]
 
-    def _covered_nodes(self, by_axis: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The largest subtrees whose points all match a probe, as (level, probes, nodes)."""
-        for probe, node in _walk_starts(by_axis.shape[1]):
-            for level in range(len(self.boxes)):
-                covered, touched = self._compare(by_axis, level, probe, node)
-                yield level, probe[covered], node[covered]
-                straddling = touched & ~covered
-                if not straddling.any():
-                    break
-                probe, node = _children(probe[straddling], node[straddling])
-
     def _compare(
         self, by_axis: np.ndarray, level: int, probe: np.ndarray, node: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -88,33 +63,6 @@ class BoxTree:
         return covered, touched
 
 
-class _Fold:
-    """One aggregate: its value on every subtree, and its running result for every probe.
-
-    Sums and bit unions are of whole numbers. Minima and maxima go by rank, so any type will do.
-    """
-
-    def __init__(self, how: str, values: pa.Array, leaves: np.ndarray, n_probes: int):
-        self.ranked = None
-        if how in ("min", "max"):
-            order = pc.array_sort_indices(values, order="ascending" if how == "min" else "descending")
-            self.ranked = values.take(order)
-            self.combine, self.neutral, numbers = np.minimum, len(values), order.to_numpy().argsort()
-        else:
-            self.combine = {"sum": np.add, "bit_or": np.bitwise_or}[how]
-            self.neutral, numbers = 0, values.fill_null(0).to_numpy()
-        self.levels = _per_level(np.append(numbers, self.neutral).take(leaves, mode="clip"), self.combine)
-        self.totals = np.full(n_probes, self.neutral, dtype=np.int64)
-
-    def add(self, level: int, probe: np.ndarray, node: np.ndarray) -> None:
-        self.combine.at(self.totals, probe, self.levels[level][node])
-
-    def result(self) -> pa.Array:
-        if self.ranked is None:
-            return pa.array(self.totals)
-        return self.ranked.take(pa.array(self.totals, mask=self.totals == self.neutral))
-
-
 def _per_level(leaf_values: np.ndarray, combine: np.ufunc) -> list[np.ndarray]:
     """The combined values of every subtree, from the root down to the leaves."""
     levels = [leaf_values]

@@ -4,9 +4,13 @@ The probes of such a cell are cut into compact *blocks* and its points into comp
 of bounded size. Comparing bounding boxes then settles most (block, tile) links outright: nothing
 matches, or everything does and the tile's totals are the answer. Only links that straddle the edge
 of a band need their rows, and each of those is a separate, bounded piece of work.
+
+Summarising a link takes n log² n steps, so for that the blocks grow with the cell, up to what a task may
+hold. The number of links then stays the same, and a source of m rows costs about m log² m in all.
 """
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from math import isqrt
 
 import numpy as np
@@ -16,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsieve.functions.numeric import double_sql
+from starsieve.functions.numeric import double_sql, z_order_sql
 from starsieve.operators.arrays import to_matrix
 from starsieve.operators.matching.bands import WIDEST_SPAN, Band, Measures, all_match, may_match, within_tolerance
 from starsieve.operators.matching.box_tree import BoxTree
-from starsieve.settings import BLOCK_ROWS, CELL_PAIRS
+from starsieve.operators.matching.range_sweep import summarize_matches
+from starsieve.settings import BLOCK_ROWS, CELL_PAIRS, TASK_ROWS
 from starsieve.workspace import materialize
 
 # Column prefixes of the lowest and the highest corner of each kind of box.
@@ -29,6 +34,9 @@ _BLOCK, _TILE = ("_block_low_", "_block_high_"), ("_tile_low_", "_tile_high_")
 
 _LINK = ["_cell", "_block", "_tile"]
 
+# For summaries, the fullest cell is cut into about this many blocks and tiles together.
+_PIECES_PER_CELL = 16
+
 
 class CrowdedCells:
     """The probes and points of the crowded cells, both with a ``_cell`` column.
@@ -43,6 +51,7 @@ class CrowdedCells:
         self.probes = _cut(probes, "", bands, block_rows, "_block")
         self.points = _cut(points, "match_", bands, block_rows, "_tile")
         self.n_salts = most_rows // block_rows // max(isqrt(CELL_PAIRS.of(probes)), 1) + 1
+        self.growth = max(min(most_rows // _PIECES_PER_CELL, TASK_ROWS.of(probes) // 2) // block_rows, 1)
 
     def pairs(self) -> DataFrame:
         """Every matching pair. The fixed partition count keeps this large output spread out."""
@@ -57,6 +66,12 @@ class CrowdedCells:
 
     def partial_summaries(self, measures: Measures, bands: Mapping[str, Band]) -> DataFrame:
         """One or more rows per probe, whose measures combine to those over all its matches."""
+        grown = copy(self)
+        grown.probes = self.probes.withColumn("_block", F.expr(f"_block DIV {self.growth}"))
+        grown.points = self.points.withColumn("_tile", F.expr(f"_tile DIV {self.growth}"))
+        return grown._summarize(measures, bands)
+
+    def _summarize(self, measures: Measures, bands: Mapping[str, Band]) -> DataFrame:
         links = self._links(measures, bands)
         covered = all_match(_BLOCK, _TILE, bands)
         totals = (
@@ -66,9 +81,10 @@ class CrowdedCells:
         )
         from_whole_tiles = self.probes.join(totals, ["_cell", "_block"], "left").drop("_cell", "_block")
 
-        def summarize(probes: pa.Table, points: pa.Table, tree: BoxTree) -> pa.Table:
+        def summarize(probes: pa.Table, points: pa.Table) -> pa.Table:
             inputs = [(how, points[f"match_{column}"].combine_chunks()) for how, column in measures.values()]
-            results = tree.summarize(_places(probes, "", bands), inputs)
+            places = _places(probes, "", bands), _places(points, "match_", bands)
+            results = summarize_matches(*places, list(bands.values()), inputs)
             return pa.table([*probes.columns, *results], [*probes.column_names, *measures])
 
         from_cut_tiles = self._search(links.where(~covered), bands, summarize, from_whole_tiles.schema)
@@ -85,7 +101,8 @@ class CrowdedCells:
             .where(F.col("_reach").isNull() | (_box_gap(_BLOCK, _TILE, bands) <= F.col("_reach")))
         )
 
-        def find_nearest(probes: pa.Table, points: pa.Table, tree: BoxTree) -> pa.Table:
+        def find_nearest(probes: pa.Table, points: pa.Table) -> pa.Table:
+            tree = BoxTree(_places(points, "match_", bands), list(bands.values()))
             ids = points[f"match_{id_column}"].cast(pa.int64()).to_numpy()
             probe, separation, match_id = tree.nearest(_places(probes, "", bands), ids)
             nearest = pa.StructArray.from_arrays([separation, match_id], ["separation", "nearest_id"])
@@ -120,17 +137,16 @@ class CrowdedCells:
         self,
         links: DataFrame,
         bands: Mapping[str, Band],
-        search: Callable[[pa.Table, pa.Table, BoxTree], pa.Table],
+        search: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
-        """Runs ``search`` on the rows of each link, with a tree over the link's points."""
+        """Runs ``search`` on the rows of each link."""
         nothing = to_arrow_schema(schema).empty_table()
 
         def search_link(probes: pa.Table, points: pa.Table) -> pa.Table:
             if not probes.num_rows or not points.num_rows:
                 return nothing
-            tree = BoxTree(_places(points, "match_", bands), list(bands.values()))
-            return search(probes.drop_columns(_LINK), points, tree)
+            return search(probes.drop_columns(_LINK), points)
 
         probes, points = self._rows_of(links, bands)
         return probes.groupBy(*_LINK).cogroup(points.groupBy(*_LINK)).applyInArrow(search_link, schema)
@@ -143,11 +159,7 @@ def _cut(rows: DataFrame, prefix: str, bands: Mapping[str, Band], size: int, nam
         f"_step{i}": F.expr(f"floor({prefix}{axis} / {double_sql(WIDEST_SPAN * band.width / 2 ** (bits - 1))})")
         for i, (axis, band) in enumerate(bands.items())
     }
-    curve = " | ".join(
-        f"shiftleft({step} & {1 << bit}, {bit * (len(steps) - 1) + i})"
-        for i, step in enumerate(steps)
-        for bit in range(bits)
-    )
+    curve = z_order_sql(list(steps), bits)
     order = ["_cell", "_curve", "_tie"]
     return materialize(
         rows.withColumns(steps)

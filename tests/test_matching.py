@@ -1,5 +1,7 @@
 """The tolerance join against a comparison of all pairs."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,8 +11,9 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching import Band, CellJoin, near_any, within_tolerance
+from starsieve.operators.matching import Band, CellJoin, near_any, range_sweep, within_tolerance
 from starsieve.operators.matching.box_tree import BoxTree
+from starsieve.operators.matching.range_sweep import summarize_matches
 from starsieve.settings import BLOCK_ROWS
 from tests.support import assert_same_rows, fetch
 
@@ -34,11 +37,12 @@ def random_side(seed: int, n: int) -> pd.DataFrame:
 
 @settings(deadline=None, database=None)
 @given(places, places)
-def test_tree_aggregates_exactly_the_matches(probes, points):
+def test_the_sweep_aggregates_exactly_the_matches(probes, points):
     ids = np.arange(len(points))
     sparse = pa.array(ids * 0.5, mask=ids % 3 > 0)
-    tree = BoxTree(points, [(-0.2, 0.2), (0.0, 0.35)])
-    total, lowest, highest = tree.summarize(probes, [("sum", pa.array(ids)), ("min", pa.array(ids)), ("max", sparse)])
+    measures = [("sum", pa.array(ids)), ("min", pa.array(ids)), ("max", sparse)]
+    with patch.object(range_sweep, "DIRECT_PAIRS", 0):
+        total, lowest, highest = summarize_matches(probes, points, [(-0.2, 0.2), (0.0, 0.35)], measures)
     matches = [ids[row] for row in matching(probes, points)]
     assert total.to_pylist() == [found.sum() for found in matches]
     assert lowest.to_pylist() == [min(found, default=None) for found in matches]
@@ -55,6 +59,29 @@ def test_tree_finds_the_nearest_match_with_the_lowest_id(probes, points):
     assert list(zip(*BoxTree(points, [(-0.2, 0.2), (0.0, 0.35)]).nearest(probes, ids))) == expected
 
 
+@pytest.mark.parametrize("n_axes", [1, 3, 4])
+def test_the_sweep_equals_all_pairs_on_a_source_wider_than_the_tolerance(n_axes):
+    rng = np.random.default_rng(n_axes)
+    probes, points = rng.normal(0, 0.1, (2, 2500, n_axes)).round(2)
+    bits = 1 << rng.geometric(0.3, len(points)).clip(0, 60)
+    measures = [("sum", pa.array(np.ones_like(bits))), ("bit_or", pa.array(bits))]
+    counts, unions = summarize_matches(probes, points, [(-0.2, 0.2)] * n_axes, measures)
+    matches = (np.abs(probes[:, None] - points) < 0.2).all(axis=2)
+    assert counts.to_pylist() == matches.sum(axis=1).tolist()
+    assert unions.to_pylist() == np.bitwise_or.reduce(matches * bits, axis=1).tolist()
+
+
+def test_the_work_of_the_sweep_grows_little_faster_than_the_source(monkeypatch):
+    def lookups(n: int) -> int:
+        made, source = [], np.random.default_rng(0).uniform(0, 0.3, (n, 3))
+        monkeypatch.setattr(range_sweep._Fold, "add", lambda fold, probes, numbers: made.append(len(probes)))
+        summarize_matches(source, source, [(-0.2, 0.2)] * 3, [("sum", pa.array(np.ones(n, int)))])
+        return sum(made)
+
+    monkeypatch.setattr(range_sweep, "DIRECT_PAIRS", 0)
+    assert lookups(64_000) < 2 * 16 * lookups(4_000)
+
+
 def test_a_crowd_of_ties_is_not_walked_to_its_leaves(monkeypatch):
     n, compared, compare = 4096, [], BoxTree._compare
     monkeypatch.setattr(BoxTree, "_compare", lambda *call: compared.append(len(call[-1])) or compare(*call))
