@@ -1,16 +1,16 @@
 """Filling gaps of any width with the steady temperature field, to a proven accuracy.
 
 Plain sweeps need about the square of a gap's width to settle. Sweeps with momentum (second-order
-Richardson iteration) need about the width itself.
+Richardson iteration) need about the width itself, which suits the many small gaps that a task solves at
+once. Gaps larger than a tile are solved by multigrid, in a number of rounds that hardly depends on their width.
 
 Beside the temperature, a second field is solved: the mean number of steps that a random walk takes
 to leave the gap. Its peak gives the right momentum. It also turns a residual into a bound on the
-true error, by the maximum principle, and sweeps go on until that bound is met.
+true error, by the maximum principle, and work goes on until that bound is met.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import finite_sql
+from starsieve.operators.grids.accuracy import error_bound, is_solved
 from starsieve.operators.grids.gaps import label_gaps
+from starsieve.operators.grids.multigrid import solve_by_multigrid
 from starsieve.operators.grids.stencil import CELL, CELL_SCHEMA, GRID, NEIGHBORS
-from starsieve.operators.grids.tiles import Patches, neighbor_sum, pack_tiles, widest_halo
+from starsieve.operators.grids.tiles import Patches, neighbor_sum
 from starsieve.operators.skew import Summary
 from starsieve.settings import TASK_ROWS, TILE_SIDE
 from starsieve.workspace import materialize
 
 _EQUATION = ["degree", "rim_sum"]
 _STATE = ["value", "steps", "value_before", "steps_before"]
-_RESIDUALS = ["value_residual", "steps_residual"]
 _SOLUTION_SCHEMA = f"{CELL_SCHEMA}, value double, error_bound double"
 
 # Within a task, the error bound and the momentum are worked out again after this many sweeps.
 _SWEEPS_PER_CHECK = 16
 
-# What one sweep may add to a residual by rounding, as a share of the largest temperature.
-_ROUNDING = 4 * np.finfo(float).eps
-
 
 def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
     """Each missing cell's ``filled_temperature``, within ``max_error`` of the exact steady field.
@@ -53,6 +51,7 @@ def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
         label_gaps(cells).selectExpr(
             *CELL,
             "gap",
+            *NEIGHBORS,
             f"{' + '.join(f'double({side} IS NOT NULL)' for side in NEIGHBORS)} AS degree",
             f"{' + '.join(f'IF({finite_sql(side)}, {side}, 0D)' for side in NEIGHBORS)} AS rim_sum",
             f"{' + '.join(f'IF({finite_sql(side)}, 1, 0)' for side in NEIGHBORS)} AS n_known",
@@ -74,26 +73,12 @@ def steady_fill(cells: DataFrame, max_error: float = 0.01) -> DataFrame:
         .mapInArrow(partial(_solve_whole_gaps, max_error=max_error), _SOLUTION_SCHEMA)
     )
     if not gaps.table.where(~fits_a_task).where("rim_mean IS NOT NULL").isEmpty():
-        filled = filled.unionByName(_solve_in_tiles(start.where(~fits_a_task), max_error))
+        filled = filled.unionByName(solve_by_multigrid(start.where(~fits_a_task), max_error))
     return filled.selectExpr(*CELL, "true AS fillable", "value AS filled_temperature", "error_bound").unionByName(
         missing.where("rim_mean IS NULL").selectExpr(*CELL, "false AS fillable"), allowMissingColumns=True
     )
 
 
-def _solve_in_tiles(cells: DataFrame, max_error: float) -> DataFrame:
-    n_sweeps, longest_walk = widest_halo(cells), 1.0
-    schema = f"{CELL_SCHEMA}, " + ", ".join(f"{name} double" for name in _EQUATION + _STATE + _RESIDUALS)
-    for swept in count(n_sweeps, n_sweeps):
-        # One more cell of halo lets a tile also work out the residuals after its last sweep.
-        tiles = pack_tiles(cells, _EQUATION + _STATE, halo=n_sweeps + 1)
-        sweep = partial(_sweep_tiles, n_sweeps=n_sweeps, longest_walk=longest_walk)
-        cells = materialize(tiles.mapInArrow(sweep, schema))
-        peaks = np.array(cells.selectExpr(*(f"max(abs({name}))" for name in ("steps", "value", *_RESIDUALS))).first())
-        if _is_solved(peaks, swept, max_error):
-            return cells.select(*CELL, "value", F.lit(float(_error_bound(peaks))).alias("error_bound"))
-        longest_walk = peaks[0]
-
-
 class _Equations:
     """Both fields over some missing cells, one column each, with a spare row of zeros at the end."""
 
@@ -135,30 +120,7 @@ def _solve_whole_gaps(batches: Iterator[pa.RecordBatch], max_error: float) -> It
             starts = np.flatnonzero(np.diff(gaps.owner[unsolved], prepend=-1))
             peaks = np.maximum.reduceat(np.abs([*equations.now[unsolved, ::-1].T, *residuals.T]), starts, axis=1)
             sizes = np.diff(starts, append=len(unsolved))
-            bounds[unsolved] = np.repeat(_error_bound(peaks), sizes)
-            goes_on = np.repeat(~_is_solved(peaks, swept, max_error), sizes)
+            bounds[unsolved] = np.repeat(error_bound(peaks), sizes)
+            goes_on = np.repeat(~is_solved(peaks, swept, max_error), sizes)
             unsolved, longest_walk = unsolved[goes_on], np.repeat(peaks[0], sizes)[goes_on]
         yield gaps.rows(slice(None), {"value": equations.now[:-1, 0], "error_bound": bounds})
-
-
-def _sweep_tiles(batches: Iterator[pa.RecordBatch], n_sweeps: int, longest_walk: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles = Patches(batch)
-        equations = _Equations(tiles)
-        residuals = equations.sweep(np.arange(len(tiles.owner)), n_sweeps, longest_walk)
-        results = np.hstack([equations.now[:-1], equations.before[:-1], residuals])
-        columns = {name: tiles.field(name) for name in _EQUATION} | dict(zip(_STATE + _RESIDUALS, results.T))
-        yield tiles.rows(tiles.field("is_own"), columns)
-
-
-def _error_bound(peaks: np.ndarray) -> np.ndarray:
-    """Holds once the walk's own residual is at most a half, as the true walk is then at most twice as long."""
-    longest_walk, _, value_residual, _ = peaks
-    return 2 * longest_walk * value_residual
-
-
-def _is_solved(peaks: np.ndarray, swept: int, max_error: float) -> np.ndarray:
-    """From a gap's peaks: whether its bound is met, or its residual is no more than the rounding gathered so far."""
-    _, value, value_residual, steps_residual = peaks
-    is_rounding = value_residual <= _ROUNDING * np.sqrt(swept) * value
-    return (steps_residual <= 0.5) & ((_error_bound(peaks) <= max_error) | is_rounding | ~np.isfinite(value_residual))

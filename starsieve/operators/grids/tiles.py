@@ -22,23 +22,31 @@ def widest_halo(cells: DataFrame) -> int:
     return max(TILE_SIDE.of(cells) // 4, 1)
 
 
-def pack_tiles(cells: DataFrame, fields: Sequence[str], halo: int) -> DataFrame:
-    """One row per grid and tile, whose bounded ``cells`` array has ``r``, ``c``, ``is_own`` and the fields."""
+def spread_over_tiles(cells: DataFrame, halo: int, scale: int = 1) -> DataFrame:
+    """Repeats a cell for each tile, ``tile_r`` and ``tile_c``, that holds it as its own (``is_own``) or in its halo.
+
+    With a ``scale``, a row stands for a square of that many cells a side, and goes wherever one of these does.
+    """
     side = TILE_SIDE.of(cells)
-    cells = cells.selectExpr(*(f"bigint({name}) AS {name}" for name in CELL), *fields)
 
     # Tiles start one halo before position 0, so a small grid lies in one tile and is not copied.
     def tile(axis: str, shift: int) -> str:
-        return floor_div_sql(f"{axis} + {halo + shift}", side)
+        return floor_div_sql(f"{axis} * {scale} + {halo + shift}", side)
 
     for axis in "rc":
-        cells = cells.selectExpr("*", f"explode(sequence({tile(axis, -halo)}, {tile(axis, halo)})) AS tile_{axis}")
-    is_own = f"tile_r = {tile('r', 0)} AND tile_c = {tile('c', 0)}"
+        reach = f"sequence({tile(axis, -halo)}, {tile(axis, halo + scale - 1)})"
+        cells = cells.selectExpr("*", f"explode({reach}) AS tile_{axis}")
+    return cells.selectExpr("*", f"tile_r = {tile('r', 0)} AND tile_c = {tile('c', 0)} AS is_own")
+
+
+def pack_tiles(cells: DataFrame, fields: Sequence[str], halo: int) -> DataFrame:
+    """One row per grid and tile, whose bounded ``cells`` array has ``r``, ``c``, ``is_own`` and the fields."""
     return (
-        cells.groupBy(*GRID, "tile_r", "tile_c")
+        spread_over_tiles(cells.selectExpr(*(f"bigint({name}) AS {name}" for name in CELL), *fields), halo)
+        .groupBy(*GRID, "tile_r", "tile_c")
         .agg(
-            F.expr(f"collect_set(struct(r, c, {is_own} AS is_own, {', '.join(fields)})) AS cells"),
-            F.expr(f"bool_or({is_own}) AS has_own"),
+            F.expr(f"collect_set(struct(r, c, is_own, {', '.join(fields)})) AS cells"),
+            F.expr("bool_or(is_own) AS has_own"),
         )
         .where("has_own")
         .select(*GRID, "cells")

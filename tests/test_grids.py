@@ -7,13 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsieve.operators.grids import steady
+from starsieve.operators.grids import multigrid, steady
 from starsieve.operators.grids.relaxation import grid_fill_gaps
 from starsieve.operators.grids.steady import steady_fill
 from starsieve.operators.grids.stencil import grid_smooth, hot_spots
 from starsieve.operators.grids.summaries import grid_max_change
 from starsieve.plans import plates
-from starsieve.settings import TILE_SIDE
+from starsieve.settings import TASK_ROWS, TILE_SIDE
 from starsieve.workspace import setting
 from tests.brute_force import gaps_of, grids_of, neighbors, relax, steady_field
 from tests.support import assert_same_rows, fetch
@@ -105,6 +105,39 @@ def test_a_gap_that_outgrows_a_tile_is_solved_across_tiles(spark, monkeypatch):
     assert (filled.filled_temperature - (1 + filled.r + 3 * filled.c)).abs().max() <= filled.error_bound.max() <= 0.01
 
 
+@pytest.fixture
+def rounds(monkeypatch) -> list[int]:
+    """Gains an entry in every round of multigrid."""
+    begun, steps = [], multigrid._steps
+    monkeypatch.setattr(multigrid, "_steps", lambda *arguments: begun.append(1) or steps(*arguments))
+    return begun
+
+
+def test_a_gap_of_600_by_600_takes_at_most_ten_rounds(spark, rounds):
+    field = "50 + (r * r - c * c) / 9e3 + r * c / 8e3 + r * (r * r - 3 * c * c) / 1e7"
+    cells = spark.range(602 * 602).selectExpr("1L AS plate_id", "1L AS snapshot_no", "id DIV 602 AS r", "id % 602 AS c")
+    filled = steady_fill(cells.selectExpr("*", f"IF(r % 601 = 0 OR c % 601 = 0, {field}, NULL) AS temperature"))
+    n_cells, error, bound = filled.selectExpr("count(*)", f"max(abs(filled_temperature - ({field})))", "max(error_bound)").first()
+    assert n_cells == 600 * 600 and error <= bound <= 0.01 and 0 < len(rounds) <= 10
+
+
+def test_ragged_gaps_with_walls_and_free_edges_are_solved_over_several_levels(spark, rounds):
+    rng = np.random.default_rng(0)
+    cells = [(r, c) for r, c in product(range(-5, 20), range(70)) if rng.random() > 0.05 and (c != 30 or r > 15)]
+    ragged = {(r, c): rng.uniform(0, 100) if c in (0, 55) or rng.random() < 0.003 else nan for r, c in cells}
+    strip = {(0, c): {0: 1e6, 150: 0.0}.get(c, nan) for c in range(300)}
+    rows = [(1, no, *cell, value) for no, grid in enumerate((ragged, strip)) for cell, value in grid.items()]
+    expected = [
+        (1, no, *cell, bool(rim), value)
+        for no, grid in enumerate((ragged, strip))
+        for gap, rim in gaps_of(grid)
+        for cell, value in zip(gap, steady_field(grid, gap) if rim else [nan] * len(gap))
+    ]
+    with setting(spark, TILE_SIDE.key, "80"), setting(spark, TASK_ROWS.key, "100"):
+        assert_rows(steady_fill(spark.createDataFrame(rows, CELL_SCHEMA)).drop("error_bound"), expected, atol=0.01)
+    assert 0 < len(rounds) <= 16
+
+
 @pytest.mark.parametrize(("height", "width"), [(90, 120), (1, 1500)])
 def test_steady_fill_restores_a_linear_field_across_a_wide_gap(spark, height, width):
     plate = linear_plate(spark, height, width, lambda r, c: 0 < c < width - 1 and (height == 1 or 0 < r < height - 1))
