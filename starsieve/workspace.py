@@ -17,6 +17,7 @@ from starsieve.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_SETTING = "spark.starsieve.currentScratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_SCRATCH_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -57,17 +58,31 @@ def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] =
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
-    """Gives a :func:`store` whose tables lie in a new folder, which is removed when the ``with`` statement ends."""
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Makes a new folder in the shared one, and removes it when the ``with`` statement ends."""
     folder = scratch_folder(spark, "steps")
     path, filesystem = resolve(spark, folder)
     filesystem.mkdirs(path)
     try:
-        yield lambda df, partition_by=(): store(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
+        yield folder
     finally:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Gives a :func:`store` whose tables lie in a :func:`temporary_folder`."""
+    with temporary_folder(spark) as folder:
+        yield lambda df, partition_by=(): store(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Puts every scratch table that this session makes during a ``with`` statement in a :func:`temporary_folder`."""
+    with temporary_folder(spark) as folder, setting(spark, _SCRATCH_SETTING, folder):
+        yield
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Holds a session setting at ``value`` for the length of a ``with`` statement, unless the user has set it."""

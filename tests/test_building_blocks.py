@@ -1,5 +1,6 @@
 """The general-purpose pieces: skew-safe joins, connected components, block sums, stores and the workspace."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from starsieve.operators import blocks
 from starsieve.operators.components import connected_components
 from starsieve.operators.matching import near_any
+from starsieve.operators.ordering import with_ranks, with_running_totals
 from starsieve.operators.skew import attach_summary
 from starsieve.settings import MODEL_BYTES
 from starsieve.sources.filesystem import names_last_first
@@ -61,6 +63,14 @@ def test_a_source_with_a_third_of_the_history_is_spread_over_tasks(spark, skewed
     assert rows_per_task.sum() == 30_000 and rows_per_task.max() < 1.3 * 30_000 / 8
 
 
+def test_ranks_and_running_totals_equal_those_of_a_window(skewed, tight_limits):
+    rows, in_order = skewed[0].where("id < 3000"), "OVER (PARTITION BY key ORDER BY id)"
+    ranked = with_ranks(rows, ["key"], ["id"], "place", "size")
+    found = with_running_totals(ranked, "key", "place", {"total": ("sum", "id"), "mix": ("bit_xor", "id")})
+    windows = [f"row_number() {in_order}", "count(*) OVER (PARTITION BY key)", f"sum(id) {in_order}", f"bit_xor(id) {in_order}"]
+    assert_same_rows(found, rows.selectExpr("*", *windows).toDF(*found.columns))
+
+
 def test_temporary_tables_go_with_their_statement_and_leave_no_setting_behind(spark):
     with temporary_tables(spark) as keep:
         kept = keep(spark.range(5))
@@ -105,6 +115,23 @@ def test_blocks_survive_a_lost_cache_and_failed_tasks(spark):
         assert packed.sum(total_on_second_attempt).tolist() == [499_500]
 
 
+def test_a_run_in_lockstep_starts_again_when_a_task_is_killed(spark, tmp_path):
+    killed = tmp_path / "killed"
+
+    def halve_the_distance_to_the_mean(total: blocks.Total) -> np.ndarray:
+        place = np.zeros(1)
+        for step in range(10):
+            if step == 5 and TaskContext.get().partitionId() == 1 and not killed.exists():
+                killed.touch()
+                os._exit(1)
+            place += total(lambda block: (block - place).sum(axis=0)) / 2000
+        return place
+
+    with blocks.Blocks(spark.range(1000).repartition(2), width=1, block_rows=50) as packed:
+        assert packed.run(halve_the_distance_to_the_mean) == pytest.approx(499.5 * (1 - 2**-10))
+    assert killed.exists()
+
+
 def test_a_store_upserts_appends_and_skips_repeated_versions(store):
     assert (store.version, store.read("state").count()) == (-1, 0)
     store.commit(entries(store, (1, "a"), (2, "b")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from starsieve.jobs.orbit_regression import score_files, train_from_files
+from starsieve.operators import blocks
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.scoring import predict_regressor, regression_metrics, tail_split, with_errors
 from starsieve.operators.regression.selection import cross_validate, orbit_folds
@@ -117,7 +118,24 @@ def test_any_number_of_shards_follows_plain_adam_and_stops_at_the_same_epoch(spa
         np.testing.assert_array_equal(run.network.parameters, runs[0].network.parameters)
 
 
-def test_a_large_table_is_trained_leg_by_leg_with_the_same_batches(spark, tight_limits):
+def test_fifty_updates_take_one_job_and_give_the_weights_of_a_job_for_each(spark, monkeypatch):
+    split, start = split_of(spark, *curved_examples(500), 0), Training.fresh(2, 3, hidden=(6,))
+
+    def run_and_count_jobs(name: str) -> tuple[Training, int]:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+        run = fit_regressor(split, start, epochs=2, batch_size=20, n_shards=2)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return run, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    together, few_jobs = run_and_count_jobs("together")
+    monkeypatch.setattr(blocks, "can_run_in_lockstep", lambda spark, n_tasks: False)
+    apart, many_jobs = run_and_count_jobs("apart")
+    np.testing.assert_array_equal(together.adam_state(float), apart.adam_state(float))
+    assert many_jobs - few_jobs == 49
+
+
+def test_a_large_table_is_trained_leg_by_leg_with_the_same_batches(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr("starsieve.operators.regression.training._LEG_BLOCKS", 1)
     examples, start = curved_examples(100), Training.fresh(2, 3, hidden=(6,))
     _, during, _, validation = zip(*islice(plain_adam(start, *examples, 90, 40, 0.02), 2))
     run = fit_regressor(split_of(spark, *examples, 0.1), start, epochs=2, batch_size=40, rate=0.02, n_shards=2)
