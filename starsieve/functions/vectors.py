@@ -87,9 +87,13 @@ def euclidean_distance(left: Sequence[str], right: Sequence[str]) -> Column:
     return F.expr(f"sqrt({squared_distance_sql(left, right)})")
 
 
+def vector_length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+
 def unit_direction(vector: Column) -> Column:
     """The array scaled to length 1. A zero vector gives nulls."""
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    length = vector_length(vector)
     return F.transform(vector, lambda x: F.try_divide(x, length))
 
 
