@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starsieve.functions.vectors import numbered
 from starsieve.jobs import loading
 from starsieve.jobs.cluster_geometry import measure_clusters
+from starsieve.jobs.cluster_mixture import apply_mixture, separate_objects
 from starsieve.jobs.interference_filter import filter_interference
 from starsieve.jobs.object_discovery import discover_objects
+from starsieve.jobs.object_reconstruction import reconstruct_objects
 from starsieve.jobs.orbit_regression import score_files, train_from_files
 from starsieve.jobs.plate_gap_fill import fill_plate_gaps
+from starsieve.jobs.plate_isotherms import trace_isotherms
 from starsieve.jobs.pulsar_search import search_pulsar
 from starsieve.jobs.pulsar_timing import time_pulsars
 from starsieve.jobs.regressor_selection import select_regressor
+from starsieve.jobs.source_catalog import build_catalog, update_catalog
 from starsieve.session import build_session
 
 
@@ -35,8 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
         return command.add_argument
 
     archive = "a Parquet table of detections"
-    search = add_job("pulsar-search", search_pulsar, path="detection files")
-    for option in (search, add_job("pulsar-timing", time_pulsars, strict=False, path=archive)):
+    for option in (
+        add_job("pulsar-search", search_pulsar, path="detection files"),
+        add_job("pulsar-timing", time_pulsars, strict=False, path=archive),
+        add_job("catalog-build", build_catalog, strict=False, path=archive),
+        add_job("catalog-update", update_catalog, catalog="the output of catalog-build", path="new detection files"),
+    ):
         option("--position-tolerance", type=float, help="in degrees (default 0.2)")
         option("--frequency-tolerance", type=float, help="in MHz (default 0.2)")
 
@@ -50,6 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
         option("--limits", type=_axis_limits, help="the highest value on each leading axis (default 90,90,90)")
         option("--seed", type=int, help="(default 888)")
 
+    cloud, centers = "a Parquet table of points", "a Parquet table of centres"
+    figures = add_job("object-reconstruction", reconstruct_objects, path="point files", centers_path=centers)
+    figures("--limits", type=_axis_limits, help="the highest value on each leading axis (default 90,90,90)")
+    mixture = add_job("cluster-mixture", separate_objects, strict=False, path=cloud, centers_path=centers)
+    mixture("--start-variance", type=float, help="of each part on each axis (default 25)")
+    for option in (figures, mixture):
+        option("--center-set", help="the set to take, if the table holds several")
+    add_job("apply-mixture", apply_mixture, strict=False, mixture_path="a saved mixture", path=cloud)
+
     option = add_job("orbit-regression", train_from_files, features_path="CSV inputs", targets_path="CSV outputs")
     option("--epochs", type=int, help="(default 1000)")
     option("--batch-size", type=int, help="(default 5000)")
@@ -67,6 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-sweeps", type=int, help="(default 50)")
     option("--tol", type=float, help="the largest change at which a grid has settled (default 0.01)")
 
+    option = add_job("plate-isotherms", trace_isotherms, strict=False, path="a Parquet table of plate cells")
+    option("--levels", type=float, nargs="+", help="the temperatures to trace (default 10 20 ... 90)")
+
     add_job("score-files", score_files, network_path="a saved network", path="CSV inputs")
     add_job("load-signals", loading.load_signal_files, path="detection files")
     add_job("load-points", loading.load_point_files, path="comma-separated point files")

@@ -25,6 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _label_by_contraction(edges, step=0)
 
 
+def lowest_nodes(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on an edge with the ``lowest`` node that it is connected to."""
+    labels = materialize(connected_components(edges))
+    components = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("n_nodes"))
+    return attach_summary(labels, components, ["component"], "n_nodes").select("node", "lowest")
+
+
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Within a task: for each numbered node, the lowest node that the edges from ``a`` to ``b`` join it to.
 

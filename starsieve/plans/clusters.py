@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.vectors import numbered, unpack_sql
+from starsieve.functions.vectors import numbered, orientation_angles, unpack_sql, vector_length
 from starsieve.jobs.cluster_geometry import measure_clusters
+from starsieve.jobs.cluster_mixture import separate_objects
 from starsieve.jobs.object_discovery import discover_objects
+from starsieve.jobs.object_reconstruction import reconstruct_objects
 from starsieve.operators.clustering import kmeans
 from starsieve.operators.clustering.assignment import assign_clusters, cluster_members, drop_outliers, trim_effect
 from starsieve.operators.clustering.quality import clustering_cost, silhouette
 from starsieve.operators.shapes import geometry
 from starsieve.operators.shapes.naming import name_shapes
 from starsieve.operators.shapes.pca import cluster_pca
+from starsieve.operators.shapes.profile import center_points
+from starsieve.operators.shapes.solids import box_edges
+from starsieve.operators.shapes.stars import star_branches
 from starsieve.operators.shapes.views import scatter_view
 from starsieve.plans.staging import as_text_files
 from starsieve.sources.models import read_center_set, read_center_sets, save_centers
 from starsieve.sources.outputs import read_cluster_summary, write_cluster_summary, write_table
-from starsieve.sources.tables import POINT_WIDTH, read_table, usable_points
-from starsieve.workspace import scratch_folder, store
+from starsieve.sources.tables import POINT_WIDTH, read_table, table_path, usable_points
+from starsieve.workspace import materialize, scratch_folder, store
 
 
 def cluster_geometry_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -34,6 +39,52 @@ def object_discovery_job(spark: SparkSession, sf_dir: str, output: str | None =
     return found.select("cluster_no", *numbered("c", POINT_WIDTH), "n_points", "shape", *numbered("size", 3))
 
 
+def object_reconstruction_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuilds each object in the raw point files as a figure, with one row per edge, axis or branch."""
+    output = output or scratch_folder(spark, "figures")
+    path = as_text_files(spark, sf_dir, "point_lines")
+    return reconstruct_objects(spark, path, table_path(sf_dir, "center_sets"), output, "rough_6").selectExpr(
+        "cluster_no",
+        "vector_no",
+        "n_points",
+        "shape",
+        *unpack_sql("center", "c", POINT_WIDTH),
+        *unpack_sql("vector", "v", POINT_WIDTH),
+        "misfit",
+    )
+
+
+def cluster_mixture_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Every point's object under a fitted mixture, or -1 for an outlier, and how sure that is."""
+    output = output or scratch_folder(spark, "mixture")
+    points, centers = table_path(sf_dir, "space_points"), table_path(sf_dir, "center_sets")
+    labelled = separate_objects(spark, points, centers, output, "rough_6")
+    return labelled.select("point_id", "cluster_no", "membership", "log_density", "rounds")
+
+
+def cluster_box_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each trimmed cluster read as a cube or slanted box: its three true edges, their lengths and their angles."""
+    points = _stored_clusters(spark, sf_dir)
+    return (
+        box_edges(points, materialize(cluster_pca(points, "cluster_no")), "cluster_no")
+        .selectExpr("*", "posexplode(edges) AS (place, edge)")
+        .withColumns({"edge_length": vector_length(F.col("edge")), "angles": orientation_angles(F.col("edge"))})
+        .selectExpr(
+            "cluster_no",
+            "place + 1 AS edge_no",
+            "n_points",
+            "kurtosis",
+            "edge_length",
+            *unpack_sql("angles", "angle", POINT_WIDTH),
+        )
+    )
+
+
+def cluster_star_branches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trimmed clusters that are stars, with each branch's direction, number of points and length."""
+    return star_branches(center_points(store(_trimmed_clusters(spark, sf_dir)), "cluster_no"), "cluster_no")
+
+
 def points_trim_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The points that are at most 90 on each of the first three axes."""
     return drop_outliers(_cloud(spark, sf_dir))

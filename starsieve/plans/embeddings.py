@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsieve.operators.clustering.assignment import assign_clusters
 from starsieve.operators.clustering.kmeans import fit_kmeans
 from starsieve.operators.shapes.pca import cluster_pca, intrinsic_dimension, principal_components
+from starsieve.operators.shapes.range_finder import leading_components
 from starsieve.operators.skew import attach_summary
 from starsieve.sources.tables import read_table, usable_embeddings
 from starsieve.workspace import materialize
@@ -50,5 +51,22 @@ def embedding_leading_components_approx(spark: SparkSession, sf_dir: str, n: int
     )
 
 
+def embedding_label_components_approx(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
+    """Each label's leading directions, by a method whose cost grows only linearly with the width of the vectors."""
+    return (
+        leading_components(_vectors(spark, sf_dir).where("label IS NOT NULL"), "label", n)
+        .selectExpr("*", "posexplode(components) AS (i, loadings)")
+        .selectExpr("*", "posexplode(loadings) AS (j, loading)")
+        .selectExpr(
+            "label",
+            "i + 1 AS component",
+            "j + 1 AS axis",
+            "loading",
+            "singular_values[i] AS singular_value",
+            "eigenvalues[i] / total_variance AS variance_share",
+        )
+    )
+
+
 def _vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return usable_embeddings(read_table(spark, sf_dir, "embeddings"))

@@ -7,6 +7,7 @@ from starsieve.functions.vectors import numbered, unpack_sql
 from starsieve.jobs.object_summaries import merge_object_points, summary_store
 from starsieve.operators.shapes import geometry, pca, profile, views
 from starsieve.operators.shapes.naming import FEWEST_POINTS, name_shapes
+from starsieve.operators.shapes.spheres import sphere_report
 from starsieve.sources.outputs import write_table
 from starsieve.sources.tables import POINT_WIDTH, read_table, usable_object_points
 from starsieve.workspace import materialize, scratch_folder, store
@@ -34,6 +35,11 @@ def object_radial_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.radial_stats(_stored_points(spark, sf_dir), _BY)
 
 
+def object_sphere_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sphere that fits each object best: the true centre and radius of a shell that was scanned only in part."""
+    return sphere_report(_stored_points(spark, sf_dir), _BY)
+
+
 def object_distance_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each object's distances to its centre in 30 bins, which tells hollow shells from solid bodies."""
     return profile.distance_histogram(_stored_points(spark, sf_dir), _BY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.jobs.plate_gap_fill import fill_plate_gaps
+from starsieve.jobs.plate_isotherms import trace_isotherms
 from starsieve.operators.grids import summaries
 from starsieve.operators.grids.gaps import gap_regions
 from starsieve.operators.grids.relaxation import grid_smooth_repeatedly
@@ -68,5 +69,11 @@ def plate_heatmap_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.heatmap_tiles(_cells(spark, sf_dir))
 
 
+def plate_isotherms(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Each grid's lines of equal temperature, from 10 to 90 degrees in steps of ten. Their segments are stored."""
+    lines = trace_isotherms(spark, table_path(sf_dir, "plate_cells"), output or scratch_folder(spark, "isotherms"))
+    return lines.withColumn("level", lines["level"].cast("int"))
+
+
 def _cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "plate_cells")

@@ -10,6 +10,7 @@ from starsieve.jobs.interference_filter import filter_interference
 from starsieve.jobs.pulsar_search import search_pulsar
 from starsieve.jobs.pulsar_timing import time_pulsars
 from starsieve.jobs.signal_counts import counts_store, merge_signal_counts
+from starsieve.jobs.source_catalog import build_catalog, update_catalog
 from starsieve.operators.matching import tolerance_join
 from starsieve.operators.records import IS_OK, parse_signal_lines
 from starsieve.operators.signals import counts
@@ -38,6 +39,13 @@ def pulsar_timing_job(spark: SparkSession, sf_dir: str, output: str | None = Non
     return sources.drop(*SITE)
 
 
+def source_catalog_update_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Catalogues the archive's sources, adds the raw detection files, and says what became of each source."""
+    output = output or scratch_folder(spark, "source-catalog")
+    build_catalog(spark, table_path(sf_dir, "radio_signals"), f"{output}/catalog")
+    return update_catalog(spark, f"{output}/catalog", as_text_files(spark, sf_dir, "signal_lines"), f"{output}/update")
+
+
 def signal_interference_filter(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Stores clean and interfering detections apart, and returns how widely each one's channel is heard."""
     output = output or scratch_folder(spark, "interference")

@@ -1,4 +1,4 @@
-"""Saving and loading models. Centres and networks are Parquet tables."""
+"""Saving and loading models. Centres, mixtures and networks are Parquet tables."""
 
 import io
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsieve.operators.arrays import matrix_to_lists, model_table
 from starsieve.operators.clustering.centers import Centers
+from starsieve.operators.clustering.mixture import BACKGROUND, Mixture
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.training import Training
 from starsieve.operators.skew import measured_bytes
@@ -38,8 +39,36 @@ def save_centers(spark: SparkSession, centers: Centers, path: str) -> None:
     centers.to_table(spark).coalesce(1).write.parquet(path)
 
 
-def load_centers(spark: SparkSession, path: str) -> Centers:
-    return _centers(_fetch(spark.read.schema(_CENTER_SCHEMA).parquet(path)))
+def load_centers(spark: SparkSession, path: str, center_set: str | None = None) -> Centers:
+    """Saved centres, or those of one ``center_set`` in a table of several."""
+    centers = spark.read.schema(f"{_CENTER_SCHEMA}, center_set string").parquet(path)
+    return _centers(_fetch(centers.where(F.col("center_set") == center_set) if center_set else centers))
+
+
+def save_mixture(spark: SparkSession, mixture: Mixture, path: str) -> None:
+    """Writes one row per part. The background has a ``log_density`` in place of a ``mean`` and ``covariance``."""
+    is_background = mixture.part_numbers == BACKGROUND
+    parts = {
+        "cluster_no": mixture.part_numbers,
+        "weight": mixture.weights,
+        "mean": matrix_to_lists(np.insert(mixture.means, 0, 0, axis=0), null=is_background),
+        "covariance": matrix_to_lists(np.insert(mixture.covariances, 0, 0, axis=0), null=is_background),
+        "log_density": pa.array(np.full(len(is_background), mixture.log_background), mask=~is_background),
+    }
+    model_table(spark, parts).coalesce(1).write.parquet(path)
+
+
+def load_mixture(spark: SparkSession, path: str) -> Mixture:
+    """Reads a saved mixture bit for bit."""
+    parts = _fetch(spark.read.parquet(path)).sort_values("cluster_no")
+    normals = parts.iloc[1:]
+    return Mixture(
+        normals["cluster_no"].to_numpy(),
+        parts["weight"].to_numpy(),
+        np.stack(normals["mean"]),
+        np.stack([np.stack(rows) for rows in normals["covariance"]]),
+        parts["log_density"].iloc[0],
+    )
 
 
 def read_networks(spark: SparkSession, folder: str) -> dict[str, Network]:

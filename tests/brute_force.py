@@ -1,6 +1,6 @@
 """Slow, direct versions of the computations that SQL cannot state."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import isnan
 
 import numpy as np
@@ -130,3 +130,14 @@ def steady_field(grid: Grid, gap: list[Cell]) -> np.ndarray:
             else:
                 inflow[i] += grid[other]
     return np.linalg.solve(system, inflow)
+
+
+def linked_groups(nodes: Iterable, links: Iterable[tuple]) -> list[list]:
+    """The sorted sets of nodes that chains of links join."""
+    groups = {node: [node] for node in nodes}
+    for a, b in links:
+        smaller, larger = sorted((groups[a], groups[b]), key=len)
+        if smaller is not larger:
+            larger += smaller
+            groups |= dict.fromkeys(smaller, larger)
+    return [sorted(group) for node, group in groups.items() if node == group[0]]
