@@ -118,7 +118,7 @@ def test_any_number_of_shards_follows_plain_adam_and_stops_at_the_same_epoch(spa
         np.testing.assert_array_equal(run.network.parameters, runs[0].network.parameters)
 
 
-def test_fifty_updates_take_one_job_and_give_the_weights_of_a_job_for_each(spark, monkeypatch):
+def test_fifty_updates_take_one_stage_and_give_the_weights_of_a_job_for_each(spark, monkeypatch):
     split, start = split_of(spark, *curved_examples(500), 0), Training.fresh(2, 3, hidden=(6,))
 
     def run_and_count_jobs(name: str) -> tuple[Training, int]:
@@ -131,7 +131,7 @@ def test_fifty_updates_take_one_job_and_give_the_weights_of_a_job_for_each(spark
     monkeypatch.setattr(blocks, "can_run_in_lockstep", lambda spark, n_tasks: False)
     apart, many_jobs = run_and_count_jobs("apart")
     np.testing.assert_array_equal(together.adam_state(float), apart.adam_state(float))
-    assert many_jobs - few_jobs == 49
+    assert many_jobs - 50 == few_jobs - 2
 
 
 def test_a_large_table_is_trained_leg_by_leg_with_the_same_batches(spark, tight_limits, monkeypatch):
