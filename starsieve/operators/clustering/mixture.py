@@ -126,6 +126,7 @@ def label_by_mixture(points: DataFrame, mixture: Mixture) -> DataFrame:
             (mixture.part_numbers[shares.argmax(axis=0)], shares.max(axis=0), log_density)
             for shares, log_density, _ in mixture.shares(to_matrix(columns))
         ]
-        return pa.StructArray.from_arrays(map(np.concatenate, zip(*slices)), ["cluster_no", "membership", "log_density"])
+        fields = map(np.concatenate, zip(*slices))
+        return pa.StructArray.from_arrays(fields, ["cluster_no", "membership", "log_density"])
 
     return points.withColumn("_label", label(*Coordinates.of(points).columns)).select(*points.columns, "_label.*")

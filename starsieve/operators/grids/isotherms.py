@@ -60,7 +60,9 @@ def isotherm_segments(cells: DataFrame, levels: Sequence[float] = LEVELS) -> Dat
 def isotherms(segments: DataFrame) -> DataFrame:
     """One row per isotherm, with its ``n_segments`` and ``line_length``, and whether it ``is_closed``."""
     return segments.groupBy(*ISOTHERM).agg(
-        F.expr("count(*) AS n_segments"), F.expr("sum(length) AS line_length"), F.expr("max(n_loose_ends) = 0 AS is_closed")
+        F.expr("count(*) AS n_segments"),
+        F.expr("sum(length) AS line_length"),
+        F.expr("max(n_loose_ends) = 0 AS is_closed"),
     )
 
 

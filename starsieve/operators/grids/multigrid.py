@@ -156,7 +156,8 @@ def _steps(changed: DataFrame, swept: int, max_error: float) -> DataFrame:
 
 def _moved(cells: DataFrame) -> DataFrame:
     moves = {move: F.expr(f"length[{i}] * ({_CHANGES[i]} - overlap[{i}] * {move})") for i, move in enumerate(_MOVES)}
-    return cells.withColumns(moves).withColumns({field: F.col(field) + F.col(move) for field, move in zip(_FIELDS, _MOVES)})
+    fields = {field: F.col(field) + F.col(move) for field, move in zip(_FIELDS, _MOVES)}
+    return cells.withColumns(moves).withColumns(fields)
 
 
 def _imbalance(tile: Conductor) -> np.ndarray:

@@ -68,7 +68,7 @@ class _Order(NamedTuple):
 
 
 class _Axis:
-    """Each probe matches the points whose rank is from its ``starts`` up to its ``ends``. Slabs lie between ``cuts``."""
+    """A probe matches the points whose rank is from its ``starts`` up to its ``ends``. Slabs lie between ``cuts``."""
 
     def __init__(self, probes: np.ndarray, points: np.ndarray, band: tuple[float, float]):
         order, n = points.argsort(), len(points)
@@ -89,7 +89,8 @@ def _count_while(holds: Callable[[np.ndarray], np.ndarray], ascending: np.ndarra
     counts = np.zeros(n_probes, np.int64)
     for bit in reversed(range(len(ascending).bit_length())):
         further = counts + (1 << bit)
-        counts = np.where((further <= len(ascending)) & holds(ascending.take(further - 1, mode="clip")), further, counts)
+        still_holds = (further <= len(ascending)) & holds(ascending.take(further - 1, mode="clip"))
+        counts = np.where(still_holds, further, counts)
     return counts
 
 
@@ -100,7 +101,8 @@ def _by_slabs(
     if len(points) * len(probes) <= DIRECT_PAIRS:
         matches = np.ones((len(probes), len(points)), bool)
         for axis in axes:
-            matches &= (axis.starts[probes, None] <= axis.ranks[points]) & (axis.ranks[points] < axis.ends[probes, None])
+            ranks = axis.ranks[points]
+            matches &= (axis.starts[probes, None] <= ranks) & (ranks < axis.ends[probes, None])
         for fold in folds:
             fold.add(probes, fold.combine.reduce(np.where(matches, fold.numbers[points], fold.neutral), axis=1))
     elif len(orders) == len(axes):
@@ -123,7 +125,8 @@ def _below_limits(
     (n_nodes, size), n_ranks = nodes.shape, len(order.ranks)
     ranks = np.sort(order.ranks[nodes])
     end_to_end = (ranks + n_ranks * np.arange(n_nodes)[:, None]).ravel()
-    nodes, counts = order.points[ranks], end_to_end.searchsorted(order.limits[probes] + n_ranks * node_of) - size * node_of
+    counts = end_to_end.searchsorted(order.limits[probes] + n_ranks * node_of) - size * node_of
+    nodes = order.points[ranks]
 
     if not others:
         found = np.flatnonzero(counts)

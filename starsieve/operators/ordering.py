@@ -55,10 +55,12 @@ def with_running_totals(df: DataFrame, key: str, place: str, totals: Mapping[str
     """
     runs = df.selectExpr("*", f"{floor_div_sql(place, BLOCK_ROWS.of(df))} AS _run")
     earlier_runs = f"OVER (PARTITION BY {key} ORDER BY _run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    of_run = (F.expr(f"{how}({column}) AS {name}") for name, (how, column) in totals.items())
+    before_run = (f"{how}({name}) {earlier_runs} AS _{name}" for name, (how, _) in totals.items())
     carried = (
         runs.groupBy(key, "_run")
-        .agg(F.expr("count(*) AS _n"), *(F.expr(f"{how}({column}) AS {name}") for name, (how, column) in totals.items()))
-        .selectExpr(key, "_run", "_n", *(f"{how}({name}) {earlier_runs} AS _{name}" for name, (how, _) in totals.items()))
+        .agg(F.expr("count(*) AS _n"), *of_run)
+        .selectExpr(key, "_run", "_n", *before_run)
         .dropna()
     )
     so_far = f"OVER (PARTITION BY {key}, _run ORDER BY {place} ROWS UNBOUNDED PRECEDING)"

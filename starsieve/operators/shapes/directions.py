@@ -28,7 +28,9 @@ def cone_modes(points: np.ndarray, cone_cosine: float) -> tuple[np.ndarray, np.n
     return np.concatenate(modes), np.concatenate(counts)
 
 
-def separated_set(directions: np.ndarray, weights: np.ndarray, apart_cosine: float, needed: float, fewest: int) -> list[int]:
+def separated_set(
+    directions: np.ndarray, weights: np.ndarray, apart_cosine: float, needed: float, fewest: int
+) -> list[int]:
     """At least ``fewest`` directions that are pairwise apart, weigh ``needed`` and admit no other; or none.
 
     The search is exhaustive, heaviest first. A set has at most one of any directions that are all near each

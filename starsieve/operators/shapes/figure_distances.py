@@ -40,7 +40,7 @@ def with_figure_distances(points: DataFrame, figures: DataFrame, by: str) -> Dat
                     yield pa.record_batch([*rows.columns, pa.repeat(shape, len(rows)), distances], schema.names)
 
     schema = points.selectExpr("*", "string(NULL) AS shape", "double(NULL) AS distance").schema.toNullable()
-    listed = figures.groupBy(by, "n_points").agg(F.collect_list(F.struct("shape", "center", "vectors")).alias("figures"))
+    listed = figures.groupBy(by, "n_points").agg(F.expr("collect_list(struct(shape, center, vectors)) AS figures"))
     return attach_summary(group_blocks(points, by), listed, [by], "n_points").mapInArrow(measure, schema)
 
 

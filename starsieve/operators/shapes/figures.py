@@ -125,7 +125,7 @@ def _best_fits(distances: DataFrame, pcs: DataFrame, by: str, width: int) -> Dat
 
     With a blur of 1 on each of k axes that lead away from a figure, 95% of the distances are within sqrt(k) + 1.
     """
-    axes_away = f"CASE WHEN shape = 'sphere' THEN 1 WHEN shape IN ('line', 'star') THEN {width - 1} ELSE {width - 3} END"
+    axes_away = f"IF(shape = 'sphere', 1, {width} - IF(shape IN ('line', 'star'), 1, 3))"
     handicap = f"map({', '.join(f'{shape!r}, {times}' for shape, times in _HANDICAPS.items())})[shape]"
     return (
         distances.groupBy(by, "shape")

@@ -88,7 +88,8 @@ def _products(rows: np.ndarray, n_points: int, centroid: np.ndarray, trials: np.
 def _start(n_trials: int, seed: int, sums: np.ndarray) -> _Row:
     trials = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(sums) - 1, n_trials))).Q.T
     nothing = dict.fromkeys(("eigenvalues", "basis", "image"), np.empty(0))
-    return {"n_points": int(sums[0]), "total_variance": 0.0, "centroid": sums[1:] / sums[0], **nothing, "trials": trials}
+    known = {"n_points": int(sums[0]), "total_variance": 0.0, "centroid": sums[1:] / sums[0]}
+    return known | nothing | {"trials": trials}
 
 
 def _improve(k: int, n_trials: int, tol: float, sums: np.ndarray, **state: np.ndarray) -> _Row:

@@ -26,10 +26,14 @@ def fit_spheres(points: DataFrame, pcs: DataFrame, by: str) -> DataFrame:
         with_scores(points, full, by, range(width), stored=True)
         .selectExpr(by, "distance * distance AS squared", *(f"score{i}" for i in range(width)))
         .groupBy(by)
-        .agg(F.avg("squared").alias("spread"), *(F.covar_samp("squared", f"score{i}").alias(f"skew{i}") for i in range(width)))
+        .agg(
+            F.expr("avg(squared) AS spread"),
+            *(F.expr(f"covar_samp(squared, score{i}) AS skew{i}") for i in range(width)),
+        )
     )
     offsets = [f"(skew{i} / eigenvalues[{i}] / 2)" for i in range(width)]
-    center = (f"centroid[{j}] + {dot_sql(offsets, [f'components[{i}][{j}]' for i in range(width)])}" for j in range(width))
+    loadings = ([f"components[{i}][{axis}]" for i in range(width)] for axis in range(width))
+    center = (f"centroid[{axis}] + {dot_sql(offsets, own)}" for axis, own in enumerate(loadings))
     return full.join(moments, by).selectExpr(
         by, "n_points", f"array({', '.join(center)}) AS center", f"sqrt(spread + {dot_sql(offsets, offsets)}) AS radius"
     )

@@ -25,9 +25,9 @@ from starsieve.workspace import store, temporary_tables
 # A group's sample is drawn in this many parts of this size, which Spark cuts down before it shuffles them.
 _SAMPLE_PARTS, _PART_POINTS = 4, 512
 
-# A sample of that size is over five standard errors from showing a branch at a fifth of its share, or a star
-# with this many percent fewer points held.
-_BRANCH_SLACK, _HELD_SLACK = 5, 5
+# A sample is judged leniently, by about four standard errors or more: a branch may show with a fifth of the share
+# it needs, a star may hold five percent fewer points, and branches may be a degree closer.
+_BRANCH_SLACK, _HELD_SLACK, _APART_SLACK = 5, 5, 1
 
 # A direction stands still once it is within this angle of the mean of its points.
 _STILL_DEGREES = 0.2
@@ -106,7 +106,7 @@ def _samples(points: DataFrame, by: str) -> DataFrame:
 
 def _proposed(outer: DataFrame, by: str, rule: StarRule) -> DataFrame:
     """The directions worth following, in the groups whose sample comes close to a star."""
-    width = len(vector_columns(outer))
+    width, nearly_apart = len(vector_columns(outer)), _cosine(rule.apart_degrees - _APART_SLACK)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +115,7 @@ def _proposed(outer: DataFrame, by: str, rule: StarRule) -> DataFrame:
                 percents = 100 * counts / len(sample)
                 likely = percents * _BRANCH_SLACK >= rule.branch_percent
                 modes, needed = modes[likely], rule.held_percent - _HELD_SLACK
-                if separated_set(modes, percents[likely], _cosine(rule.apart_degrees - 1), needed, rule.fewest_branches):
+                if separated_set(modes, percents[likely], nearly_apart, needed, rule.fewest_branches):
                     group = batch.select([by, "n_outer"]).take([row] * len(modes))
                     yield pa.record_batch([*group.columns, *modes.T], schema.names)
 
@@ -163,7 +163,8 @@ def _chosen(settled: DataFrame, by: str, rule: StarRule) -> DataFrame:
         options = options.sort_by([(name, "ascending") for name in direction])
         needed = rule.held_percent * options["n_outer"][0].as_py()
         weights, apart = 100 * options["n_held"].to_numpy(), _cosine(rule.apart_degrees)
-        chosen = separated_set(to_matrix(options.select(direction).columns), weights, apart, needed, rule.fewest_branches)
+        directions = to_matrix(options.select(direction).columns)
+        chosen = separated_set(directions, weights, apart, needed, rule.fewest_branches)
         chosen = pa.array(chosen, pa.int64())
         return options.take(chosen).drop_columns("n_held").append_column("branch", chosen)
 

@@ -48,7 +48,9 @@ def first_entries(archive: DataFrame, tolerances: Mapping[str, float]) -> Change
     return Changes(signals, _entries(signals).withColumn("n_previous", F.lit(1)))
 
 
-def changed_entries(arrivals: DataFrame, nearby: DataFrame, known: DataFrame, tolerances: Mapping[str, float]) -> Changes:
+def changed_entries(
+    arrivals: DataFrame, nearby: DataFrame, known: DataFrame, tolerances: Mapping[str, float]
+) -> Changes:
     """What ``arrivals`` change, given the stored signals ``nearby`` with their ``source``, and those ``known`` entries.
 
     Chains are followed only among these signals. The rest of a known source is joined to them already, so its
@@ -73,7 +75,7 @@ def changed_entries(arrivals: DataFrame, nearby: DataFrame, known: DataFrame, to
             *arrivals.columns, "coalesce(renamed, source) AS source"
         ),
         parts.groupBy(F.col("renamed").alias("source"))
-        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in _TOTALS.items()), F.bool_and("is_known").alias("idle"))
+        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in _TOTALS.items()), F.expr("every(is_known) AS idle"))
         .where("NOT idle")
         .drop("idle"),
         moved.where("is_known").selectExpr("source", "renamed AS merged_into"),

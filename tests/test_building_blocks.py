@@ -67,7 +67,8 @@ def test_ranks_and_running_totals_equal_those_of_a_window(skewed, tight_limits):
     rows, in_order = skewed[0].where("id < 3000"), "OVER (PARTITION BY key ORDER BY id)"
     ranked = with_ranks(rows, ["key"], ["id"], "place", "size")
     found = with_running_totals(ranked, "key", "place", {"total": ("sum", "id"), "mix": ("bit_xor", "id")})
-    windows = [f"row_number() {in_order}", "count(*) OVER (PARTITION BY key)", f"sum(id) {in_order}", f"bit_xor(id) {in_order}"]
+    windows = [f"{function} {in_order}" for function in ("row_number()", "sum(id)", "bit_xor(id)")]
+    windows.insert(1, "count(*) OVER (PARTITION BY key)")
     assert_same_rows(found, rows.selectExpr("*", *windows).toDF(*found.columns))
 
 

@@ -111,7 +111,8 @@ def assert_is_a_star(rows, centered: np.ndarray) -> None:
 def test_planted_stars_give_their_branches_and_other_bodies_none(spark, either_route):
     rng = np.random.default_rng(1)
     three = np.array([[10, 0], [-4, 8], [-6, -8]]) @ AXES[:2]
-    tips = {"twelve": FIGURES[6][1] @ rotation(rng), "three": three @ rotation(rng), "faint": np.vstack([three, 9 * AXES[3]])}
+    tips = {"twelve": FIGURES[6][1] @ rotation(rng), "three": three @ rotation(rng)}
+    tips["faint"] = np.vstack([three, 9 * AXES[3]])
     groups = {name: filled("star", tips[name][: 3 if name == "faint" else None], 9000, rng, 0.1) for name in tips}
     groups["faint"] = np.vstack([groups["faint"], filled("star", tips["faint"][3:], 200, rng, 0.1)])
     groups |= {shape: filled(shape, vectors, 5000, rng, 0.1) for shape, vectors in FIGURES[:2] + FIGURES[4:6]}
@@ -166,7 +167,8 @@ def test_fitted_spheres_equal_linear_least_squares(spark, tables, sql):
         if len(np.unique(points, axis=0)) >= 7 and spreads[0] > 1e-6 * spreads[-1]:
             *center, rest = np.linalg.lstsq(np.insert(2 * points, 6, 1, axis=1), np.square(points).sum(axis=1))[0]
             radius = np.sqrt(rest + np.dot(center, center))
-            expected = [*mean + center, radius, np.sqrt(np.mean((np.linalg.norm(points - center, axis=1) - radius) ** 2))]
+            residuals = np.linalg.norm(points - center, axis=1) - radius
+            expected = [*mean + center, radius, np.sqrt(np.mean(residuals**2))]
         assert found.pop(object_id) == approx((len(rows), *expected), abs=1e-7 * (expected[6] or 0))
     assert not found
 
@@ -195,10 +197,12 @@ def test_planted_objects_are_rebuilt_from_a_file(spark, tmp_path, blur):
     np.savetxt(tmp_path / "cloud.csv", cloud, delimiter=",", header="a made-up bad line")
     table = spark.createDataFrame(list(enumerate(centers.tolist())), "cluster_no long, center array<double>")
     table.coalesce(1).write.parquet(str(tmp_path / "centers"))
-    main(["object-reconstruction", *(str(tmp_path / name) for name in ("cloud.csv", "centers", "out")), "--limits", "60"], spark)
+    paths = (str(tmp_path / name) for name in ("cloud.csv", "centers", "out"))
+    main(["object-reconstruction", *paths, "--limits", "60"], spark)
 
     figures, distances = (fetch(spark.read.parquet(str(tmp_path / "out" / name))) for name in ("figures", "distances"))
-    assert len(distances) == len(cloud) - 1 and len(list((tmp_path / "out/figures").glob("cluster_no=*"))) == len(bodies)
+    assert len(distances) == len(cloud) - 1
+    assert len(list((tmp_path / "out/figures").glob("cluster_no=*"))) == len(bodies)
     planted += [("unknown", np.zeros((1, 6)))] * 2
     for (number, rows), (shape, vectors) in zip(figures.sort_values("vector_no").groupby("cluster_no"), planted):
         found, center, body = np.stack(rows.vector), rows.center.iloc[0] - centers[number], bodies[number]

@@ -117,7 +117,8 @@ def test_a_gap_of_600_by_600_takes_at_most_ten_rounds(spark, rounds):
     field = "50 + (r * r - c * c) / 9e3 + r * c / 8e3 + r * (r * r - 3 * c * c) / 1e7"
     cells = spark.range(602 * 602).selectExpr("1L AS plate_id", "1L AS snapshot_no", "id DIV 602 AS r", "id % 602 AS c")
     filled = steady_fill(cells.selectExpr("*", f"IF(r % 601 = 0 OR c % 601 = 0, {field}, NULL) AS temperature"))
-    n_cells, error, bound = filled.selectExpr("count(*)", f"max(abs(filled_temperature - ({field})))", "max(error_bound)").first()
+    worst = f"max(abs(filled_temperature - ({field})))"
+    n_cells, error, bound = filled.selectExpr("count(*)", worst, "max(error_bound)").first()
     assert n_cells == 600 * 600 and error <= bound <= 0.01 and 0 < len(rounds) <= 10
 
 

@@ -44,7 +44,8 @@ def test_the_job_equals_plain_rounds_and_its_saved_mixture_gives_the_same_labels
     expected = pd.concat([points.point_id, plain_mixture(matrix(points), centers)], axis=1)
     assert_same_rows(cluster_mixture_job(spark, tables, str(tmp_path)), expected, atol=1e-6)
 
-    main(["apply-mixture", str(tmp_path / "mixture"), table_path(tables, "space_points"), str(tmp_path / "again")], spark)
+    cloud = table_path(tables, "space_points")
+    main(["apply-mixture", str(tmp_path / "mixture"), cloud, str(tmp_path / "again")], spark)
     for name, rows in (("objects", expected.cluster_no >= 0), ("outliers", expected.cluster_no < 0)):
         stored = fetch(spark.read.parquet(str(tmp_path / name)))
         assert sorted(stored.point_id) == sorted(expected.point_id[rows]) and rows.any()

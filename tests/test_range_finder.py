@@ -27,7 +27,8 @@ def test_every_label_keeps_nearly_the_most_variance(spark, tables, sql):
     labels = {label: np.stack(rows.embedding).astype(float) for label, rows in vectors.groupby("label")}
     assert set(result.label) == {label for label, points in labels.items() if np.ptp(points, axis=0).any()}
     for label, rows in result.groupby("label"):
-        assert_keeps_nearly_the_most(labels[label], rows.loading.to_numpy().reshape(3, 64), rows.singular_value.to_numpy()[::64])
+        components, singular_values = rows.loading.to_numpy().reshape(3, 64), rows.singular_value.to_numpy()[::64]
+        assert_keeps_nearly_the_most(labels[label], components, singular_values)
 
 
 def test_4096_axes_with_a_slowly_falling_spectrum(spark):
@@ -39,7 +40,8 @@ def test_4096_axes_with_a_slowly_falling_spectrum(spark):
 
 
 def test_flat_tiny_and_narrow_groups(spark, tight_limits):
-    groups = {"line": np.outer(np.arange(50), [1, 2, -3]), "two": np.eye(3)[:2], "same": [[0.1] * 3] * 7, "one": [[1] * 3]}
+    groups = {"line": np.outer(np.arange(50), [1, 2, -3]), "two": np.eye(3)[:2] * [1, 2, 3]}
+    groups |= {"same": [[0.1] * 3] * 7, "one": [[1] * 3]}
     found = {row.label: row for row in leading_components(point_table(spark, groups), "label", k=4).collect()}
     assert set(found) == {"line", "two"}
     for label, row in found.items():

@@ -49,9 +49,11 @@ def test_strips_of_fifty_plates_read_as_little_of_a_tenfold_history(spark, tmp_p
 
     def scanned(n_plates: int, n_rows: int) -> int:
         store = settling_store(spark, str(tmp_path / str(n_plates)))
-        store.commit({name: store.read(name) for name in store.tables} | {"known_cells": with_strips(cells(n_plates, n_rows))})
+        nothing = {name: store.read(name) for name in store.tables}
+        store.commit(nothing | {"known_cells": with_strips(cells(n_plates, n_rows))})
         batch = cells(200, 8).where("plate_id % 4 = 0 AND snapshot_no = 0").replace(0, 2, "snapshot_no")
-        found = opposite_cells(store, batch, batch.selectExpr("plate_id", "snapshot_no", "1L AS previous_no").distinct())
+        pairs = batch.selectExpr("plate_id", "snapshot_no", "1L AS previous_no").distinct()
+        found = opposite_cells(store, batch, pairs)
         assert found.where("r < 8").count() == batch.count() == 50 * 8 * 4
         return rows_scanned(found)
 
@@ -83,7 +85,8 @@ def test_no_replaced_row_comes_back_from_a_file_that_is_opened_for_another_key(s
 def test_compaction_in_tiers_keeps_every_row_and_leaves_old_runs_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path), SORTED)
     for version in range(7):
-        store.commit(dict.fromkeys(SORTED, keys(spark, [version, version + 1]).selectExpr("key", f"{version}L AS value")))
+        rows = keys(spark, [version, version + 1]).selectExpr("key", f"{version}L AS value")
+        store.commit(dict.fromkeys(SORTED, rows))
         store.compact_in_tiers(2)
     assert sorted(store.read("state").collect()) == [(key, min(key, 6), min(key, 6)) for key in range(8)]
     assert sorted(store.read("log").collect()) == sorted((v + step, v) for v in range(7) for step in (0, 1))

@@ -18,20 +18,23 @@ from tests.support import assert_same_rows
 @np.errstate(over="ignore")
 def sources_of(signals: pd.DataFrame) -> list[list[int]]:
     sites = signals[["ascension", "declination", "frequency"]].to_numpy()
-    links = ((i, j) for i, site in enumerate(sites) for j in np.flatnonzero((np.abs(sites[:i] - site) < 0.2).all(axis=1)))
+    matches = (np.flatnonzero((np.abs(sites[:i] - site) < 0.2).all(axis=1)) for i, site in enumerate(sites))
+    links = ((i, j) for i, earlier in enumerate(matches) for j in earlier)
     return linked_groups(range(len(sites)), links)
 
 
 def test_the_updated_catalogue_equals_linking_everything_at_once(spark, tables, sql, tmp_path):
     archive = sql(f"WITH {ARCHIVE} SELECT signal_id::VARCHAR AS name, * FROM signals ORDER BY signal_id")
-    lines = sql(f"SELECT file_id || ':' || line_no AS name, * FROM ({PARSED_SIGNAL_LINES}) WHERE status = 'ok' ORDER BY 2, 3")
+    named = f"SELECT file_id || ':' || line_no AS name, * FROM ({PARSED_SIGNAL_LINES})"
+    lines = sql(f"{named} WHERE status = 'ok' ORDER BY file_id, line_no")
     signals, earlier = pd.concat([archive, lines], ignore_index=True), {source[0] for source in sources_of(archive)}
     rows, merges = [], []
     for source in sources_of(signals):
         key, previous = signals.name[source[0]], sorted(earlier.intersection(source))
         n_new = sum(member >= len(archive) for member in source)
         status = "new" if not previous else "merged" if len(previous) > 1 else "grown" if n_new else "unchanged"
-        rows.append((key, len(source) - n_new, n_new, len(previous), status, signals.t[source].max() - signals.t[source].min()))
+        times = signals.t[source]
+        rows.append((key, len(source) - n_new, n_new, len(previous), status, times.max() - times.min()))
         merges += [(signals.name[gone], key) for gone in previous[1:]]
 
     result = source_catalog_update_job(spark, tables, str(tmp_path))
@@ -40,7 +43,7 @@ def test_the_updated_catalogue_equals_linking_everything_at_once(spark, tables,
 
 
 def test_deliveries_follow_merged_sources_and_count_once(spark, tmp_path):
-    archive = [(signal_id, x, 0.0, 10.0 * signal_id, 100.0, None) for signal_id, x in enumerate([1.0, 1.8, 2.6, 50.0], 1)]
+    archive = [(number, x, 0.0, 10.0 * number, 100.0, None) for number, x in enumerate([1.0, 1.8, 2.6, 50.0], 1)]
     spark.createDataFrame(archive, SCHEMAS["radio_signals"]).coalesce(1).write.parquet(str(tmp_path / "archive"))
     catalog, deliveries = str(tmp_path / "catalog"), iter(range(100))
     main(["catalog-build", str(tmp_path / "archive"), catalog, "--position-tolerance", "0.5"], spark)
