@@ -2,6 +2,8 @@
 
 A string is explained as a sequence of words, dates, repeats, keyboard walks and brute-force spans.
 Costs are log10 guesses, so they add up over segments. Each segment also pays for the choice of its kind.
+
+No kind has a greatest length. A repeat is all the whole copies of a unit from either end of a periodic stretch.
 """
 
 import re
@@ -9,14 +11,17 @@ import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from heapq import merge
-from itertools import pairwise, product
-from math import inf, log10
+from itertools import groupby, pairwise, product
+from math import ceil, inf, log10
 from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
 
+from starsieve.llm.repetitions import maximal_runs
+
 # Very common passwords and stand-ins for one, the commonest first.
 COMMON_WORDS = """
 password 123456 qwerty 123 abc secret changeme admin test example token key your here letmein welcome default
@@ -36,7 +41,10 @@ LOOKALIKES = str.maketrans("@4310$57", "aaeiosst")
 SEGMENT_KINDS = ("word", "date", "repeat", "keyboard", "brute_force")
 KIND_COST = log10(len(SEGMENT_KINDS))
 N_YEARS = 200
-LONGEST_WALK = 26
+
+# The automaton holds this much of a word, which keeps it shallow. The rest is compared where that has matched.
+_HEAD = 64
+_REMEMBERED_UNITS = 1000
 
 _KEYS = {key: (r, c) for rows in (KEY_ROWS, SHIFTED_ROWS) for r, row in enumerate(rows) for c, key in enumerate(row)}
 _STEPS = {
@@ -53,7 +61,6 @@ _DATES = {
     re.compile(f"(?=({_DAY_AND_MONTH}[-./]?[0-9]{{2}}))"): 366 * 100,
     re.compile(f"(?=({_DAY_AND_MONTH}[-./]?{_YEAR}|{_YEAR}[-./]?{_DAY_AND_MONTH}))"): 366 * N_YEARS,
 }
-_REPEATS = (re.compile(r"(.{1,16}?)\1++", re.DOTALL), re.compile(r"(.{2,16})\1++", re.DOTALL))
 
 
 class Segment(NamedTuple):
@@ -67,16 +74,22 @@ class GuessModel:
     """Knows the common passwords and further ``words``, each list ranked from its commonest."""
 
     def __init__(self, words: Iterable[str] = ()):
-        self.dictionary = ahocorasick.Automaton()
-        for rank, word in sorted([*enumerate(COMMON_WORDS, start=1), *enumerate(words, start=1)], reverse=True):
-            self.dictionary.add_word(word, (len(word), log10(rank)))
-        self.dictionary.make_automaton()
+        self.words, self.unit_costs = [*COMMON_WORDS, *words], {}
+
+    @cached_property
+    def dictionary(self) -> ahocorasick.Automaton:
+        """Finds the places in ``words`` of those that begin with a head."""
+        automaton = ahocorasick.Automaton()
+        for place, word in enumerate(self.words):
+            automaton.add_word(word[:_HEAD], (*automaton.get(word[:_HEAD], ()), place))
+        automaton.make_automaton()
+        return automaton
 
     def log10_guesses(self, value: str) -> float:
         return sum(KIND_COST + segment.cost for segment in self.segments(value))
 
     def segments(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, by dynamic programming over prefixes, in time linear in the length.
+        """The cheapest segmentation, by dynamic programming over prefixes, in time nearly linear in the length.
 
         A prefix keeps only a few packed numbers, so a value of megabytes, such as a hex dump, fits a task.
         """
@@ -93,7 +106,7 @@ class GuessModel:
         return chosen[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and keyboard walk that a segmentation may use.
+        """Every word, date and repeat that a segmentation may use.
 
         They come from left to right: each one before any that starts at or after its end.
         """
@@ -102,36 +115,61 @@ class GuessModel:
         return merge(
             *(self._words(value, lower, spelling) for spelling in spellings),
             *(_dates(value, pattern, n_dates) for pattern, n_dates in _DATES.items()),
-            *(self._repeats(value, pattern) for pattern in _REPEATS),
-            _keyboard_walks(value),
+            self._repeats(value),
             key=attrgetter("start"),
         )
 
     def _last_segments(self, value: str) -> Iterator[Segment]:
-        """For each prefix, the segment that ends its cheapest segmentation."""
+        """For each prefix, the segment that ends its cheapest segmentation.
+
+        Walks and brute-force spans grow by a cost per character, so only the best open one of each is kept.
+        """
         patterns, ending_at, cheapest = self.patterns(value), defaultdict(list), array("d", [0])
-        upcoming, forced = next(patterns, None), Segment("brute_force", 0, 0, inf)
-        for place, character in enumerate(value):
+        upcoming, forced, walked = next(patterns, None), [], []
+
+        def best(*options: Segment) -> Segment:
+            return min(options, key=lambda option: cheapest[option.start] + option.cost)
+
+        def grown(open_ones: list[Segment], cost: float, opened: Segment) -> list[Segment]:
+            return [best(*(Segment(kind, start, end + 1, own + cost) for kind, start, end, own in open_ones), opened)]
+
+        for place, (cost, walk) in enumerate(zip(map(character_cost, value), _walk_costs(value))):
             while upcoming and upcoming.start <= place:
                 ending_at[upcoming.end].append(upcoming)
                 upcoming = next(patterns, None)
-            if cheapest[place] < cheapest[forced.start] + forced.cost:
-                forced = Segment("brute_force", place, place, 0.0)
-            forced = Segment("brute_force", forced.start, place + 1, forced.cost + character_cost(character))
-            last = min([*ending_at.pop(place + 1, ()), forced], key=lambda option: cheapest[option.start] + option.cost)
+            forced = grown(forced, cost, Segment("brute_force", place, place + 1, cost))
+            walked = grown(walked, walk[0], Segment("keyboard", place - 2, place + 1, walk[1])) if walk else []
+            last = best(*ending_at.pop(place + 1, ()), *walked, *forced)
             cheapest.append(cheapest[last.start] + KIND_COST + last.cost)
             yield last
 
     def _words(self, value: str, lower: str, spelling: str) -> Iterator[Segment]:
-        for last, (length, cost) in self.dictionary.iter(spelling):
-            span = slice(last + 1 - length, last + 1)
-            choices = _capital_choices(value[span]) + sum(map(str.__ne__, lower[span], spelling[span]))
-            yield Segment("word", span.start, span.stop, cost + choices * log10(2))
-
-    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
-        for match in pattern.finditer(value):
-            unit_cost = self.log10_guesses(match[1]) - KIND_COST
-            yield Segment("repeat", *match.span(), unit_cost + log10(len(match[0]) / len(match[1])))
+        for last, places in self.dictionary.iter(spelling):
+            for place in places:
+                word, rank = self.words[place], 1 + place - len(COMMON_WORDS) * (place >= len(COMMON_WORDS))
+                if spelling.startswith(word, start := last + 1 - min(len(word), _HEAD)):
+                    span = slice(start, start + len(word))
+                    choices = _capital_choices(value[span]) + sum(map(str.__ne__, lower[span], spelling[span]))
+                    yield Segment("word", start, span.stop, log10(rank) + choices * log10(2))
+
+    def _repeats(self, value: str) -> Iterator[Segment]:
+        spans = [
+            (start + shift, end - (end - start) % period + shift, period)
+            for start, end, period in maximal_runs(value)
+            for shift in {0, (end - start) % period}
+        ]
+        for start, end, period in sorted(spans):
+            unit = value[start : start + period]
+            if (cost := self.unit_costs.get(unit)) is None:
+                if len(self.unit_costs) >= _REMEMBERED_UNITS:
+                    self.unit_costs.clear()
+                cost = self.unit_costs[unit] = self.log10_guesses(unit) - KIND_COST
+            yield Segment("repeat", start, end, cost + log10((end - start) / period))
+
+
+def deciding_words(min_log10_guesses: float) -> int:
+    """The last rank at which a word can cost less than this. No rarer word can make any value that cheap."""
+    return ceil(10**min_log10_guesses / len(SEGMENT_KINDS))
 
 
 def character_cost(character: str) -> float:
@@ -148,17 +186,22 @@ def _dates(value: str, pattern: re.Pattern, n_dates: int) -> Iterator[Segment]:
     return (Segment("date", *match.span(1), log10(n_dates)) for match in pattern.finditer(value))
 
 
-def _keyboard_walks(value: str) -> Iterator[Segment]:
-    """Runs of three or more neighbouring keys. The choices are the first key, the length, each turn and each shift."""
-    steps = list(map(_STEPS.get, pairwise(value)))
-    for start in range(len(steps)):
-        guesses = len(_KEYS)
-        for place in range(start, min(start + LONGEST_WALK - 1, len(steps))):
-            if steps[place] is None:
-                break
-            if place == start or steps[place] != steps[place - 1]:
-                guesses *= len(KEY_STEPS)
-            if (value[place] in _SHIFTED) != (value[place + 1] in _SHIFTED):
-                guesses *= 2
-            if place > start:
-                yield Segment("keyboard", start, place + 2, log10(guesses * (place - start)))
+def _walk_costs(value: str) -> Iterator[tuple[float, float] | None]:
+    """For each character that ends three neighbouring keys: what it adds to a walk, and what those three cost alone.
+
+    A walk's choices are its first key, its length among those that its run of neighbouring keys allows, its first
+    step, each turn and each change of the shift key.
+    """
+    yield None
+    place = 0
+    for is_walk, run in groupby(pairwise(value), _STEPS.__contains__):
+        n_steps, last_step, last_shift = sum(1 for _ in run), None, 0.0
+        for place in range(place + 1, place + 1 + n_steps):
+            a, b = value[place - 1 : place + 1]
+            step, shift = _STEPS.get((a, b)), log10(2) * ((a in _SHIFTED) != (b in _SHIFTED))
+            if is_walk and last_step:
+                added = shift + log10(len(KEY_STEPS)) * (step != last_step)
+                yield added, log10(len(_KEYS) * (n_steps - 1) * len(KEY_STEPS)) + last_shift + added
+            else:
+                yield None
+            last_step, last_shift = step, shift

@@ -13,12 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starsieve.llm.batches import split_words, text_chunks
-from starsieve.llm.guess_cost import GuessModel
+from starsieve.llm.guess_cost import GuessModel, deciding_words
+from starsieve.llm.tables import broadcast_model
+from starsieve.operators.skew import measured_bytes
+from starsieve.settings import MODEL_BYTES
 from starsieve.workspace import temporary_tables
 
 # Each fixed kind's pattern, whose group is the secret value, and the fewest characters of that value.
@@ -36,10 +39,17 @@ CONTEXT = re.compile(
     rf"""(?i)(?:{_LEAD_IN})(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"',;]+))|://[^\s/:@]*:([^\s/@]+)@""", re.ASCII
 )
 SHORTEST_CREDENTIAL = 6
+MIN_LOG10_GUESSES = 6.0
 
 # Values such as <name>, {{name}} and ${name} refer to a secret that is kept elsewhere.
 STAND_IN = re.compile(r"<[\w -]*>|\{\{.*\}\}|\$\{.*\}|\$\(.*\)|\$[A-Z_]+")
 
+# What stands before a value that is part of a sentence, or before the public digest of something.
+PLAIN_WORD = re.compile(r"[A-Za-z][a-z]*[.!?]?")
+IN_A_SENTENCE = re.compile(r"(?i)[a-z] (?:(secret|token)|[a-z]+): \Z")
+DIGEST_LABEL = re.compile(r"(?i)\b(?:commit|revision|blob|tree|sha-?\d*|md5|hash|checksum|digest|etag)\W{1,3}\Z")
+_LABEL_CHARACTERS = 24
+
 # Every text with a finding matches this. It runs on whole batches, so that Python sees few texts.
 CUE = r"(?i:pass|pwd|secret|token|credential|key|authorization)|://[^\s/]*@|AKIA|[0-9a-f]{24}"
 
@@ -62,20 +72,26 @@ class Span(NamedTuple):
     start: int
     end: int
     value_start: int
-    log10_guesses: float
+    log10_guesses: float | None
 
 
-def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "text") -> list[str]:
+def frequent_words(
+    docs: DataFrame, n_words: int = deciding_words(MIN_LOG10_GUESSES), text_column: str = "text"
+) -> list[str]:
     """The commonest words of all texts, which an attacker would try first. Ties rank alphabetically.
 
     Values in a credential's place are not counted, so a secret that is copied often does not become a word.
+    Null texts and an empty table have no words, and repeated rows each count.
+
+    With ``n_words`` from :func:`~starsieve.llm.guess_cost.deciding_words`, findings are exactly those that the
+    whole vocabulary would give.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             words = split_words(pc.ascii_lower(pc.replace_substring_regex(chunk["text"], CONTEXT.pattern, " ")))
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-            alphabetic = pc.match_substring_regex(words.vocabulary, "^[a-z]{3,24}$")
+            alphabetic = pc.match_substring_regex(words.vocabulary, "^[a-z]+$")
             yield pa.record_batch({"word": words.vocabulary, "n": counts}).filter(alphabetic)
 
     texts = docs.select(F.col(text_column).cast("string").alias("text")).dropna()
@@ -86,47 +102,53 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "t
         for bits, size in sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
             if n_above < n_words:
                 floor, n_above = 1 << bits - 1, n_above + size
-        commonest = counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(n_words)
-        return [word for word, _ in commonest.collect()]
+        commonest = keep(counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(n_words))
+        if measured_bytes(commonest) > MODEL_BYTES.of(docs):
+            raise ValueError(f"The {n_words} commonest words exceed {MODEL_BYTES.key}.")
+        return commonest.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
-def secret_spans(text: Column, words: Iterable[str] = (), min_log10_guesses: float = 6.0) -> Column:
+def secret_spans(text: Column, words: Iterable[str] = (), min_log10_guesses: float = MIN_LOG10_GUESSES) -> Column:
     """The findings in a whole text, by start and then in the order of ``KINDS``. A null or empty text has none.
 
     Each has a ``kind``, a ``start`` and ``end`` in code points (end exclusive), the ``value_start`` where
-    the secret itself begins, and that value's ``log10_guesses``. An assignment's span includes its name.
+    the secret itself begins, and for a credential its ``log10_guesses``. An assignment's span includes its name.
     Findings of one kind never overlap; those of different kinds may.
     """
-    words = list(words)
+    model = broadcast_model(SparkSession.active(), GuessModel(words))
 
     @F.arrow_udf(from_arrow_type(SPANS))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = GuessModel(words)
         for texts in batches:
             found = [[]] * len(texts)
             for row, content in _cued(texts):
-                found[row] = find_spans(content, model, min_log10_guesses)
+                found[row] = find_spans(content, model.value, min_log10_guesses)
             yield pa.array(found, SPANS)
 
     return scan(text.cast("string"))
 
 
 def mask_secrets(
-    text: Column, words: Iterable[str] = (), min_log10_guesses: float = 6.0, mask: str = "<SECRET>"
+    text: Column, words: Iterable[str] = (), min_log10_guesses: float = MIN_LOG10_GUESSES, mask: str = "<SECRET>"
 ) -> Column:
     """The text with each secret value of :func:`secret_spans` replaced by ``mask``.
 
+    Findings that their cost and context show to be no secrets stay: a plain word after a colon within a sentence,
+    if it is cheap or follows "secret" or "token"; and hexadecimal strings that are just digits, are cheap, or are
+    labelled as a commit or digest.
+
     Overlapping values become one mask. A text without findings, null included, stays as it is.
     """
-    words = list(words)
+    model = broadcast_model(SparkSession.active(), GuessModel(words))
 
     @F.arrow_udf("string")
     def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = GuessModel(words)
         for texts in batches:
             masked = [None] * len(texts)
             for row, content in _cued(texts):
-                masked[row] = _masked(content, find_spans(content, model, min_log10_guesses), mask)
+                spans = find_spans(content, model.value, min_log10_guesses)
+                secrets = [span for span in spans if not _is_harmless(span, content, model.value, min_log10_guesses)]
+                masked[row] = _masked(content, secrets, mask)
             yield pa.array(masked, pa.string())
 
     return F.coalesce(changed(text.cast("string")), text)
@@ -134,7 +156,7 @@ def mask_secrets(
 
 def find_spans(text: str, model: GuessModel, min_log10_guesses: float) -> list[Span]:
     spans = [
-        Span(kind, *match.span(), match.start(1), model.log10_guesses(match[1]))
+        Span(kind, *match.span(), match.start(1), None)
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -147,6 +169,17 @@ def find_spans(text: str, model: GuessModel, min_log10_guesses: float) -> list[S
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
+def _is_harmless(span: Span, text: str, model: GuessModel, min_log10_guesses: float) -> bool:
+    value, before = text[span.value_start : span.end], (max(span.value_start - _LABEL_CHARACTERS, 0), span.value_start)
+    if span.kind == "hex":
+        is_excused = value.isdigit() or DIGEST_LABEL.search(text, *before)
+    elif PLAIN_WORD.fullmatch(value) and (sentence := IN_A_SENTENCE.search(text, *before)):
+        is_excused = sentence[1]
+    else:
+        return False
+    return bool(is_excused) or model.log10_guesses(value.rstrip(".!?")) < min_log10_guesses
+
+
 def _cued(texts: pa.Array) -> Iterator[tuple[int, str]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, CUE)).to_pylist():
         yield row, texts[row].as_py()

@@ -4,15 +4,21 @@ import hashlib
 import random
 import re
 import tracemalloc
+from collections.abc import Iterator
 from functools import cache
+from itertools import groupby, pairwise, product
+from math import log10
+from os.path import commonprefix
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starsieve.llm.guess_cost import KIND_COST, GuessModel, character_cost
+from starsieve.llm import guess_cost
+from starsieve.llm.guess_cost import COMMON_WORDS, KIND_COST, LOOKALIKES, GuessModel, character_cost, deciding_words
 from starsieve.llm.queries import document_secrets
+from starsieve.llm.repetitions import maximal_runs
 from starsieve.llm.secret_scan import frequent_words, mask_secrets, secret_spans
 from tests.llm.odd_rows import LONG_TEXT, documents, with_clashes
 
@@ -47,18 +53,77 @@ def test_each_kind_of_segment_is_recognised(value, kinds):
     assert [segment.kind for segment in MODEL.segments(value)] == kinds
 
 
+def plain_prices(value: str, start: int, end: int, words: tuple[str, ...]) -> Iterator[float]:
+    """What each way of explaining one stretch costs, judged on that stretch alone."""
+    part = value[start:end]
+    yield sum(map(character_cost, part))
+
+    capitals = 1 if part.isupper() or part.istitle() else sum(map(str.isupper, part))
+    for ranked, spelling in product((COMMON_WORDS, words), (part.lower(), part.lower().translate(LOOKALIKES))):
+        if spelling in ranked:
+            yield log10((ranked.index(spelling) + 1) * 2 ** (capitals + sum(map(str.__ne__, spelling, part.lower()))))
+
+    for pattern, n_dates in guess_cost._DATES.items():
+        if (date := pattern.match(value, start)) and date.end(1) == end:
+            yield log10(n_dates)
+
+    if (size := (part + part).find(part, 1)) < len(part):
+        unit = part[:size]
+        before = len(commonprefix([value[:start][::-1], (unit * len(value))[::-1]]))
+        after = len(commonprefix([value[end:], unit * len(value)]))
+        if before + after < size and 0 in (before, after):
+            yield plain_guesses(unit, words) - KIND_COST + log10(len(part) / size)
+
+    steps = [*map(guess_cost._STEPS.get, pairwise(value)), None]
+    if len(part) > 2 and all(steps[start : end - 1]):
+        n_steps = steps[start:].index(None) + [*steps[:start][::-1], None].index(None)
+        n_turns = len(list(groupby(steps[start : end - 1])))
+        n_shifts = len(list(groupby(part, guess_cost._SHIFTED.__contains__))) - 1
+        yield log10(len(guess_cost._KEYS) * (n_steps - 1) * 6**n_turns * 2**n_shifts)
+
+
+@cache
+def plain_guesses(value: str, words: tuple[str, ...] = ("horse", "battery")) -> float:
+    cheapest = [0.0]
+    for end in range(1, len(value) + 1):
+        cheapest.append(min(cheapest[i] + KIND_COST + min(plain_prices(value, i, end, words)) for i in range(end)))
+    return cheapest[-1]
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("pass word 2001 01 asd f aa Z $ é".split()), max_size=7).map("".join))
+@given(st.lists(st.sampled_from("pass word 2001 01 asd f aa Z $ é h0rse DE".split()), max_size=9).map("".join))
+@example("placeholdersecret" * 3)
+@example("xplaceholdersecretplaceholdersecretplace")
+@example("1234567890poiuytrewqasdfghjkl;/.,mnbvcxZAQ!")
 def test_the_segmentation_is_the_cheapest_of_all(value):
-    options = [segment[1:] for segment in MODEL.patterns(value)]
-    options += [(i, j, sum(map(character_cost, value[i:j]))) for j in range(len(value) + 1) for i in range(j)]
+    assert "".join(value[segment.start : segment.end] for segment in MODEL.segments(value)) == value
+    assert MODEL.log10_guesses(value) == pytest.approx(plain_guesses(value))
 
-    @cache
-    def cheapest(place: int) -> float:
-        return min((KIND_COST + cost + cheapest(end) for start, end, cost in options if start == place), default=0)
 
-    assert "".join(value[segment.start : segment.end] for segment in MODEL.segments(value)) == value
-    assert MODEL.log10_guesses(value) == pytest.approx(cheapest(0))
+@settings(deadline=None)
+@given(st.text("ab", max_size=60))
+def test_every_repetition_is_found(value):
+    runs = {}
+    for period in range(len(value) // 2, 0, -1):
+        agreeing = "".join("=" if a == b else " " for a, b in zip(value, value[period:]))
+        runs |= {(run.start(), run.end() + period): period for run in re.finditer(f"={{{period},}}", agreeing)}
+    assert maximal_runs(value) == sorted((*span, period) for span, period in runs.items())
+
+
+def test_repeats_walks_and_words_have_no_greatest_length():
+    rng = random.Random(0)
+    unit, word = rng.randbytes(200).hex(), "".join(rng.choices("bcdfghjklm", k=5000))
+    model = GuessModel([word[:64] + "x", word])
+    values = unit * 3, "1234567890poiuytrewqasdfghjkl;/.,mnbvcxz", word
+    kinds = [[segment.kind for segment in model.segments(value)] for value in values]
+    assert kinds == [["repeat"], ["keyboard"], ["word"]]
+
+
+def test_no_word_beyond_the_deciding_ones_changes_a_finding():
+    words = ["".join(letters) for letters in product("bdgjkmpx", repeat=3)]
+    whole, cut = GuessModel(words), GuessModel(words[: deciding_words(3.0)])
+    verdicts = [whole.log10_guesses(word) < 3.0 for word in words]
+    assert verdicts == [cut.log10_guesses(word) < 3.0 for word in words] and sum(verdicts) >= 199
 
 
 @pytest.mark.parametrize("value", [random.Random(0).randbytes(15_000).hex(), "a" * 30_000], ids=["dump", "run"])
@@ -83,6 +148,25 @@ def test_the_query_reports_the_fixed_patterns_exactly(spark, corpus, texts):
         assert tuple(span for span in row.spans.split(",") if span and not span.startswith("credential")) == spans
 
 
+def test_the_query_adds_a_span_exactly_where_a_value_is_costly(spark, tmp_path):
+    values = ["placeholdersecret" * 3, "k9Qz2Xb7", "Wombats1987", "numbats1987", "qwertyuiop", "zq" * 20, "zqx7" * 2]
+    texts = ["wombats", *(f"pwd={value}" for value in values)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [f"credential:4:{4 + len(value)}" * (plain_guesses(value, ("wombats",)) >= 6) for value in values]
+    assert [row.spans for row in sorted(document_secrets(spark, str(tmp_path)).collect())] == ["", *expected]
+    assert 1 < expected.count("") < len(values) - 1
+
+
+def test_prose_numbers_and_commit_hashes_are_reported_but_not_masked(spark):
+    digest = hashlib.sha1(b"made up").hexdigest()
+    harmless = ["The secret: patience and time.", "pi is 3.141592653589793238462643383279", f"commit {digest} fixed it"]
+    harmless += ["Enter a password: required", "padding " + "ff" * 20]
+    masked = {f"use {digest} to log in": "use <SECRET> to log in", "my password: zqxvjkwp": "my password: <SECRET>"}
+    docs = documents(spark, enumerate([*harmless, *masked]))
+    found = docs.select(mask_secrets(F.col("text")), F.size(secret_spans(F.col("text"))) > 0).collect()
+    assert found == [(text, True) for text in [*harmless, *masked.values()]]
+
+
 def test_costly_values_are_masked_and_cheap_ones_stay(spark):
     masked = {
         "pwd: k9#Qz!2Xb7 next": "pwd: <SECRET> next",
