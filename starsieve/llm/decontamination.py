@@ -10,6 +10,10 @@ for containment (Broder, 1997), tuned for each partition of the items by size (Z
 3. A document's sketch is its hashes up to the highest cut-off of the partitions it is large enough for.
 4. Pairs whose sketches meet are verified by counting the shingles they share, as text.
 
+Many items may share a *template* of stock shingles and have too few of their own to fill a sketch. The template
+is then searched for once, as an item itself. A document is paired with all its items only if it holds enough of
+the template to contain each of them, and otherwise just with those whose own shingles it meets.
+
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
 In scripts that put no spaces between words, each character is a word.
 """
@@ -21,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm.tables import identified_texts
-from starsieve.operators.skew import Summary, broadcast_if_small
+from starsieve.operators.skew import Summary, broadcast_if_small, measured_bytes
+from starsieve.settings import BROADCAST_BYTES
 from starsieve.workspace import store, temporary_tables
 
 # The Unicode blocks of Thai and Lao, Myanmar, Khmer, the Japanese kana, and the Han characters.
@@ -32,6 +37,11 @@ WORD = f"[{WORD_CHARACTER}&&[^{UNSPACED}]]+|{WORD_CHARACTER}"
 # Items that share an id are told apart by a hash of their words.
 _ITEM = ["item_id", "wording"]
 
+# What one word of 64 bits takes in a broadcast Bloom filter.
+_FILTER_WORD_BYTES = 32
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class _Partition(NamedTuple):
     width: int  # words per shingle
@@ -59,23 +69,20 @@ def find_contamination(
     with temporary_tables(docs.sparkSession) as keep:
         shingles = keep(_item_shingles(items, shingle_words, min_percent))
         common = keep(shingles.groupBy("hash").agg(F.count("*").alias("n_holders")).where("n_holders > 1"))
-        sketches = keep(_item_sketches(Summary(common, "n_holders", stored=True).attach(shingles, ["hash"], "left")))
+        marked = keep(_with_sketches(Summary(common, "n_holders", stored=True).attach(shingles, ["hash"], "left")))
+        sought = keep(_items_and_templates(marked))
+        sketches = sought.where("in_sketch")
         partitions = _partitions(sketches)
         widths = sorted({partition.width for partition in partitions} | {shingle_words})
 
-        candidates = keep(
-            _document_sketches(texts, widths, partitions)
-            .join(broadcast_if_small(sketches.select("hash", *_ITEM), stored=True), "hash")
-            .select("doc_id", *_ITEM)
-            .distinct()
-        )
-        return store(
-            _shared_shingles(candidates, shingles, texts, widths, keep)
+        candidates = keep(_candidates(_document_sketches(texts, widths, partitions), sketches, keep))
+        contained = (
+            _shared_shingles(candidates, sought, texts, widths, keep)
             .groupBy("doc_id", *_ITEM, "n_copies", "n_shingles", "needed")
             .count()
             .where("count >= needed")
-            .selectExpr("doc_id", "item_id", "n_copies", "count / n_shingles AS containment")
         )
+        return store(_by_item(contained, marked, keep))
 
 
 def contamination_report(docs: DataFrame, found: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -101,7 +108,7 @@ def contamination_report(docs: DataFrame, found: DataFrame, id_column: str = "do
 
 def drop_contaminated(docs: DataFrame, found: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the result of :func:`find_contamination` does not name, with all their columns."""
-    contaminated = broadcast_if_small(found.select("doc_id").distinct())
+    contaminated = broadcast_if_small(store(found.select("doc_id").distinct()), stored=True)
     return docs.join(contaminated, docs[id_column] == contaminated["doc_id"], "left_anti")
 
 
@@ -145,16 +152,61 @@ def _item_shingles(items: DataFrame, shingle_words: int, min_percent: int) -> Da
     )
 
 
-def _item_sketches(shingles: DataFrame) -> DataFrame:
-    """Shingles that many items share come last, so a stock phrase does not pair a document with all of them."""
-    smallest_first = Window.partitionBy(*_ITEM).orderBy(F.asc_nulls_first("n_holders"), "hash")
+def _with_sketches(shingles: DataFrame) -> DataFrame:
+    """Marks each item's rarest shingles as ``in_sketch``, and gives it a ``template`` if one of them is shared.
+
+    The template is the item's shingles that are about as common as its sketch's commonest, or more so.
+    """
+    of_item = Window.partitionBy(*_ITEM)
+    rank = F.row_number().over(of_item.orderBy(F.asc_nulls_first("n_holders"), "hash"))
+    commonest = F.expr("max(IF(in_sketch, n_holders, NULL))").over(of_item)
     return (
-        shingles.withColumn("rank", F.row_number().over(smallest_first))
-        .where("rank <= n_shingles - needed + 1")
-        .select(*_ITEM, "width", "n_shingles", "needed", "hash")
+        shingles.withColumn("in_sketch", rank <= F.expr("n_shingles - needed + 1"))
+        .withColumn("is_stock", (2 * F.col("n_holders") > commonest).eqNullSafe(True))
+        .withColumn("template", F.expr("bit_xor(IF(is_stock, xxhash64(shingle, needed), NULL))").over(of_item))
     )
 
 
+def _items_and_templates(marked: DataFrame) -> DataFrame:
+    """The shingles of all that is searched for. A template is an item with no copies."""
+    own = ["width", "shingle", "hash", "needed"]
+    items = marked.selectExpr(*_ITEM, "n_copies", "n_shingles", *own, "in_sketch AND NOT is_stock AS in_sketch")
+    templates = marked.where("is_stock").selectExpr("0L", "template", "0L", "needed AS n_shingles", *own, "in_sketch")
+    return items.union(templates.toDF(*items.columns).distinct())
+
+
+def _by_item(contained: DataFrame, marked: DataFrame, keep: Keep) -> DataFrame:
+    """Replaces each template that a document contains by all its items."""
+    item = F.struct(*_ITEM, "n_copies", "n_shingles")
+    members = keep(marked.where("is_stock").select("template", item.alias("member")).distinct())
+    return (
+        contained.join(broadcast_if_small(members, stored=True), F.expr("n_copies = 0 AND wording = template"), "left")
+        .groupBy("doc_id", F.coalesce("member", item).alias("item"))
+        .agg(F.max("count").alias("n_shared"))
+        .selectExpr("doc_id", "item.item_id", "item.n_copies", "n_shared / item.n_shingles AS containment")
+    )
+
+
+def _candidates(hashes: DataFrame, sketches: DataFrame, keep: Keep) -> DataFrame:
+    """Each document with each item whose sketch holds one of its hashes.
+
+    Sketches that are too large to broadcast send a Bloom filter of bounded size instead. Only the hashes that
+    pass it are shuffled, and common ones are salted.
+    """
+    sketches, most_bytes = sketches.select("hash", *_ITEM), BROADCAST_BYTES.of(sketches)
+    if measured_bytes(sketches) <= most_bytes:
+        return hashes.join(F.broadcast(sketches), "hash").select("doc_id", *_ITEM).distinct()
+
+    word = F.expr(f"pmod(hash, {max(most_bytes // _FILTER_WORD_BYTES, 1)}) AS word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(hash, {i}))" for i in range(3)))
+    bloom = sketches.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    screened = hashes.select("*", word).join(F.broadcast(bloom), "word")
+    passed = keep(screened.where(F.col("set_bits").bitwiseAND(bits) == bits).select("doc_id", "hash"))
+    holders = sketches.groupBy("hash").agg(F.collect_list(F.struct(*_ITEM)).alias("items"))
+    holders = Summary(keep(holders.join(passed.groupBy("hash").count(), "hash")), "count", stored=True)
+    return holders.attach(passed, ["hash"]).selectExpr("doc_id", "inline(items)").distinct()
+
+
 def _partitions(sketches: DataFrame) -> list[_Partition]:
     """There is at most one for each power of two and each shorter width."""
     by_size = sketches.groupBy("width", F.ceil(F.log2("n_shingles")).alias("size_class"))
@@ -171,7 +223,7 @@ def _document_sketches(texts: DataFrame, widths: list[int], partitions: list[_Pa
 
 
 def _shared_shingles(
-    candidates: DataFrame, shingles: DataFrame, texts: DataFrame, widths: list[int], keep: Callable[..., DataFrame]
+    candidates: DataFrame, shingles: DataFrame, texts: DataFrame, widths: list[int], keep: Keep
 ) -> DataFrame:
     """One row for each candidate pair and each shingle of the item that the document holds.
 
