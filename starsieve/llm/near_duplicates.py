@@ -7,6 +7,9 @@ Documents with equal sets become one node. Nodes that share a band's bucket are
 2. In the buckets that still hold several components, every node outside the largest is compared with
    all others. No link within a bucket is lost, and no bucket is capped.
 
+Texts with common boilerplate crowd the same buckets without being linked. Before the second pass, such nodes are
+therefore regrouped by their rarest shingles (prefix filtering; Xiao et al., 2008), which also loses no link.
+
 Both passes work on tiles of bounded size, first with signatures and then with the full sets of the
 nodes that pass. A tile returns a spanning forest of its links, never a list of pairs.
 """
@@ -16,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm.batches import from_binary, sorted_groups, text_chunks, to_binary
@@ -31,6 +34,9 @@ from starsieve.workspace import store, temporary_tables
 TILE_BLOCK_BYTES = Limit("spark.starsieve.tileBlockBytes", 1 << 20)
 NODE_BYTES = 2048
 
+# A bucket is crowded if more nodes than this lie outside its largest component.
+CROWDED_NODES = Limit("spark.starsieve.crowdedNodes", 128)
+
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 CHUNK_BYTES = 512 << 10
 
@@ -44,7 +50,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is ``kept``.
     Texts of any length are compared whole. A null text, or one without words, has no shingles and no
-    links. Repeated rows get the same result each, and an empty table gives no rows.
+    links. Repeated rows get the same result each, and an empty table gives no rows. A task holds at least one
+    whole text with a few numbers for each word, so its memory grows with the longest text.
     """
     texts = identified_texts(docs, id_column, text_column)
     with temporary_tables(docs.sparkSession) as keep:
@@ -128,7 +135,7 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, keep: Keep
         return _confirmed_links(_plausible_rows(_tiles(groups, keep), signatures, minhash), bodies, minhash)
 
     settled = star_components(links(keep(_leader_groups(members))), keep)
-    further = keep(links(_unsettled_buckets(members, settled, keep)))
+    further = keep(links(_thinned(_unsettled_buckets(members, settled, keep), bodies, minhash, keep)))
     return settled if further.isEmpty() else star_components(settled.union(further), keep)
 
 
@@ -163,6 +170,82 @@ def _unsettled_buckets(members: DataFrame, settled: DataFrame, keep: Keep) -> Da
     return keep(unsettled.select(*labelled.columns, F.expr("component = core AS in_core")))
 
 
+def _thinned(buckets: DataFrame, bodies: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
+    """Replaces the crowded buckets by buckets of rare shingles, if those hold fewer pairs to compare."""
+    crowded = keep(_workloads(buckets).where(F.col("n_outer") > CROWDED_NODES.of(buckets)))
+    if not (n_pairs := _n_pairs(crowded)):
+        return buckets
+    marked = Summary(crowded, "n", stored=True).attach(buckets, ["bucket"], "left")
+    nodes = keep(marked.where("n IS NOT NULL").select("node", "weight", "component").distinct())
+    texts = bodies.join(broadcast_if_small(nodes, stored=True), "node")
+    rare = keep(_rare_shingle_buckets(keep(_prefixes(texts, minhash, keep)), keep))
+    if _n_pairs(_workloads(rare)) >= n_pairs:
+        return buckets
+    return keep(marked.where("n IS NULL").select(*buckets.columns).unionByName(rare))
+
+
+def _workloads(buckets: DataFrame) -> DataFrame:
+    return buckets.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("count_if(NOT in_core) AS n_outer"))
+
+
+def _n_pairs(workloads: DataFrame) -> float:
+    return workloads.selectExpr("sum(double(n) * n_outer)").first()[0] or 0.0
+
+
+def _prefixes(texts: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
+    """Each text with those of its shingles, as ``bucket``, that could be the rarest it shares with a linked text.
+
+    Counted from the commonest, that shingle comes no sooner than the size of the overlap. The overlap is a larger
+    share of the smaller text, so a text ``is_passive`` under the shingles that only a smaller one could match.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            shingles, edges = minhash.shingle_sets(chunk["text"])
+            own = pa.ListArray.from_arrays(edges, shingles.view(np.int64))
+            yield chunk.drop_columns("text").append_column("own", own)
+
+    sets = texts.select("node", "weight", "component", F.xxhash64("text").alias("wording"), "text").mapInArrow(
+        list_shingles, "node long, weight long, component long, wording long, own array<long>"
+    )
+    held = sets.selectExpr("* EXCEPT (own)", "size(own) AS size", "explode(own) AS bucket")
+    shared = held.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min(component) < max(component) AS is_mixed"))
+    commonest_first = Window.partitionBy("node", "wording").orderBy(F.desc("n"), "bucket")
+    percent = minhash.min_percent
+    return (
+        Summary(keep(shared.where("is_mixed")), "n", stored=True)
+        .attach(held, ["bucket"])
+        .withColumn("place", F.dense_rank().over(commonest_first))
+        .where(f"100L * place >= {percent}L * size")
+        .withColumn("is_passive", F.expr(f"{100 + percent}L * place < {2 * percent}L * size"))
+        .select("bucket", "node", "weight", "component", "is_passive")
+    )
+
+
+def _rare_shingle_buckets(prefixes: DataFrame, keep: Keep) -> DataFrame:
+    """One bucket for each distinct set of members. Its core is its largest component or its passive members."""
+    parts = prefixes.groupBy("bucket", "component").agg(
+        F.expr("count(*) AS n"),
+        F.expr("count_if(is_passive) AS n_passive"),
+        F.expr("sum(CAST(xxhash64(node, is_passive) AS decimal(20, 0))) AS members"),
+    )
+    distinct = (
+        parts.groupBy("bucket")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(members) AS members"),
+            F.expr("count(*) > 1 AND sum(n_passive) < sum(n) AS has_pairs"),
+            F.expr("IF(max(n) >= sum(n_passive), max(struct(n, component)).component, NULL) AS core"),
+        )
+        .where("has_pairs")
+        .groupBy("members", "n", "core")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return Summary(keep(distinct.drop("members")), "n", stored=True).attach(prefixes, ["bucket"]).selectExpr(
+        "bucket", "0 AS band", "node", "weight", "component", "coalesce(component = core, is_passive) AS in_core"
+    )
+
+
 def _tiles(groups: DataFrame, keep: Keep) -> DataFrame:
     """Deals each bucket into blocks and pairs the blocks, so that any two nodes meet unless both are in the core."""
     block_bytes = TILE_BLOCK_BYTES.of(groups)

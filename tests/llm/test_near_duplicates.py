@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsieve.llm import near_duplicates
 from starsieve.llm.minhash import MinHash
-from starsieve.llm.near_duplicates import TILE_BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
+from starsieve.llm.near_duplicates import CROWDED_NODES, TILE_BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from starsieve.llm.queries import near_duplicate_documents
 from starsieve.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from starsieve.llm.star_components import star_components
@@ -56,6 +57,28 @@ def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(spark):
     assert sorted(found.collect()) == sorted((key, len(sets[key]), low, key == low) for key, low in expected.items())
 
 
+def test_boilerplate_is_not_compared_pair_by_pair_and_hides_no_link(spark, monkeypatch):
+    boilerplate, n_compared, tiles = [f"b{i}" for i in range(81)], [], near_duplicates._tiles
+    tails = [[f"own{doc}-{i}" for i in range(20)] for doc in range(400)]
+    for doc, shared in enumerate([8, 9] * 20, 300):
+        tails.append([*tails[doc][:shared], *(f"new{doc}-{i}" for i in range(20 - shared))])
+    tails += [[f"short{size}-{i}" for i in range(size)] for size in (8, 12, 13)]
+    texts = {key: " ".join(boilerplate + tail) for key, tail in enumerate(tails)}
+    sets = {key: shingles_of(text, 2) for key, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(links) == 21
+
+    def count_and_tile(groups, keep):
+        n_compared.append(near_duplicates._n_pairs(near_duplicates._workloads(groups)))
+        return tiles(groups, keep)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", count_and_tile)
+    with setting(spark, CROWDED_NODES.key, "0"):
+        found = near_duplicate_groups(documents(spark, [*texts.items(), (401, texts[401])]), MinHash(shingle_words=2))
+    assert dict(found.select("doc_id", "component_id").collect()) == smallest_reachable(sets, links)
+    assert sum(n_compared) < 3 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (7, "other"), (8, None), (9, None), (None, text)]
