@@ -5,7 +5,7 @@ characters within a word, in lower case, with a space standing for either end of
 frequent n-grams rank alphabetically. A text's language is that whose ranks are least out of place.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.llm.batches import offsets, places_within, run_starts, text_chunks, text_slices
+from starsieve.llm.batches import offsets, places_within, run_starts, text_chunks, text_slices, word_stretches
 from starsieve.llm.tables import broadcast_model
+from starsieve.operators.skew import Summary, broadcast_if_small
 from starsieve.settings import MODEL_BYTES
-from starsieve.workspace import store
+from starsieve.workspace import store, temporary_tables
 
 UNDETERMINED = "und"
 CHUNK_BYTES = 256 << 10
@@ -26,13 +27,16 @@ CHUNK_BYTES = 256 << 10
 POINT_BITS = 21
 _SPACE = 1
 
+# A text of any length with fewer distinct n-grams than this says one short word over and over.
+_FEWEST_DISTINCT = 12
+
 
 def learn_profiles(
     docs: DataFrame, profile_size: int = 1000, label_column: str = "lang", text_column: str = "text"
 ) -> DataFrame:
     """Counts the n-grams of all labelled texts. Returns each ``lang``'s commonest as ``ngram`` and ``rank``, from 0.
 
-    Rows with a null label or text teach nothing, and repeated rows each count.
+    Rows with a null label or text teach nothing, repeated rows each count, and an empty table gives no profile.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +69,36 @@ def language_of(text: Column, profiles: DataFrame, text_profile_size: int = 300)
 
     The score is 1 where every rank agrees and 0 where no n-gram is in the language's profile. Ties go
     to the first language by name. A null text, one without a letter, and any text when there are no
-    profiles get ``und`` and 0.
+    profiles get ``und`` and 0. A long text is counted stretch by stretch, in little more memory than it takes itself.
     """
-    model = _load_ranks(profiles, text_profile_size)
+    return _judged(text, profiles, text_profile_size).dropFields("n_ngrams", "n_distinct")
 
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def identify(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([model.value.nearest(texts[rows]) for rows in text_slices(texts, CHUNK_BYTES)])
 
-    return identify(text.cast("string"))
+def keep_typical(docs: DataFrame, profiles: DataFrame, share: float = 0.55, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores ``share`` of the median for its language and length.
+
+    Noise and other languages in a known script score up to about half of that. Texts without letters, null ones
+    included, go too, as do those that only repeat a short word. A length that is mostly such texts is held to the
+    language's overall median instead. Every text is scored once, and repeated rows stay or go together.
+    """
+    text = F.col(text_column).cast("string")
+    wording = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("wording")
+    with temporary_tables(docs.sparkSession) as keep:
+        scores = keep(
+            docs.select(wording, _judged(text, profiles).alias("found")).selectExpr(
+                "wording", "found.*", "length(bin(found.n_ngrams)) DIV 2 AS size_class"
+            )
+        )
+        medians = scores.rollup("lang", "size_class").agg(
+            F.count("*").alias("n"), F.percentile_approx("score", 0.5).alias("median")
+        )
+        overall = "max(IF(size_class IS NULL, median, NULL)) OVER (PARTITION BY lang)"
+        floors = medians.selectExpr("*", f"{share} * IF(median < {share} * {overall}, {overall}, median) AS floor")
+        rejected = Summary(keep(floors), "n", stored=True).attach(scores, ["lang", "size_class"]).where(
+            f"score = 0 OR score < floor OR n_distinct < least(n_ngrams / 3, {_FEWEST_DISTINCT})"
+        )
+        rejected = broadcast_if_small(store(rejected.select("wording").distinct()), stored=True)
+    return docs.select(F.struct("*").alias("row"), wording).join(rejected, "wording", "left_anti").select("row.*")
 
 
 def score_floors(
@@ -114,6 +138,17 @@ def keep_identified(
     return judged.where(wanted & (F.col("found.score") >= lowest)).select("row.*")
 
 
+def _judged(text: Column, profiles: DataFrame, text_profile_size: int = 300) -> Column:
+    model = _load_ranks(profiles, text_profile_size)
+
+    @F.arrow_udf("struct<lang: string, score: double, n_ngrams: long, n_distinct: long>")
+    def identify(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        return pa.concat_arrays([model.value.nearest(texts[rows]) for rows in text_slices(texts, CHUNK_BYTES)])
+
+    return identify(text.cast("string"))
+
+
 class _Counts(NamedTuple):
     """How often each owner has each n-gram, by owner and then alphabetically."""
 
@@ -138,8 +173,8 @@ class _Ranks(NamedTuple):
     def nearest(self, texts: pa.Array) -> pa.StructArray:
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         found = _count_ngrams(texts, np.arange(len(texts)))
+        sizes = np.bincount(found.owners, minlength=len(texts))
         if self.languages and len(found.counts):
-            sizes = np.bincount(found.owners, minlength=len(texts))
             kept = np.minimum(sizes, self.text_profile_size)
             own_ranks = places_within(kept)
             by_frequency = np.argsort((found.owners << 40) - found.counts, kind="stable")
@@ -152,7 +187,8 @@ class _Ranks(NamedTuple):
             choices[lettered] = distances.argmin(axis=1)
             scores[lettered] = 1 - distances.min(axis=1) / (kept[lettered] * self.penalty)
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+        n_ngrams = np.diff(offsets(found.counts)[offsets(sizes)])
+        return pa.StructArray.from_arrays([names, scores, n_ngrams, sizes], ["lang", "score", "n_ngrams", "n_distinct"])
 
 
 def _load_ranks(profiles: DataFrame, text_profile_size: int) -> Broadcast:
@@ -176,8 +212,29 @@ def _spell(codes: np.ndarray) -> list[str]:
 
 
 def _count_ngrams(texts: pa.Array, owners: np.ndarray) -> _Counts:
-    """Counts the n-grams of each text towards its owner, a small number. One sort of packed keys does all texts."""
-    padded = [f" {text} " for text in texts.to_numpy(zero_copy_only=False)]
+    """Counts the n-grams of each text towards its owner, a small number. None spans two words, so texts can be cut."""
+    strings = texts.to_numpy(zero_copy_only=False)
+    if max(map(len, strings)) <= 4 * CHUNK_BYTES:
+        return _count_at_once(strings, owners)
+    sums = []
+    for text, owner in zip(strings, owners):
+        for stretch in word_stretches(text, CHUNK_BYTES):
+            found = _count_at_once([stretch], np.array([owner]))
+            sums.append(pa.table({"owner": found.owners, "code": found.codes(slice(None)), "n": found.counts}))
+            if sum(map(len, sums)) > 2 * len(sums[0]):
+                sums = [_summed(sums)]
+    columns = _summed(sums).sort_by([("owner", "ascending"), ("code", "ascending")]).columns
+    return _Counts(*(column.to_numpy() for column in columns), np.arange(1 << POINT_BITS), POINT_BITS)
+
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    by_ngram = pa.concat_tables(counts).group_by(["owner", "code"], use_threads=False)
+    return by_ngram.aggregate([("n", "sum")]).rename_columns(["owner", "code", "n"])
+
+
+def _count_at_once(texts: Sequence[str], owners: np.ndarray) -> _Counts:
+    """One sort of packed keys does all texts."""
+    padded = [f" {text} " for text in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     present = np.flatnonzero(np.bincount(points))
     folded = [ord(character.lower()[0] if character.isalpha() else " ") for character in map(chr, present)]
