@@ -8,29 +8,40 @@ stays empty.
 """
 
 import argparse
+import warnings
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm.decontamination import drop_contaminated, find_contamination
-from starsieve.llm.language_id import keep_identified, learn_profiles, score_floors
+from starsieve.llm.language_id import keep_typical, learn_profiles
 from starsieve.llm.near_duplicates import drop_near_duplicates
-from starsieve.llm.packing import pack_pieces
+from starsieve.llm.packing import assemble_sequences, pack_pieces
 from starsieve.llm.queries import SEQUENCE_TOKENS, training_pieces
 from starsieve.llm.secret_scan import frequent_words, mask_secrets
 from starsieve.llm.tables import read_corpus_table
 from starsieve.session import build_session
-from starsieve.workspace import scratch_folder, store
+from starsieve.sources.filesystem import exists
+from starsieve.workspace import scratch_folder, store, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns a profile of each labelled language, and drops the texts that fit none, such as null and empty ones.
 
-    A text fits if it scores 40% of what its language's texts do on average, which noise, encoded data and
-    unrelated languages do not. A document needs no label of its own to stay, and a label does not save it.
+    A text fits if it scores 55% of the median for its language and length, which noise, encoded data and other
+    languages do not. A document needs no label of its own to stay, and a label does not save it. If no labelled
+    text teaches any language, nothing can be judged: every text with a letter stays, and a warning says so.
     """
     profiles = learn_profiles(docs)
-    return keep_identified(docs, profiles, floors=score_floors(docs, profiles))
+    if not profiles.isEmpty():
+        return keep_typical(docs, profiles)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not lettered.isEmpty():
+        warnings.warn("No document is labelled with a language, so none is dropped for its language.", stacklevel=2)
+    return lettered
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,19 +50,28 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that contain an item of the ``benchmark`` table."""
+    """Drops the documents that contain an item of the ``benchmark`` table.
+
+    Null and empty texts and rows without an id stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Masks every secret value, and updates ``n_chars`` where a text changed. All documents stay."""
+    """Masks every secret value, and updates ``n_chars``, if there is one, where a text changed.
+
+    All rows stay, repeated ones included, and null and empty texts stay as they are.
+    """
     masked = mask_secrets(F.col("text"), frequent_words(docs))
     n_chars = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": masked, "n_chars": n_chars})
+    return docs.withColumns({"text": masked} | ({"n_chars": n_chars} if "n_chars" in docs.columns else {}))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 4,096."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 4,096.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, and rows without an id are not.
+    """
     return pack_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
@@ -65,17 +85,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Applies the stages to ``documents``. Each is written under its name in ``output`` and read by the next."""
+    """Applies the stages to ``documents``. Each is written under its name in ``output`` and read by the next.
+
+    Stages that an earlier run finished in the same ``output`` are skipped. A stage's scratch tables go as it ends.
+    """
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = _write_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Runs the stages, and joins their pieces into the padded ``sequences`` that a trainer reads."""
+    pieces = run(spark, sf_dir, output)
+    return _write_once(spark, f"{output}/sequences", partial(assemble_sequences, pieces, SEQUENCE_TOKENS))
+
+
+def _write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at ``path``. One that was left half written stays, and the next try goes to ``path-2``."""
+    for attempt in count(1):
+        folder = path if attempt == 1 else f"{path}-{attempt}"
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+        if not exists(spark, folder):
+            with temporary_scratch(spark):
+                return store(compute(), folder)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("output", help="a folder for the result of each stage; a run that stopped resumes in it")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    write_sequences(build_session("corpus-pipeline"), arguments.tables, arguments.output)
