@@ -80,8 +80,8 @@ class Vocabulary:
 class TextEncoder:
     """Gives the ids of whole texts. Each worker builds its automaton once, and remembers the pieces it has met."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.kinds, self.remembered = vocabulary, character_kinds(), {}
+    def __init__(self, vocabulary: Vocabulary, kinds: np.ndarray):
+        self.vocabulary, self.kinds, self.remembered = vocabulary, kinds, {}
         longest_first = sorted((content.decode() for content in vocabulary.added), key=len, reverse=True)
         self.added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -146,7 +146,7 @@ def encode_texts(
     ids, repeated rows are each encoded, and an empty table gives no rows. A long text is worked through a
     megabyte at a time, so only the text, its ids and its longest word are ever held whole.
     """
-    encoder = broadcast_model(docs.sparkSession, TextEncoder(_checked_size(vocabulary, docs)))
+    encoder = broadcast_model(docs.sparkSession, TextEncoder(_checked_size(vocabulary, docs), character_kinds()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):

@@ -29,7 +29,7 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
     The log is shuffled once, by conversation and by ``part``, a run of ``part_turns`` turns, so a
     conversation of any length is spread over tasks. An event that was delivered twice counts once.
     Events with equal ``seq`` apply in the order of their kind and text, and those without one come
-    first. A null text is empty. The role is the last one given, or else empty.
+    first. A null text is empty. The role is the last one given, or else empty. An empty log gives no rows.
     """
     event = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"), F.expr("string(role) AS role"))
     part = F.floor(F.col("turn") / part_turns)

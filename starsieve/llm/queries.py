@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
+from starsieve.llm.chat import parse_turns, trained_texts
 from starsieve.llm.decontamination import contamination_report, find_contamination
 from starsieve.llm.language_id import language_of, learn_profiles
 from starsieve.llm.language_model import score_texts, train_language_model
@@ -60,6 +61,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), MinHash(shingle_words=2))
 
 
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Digests of each formatted conversation's turns and trained text, as read back from its rendered form."""
+    read_back = formatted.select(
+        "conv_id",
+        parse_turns(F.col("formatted")).alias("turns"),
+        F.array_join(trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds 80% of the five-word shingles of a benchmark item, and of which."""
     docs = read_corpus_table(spark, folder, "documents")

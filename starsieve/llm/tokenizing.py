@@ -42,7 +42,8 @@ def tokenize_pieces(
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is the
-    end id alone, a long one is many pieces, and repeated rows are each tokenized.
+    end id alone, a long one is many pieces, and repeated rows are each tokenized. A task
+    holds the words and ids of at least one whole text, so its memory grows with the longest.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
     word is then tokenized once and remembered, which gives the same ids several times faster.

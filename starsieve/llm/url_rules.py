@@ -39,7 +39,7 @@ def judge_urls(
     one without a host or verdict fits nothing.
 
     A page that no rule fits has a null rule and the ``default`` verdict. A null URL, or one without
-    ``://``, has an empty host and path. Repeated rows count once.
+    ``://``, has an empty host and path. Repeated rows count once, and an empty table gives no rows.
     """
     urls = pages.select(
         F.col(id_column).cast("long").alias("page_id"),

@@ -16,6 +16,7 @@ from starsieve.llm import backtracking, byte_pairs
 from starsieve.llm.backtracking import BacktrackingEncoder
 from starsieve.llm.byte_pairs import TextEncoder, Vocabulary, decode_ids, encode_texts
 from starsieve.llm.queries import BYTE_TOKENIZER_FILE, TOKENIZER_FILE, encoded_documents
+from starsieve.llm.text_pieces import character_kinds
 from tests.llm.odd_rows import documents, table, with_clashes
 from tests.support import physical_plan
 
@@ -35,7 +36,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, character_kinds())
 
 
 def packed(ids: list[int]) -> bytes:
@@ -75,7 +76,7 @@ def test_long_texts_and_words_survive_small_stretches_and_caches(vocabulary, lib
     monkeypatch.setattr(byte_pairs, "CHUNK_BYTES", 50)
     monkeypatch.setattr(byte_pairs, "REMEMBERED_PIECES", 30)
     monkeypatch.setattr(backtracking, "REMEMBERED_PAIRS", 100)
-    rng, encoder = random.Random(0), TextEncoder(vocabulary)
+    rng, encoder = random.Random(0), TextEncoder(vocabulary, character_kinds())
     strings = ["".join(rng.choices(FRAGMENTS, k=20_000)), "".join(rng.choices("aeinrst", k=50_000))]
     strings += ["a" * 100_001, "-" * 9_999, " " * 5_000 + "x"]
     ids = encoder.encode(strings)

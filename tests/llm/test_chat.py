@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsieve.llm.chat import EVENT_KINDS, fold_events, format_conversations, parse_turns, render_parts, trained_texts
+from starsieve.llm.queries import conversation_digests
 from tests.llm.odd_rows import LONG_TEXT, table, with_clashes
 from tests.support import physical_plan
 
@@ -20,6 +22,19 @@ def read_back(formatted) -> dict:
     return {conv_id: (turns, trained) for conv_id, turns, trained in rows}
 
 
+def test_digests_equal_those_of_the_plain_turns(spark):
+    rng, log, expected = random.Random(1), [], []
+    for conv_id in range(30):
+        turns = [(rng.choice(["user", "assistant"]), "".join(rng.choices(FRAGMENTS, k=4))) for _ in range(conv_id + 1)]
+        log += [(conv_id, turn, 0, 0, "message", *said) for turn, said in enumerate(turns)]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        whole_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (whole, trained))
+        expected.append((conv_id, len(turns), whole_digest, len(trained), trained_digest))
+    digests = conversation_digests(format_conversations(table(spark, EVENTS, log)))
+    assert sorted(digests.drop("formatted_chars").collect()) == expected
+
+
 def test_a_small_log_by_hand(spark):
     log = [
         (0, 0, "message", "user", "Helo"),

@@ -3,6 +3,7 @@
 import gzip
 import re
 from contextlib import contextmanager
+from hashlib import sha1
 
 import pytest
 from pyspark import TaskContext
@@ -18,6 +19,16 @@ from tests.support import assert_same_rows
 PAGES = "page_id long, url string, html string"
 
 
+def test_equal_large_payloads_revisit_the_largest_id(spark, corpus, rows_of):
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in rows_of("pages")}
+    originals, expected = {payload: page_id for page_id, payload in sorted(payloads.items())}, []
+    for page_id, payload in sorted(payloads.items()):
+        is_revisit = len(payload) >= 1000 and originals[payload] != page_id
+        record = ("revisit", originals[payload]) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), sha1(payload).hexdigest(), *record))
+    assert sorted(archived_pages(spark, corpus).collect()) == expected
+
+
 def test_archives_hold_every_page_in_the_standard_format(spark, corpus, corpus_sql, rows_of, tmp_path, either_route):
     folder, pages = str(tmp_path / "with space"), rows_of("pages")
     assert_same_rows(archived_pages(spark, corpus, folder), corpus_sql(ARCHIVED_PAYLOADS))
