@@ -19,6 +19,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 
 from starsieve.llm.repetitions import maximal_runs
 
@@ -153,12 +154,10 @@ class GuessModel:
                     yield Segment("word", start, span.stop, log10(rank) + choices * log10(2))
 
     def _repeats(self, value: str) -> Iterator[Segment]:
-        spans = [
-            (start + shift, end - (end - start) % period + shift, period)
-            for start, end, period in maximal_runs(value)
-            for shift in {0, (end - start) % period}
-        ]
-        for start, end, period in sorted(spans):
+        starts, ends, periods = maximal_runs(value).T
+        spare = (ends - starts) % periods
+        spans = np.hstack([[starts, ends - spare, periods], np.array([starts + spare, ends, periods])[:, spare > 0]])
+        for start, end, period in map(np.ndarray.tolist, spans.T[spans[0].argsort()]):
             unit = value[start : start + period]
             if (cost := self.unit_costs.get(unit)) is None:
                 if len(self.unit_costs) >= _REMEMBERED_UNITS:

@@ -14,9 +14,9 @@ _BASE = 0x9E3779B97F4A7C15
 _FEWEST_PAIRS_AT_ONCE = 2048
 
 
-def maximal_runs(value: str) -> list[tuple[int, int, int]]:
-    """The start, end and shortest period of each stretch that holds its period twice and cannot be extended."""
-    n, runs = len(value), {}
+def maximal_runs(value: str) -> np.ndarray:
+    """A row of start, end and shortest period for each stretch that holds its period twice and cannot be extended."""
+    n, found = len(value), [np.empty((0, 3), np.int64)]
     powers = np.cumprod(np.full(n, _BASE, np.uint64))
     sums = np.cumulative_sum(np.frombuffer(value.encode("utf-32-le"), "<u4") * powers, include_initial=True)
 
@@ -33,15 +33,20 @@ def maximal_runs(value: str) -> list[tuple[int, int, int]]:
         is_in_run = recurs(anchor, half, period) | recurs(anchor - half, half, period)
         is_first = is_in_run & ~recurs(anchor - period, period, period)
         if is_first.any():
-            for start, end, size in _extended(anchor[is_first], period[is_first], recurs, n):
-                if (start, end) not in runs and value[start : end - size] == value[start + size : end]:
-                    runs[start, end] = size
-    return sorted((*span, size) for span, size in runs.items())
+            found.append(_extended(anchor[is_first], period[is_first], recurs, n))
+    runs = _shortest_periods(np.concatenate(found))
+    is_confirmed = (value[start : end - size] == value[start + size : end] for start, end, size in runs)
+    return runs[np.fromiter(is_confirmed, bool)]
 
 
-def _extended(anchor: np.ndarray, period: np.ndarray, recurs: Callable[..., np.ndarray], n: int) -> list[list[int]]:
+def _extended(anchor: np.ndarray, period: np.ndarray, recurs: Callable[..., np.ndarray], n: int) -> np.ndarray:
     start, end = anchor.copy(), anchor.copy()
     for bit in reversed(range(n.bit_length())):
         start -= recurs(start - (1 << bit), 1 << bit, period) * (1 << bit)
         end += recurs(end, 1 << bit, period) * (1 << bit)
-    return np.column_stack([start, end + period, period])[end - start >= period].tolist()
+    return _shortest_periods(np.column_stack([start, end + period, period])[end - start >= period])
+
+
+def _shortest_periods(runs: np.ndarray) -> np.ndarray:
+    """From runs in the order of their periods, the first of each stretch."""
+    return runs[np.unique(runs[:, 0] << 32 | runs[:, 1], return_index=True)[1]]

@@ -107,7 +107,7 @@ def test_every_repetition_is_found(value):
     for period in range(len(value) // 2, 0, -1):
         agreeing = "".join("=" if a == b else " " for a, b in zip(value, value[period:]))
         runs |= {(run.start(), run.end() + period): period for run in re.finditer(f"={{{period},}}", agreeing)}
-    assert maximal_runs(value) == sorted((*span, period) for span, period in runs.items())
+    assert maximal_runs(value).tolist() == sorted([*span, period] for span, period in runs.items())
 
 
 def test_repeats_walks_and_words_have_no_greatest_length():
