@@ -29,12 +29,12 @@ def cone_modes(points: np.ndarray, cone_cosine: float) -> tuple[np.ndarray, np.n
 
 
 def separated_set(
-    directions: np.ndarray, weights: np.ndarray, apart_cosine: float, needed: float, fewest: int
+    directions: np.ndarray, weights: np.ndarray, apart_cosine: float, needed: float, fewest: int, greedy: bool = False
 ) -> list[int]:
     """At least ``fewest`` directions that are pairwise apart, weigh ``needed`` and admit no other; or none.
 
     The search is exhaustive, heaviest first. A set has at most one of any directions that are all near each
-    other, and that bound ends hopeless branches of the search at once.
+    other, and that bound ends hopeless branches of the search at once. A ``greedy`` search tries only one set.
     """
     is_near = directions @ directions.T >= apart_cosine
 
@@ -52,7 +52,7 @@ def separated_set(
         missing = needed - weights[chosen].sum()
         if not len(free):
             return chosen if missing <= 0 and len(chosen) >= fewest else []
-        for pick in free[is_near[free[0], free]].tolist():
+        for pick in free[is_near[free[0], free]].tolist()[: 1 if greedy else None]:
             if most_to_gain(free) < missing:
                 break
             if found := extend([*chosen, pick], free[~is_near[pick, free]]):

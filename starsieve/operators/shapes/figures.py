@@ -25,8 +25,8 @@ FEWEST_POINTS = 20
 # No place on a solid or line is further from its centre than three root-mean-square distances.
 _STRAY_DISTANCE = 3.1
 
-# Branches may be short and close together, as the fit of the whole star is judged afterwards.
-_BRANCHES = StarRule(outer_from=0.6, cone_degrees=12, apart_degrees=24, held_percent=80)
+# Branches may be short, blurred and close together, as the fit of the whole star is judged afterwards.
+_BRANCHES = StarRule(outer_from=0.7, fewest_held=4, apart_degrees=30, held_percent=70, greedy=True)
 
 # The kurtosis over all directions is 2.28 for a box and 2.14 for an ellipsoid, but 1.8 for a hollow ball and 3
 # for a normal cloud. Along a box's edges it is lower by 0.48, while an ellipsoid's is the same everywhere.

@@ -27,7 +27,7 @@ _SAMPLE_PARTS, _PART_POINTS = 4, 512
 
 # A sample is judged leniently, by about four standard errors or more: a branch may show with a fifth of the share
 # it needs, a star may hold five percent fewer points, and branches may be a degree closer.
-_BRANCH_SLACK, _HELD_SLACK, _APART_SLACK = 5, 5, 1
+_BRANCH_SLACK, _HELD_SLACK, _GAP_SLACK = 5, 5, 1
 
 # A direction stands still once it is within this angle of the mean of its points.
 _STILL_DEGREES = 0.2
@@ -39,10 +39,17 @@ class StarRule(NamedTuple):
     outer_from: float = 1.0
     cone_degrees: float = 15.0  # a branch holds the outer points within this angle
     branch_percent: int = 1  # and needs this share of them
+    fewest_held: int = 1  # and this many
     apart_degrees: float = 45.0  # branches are further apart than this
     held_percent: int = 90  # and together hold this share
     fewest_branches: int = 3
     length_percent: int = 99  # a branch reaches as far as this share of its points
+    greedy: bool = False  # take the fullest branches first and try no other set, for cones that can be packed closely
+
+    def choose(self, directions: np.ndarray, weights: np.ndarray, total: float) -> list[int]:
+        """The directions that make a star, or none, if they hold these ``weights`` of the ``total``."""
+        apart, needed = _cosine(self.apart_degrees), self.held_percent * total
+        return separated_set(directions, 100 * weights, apart, needed, self.fewest_branches, self.greedy)
 
 
 def star_branches(centered: DataFrame, by: str, rule: StarRule = StarRule()) -> DataFrame:
@@ -106,16 +113,16 @@ def _samples(points: DataFrame, by: str) -> DataFrame:
 
 def _proposed(outer: DataFrame, by: str, rule: StarRule) -> DataFrame:
     """The directions worth following, in the groups whose sample comes close to a star."""
-    width, nearly_apart = len(vector_columns(outer)), _cosine(rule.apart_degrees - _APART_SLACK)
+    width = len(vector_columns(outer))
+    lenient = rule._replace(held_percent=rule.held_percent - _HELD_SLACK, apart_degrees=rule.apart_degrees - _GAP_SLACK)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sample in enumerate(batch["sample"]):
                 modes, counts = cone_modes(lists_to_matrix(sample.values, width), _cosine(rule.cone_degrees))
-                percents = 100 * counts / len(sample)
-                likely = percents * _BRANCH_SLACK >= rule.branch_percent
-                modes, needed = modes[likely], rule.held_percent - _HELD_SLACK
-                if separated_set(modes, percents[likely], nearly_apart, needed, rule.fewest_branches):
+                likely = 100 * _BRANCH_SLACK * counts >= rule.branch_percent * len(sample)
+                modes = modes[likely]
+                if lenient.choose(modes, counts[likely], len(sample)):
                     group = batch.select([by, "n_outer"]).take([row] * len(modes))
                     yield pa.record_batch([*group.columns, *modes.T], schema.names)
 
@@ -161,14 +168,12 @@ def _chosen(settled: DataFrame, by: str, rule: StarRule) -> DataFrame:
 
     def choose(options: pa.Table) -> pa.Table:
         options = options.sort_by([(name, "ascending") for name in direction])
-        needed = rule.held_percent * options["n_outer"][0].as_py()
-        weights, apart = 100 * options["n_held"].to_numpy(), _cosine(rule.apart_degrees)
         directions = to_matrix(options.select(direction).columns)
-        chosen = separated_set(directions, weights, apart, needed, rule.fewest_branches)
+        chosen = rule.choose(directions, options["n_held"].to_numpy(), options["n_outer"][0].as_py())
         chosen = pa.array(chosen, pa.int64())
         return options.take(chosen).drop_columns("n_held").append_column("branch", chosen)
 
-    options = settled.where(f"100 * n_held >= {rule.branch_percent} * n_outer")
+    options = settled.where(f"100 * n_held >= {rule.branch_percent} * n_outer AND n_held >= {rule.fewest_held}")
     return options.groupBy(by).applyInArrow(choose, options.withColumnRenamed("n_held", "branch").schema)
 
 
