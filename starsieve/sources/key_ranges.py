@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from starsieve.functions.numeric import double_sql, z_order_sql
 from starsieve.settings import FILE_ROWS, TOUCHED_KEYS
 
-# A page is the least that can be read. A dictionary would have to be read whole for any one page.
-_LAYOUT = {"parquet.page.row.count.limit": 128, "parquet.block.size": 2 << 20, "parquet.enable.dictionary": False}
+# A page is the least that can be read. It takes the index of its whole row group, so those are small too, and
+# it would take a whole dictionary.
+_LAYOUT = {"parquet.page.row.count.limit": 128, "parquet.block.size": 256 << 10, "parquet.enable.dictionary": False}
 
 # A filter names only this many gaps between the keys, the widest, so that its generated code still compiles.
 MOST_GAPS = 255
