@@ -20,6 +20,9 @@ from starsieve.settings import FILE_ROWS, TOUCHED_KEYS
 # it would take a whole dictionary.
 _LAYOUT = {"parquet.page.row.count.limit": 128, "parquet.block.size": 256 << 10, "parquet.enable.dictionary": False}
 
+# Options for reading single pages. On a mounted folder, Spark's own buffer would fetch 64 kB for each small index.
+SMALL_READS = {"io.file.buffer.size": 4096, "fs.file.impl.disable.cache": True}
+
 # A filter names only this many gaps between the keys, the widest, so that its generated code still compiles.
 MOST_GAPS = 255
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.sources.filesystem import exists, names_last_first, touch
-from starsieve.sources.key_ranges import KeyRanges, file_ranges, write_sorted
+from starsieve.sources.key_ranges import SMALL_READS, KeyRanges, file_ranges, write_sorted
 
 # So many commits of one size are compacted into one of the next size.
 COMMITS_PER_TIER = 10
@@ -131,7 +131,8 @@ class Store:
         if not paths:
             return self.spark.createDataFrame([], table.stored_schema).limit(0)
         schema = StructType.fromDDL(table.stored_schema)
-        rows = self.spark.read.load(paths, "parquet", schema, basePath=f"{self.path}/{name}").select(*schema.names)
+        reader = self.spark.read.options(**SMALL_READS) if ranges else self.spark.read
+        rows = reader.load(paths, "parquet", schema, basePath=f"{self.path}/{name}").select(*schema.names)
         if ranges:
             rows = rows.where(ranges.filter(table.cluster_by))
         if listed and table.keys:
