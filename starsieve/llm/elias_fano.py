@@ -13,10 +13,6 @@ HEADER_BYTES = 24
 # With at most this many, the low bits of any value lie within eight consecutive bytes.
 WIDEST = 56
 
-# For each byte, the positions of its set bits from the lowest up.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_SET_BITS = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8).ravel()
-
 
 def encode(values: np.ndarray) -> bytes:
     """Codes non-decreasing, non-negative 64-bit integers."""
@@ -34,7 +30,7 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """A view of coded values. Only a running count of the high bits is built beside the buffer."""
+    """A view of coded values. Only the positions of the high bits are listed beside the buffer, on first use."""
 
     def __init__(self, buffer):
         self.n, self.width, self.largest = np.frombuffer(buffer, "<i8", 3).tolist()
@@ -43,7 +39,7 @@ class EliasFano:
         self._high = np.frombuffer(buffer, np.uint8, offset=HEADER_BYTES + low_bytes)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones.select(places) - places) << self.width | self._low(places)
+        return (self._ones[places] - places) << self.width | self._low(places)
 
     def successor(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In each range of places, the first whose value is not below the target (else its end), and if it is equal.
@@ -53,8 +49,8 @@ class EliasFano:
         """
         high = np.minimum(targets >> self.width, (self.largest >> self.width) + 1)
         low = targets & ((1 << self.width) - 1)
-        first = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0).clip(starts, ends)
-        last = (self._zeros.select(high) - high).clip(starts, ends)
+        first = np.where(high > 0, self._zeros[np.maximum(high - 1, 0)] - high + 1, 0).clip(starts, ends)
+        last = (self._zeros[high] - high).clip(starts, ends)
         equal = np.zeros(len(targets), bool)
         searching = np.flatnonzero(first < last)
         while len(searching):
@@ -72,20 +68,14 @@ class EliasFano:
         return self._low_windows[bit >> 3] >> (bit & 7) & ((1 << self.width) - 1)
 
     @cached_property
-    def _ones(self) -> "_SetBits":
-        return _SetBits(self._high)
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
 
     @cached_property
-    def _zeros(self) -> "_SetBits":
-        return _SetBits(~self._high)
-
+    def _zeros(self) -> np.ndarray:
+        return _set_bits(~self._high)
 
-class _SetBits:
-    def __init__(self, octets: np.ndarray):
-        self.octets = octets
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(octets), dtype=np.int64)])
 
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        """The position of the set bit that has ``ranks`` set bits before it."""
-        octet = np.searchsorted(self.before, ranks, "right") - 1
-        return 8 * octet + _SET_BITS[self.octets[octet] * np.int64(8) + ranks - self.before[octet]]
+def _set_bits(octets: np.ndarray) -> np.ndarray:
+    bits = np.unpackbits(octets, bitorder="little").view(bool)
+    return np.flatnonzero(bits).astype(np.min_scalar_type(-len(bits)))

@@ -1,8 +1,8 @@
 """Trains an n-gram language model on a whole corpus and scores texts with it.
 
 The model is interpolated absolute discounting (Ney et al., 1994) over add-one unigrams. Nothing is
-pruned, so it grows with the corpus and is never broadcast: it is a trie cut into shards, each a
-memory-mapped file. A window of ``order`` words belongs to the shard of its shortest prefix that is not
+pruned, so it grows with the corpus and is never broadcast: it is a trie cut into shards, which lie in
+memory-mapped files. A window of ``order`` words belongs to the shard of its shortest prefix that is not
 in the trie's crown. That spreads the successors of a very common word or phrase over all shards.
 
 To score a block of texts, its distinct windows are sent to their shards, and a few bytes for each come
@@ -11,7 +11,8 @@ back. Tokens are the words between ASCII white space, with A to Z in lower case,
 
 import json
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -19,31 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.llm import shared_files
-from starsieve.llm.batches import (
-    chain_hash,
-    from_binary,
-    offsets,
-    run_starts,
-    split_words,
-    text_chunks,
-    text_slices,
-    to_binary,
-)
-from starsieve.llm.ngram_trie import PROBABILITIES, ROOT_KEY, Crown, Shard, build_shard, id_type, word_ids
+from starsieve.llm import parcels, shared_files
+from starsieve.llm.batches import chain_hash, from_binary, offsets, sorted_groups, split_words, text_chunks
+from starsieve.llm.ngram_trie import ROOT_KEY, Crown, Shard, answer_type, build_shard, word_ids
+from starsieve.llm.smoothing import log_probabilities, without_own_text
 from starsieve.llm.tables import broadcast_model, identified_texts
-from starsieve.settings import Limit
 from starsieve.sources.filesystem import full_uri, touch
 from starsieve.workspace import store
 
 BLOCK_BYTES = 5 << 20
 
-# The most text whose windows one task looks up. Beyond it, several tasks open the same shard.
-LOOKUP_BYTES = Limit("spark.starsieve.lookupBytes", 64 << 20)
-
 # A context joins the crown when it is drawn CROWN_DRAWS times, among about DRAWS_PER_SHARD draws for each
 # shard and MOST_DRAWS in all. That bounds the crown. The draws decide where n-grams lie, never a score.
 CROWN_DRAWS = 16
@@ -58,12 +47,18 @@ class LanguageModel(NamedTuple):
     order: int
     discount: float
     n_shards: int
+    n_files: int  # shards are dealt to the files in turn
     n_tokens: int  # in the training texts, end marks included
     n_distinct: int
     crown: Crown
 
+    @property
+    def count_type(self) -> np.dtype:
+        """A type that holds the count of any n-gram."""
+        return np.dtype("<u4" if self.crown.counts[0] < 1 << 32 else "<i8")
+
     def shard_file(self, shard: int) -> str:
-        return f"{self.folder}/shards/{shard}.arrow"
+        return f"{self.folder}/shards/{shard % self.n_files}.arrow"
 
 
 def train_language_model(
@@ -77,8 +72,9 @@ def train_language_model(
     """Counts every n-gram of every text, and saves the model in a new folder that all executors can reach.
 
     There is one shard for every ``shard_bytes`` of text. Building one takes about twenty times that
-    much memory. A null text is empty and adds one end mark, repeated rows each count, and no rows give
-    a model that knows no token.
+    much memory. Beyond ``SHARD_TASKS`` shards, a task builds several, one after another, into one file.
+    A null text is empty and adds one end mark, repeated rows each count, and no rows give a model that
+    knows no token.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
@@ -89,9 +85,10 @@ def train_language_model(
     n_shards = n_bytes // shard_bytes + 1
     crown = _choose_crown(texts, order, min(DRAWS_PER_SHARD * n_shards, MOST_DRAWS) / max(n_bytes, 1))
     crown = crown._replace(counts=_count_crown(texts, order, broadcast_model(spark, crown)))
-    draft = broadcast_model(spark, LanguageModel(full_uri(spark, folder), order, discount, n_shards, 0, 0, crown))
+    uri, n_files = full_uri(spark, folder), min(n_shards, parcels.SHARD_TASKS.of(docs))
+    draft = broadcast_model(spark, LanguageModel(uri, order, discount, n_shards, n_files, 0, 0, crown))
 
-    successors = _write_shards(texts, draft) + np.bincount(crown.parents[1:], minlength=len(crown.keys))
+    successors = _write_shards(texts, n_bytes, draft) + np.bincount(crown.parents[1:], minlength=len(crown.keys))
     model = draft.value._replace(
         n_tokens=int(crown.counts[0]) - n_texts,
         n_distinct=max(int(successors[0]) - 1, 0),
@@ -99,7 +96,7 @@ def train_language_model(
     )
     settings = {name: value for name, value in model._asdict().items() if name not in ("folder", "crown")}
     saved = pa.table(model.crown._asdict(), metadata={"settings": json.dumps(settings)})
-    shared_files.write_table(f"{model.folder}/crown.arrow", saved)
+    shared_files.write_table(f"{model.folder}/crown.arrow", [saved])
     return model
 
 
@@ -111,24 +108,37 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, waves: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    waves: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    trained_on: Column | None = None,
 ) -> DataFrame:
     """Scores every whole text: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the text's log10 probability under the model, and ``base_score`` that under its add-one
     unigrams alone. ``n_known`` counts the tokens seen in training. A null text is empty and has one
-    token, the end mark. Repeated rows each get a row, and an empty table gives none.
+    token, the end mark. Repeated rows each get a row, and an empty table gives none. A block holds at least
+    one whole text, so a task's memory grows with the longest.
+
+    A model finds its own training texts far likelier than others, so ``score`` cannot rank them. With a condition
+    that holds for the rows it was ``trained_on``, there is also ``unseen_score``: the score under a model trained
+    without that one row. Other copies of its text still count. Where the condition is false or null, it is ``score``.
 
     The documents go through in ``waves``, so the shuffle files of only that share are on disk at once.
     """
-    texts = identified_texts(docs, id_column, text_column)
+    flags = [] if trained_on is None else [F.coalesce(trained_on, F.lit(False)).alias("trained_on")]
+    texts = identified_texts(docs, id_column, text_column, extras=flags)
     shared = broadcast_model(docs.sparkSession, model)
-    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0]
-    n_readers = n_bytes // (waves * model.n_shards * LOOKUP_BYTES.of(docs)) + 1
+    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0] // waves
+    hops = parcels.spans(model.n_shards, parcels.FAN_OUT.of(docs))
+    wanted = answer_type(model.order, model.count_type, exact=bool(flags))
+    answer = partial(_answer, model=shared, n_bytes=n_bytes, wanted=wanted)
 
     def score(wave: int) -> DataFrame:
-        questions = _ask(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), shared)
-        return store(_add_up(_answer(questions, shared, n_readers), shared))
+        questions = _ask(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), shared, hops[0])
+        return store(_add_up(parcels.relay_questions(questions, model.n_shards, hops, n_bytes, answer), shared, wanted))
 
     return reduce(DataFrame.union, map(score, range(waves)))
 
@@ -152,7 +162,7 @@ class _Block:
         return self.fingerprints[self.tokens[starts + depth]]
 
     def distinct_windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where one copy of each distinct window starts, and which of them each window is."""
+        """Where one copy of each distinct window starts, in sorted order, and which of them each window is."""
         keys, base = self.tokens[self.starts], len(self.fingerprints)
         for depth in range(1, self.order):
             if int(keys.max()) * base >= 1 << 62:
@@ -173,33 +183,21 @@ class _Block:
             windows, places = windows[places >= 0], places[places >= 0]
             yield windows, places
 
-    def parcels(self, model: LanguageModel) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
-        """The distinct windows as one row per shard, the edges between the rows, and each window's place in them."""
-        starts, which = self.distinct_windows()
+    def routed(self, starts: np.ndarray, model: LanguageModel) -> tuple[list[np.ndarray], np.ndarray]:
+        """Some windows as a column of word ids for each place, and the shard of each."""
         routes = np.empty(len(starts), np.uint64)
         for depth, (windows, places) in enumerate(self.through_crown(starts, model.crown)):
             routes[windows] = chain_hash(model.crown.keys[places], self.words(starts[windows], depth))
-        shards = (routes % np.uint64(model.n_shards)).astype(np.min_scalar_type(model.n_shards))
-        by_shard = np.argsort(shards, kind="stable")
-        starts, shards, place = starts[by_shard], shards[by_shard], np.empty(len(starts), "<u4")
-        place[by_shard] = np.arange(len(starts))
-        edges = np.append(run_starts(shards), len(shards))
-        columns = {"shard": pa.array(shards[edges[:-1]], pa.int32())}
-        for depth, name in enumerate(_word_columns(self.order)):
-            columns[name] = to_binary(word_ids(self.words(starts, depth), depth), edges)
-        return columns, edges, place[which]
-
-
-def _word_columns(order: int) -> list[str]:
-    return [f"word{depth}" for depth in range(order)]
-
-
-def _parcel_schema(order: int) -> str:
-    return ", ".join(["shard int", *(f"{name} binary" for name in _word_columns(order))])
-
+        ids = [word_ids(self.words(starts, depth), depth) for depth in range(self.order)]
+        return ids, (routes % np.uint64(model.n_shards)).astype(parcels.SHARD)
 
-def _windows(parcels: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
-    return [from_binary(parcels[name], id_type(depth)) for depth, name in enumerate(_word_columns(order))]
+    def shared_words(self, starts: np.ndarray) -> np.ndarray:
+        """How many first words each of some distinct windows shares with the one before it."""
+        shared, agrees = np.zeros(len(starts), np.uint8), True
+        for depth in range(self.order - 1):
+            agrees = agrees & (np.diff(self.tokens[starts + depth]) == 0)
+            shared[1:] += agrees
+        return shared
 
 
 def _choose_crown(texts: DataFrame, order: int, draws_per_byte: float) -> Crown:
@@ -233,25 +231,36 @@ def _count_crown(texts: DataFrame, order: int, crown: Broadcast) -> np.ndarray:
     return _sum_tallies(texts.mapInArrow(count, "place long, n long"), crown.value)
 
 
-def _write_shards(texts: DataFrame, model: Broadcast) -> np.ndarray:
-    """Writes every shard's file. Returns, for each context of the crown, its successors outside the crown."""
-    order, n_shards = model.value.order, model.value.n_shards
+def _write_shards(texts: DataFrame, n_bytes: int, model: Broadcast) -> np.ndarray:
+    """Writes every shard. Returns, for each context of the crown, its successors outside the crown."""
+    order, n_shards, count_type = model.value.order, model.value.n_shards, model.value.count_type
+    hops = parcels.spans(n_shards, parcels.FAN_OUT.of(texts))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, BLOCK_BYTES):
-            columns, edges, places = _Block(chunk["text"], order).parcels(model.value)
-            yield pa.record_batch(columns | {"counts": to_binary(np.bincount(places).astype("<u4"), edges)})
+            block = _Block(chunk["text"], order)
+            starts, which = block.distinct_windows()
+            counts = np.bincount(which).astype(count_type)
+            yield parcels.counted_parcels(*block.routed(starts, model.value), counts, hops[0])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = pa.Table.from_batches(batches)
-        counts = from_binary(parcels["counts"], "<u4")
-        levels, successors = build_shard(_windows(parcels, order), counts, model.value.crown, model.value.discount)
-        shared_files.write_table(model.value.shard_file(parcels["shard"][0].as_py()), levels)
+        crown, discount = model.value.crown, model.value.discount
+        successors = np.zeros(len(crown.keys), np.int64)
+
+        def levels_of(received: pa.RecordBatch) -> pa.Table:
+            counts = from_binary(received["counts"], count_type)
+            levels, own_successors = build_shard(parcels.windows_of(received), counts, crown, discount)
+            successors[:] += own_successors
+            return levels
+
+        file = model.value.shard_file(TaskContext.get().partitionId())
+        shared_files.write_table(file, map(levels_of, sorted_groups(batches, "address")))
         yield _tallies(successors)
 
-    sent = texts.mapInArrow(send, f"{_parcel_schema(order)}, counts binary")
-    one_for_each = texts.sparkSession.range(n_shards).selectExpr("int(id)", *["X''"] * (order + 1))
-    built = sent.union(one_for_each).repartitionById(n_shards, "shard").mapInArrow(build, "place long, n long")
+    sent = texts.mapInArrow(send, parcels.parcel_schema(order, "counts"))
+    one_for_each = texts.sparkSession.range(n_shards).selectExpr("int(id)", *["X''"] * (order + 1), "''", "X''")
+    relayed = parcels.relay_counts(sent, n_shards, hops, n_bytes, count_type).union(one_for_each)
+    built = parcels.deliver(relayed, model.value.n_files).mapInArrow(build, "place long, n long")
     return _sum_tallies(built, model.value.crown)
 
 
@@ -267,81 +276,63 @@ def _sum_tallies(tallies: DataFrame, crown: Crown) -> np.ndarray:
     return totals
 
 
-def _ask(texts: DataFrame, model: Broadcast) -> DataFrame:
-    """Each block's windows by shard. One row, any of them, also carries the ``layout`` that orders the answers.
+def _ask(texts: DataFrame, model: Broadcast, span: int) -> DataFrame:
+    """Each block's distinct windows in parcels, with the notes that :func:`_add_up` needs.
 
     Sorting makes a task that is run again cut the same blocks, so its rows fit those already delivered.
     """
     order = model.value.order
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
         for serial, chunk in enumerate(text_chunks(batches, BLOCK_BYTES)):
             block = _Block(chunk["text"], order)
-            columns, edges, places = block.parcels(model.value)
-            header = np.concatenate([[len(chunk)], chunk["doc_id"].to_numpy(), block.sizes], dtype="<i8")
-            layout, n_rows = header.tobytes() + places.tobytes(), len(edges) - 1
-            digest, layouts = xxhash.xxh32_intdigest(layout), [None] * n_rows
-            layouts[digest % n_rows] = layout
-            names = pa.repeat(f"{task}-{serial}-{digest}", n_rows)
-            yield pa.record_batch(columns | {"block": names, "layout": pa.array(layouts)})
-
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        ask, f"{_parcel_schema(order)}, block string, layout binary"
-    )
+            starts, which = block.distinct_windows()
+            notes = [chunk["doc_id"].to_numpy(), block.sizes, which.astype(np.uint32)]
+            if "trained_on" in chunk.column_names:
+                notes += [chunk["trained_on"].to_numpy(zero_copy_only=False), block.shared_words(starts)]
+            yield parcels.question_parcels(*block.routed(starts, model.value), notes, span, serial)
 
+    return texts.sortWithinPartitions(*texts.columns).mapInArrow(ask, parcels.parcel_schema(order, "layout"))
 
-def _answer(questions: DataFrame, model: Broadcast, n_readers: int) -> DataFrame:
-    """Each shard's questions are shared among ``n_readers`` tasks, so a small model can score a huge corpus."""
-    n_shards = model.value.n_shards
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
-        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["word0"], BLOCK_BYTES)):
-            if shard is None:
-                levels = shared_files.map_table(model.value.shard_file(batch["shard"][0].as_py()))
-                shard = Shard(levels, model.value.crown, model.value.discount)
-            counts, codes = shard.look_up(_windows(batch, model.value.order))
-            edges = offsets(pc.binary_length(batch["word0"]).to_numpy()) // id_type(0).itemsize
-            answers = batch.select(["block", "shard", "layout"]).append_column("counts", to_binary(counts, edges))
-            yield answers.append_column("codes", to_binary(codes, edges))
-
-    task = F.expr(f"shard + {n_shards} * pmod(hash(block), {n_readers})")
-    return questions.repartitionById(n_shards * n_readers, task).mapInArrow(
-        answer, "block string, shard int, layout binary, counts binary, codes binary"
-    )
+def _answer(questions: DataFrame, model: Broadcast, n_bytes: int, wanted: np.dtype) -> DataFrame:
+    """A task maps one file and visits its shards in turn. Tasks may share a file, so any model can score any corpus."""
+    order, n_files = model.value.order, model.value.n_files
 
-
-def _add_up(answers: DataFrame, model: Broadcast) -> DataFrame:
-    order, mass = model.value.order, model.value.n_tokens + model.value.n_distinct + 1
-
-    def add_up(block: pa.Table) -> pa.Table:
-        block = block.sort_by("shard")
-        layout, counts = block["layout"].drop_null()[0].as_py(), from_binary(block["counts"], np.int64)
-        n_texts = int.from_bytes(layout[:8], "little")
-        doc_ids, sizes = np.frombuffer(layout, "<i8", 2 * n_texts, offset=8).reshape(2, -1)
-        places = np.frombuffer(layout, "<u4", offset=8 + 16 * n_texts)
-        if len(counts) != places.max() + 1:
-            raise RuntimeError("The input changed while it was being scored.")
-        counts, codes = counts[places], from_binary(block["codes"], np.uint8).reshape(-1, order - 1, 2)[places]
-
-        begins = offsets(sizes)[:-1]
-        history = np.arange(len(places)) - np.repeat(begins, sizes)
-        base = (counts + 1) / mass
-        smoothed = base.copy()
-        for length in range(1, order):
-            at = np.flatnonzero(history >= length)
-            backoff, discounted = PROBABILITIES[codes[at - length, length - 1]].T
-            smoothed[at] = discounted + backoff * smoothed[at]
-        base[begins], smoothed[begins], counts[begins] = 1, 1, 0
-        return pa.table(
-            {
-                "doc_id": doc_ids,
-                "n_tokens": sizes - 1,
-                "n_known": np.add.reduceat(counts > 0, begins, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(base), begins),
-                "score": np.add.reduceat(np.log10(np.minimum(smoothed, 1)), begins),
-            }
-        )
-
-    return answers.groupBy("block").applyInArrow(add_up, SCORES)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = None
+        for number, bundles in groupby(parcels.bundles(batches), lambda bundle: bundle["address"][0].as_py()):
+            if file is None:
+                file = shared_files.map_table(model.value.shard_file(number))
+            shard = Shard(file.slice(number // n_files * order, order), model.value.crown, model.value.discount)
+            for bundle in bundles:
+                yield parcels.replies(bundle, shard.look_up(parcels.windows_of(bundle), wanted))
+
+    return parcels.deliver(questions, n_files, n_bytes).mapInArrow(answer, parcels.REPLIES)
+
+
+def _add_up(replies: DataFrame, model: Broadcast, wanted: np.dtype) -> DataFrame:
+    mass, discount = model.value.n_tokens + model.value.n_distinct + 1, model.value.discount
+    is_exact = "successors" in wanted.names
+
+    def add_up(received: pa.Table) -> pa.Table:
+        answers, (doc_ids, sizes, which, *own_notes) = parcels.open_replies(received)
+        answers = answers.view(wanted).ravel()
+        counts, codes = answers["counts"][which, 0].astype(np.int64), answers["codes"].take(which, axis=0)
+        begins, unigrams = offsets(sizes)[:-1], (counts + 1) / mass
+        counts[begins] = 0
+        scores = {
+            "doc_id": doc_ids,
+            "n_tokens": sizes - 1,
+            "n_known": np.add.reduceat(counts > 0, begins, dtype=np.int64),
+            "base_score": log_probabilities(unigrams, codes[:, :0], sizes),
+            "score": log_probabilities(unigrams, codes, sizes),
+        }
+        if is_exact:
+            trained_on, shared_words = own_notes
+            distinct = answers["counts"], answers["successors"], shared_words
+            unigrams, codes = without_own_text(*distinct, which, sizes, mass, discount)
+            scores["unseen_score"] = np.where(trained_on, log_probabilities(unigrams, codes, sizes), scores["score"])
+        return pa.table(scores)
+
+    return replies.groupBy("sender").applyInArrow(add_up, f"{SCORES}, unseen_score double" if is_exact else SCORES)

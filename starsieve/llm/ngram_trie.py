@@ -2,9 +2,9 @@
 
 Level k lists the distinct runs of k words, sorted by their first k - 1 words and then by the last.
 ``pointers`` gives the range of each context's successors. ``ids`` holds each successor's id plus the
-last value of the range before, which makes the whole level one non-decreasing sequence. The first
-level has exact counts. The others have a discounted probability, and contexts a back-off weight, in
-one byte each.
+last value of the range before, which makes the whole level one non-decreasing sequence. ``counts``
+holds running totals of the exact counts. Below the first level an n-gram has a discounted probability, and
+above the last a back-off weight, in one byte each.
 
 Words are known by their hashes: 63 bits on the first level, and 32 among the successors of one context
 in one shard. So the chance of mistaking a successor is bounded by the shard's size, not the corpus's.
@@ -41,6 +41,16 @@ def word_ids(fingerprints: np.ndarray, depth: int) -> np.ndarray:
     return (fingerprints >> np.uint64(32 if depth else 1)).astype(id_type(depth))
 
 
+def answer_type(order: int, count_type: np.dtype, exact: bool) -> np.dtype:
+    """What is looked up for a window: the count of its first word, and a pair of ``codes`` for each further word.
+
+    They are the back-off weight of the words before it, and its discounted probability after them. An ``exact``
+    answer has the ``counts`` of all prefixes, and for all but the longest the number of their distinct ``successors``.
+    """
+    successors = [("successors", count_type, (order - 1,))] if exact else []
+    return np.dtype([("counts", count_type, (order if exact else 1,)), *successors, ("codes", "u1", (order - 1, 2))])
+
+
 class Crown(NamedTuple):
     """The top of the trie: the root and the few contexts so common that their successors are spread over all shards."""
 
@@ -82,13 +92,13 @@ def build_shard(
         row = {
             "pointers": elias_fano.encode(pointers),
             "ids": elias_fano.encode(bases[level.parents] + level.ids),
+            "counts": elias_fano.encode(offsets(node_counts)),
+            "values": b"",
             "backoffs": b"",
         }
         if rows:
             row["values"] = quantise((node_counts - discount) / context_counts[level.parents]).tobytes()
             rows[-1]["backoffs"] = quantise(discount * n_successors / context_counts).tobytes()
-        else:
-            row["values"] = elias_fano.encode(offsets(node_counts))
         rows.append(row)
 
         above = contexts_in_crown[level.parents]
@@ -103,34 +113,37 @@ class Shard:
     def __init__(self, levels: pa.Table, crown: Crown, discount: float):
         self.pointers = [EliasFano(cell.as_buffer()) for cell in levels["pointers"]]
         self.ids = [EliasFano(cell.as_buffer()) for cell in levels["ids"]]
-        self.running_counts = EliasFano(levels["values"][0].as_buffer())
+        self.running_counts = [EliasFano(cell.as_buffer()) for cell in levels["counts"]]
         self.probabilities = [np.frombuffer(cell.as_buffer(), np.uint8) for cell in levels["values"]]
         self.backoffs = [np.frombuffer(cell.as_buffer(), np.uint8) for cell in levels["backoffs"]]
         self.crown, seen = crown, np.maximum(crown.counts, 1)
         self.crown_probabilities = quantise((crown.counts - discount) / seen[crown.parents])
         self.crown_backoffs = quantise(discount * crown.successors / seen)
 
-    def look_up(self, windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each window's first word, and a pair of codes for each further word.
-
-        They are the back-off weight of the words before it, and its discounted probability after them.
-        """
-        codes = np.empty((len(windows[0]), len(windows) - 1, 2), np.uint8)
-        nodes = np.zeros(1, np.int64)
+    def look_up(self, windows: list[np.ndarray], wanted: np.dtype) -> np.ndarray:
+        """An answer for each window. ``wanted`` comes from :func:`answer_type`."""
+        answers = np.empty(len(windows[0]), wanted)
+        codes, nodes, above = answers["codes"], np.zeros(1, np.int64), None
         for depth, level in enumerate(_levels(windows, self.crown)):
-            nodes = self._children(depth, nodes, level)
+            nodes, n_successors = self._children(depth, nodes, level)
+            if depth < wanted["counts"].shape[0]:
+                own = self.running_counts[depth][nodes + 1] - self.running_counts[depth][np.maximum(nodes, 0)]
+                answers["counts"][:, depth] = _by_window(level, own, self.crown.counts)
             if depth:
                 found = _values(level, nodes, self.probabilities[depth], self.crown_probabilities, IMPOSSIBLE)
                 codes[:, depth - 1, 1] = found
-            else:
-                own = self.running_counts[nodes + 1] - self.running_counts[np.maximum(nodes, 0)]
-                counts = np.where(level.in_crown >= 0, self.crown.counts[level.in_crown], own)[level.of_window]
+                if "successors" in wanted.names:
+                    answers["successors"][:, depth - 1] = _by_window(above, n_successors, self.crown.successors)
             if depth < len(windows) - 1:
                 codes[:, depth, 0] = _values(level, nodes, self.backoffs[depth], self.crown_backoffs, CERTAIN)
-        return counts, codes
+            above = level
+        return answers
+
+    def _children(self, depth: int, contexts: np.ndarray, level: _Level) -> tuple[np.ndarray, np.ndarray]:
+        """The node of each prefix of ``level``, or -1, and the number of successors of each of the ``contexts``.
 
-    def _children(self, depth: int, contexts: np.ndarray, level: _Level) -> np.ndarray:
-        """The node of each prefix of ``level``, or -1, from the nodes of the prefixes that are one word shorter."""
+        Those are the nodes of the prefixes that are one word shorter.
+        """
         pointers, ids = self.pointers[depth], self.ids[depth]
         known = np.flatnonzero(contexts >= 0)
         starts, ends, bases = np.zeros((3, len(contexts)), np.int64)
@@ -142,13 +155,18 @@ class Shard:
         places, equal = ids.successor(bases[parents] + level.ids[asked], starts[parents], ends[parents])
         nodes = np.full(len(level.ids), -1)
         nodes[asked[equal]] = places[equal]
-        return nodes
+        return nodes, ends - starts
 
 
 def _values(level: _Level, nodes: np.ndarray, stored: np.ndarray, of_crown: np.ndarray, absent: int) -> np.ndarray:
     values = np.full(len(nodes), absent, np.uint8)
     values[nodes >= 0] = stored[nodes[nodes >= 0]]
-    return np.where(level.in_crown >= 0, of_crown[level.in_crown], values)[level.of_window]
+    return _by_window(level, values, of_crown)
+
+
+def _by_window(level: _Level, own: np.ndarray, of_crown: np.ndarray) -> np.ndarray:
+    """The value of each window's prefix: the crown's if it lies there, and else the shard's own."""
+    return np.where(level.in_crown >= 0, of_crown[level.in_crown], own)[level.of_window]
 
 
 def _levels(windows: list[np.ndarray], crown: Crown) -> Iterator[_Level]:

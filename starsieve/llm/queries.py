@@ -106,12 +106,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Trains a trigram model on six sevenths of the documents, saves it in ``output``, and scores all of them."""
+    """Trains a trigram model on six sevenths of the documents, saves it in ``output``, and scores all of them.
+
+    Rank documents by ``unseen_score``, in which none is helped by having been trained on.
+    """
     docs, held_out = read_corpus_table(spark, folder, "documents"), _held_out(7)
     model = train_language_model(docs.where(~held_out), output or scratch_folder(spark, "language-model"))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return score_texts(docs, model, trained_on=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "unseen_score"
     )
 
 

@@ -8,8 +8,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,9 +34,13 @@ def open_ranges(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def write_table(uri: str, table: pa.Table) -> None:
-    with create(uri) as stream, pa.ipc.new_file(stream, table.schema) as writer:
-        writer.write_table(table)
+def write_table(uri: str, parts: Iterable[pa.Table]) -> None:
+    """Writes one or more parts as one table, each as it comes."""
+    parts = iter(parts)
+    first = next(parts)
+    with create(uri) as stream, pa.ipc.new_file(stream, first.schema) as writer:
+        for part in chain([first], parts):
+            writer.write_table(part)
 
 
 def map_table(uri: str) -> pa.Table:

@@ -1,9 +1,10 @@
 """Reading the corpus tables, and the few Spark-side steps that the operators share."""
 
 import pickle
+from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.sources.tables import table_path
@@ -14,11 +15,14 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def identified_texts(rows: DataFrame, id_column: str, text_column: str, name: str = "doc_id") -> DataFrame:
-    """The rows that have an id, as the columns ``name`` and ``text``. A null text becomes empty."""
+def identified_texts(
+    rows: DataFrame, id_column: str, text_column: str, name: str = "doc_id", extras: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows that have an id, as the columns ``name`` and ``text`` and any ``extras``. A null text becomes empty."""
     return rows.select(
         F.col(id_column).cast("long").alias(name),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
+        *extras,
     ).where(F.col(name).isNotNull())
 
 

@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starsieve.llm import language_model
 from starsieve.llm.elias_fano import EliasFano, encode
-from starsieve.llm.language_model import LOOKUP_BYTES, load_language_model, score_texts, train_language_model
+from starsieve.llm.language_model import load_language_model, score_texts, train_language_model
 from starsieve.llm.ngram_trie import PROBABILITIES, quantise
+from starsieve.llm.parcels import FAN_OUT, LOOKUP_BYTES, SHARD_TASKS
 from starsieve.llm.queries import document_likelihoods
 from starsieve.workspace import setting
 from tests.llm.odd_rows import documents, with_clashes, words_of
@@ -91,6 +94,10 @@ def test_the_query_scores_every_document_as_the_plain_model_does(spark, corpus,
         assert (row.held_out, row.train_tokens) == (held_out[row.doc_id], plain.n_tokens)
         found = (row.n_tokens, row.n_known, row.base_score, row.score)
         assert found == pytest.approx(plain.scores(texts[row.doc_id]), rel=1e-9)
+        assert row.unseen_score == row.score or not row.held_out
+    for row in sorted(row for row in rows if not row.held_out)[:3]:
+        others = PlainModel(text for key, text in texts.items() if not held_out[key] and key != row.doc_id)
+        assert row.unseen_score == pytest.approx(others.scores(texts[row.doc_id])[-1], rel=1e-9)
 
 
 @pytest.mark.parametrize("order", [2, 4])
@@ -111,6 +118,52 @@ def test_shards_and_a_crown_change_no_score(spark, tmp_path, order):
     assert score > base > scrambled_score
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_the_unseen_score_is_that_of_a_model_trained_without_the_row(spark, tmp_path, order):
+    training = [*chained_texts(40, 0), None, "", "twice", "twice", "only here only here only", "a a a a a a"]
+    model = train_language_model(documents(spark, enumerate(training)), str(tmp_path), order, shard_bytes=1500)
+    assert model.n_shards > 4 and len(model.crown.keys) > 2
+    docs = with_clashes(documents(spark, [*enumerate(training), (-1, "twice"), (-2, "of the")]), "trained_on sender")
+    scored = score_texts(docs, model, waves=1, trained_on=F.nullif("doc_id", F.lit(-2)) >= 0).collect()
+    assert len(scored) == len(training) + 2
+    for row in scored:
+        if row.doc_id < 0:
+            assert row.unseen_score == row.score
+        else:
+            others = PlainModel(training[: row.doc_id] + training[row.doc_id + 1 :], order)
+            assert row.unseen_score == pytest.approx(others.scores(training[row.doc_id])[-1], rel=1e-9)
+
+
+def test_the_only_training_text_is_scored_as_by_an_empty_model(spark, tmp_path):
+    docs = documents(spark, [(1, "a b a")])
+    (row,) = score_texts(docs, train_language_model(docs, str(tmp_path)), 1, trained_on=F.lit(True)).collect()
+    assert row.score < row.unseen_score == 0
+
+
+def test_thousands_of_shards_take_few_tasks_files_and_parcels(spark, tmp_path, monkeypatch):
+    shuffles, frame_type = [], type(spark.range(0))
+    shuffle = frame_type.repartitionById
+    monkeypatch.setattr(frame_type, "repartitionById", lambda *given: shuffles.append(given) or shuffle(*given))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 16_000)
+
+    def parcels_sent(n_texts: int) -> tuple[int, int]:
+        texts, folder = chained_texts(n_texts, 0), tmp_path / str(n_texts)
+        texts = [f"{text} {' '.join(f'own{key}-{place}' for place in range(30))}" for key, text in enumerate(texts)]
+        docs, plain = documents(spark, enumerate(texts)), PlainModel(texts)
+        shuffles.clear()
+        model = train_language_model(docs, str(folder), shard_bytes=200)
+        found = sorted(score_texts(docs, model, waves=1, trained_on=F.lit(True)).collect())
+        assert [row[1:5] for row in found] == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+        assert found[0].unseen_score == pytest.approx(PlainModel(texts[1:]).scores(texts[0])[-1], rel=1e-9)
+        assert len(list((folder / "shards").iterdir())) == 6
+        assert max(n_tasks for _, n_tasks, _ in shuffles) == 6
+        return model.n_shards, shuffles[-1][0].count()
+
+    with setting(spark, FAN_OUT.key, "16"), setting(spark, SHARD_TASKS.key, "6"), setting(spark, LOOKUP_BYTES.key, "9"):
+        (_, small), (n_shards, large) = parcels_sent(250), parcels_sent(1000)
+    assert n_shards > 2000 and large < 5 * small and large < 2 * n_shards
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_language_model(documents(spark), str(tmp_path))
     scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), model, 1)
