@@ -1,7 +1,7 @@
 """Helpers for the kernels that run on Arrow batches inside tasks."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import xxhash
 ROW_BYTES = 512
 
 _WORD_END = re.compile(r"(?<=\S)[ \t-\r]")
+_BLANK = re.compile(rb"[ \t-\r]")
 
 
 class Words(NamedTuple):
@@ -62,6 +63,40 @@ def word_stretches(text: str, size: int) -> Iterator[str]:
         start = end
 
 
+def in_stretches_if_long(
+    texts: pa.Array,
+    max_bytes: int,
+    of_texts: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    of_stretches: Callable[[Iterator[pa.Array]], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """What ``of_texts`` gives: the values of null-free texts, one text after another, and the edges between them.
+
+    A text beyond ``max_bytes`` goes to ``of_stretches`` instead, cut at white space into columns of one row each.
+    """
+    is_long = pc.binary_length(texts).to_numpy() > max_bytes
+    if not is_long.any():
+        return of_texts(texts)
+    values, sizes = [], []
+    for rows in runs(np.cumsum(is_long) * 2 + is_long):
+        if is_long[rows.start]:
+            found = of_stretches(_byte_stretches(texts[rows.start].as_buffer(), max_bytes))
+            edges = [0, len(found)]
+        else:
+            found, edges = of_texts(texts[rows])
+        values.append(found)
+        sizes.append(np.diff(edges))
+    return np.concatenate(values), offsets(np.concatenate(sizes))
+
+
+def _byte_stretches(text: pa.Buffer, size: int) -> Iterator[pa.Array]:
+    start = 0
+    while start < len(text):
+        cut = _BLANK.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield pa.array([text[start:end].to_pybytes()], pa.binary()).view(pa.string())
+        start = end
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of equal numbers in the column ``key``. This suits very many small groups."""
     pending, last = [], None

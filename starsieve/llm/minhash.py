@@ -1,5 +1,6 @@
 """Shingle sets, their MinHash signatures, and the two comparisons that run on a tile of documents."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import sqrt
 
@@ -7,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsieve.llm.batches import chain_hash, offsets, places_within, split_words
+from starsieve.llm.batches import chain_hash, in_stretches_if_long, offsets, places_within, split_words
 
 # Signatures may agree on this many standard deviations fewer values than a pair at the threshold is expected to.
 SIGNATURE_SLACK = 5
 
+# A longer text is shingled a stretch of this size at a time.
+STRETCH_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -35,6 +39,28 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, one text after another, and the edges between."""
+        return in_stretches_if_long(texts, STRETCH_BYTES, self._sets_of_texts, self._set_of_stretches)
+
+    def _set_of_stretches(self, stretches: Iterator[pa.Array]) -> np.ndarray:
+        """One text's set. The last words of each stretch are carried over into the next."""
+        found, prints = [], np.empty(0, np.uint64)
+        for stretch in stretches:
+            words = split_words(pc.ascii_lower(stretch))
+            prints = np.append(prints, words.fingerprints()[words.codes])
+            if len(prints) >= self.shingle_words:
+                found.append(_sorted_set(self._shingles(prints)))
+                prints = prints[len(prints) - self.shingle_words + 1 :]
+        if found:
+            return _sorted_set(np.concatenate(found))
+        return self._shingles(np.pad(prints, (0, self.shingle_words - len(prints)))) if len(prints) else prints
+
+    def _shingles(self, prints: np.ndarray) -> np.ndarray:
+        shingles = np.zeros(len(prints) - self.shingle_words + 1, np.uint64)
+        for place in range(self.shingle_words):
+            shingles = chain_hash(shingles, prints[place : place + len(shingles)])
+        return shingles
+
+    def _sets_of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
         prints, word_edges = words.fingerprints()[words.codes], offsets(words.counts)
         sizes = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
@@ -105,6 +131,12 @@ class MinHash:
         return merged
 
 
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    """Sorts one or more values in place, and returns the distinct ones."""
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def _outside_largest(components: np.ndarray) -> np.ndarray:
     """Every pair of rows from two components has one of these rows in it."""
     labels, sizes = np.unique(components, return_counts=True)

@@ -50,8 +50,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is ``kept``.
     Texts of any length are compared whole. A null text, or one without words, has no shingles and no
-    links. Repeated rows get the same result each, and an empty table gives no rows. A task holds at least one
-    whole text with a few numbers for each word, so its memory grows with the longest text.
+    links. Repeated rows get the same result each, and an empty table gives no rows. A long text is shingled
+    a megabyte at a time, so only the text itself and its set are held whole.
     """
     texts = identified_texts(docs, id_column, text_column)
     with temporary_tables(docs.sparkSession) as keep:

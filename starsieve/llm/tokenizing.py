@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starsieve.llm.batches import offsets, places_within, split_words, text_chunks, to_binary
+from starsieve.llm.batches import in_stretches_if_long, offsets, places_within, split_words, text_chunks, to_binary
 from starsieve.llm.tables import broadcast_model, identified_texts
 
 TOKEN = np.dtype("<u4")
@@ -42,11 +42,11 @@ def tokenize_pieces(
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is the
-    end id alone, a long one is many pieces, and repeated rows are each tokenized. A task
-    holds the words and ids of at least one whole text, so its memory grows with the longest.
+    end id alone, a long one is many pieces, and repeated rows are each tokenized.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then tokenized once and remembered, which gives the same ids several times faster.
+    word is then tokenized once and remembered, which gives the same ids several times faster. A long text
+    is then also tokenized in stretches, so only the text itself and its ids are held whole.
     """
     encoder = broadcast_model(docs.sparkSession, _Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
@@ -97,6 +97,12 @@ class _Encoder:
         return np.concatenate(ids), offsets(sizes)
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def of_stretches(stretches: Iterator[pa.Array]) -> np.ndarray:
+            return np.concatenate([self._encode_words(stretch)[0] for stretch in stretches])
+
+        return in_stretches_if_long(texts, CHUNK_BYTES, self._encode_words, of_stretches)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         _, word_edges, data = self._recall_or_spell(words.vocabulary.cast(pa.string())).take(words.codes).buffers()
         edges = np.frombuffer(word_edges, np.int64)[offsets(words.counts)] // TOKEN.itemsize
