@@ -25,7 +25,7 @@ from starsieve.llm.tables import shuffle_partitions
 from starsieve.operators.arrays import lists_to_matrix
 from starsieve.operators.skew import Summary
 from starsieve.settings import Limit
-from starsieve.workspace import store
+from starsieve.workspace import scratch_folder, store, temporary_scratch
 
 CELL_ENTRIES = 16
 MOST_CENTROIDS = 1024
@@ -76,9 +76,15 @@ def nearest_neighbors(
     A candidate with the query's own id is skipped, ties go to the smaller id, and where there are fewer
     than ``k`` candidates all are returned. Vectors that are null, empty or zero, or hold a null or
     non-finite value, take no part. Vectors are compared only with those of their own length. Repeated
-    rows count once, and an empty table gives no rows.
+    rows count once, and an empty table gives no rows. Only the result stays in the shared folder.
     """
-    queries, candidates = (store(usable_vectors(rows, id_column, vector_column)) for rows in (queries, candidates))
+    output = scratch_folder(queries.sparkSession, "neighbors")
+    with temporary_scratch(queries.sparkSession):
+        queries, candidates = (store(usable_vectors(rows, id_column, vector_column)) for rows in (queries, candidates))
+        return store(_search_each_width(queries, candidates, k, recall), output)
+
+
+def _search_each_width(queries: DataFrame, candidates: DataFrame, k: int, recall: float) -> DataFrame:
     width = F.size("vector")
     results = [queries.sparkSession.createDataFrame([], NEIGHBORS)]
     for (own_width,) in queries.select(width).distinct().intersect(candidates.select(width).distinct()).collect():

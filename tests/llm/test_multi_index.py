@@ -1,6 +1,8 @@
 """Nearest neighbours against exhaustive search in NumPy."""
 
+import os
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from starsieve.llm.multi_index import (
     traverse_cells,
 )
 from starsieve.llm.queries import embedding_neighbors
-from starsieve.workspace import setting
+from starsieve.workspace import setting, shared_folder
 from tests.llm.odd_rows import table, with_clashes
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -65,7 +67,10 @@ def test_clustered_vectors_need_few_cells_also_for_unmeasured_queries_and_a_crow
 def test_few_candidates_other_lengths_extreme_sizes_and_repeated_rows(spark):
     rows = [(1, [1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (3, [-3.0, 4.0]), (None, [1.0, 0.0])]
     vectors = with_clashes(table(spark, VECTORS, [*rows, (4, [2.0]), (5, [-1.0])]), "vector score rank cell")
+    folder = urlparse(shared_folder(spark)).path
+    before = set(os.listdir(folder))
     found = nearest_neighbors(vectors.where("vec_id IN (1, 4)"), vectors)
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["neighbors"]
     assert sorted(found.collect()) == [(1, 1, 2, 0), (1, 2, 3, pytest.approx(-0.6)), (4, 1, 5, -1)]
 
 
