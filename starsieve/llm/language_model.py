@@ -138,7 +138,8 @@ def score_texts(
 
     def score(wave: int) -> DataFrame:
         questions = _ask(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), shared, hops[0])
-        return store(_add_up(parcels.relay_questions(questions, model.n_shards, hops, n_bytes, answer), shared, wanted))
+        replies = parcels.relay_questions(questions, model.n_shards, hops, n_bytes, answer, wanted)
+        return store(_add_up(replies, shared, wanted))
 
     return reduce(DataFrame.union, map(score, range(waves)))
 
@@ -316,8 +317,7 @@ def _add_up(replies: DataFrame, model: Broadcast, wanted: np.dtype) -> DataFrame
     is_exact = "successors" in wanted.names
 
     def add_up(received: pa.Table) -> pa.Table:
-        answers, (doc_ids, sizes, which, *own_notes) = parcels.open_replies(received)
-        answers = answers.view(wanted).ravel()
+        answers, (doc_ids, sizes, which, *own_notes) = parcels.open_replies(received, wanted)
         counts, codes = answers["counts"][which, 0].astype(np.int64), answers["codes"].take(which, axis=0)
         begins, unigrams = offsets(sizes)[:-1], (counts + 1) / mass
         counts[begins] = 0

@@ -87,19 +87,22 @@ def replies(questions: pa.RecordBatch, answers: np.ndarray) -> pa.RecordBatch:
     return _replies(questions.select(_RETURN_SLIPS.names), _window_edges(questions), answers)
 
 
-def open_replies(received: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """From all replies to one sender: the bytes of an answer for each of its windows, in order, and its notes."""
+def open_replies(received: pa.Table, answer_type: np.dtype) -> tuple[np.ndarray, list[np.ndarray]]:
+    """From all replies to one sender: an answer for each of its windows, in order, and its notes."""
     layout, arrays = received["layout"].drop_null()[0].as_py(), []
     with io.BytesIO(layout) as packed:
         while packed.tell() < len(layout):
             arrays.append(np.load(packed))
     addresses, *notes = arrays
-    if len(received) != np.count_nonzero(np.bincount(addresses)):
+    _, sizes = np.unique(addresses, return_counts=True)
+    if len(received) != len(sizes):
         raise RuntimeError("The input changed while it was being scored.")
-    places = np.empty(len(addresses), np.int64)
+    cells, width = received.select(["address", "answers"]).sort_by("address")["answers"], answer_type.itemsize
+    answers, places = np.empty((len(addresses), width), np.uint8), np.empty(len(addresses), np.int64)
+    for cell, own in zip(cells, np.split(answers, np.cumsum(sizes))):
+        own[:] = np.frombuffer(pa.decompress(cell.as_buffer(), own.size, "zstd"), np.uint8).reshape(width, -1).T
     places[np.argsort(addresses, kind="stable")] = np.arange(len(addresses))
-    answers = from_binary(received.select(["address", "answers"]).sort_by("address")["answers"], np.uint8)
-    return answers.reshape(len(addresses), -1).take(places, axis=0), notes
+    return answers.take(places, axis=0).view(answer_type).ravel(), notes
 
 
 def relay_counts(parcels: DataFrame, n_shards: int, hops: list[int], n_bytes: int, count_type: np.dtype) -> DataFrame:
@@ -117,7 +120,12 @@ def relay_counts(parcels: DataFrame, n_shards: int, hops: list[int], n_bytes: in
 
 
 def relay_questions(
-    questions: DataFrame, n_shards: int, hops: list[int], n_bytes: int, answer: Callable[[DataFrame], DataFrame]
+    questions: DataFrame,
+    n_shards: int,
+    hops: list[int],
+    n_bytes: int,
+    answer: Callable[[DataFrame], DataFrame],
+    answer_type: np.dtype,
 ) -> DataFrame:
     """The replies to the questions of ``n_bytes`` of text. ``answer`` replies to parcels for single shards."""
     span, *further = hops
@@ -131,12 +139,13 @@ def relay_questions(
             yield question_parcels(windows, shards, (slips, _window_edges(bundle), which), further[0], serial)
 
     def back(received: pa.Table) -> pa.Table:
-        answers, (slips, edges, which) = open_replies(received)
+        answers, (slips, edges, which) = open_replies(received, answer_type)
         senders = pa.ipc.read_record_batch(pa.py_buffer(slips), _RETURN_SLIPS)
-        return pa.Table.from_batches([_replies(senders, edges, answers.take(which, axis=0))])
+        return pa.Table.from_batches([_replies(senders, edges, answers.take(which))])
 
     onward = deliver(questions, -(-n_shards // span), n_bytes).mapInArrow(forward, questions.schema)
-    return relay_questions(onward, n_shards, further, n_bytes, answer).groupBy("sender").applyInArrow(back, REPLIES)
+    answered = relay_questions(onward, n_shards, further, n_bytes, answer, answer_type)
+    return answered.groupBy("sender").applyInArrow(back, REPLIES)
 
 
 def deliver(parcels: DataFrame, n_groups: int, n_bytes: int = 0) -> DataFrame:
@@ -207,4 +216,7 @@ def _window_edges(parcels: pa.RecordBatch) -> np.ndarray:
 
 
 def _replies(slips: pa.RecordBatch, edges: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
-    return slips.append_column("answers", to_binary(answers.view(np.uint8).reshape(len(answers), -1), edges))
+    """A reply holds the first bytes of all its answers, then the second, and so on. Small counts compress well so."""
+    by_parcel = np.split(answers.view(np.uint8).reshape(len(answers), -1), edges[1:-1])
+    packed = [pa.compress(own.T.copy(), "zstd", asbytes=True) for own in by_parcel]
+    return slips.append_column("answers", pa.array(packed, pa.binary()))
