@@ -11,6 +11,7 @@ hold. The number of links then stays the same, and a source of m rows costs abou
 
 from collections.abc import Callable, Mapping
 from copy import copy
+from functools import cached_property
 from math import isqrt
 
 import numpy as np
@@ -34,8 +35,8 @@ _BLOCK, _TILE = ("_block_low_", "_block_high_"), ("_tile_low_", "_tile_high_")
 
 _LINK = ["_cell", "_block", "_tile"]
 
-# For summaries, the fullest cell is cut into about this many blocks and tiles together.
-_PIECES_PER_CELL = 16
+# For summaries, a cell has this many blocks and as many tiles, unless they would be too large for a task.
+_PIECES_PER_SIDE = 3
 
 
 class CrowdedCells:
@@ -51,7 +52,7 @@ class CrowdedCells:
         self.probes = _cut(probes, "", bands, block_rows, "_block")
         self.points = _cut(points, "match_", bands, block_rows, "_tile")
         self.n_salts = most_rows // block_rows // max(isqrt(CELL_PAIRS.of(probes)), 1) + 1
-        self.growth = max(min(most_rows // _PIECES_PER_CELL, TASK_ROWS.of(probes) // 2) // block_rows, 1)
+        self.has_many_pieces = most_rows > 2 * _PIECES_PER_SIDE * block_rows
 
     def pairs(self) -> DataFrame:
         """Every matching pair. The fixed partition count keeps this large output spread out."""
@@ -66,10 +67,13 @@ class CrowdedCells:
 
     def partial_summaries(self, measures: Measures, bands: Mapping[str, Band]) -> DataFrame:
         """One or more rows per probe, whose measures combine to those over all its matches."""
+        return (self._grown if self.has_many_pieces else self)._summarize(measures, bands)
+
+    @cached_property
+    def _grown(self) -> "CrowdedCells":
         grown = copy(self)
-        grown.probes = self.probes.withColumn("_block", F.expr(f"_block DIV {self.growth}"))
-        grown.points = self.points.withColumn("_tile", F.expr(f"_tile DIV {self.growth}"))
-        return grown._summarize(measures, bands)
+        grown.probes, grown.points = join_pieces(self.probes, "_block"), join_pieces(self.points, "_tile")
+        return grown
 
     def _summarize(self, measures: Measures, bands: Mapping[str, Band]) -> DataFrame:
         links = self._links(measures, bands)
@@ -170,6 +174,19 @@ def _cut(rows: DataFrame, prefix: str, bands: Mapping[str, Band], size: int, nam
     )
 
 
+def join_pieces(rows: DataFrame, name: str) -> DataFrame:
+    """Joins each cell's consecutive pieces, numbered by the column ``name``, into a few of about equal size.
+
+    Their rows are counted, so the result does not depend on how many tasks cut them. A joined piece exceeds
+    half of what a task may hold by at most one old piece.
+    """
+    cell = Window.partitionBy("_cell")
+    size = F.least(F.ceil(F.sum("count").over(cell) / _PIECES_PER_SIDE), F.lit(max(TASK_ROWS.of(rows) // 2, 1)))
+    before = F.sum("count").over(cell.orderBy(name)) - F.col("count")
+    joined = rows.groupBy("_cell", name).count().select("_cell", name, F.floor(before / size).alias("_joined"))
+    return materialize(rows.join(joined, ["_cell", name]).withColumn(name, F.col("_joined")).select(*rows.columns))
+
+
 def _places(rows: pa.Table, prefix: str, bands: Mapping[str, Band]) -> np.ndarray:
     return to_matrix(rows[f"{prefix}{axis}"].combine_chunks() for axis in bands)
 
