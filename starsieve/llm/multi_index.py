@@ -152,13 +152,13 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_cells: int, shard_en
         return _rerank(visits, entries, width, k)
 
     visits = store(_route(index, queries.repartition(n_tasks, "vec_id"), k + 1, n_cells, shard_entries))
-    demand = Summary(visits.groupBy("shard").count(), "count")
+    demand = Summary(store(visits.groupBy("shard").count()), "count", stored=True)
     last_block = f"(count - 1) div {QUERY_BLOCK.of(queries)}"
     visits = demand.attach(visits, ["shard"]).withColumn("block", F.expr(f"pmod(xxhash64(query_id), {last_block} + 1)"))
     entries = demand.attach(index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))), ["shard"])
     entries = entries.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
     meeting = ("shard", "block")
-    visits, entries = (rows.repartition(n_tasks, *meeting).groupBy(*meeting) for rows in (visits, entries))
+    visits, entries = (rows.drop("count").repartition(n_tasks, *meeting).groupBy(*meeting) for rows in (visits, entries))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         visits.cogroup(entries)
