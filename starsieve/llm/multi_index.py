@@ -158,7 +158,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_cells: int, shard_en
     entries = demand.attach(index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))), ["shard"])
     entries = entries.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
     meeting = ("shard", "block")
-    visits, entries = (rows.drop("count").repartition(n_tasks, *meeting).groupBy(*meeting) for rows in (visits, entries))
+    visits, entries = (
+        rows.drop("count").repartition(n_tasks, *meeting).groupBy(*meeting) for rows in (visits, entries)
+    )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         visits.cogroup(entries)
