@@ -79,7 +79,7 @@ def in_stretches_if_long(
     values, sizes = [], []
     for rows in runs(np.cumsum(is_long) * 2 + is_long):
         if is_long[rows.start]:
-            found = of_stretches(_byte_stretches(texts[rows.start].as_buffer(), max_bytes))
+            found = of_stretches(byte_stretches(texts[rows.start].as_buffer(), max_bytes))
             edges = [0, len(found)]
         else:
             found, edges = of_texts(texts[rows])
@@ -88,7 +88,8 @@ def in_stretches_if_long(
     return np.concatenate(values), offsets(np.concatenate(sizes))
 
 
-def _byte_stretches(text: pa.Buffer, size: int) -> Iterator[pa.Array]:
+def byte_stretches(text: pa.Buffer, size: int) -> Iterator[pa.Array]:
+    """Cuts a text at the first white space after every ``size`` bytes, into columns of one row each."""
     start = 0
     while start < len(text):
         cut = _BLANK.search(text, start + size)

@@ -18,16 +18,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm import parcels, shared_files
-from starsieve.llm.batches import chain_hash, from_binary, offsets, sorted_groups, split_words, text_chunks
+from starsieve.llm.batches import chain_hash, from_binary, offsets, sorted_groups, text_chunks
 from starsieve.llm.ngram_trie import ROOT_KEY, Crown, Shard, answer_type, build_shard, word_ids
 from starsieve.llm.smoothing import log_probabilities, without_own_text
+from starsieve.llm.stretch_scores import add_up_stretches, ask_by_stretch
 from starsieve.llm.tables import broadcast_model, identified_texts
+from starsieve.llm.word_windows import WHOLE_TEXT_BYTES, blocks, draw_windows, whole_texts
 from starsieve.sources.filesystem import full_uri, touch
 from starsieve.workspace import store
 
@@ -57,6 +58,11 @@ class LanguageModel(NamedTuple):
         """A type that holds the count of any n-gram."""
         return np.dtype("<u4" if self.crown.counts[0] < 1 << 32 else "<i8")
 
+    @property
+    def unigram_mass(self) -> int:
+        """The denominator of the add-one unigrams."""
+        return self.n_tokens + self.n_distinct + 1
+
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/shards/{shard % self.n_files}.arrow"
 
@@ -74,7 +80,7 @@ def train_language_model(
     There is one shard for every ``shard_bytes`` of text. Building one takes about twenty times that
     much memory. Beyond ``SHARD_TASKS`` shards, a task builds several, one after another, into one file.
     A null text is empty and adds one end mark, repeated rows each count, and no rows give a model that
-    knows no token.
+    knows no token. A very long text is counted in stretches, with the n-grams across their cuts.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
@@ -119,8 +125,8 @@ def score_texts(
 
     ``score`` is the text's log10 probability under the model, and ``base_score`` that under its add-one
     unigrams alone. ``n_known`` counts the tokens seen in training. A null text is empty and has one
-    token, the end mark. Repeated rows each get a row, and an empty table gives none. A block holds at least
-    one whole text, so a task's memory grows with the longest.
+    token, the end mark. Repeated rows each get a row, and an empty table gives none. A text beyond
+    ``WHOLE_TEXT_BYTES`` gets the same scores in stretches, so only its bytes are ever held whole.
 
     A model finds its own training texts far likelier than others, so ``score`` cannot rank them. With a condition
     that holds for the rows it was ``trained_on``, there is also ``unseen_score``: the score under a model trained
@@ -131,87 +137,39 @@ def score_texts(
     flags = [] if trained_on is None else [F.coalesce(trained_on, F.lit(False)).alias("trained_on")]
     texts = identified_texts(docs, id_column, text_column, extras=flags)
     shared = broadcast_model(docs.sparkSession, model)
-    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0] // waves
+    whole_bytes = WHOLE_TEXT_BYTES.of(docs)
+    is_short, is_long = (f"octet_length(text) {relation} {whole_bytes}" for relation in ("<=", ">"))
+    sizes = (f"coalesce(sum(IF({kind}, octet_length(text) + 1, 0)), 0)" for kind in (is_short, is_long))
+    short_bytes, long_bytes = texts.selectExpr(*sizes).first()
     hops = parcels.spans(model.n_shards, parcels.FAN_OUT.of(docs))
     wanted = answer_type(model.order, model.count_type, exact=bool(flags))
-    answer = partial(_answer, model=shared, n_bytes=n_bytes, wanted=wanted)
-
-    def score(wave: int) -> DataFrame:
-        questions = _ask(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), shared, hops[0])
-        replies = parcels.relay_questions(questions, model.n_shards, hops, n_bytes, answer, wanted)
-        return store(_add_up(replies, shared, wanted))
-
-    return reduce(DataFrame.union, map(score, range(waves)))
-
-
-class _Block:
-    """Several texts as one run of tokens. A window starts at each begin mark, word and end mark."""
-
-    def __init__(self, texts: pa.Array, order: int):
-        words = split_words(pc.ascii_lower(texts))
-        begin, end, filler = len(words.vocabulary) + np.arange(3)
-        marks = [xxhash.xxh3_64_intdigest(name) for name in (b" begin", b" end", b" filler")]
-        self.order, self.fingerprints = order, np.append(words.fingerprints(), np.array(marks, np.uint64))
-        self.sizes = words.counts + 2
-        between = [end, *[filler] * (order - 1), begin]
-        cuts = np.repeat(offsets(words.counts)[1:], len(between))
-        self.tokens = np.append(begin, np.insert(words.codes, cuts, np.tile(between, len(texts))))[:-1]
-        self.starts = np.flatnonzero(self.tokens != filler)
-
-    def words(self, starts: np.ndarray, depth: int) -> np.ndarray:
-        """The fingerprint of the word ``depth`` places into each window."""
-        return self.fingerprints[self.tokens[starts + depth]]
-
-    def distinct_windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where one copy of each distinct window starts, in sorted order, and which of them each window is."""
-        keys, base = self.tokens[self.starts], len(self.fingerprints)
-        for depth in range(1, self.order):
-            if int(keys.max()) * base >= 1 << 62:
-                keys = np.unique(keys, return_inverse=True)[1]
-            keys = keys * base + self.tokens[self.starts + depth]
-        distinct, which = np.unique(keys, return_inverse=True)
-        starts = np.empty(len(distinct), np.int64)
-        starts[which] = self.starts
-        return starts, which
-
-    def through_crown(self, starts: np.ndarray, crown: Crown) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, the windows whose words before it are a context of the crown, and that context's place."""
-        windows, places = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-        yield windows, places
-        for depth in range(self.order - 1):
-            ids = word_ids(self.words(starts[windows], depth), depth)
-            places = crown.find(chain_hash(crown.keys[places], ids))
-            windows, places = windows[places >= 0], places[places >= 0]
-            yield windows, places
-
-    def routed(self, starts: np.ndarray, model: LanguageModel) -> tuple[list[np.ndarray], np.ndarray]:
-        """Some windows as a column of word ids for each place, and the shard of each."""
-        routes = np.empty(len(starts), np.uint64)
-        for depth, (windows, places) in enumerate(self.through_crown(starts, model.crown)):
-            routes[windows] = chain_hash(model.crown.keys[places], self.words(starts[windows], depth))
-        ids = [word_ids(self.words(starts, depth), depth) for depth in range(self.order)]
-        return ids, (routes % np.uint64(model.n_shards)).astype(parcels.SHARD)
-
-    def shared_words(self, starts: np.ndarray) -> np.ndarray:
-        """How many first words each of some distinct windows shares with the one before it."""
-        shared, agrees = np.zeros(len(starts), np.uint8), True
-        for depth in range(self.order - 1):
-            agrees = agrees & (np.diff(self.tokens[starts + depth]) == 0)
-            shared[1:] += agrees
-        return shared
+
+    def replies_to(questions: DataFrame, n_bytes: int) -> DataFrame:
+        answer = partial(_answer, model=shared, n_bytes=n_bytes, wanted=wanted)
+        return parcels.relay_questions(questions, model.n_shards, hops, n_bytes, answer, wanted)
+
+    scores = []
+    for wave in range(waves):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+        replies = replies_to(_ask(share.where(is_short), shared, hops[0]), short_bytes // waves)
+        scores.append(store(_add_up(replies, shared, wanted)))
+        if long_bytes:
+            questions = ask_by_stretch(share.where(is_long), shared, hops[0], whole_bytes)
+            replies = replies_to(questions, long_bytes // waves)
+            scores.append(add_up_stretches(replies, wanted, model.unigram_mass, model.discount))
+    return reduce(DataFrame.union, scores)
 
 
 def _choose_crown(texts: DataFrame, order: int, draws_per_byte: float) -> Crown:
+    whole_bytes = WHOLE_TEXT_BYTES.of(texts)
+
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(TaskContext.get().partitionId())
-        for chunk in text_chunks(batches, BLOCK_BYTES // 16):
-            n_bytes = pc.sum(pc.binary_length(chunk["text"])).as_py() + len(chunk)
-            if n_draws := random.poisson(n_bytes * draws_per_byte):
-                block = _Block(chunk["text"], order)
-                starts, keys = random.choice(block.starts, n_draws), np.full(n_draws, ROOT_KEY, np.uint64)
-                for depth in range(order - 1):
-                    parents, keys = keys, chain_hash(keys, word_ids(block.words(starts, depth), depth))
-                    yield pa.record_batch({"key": keys.view(np.int64), "parent": parents.view(np.int64)})
+        seed = TaskContext.get().partitionId()
+        for block, starts in draw_windows(batches, order, BLOCK_BYTES // 16, whole_bytes, draws_per_byte, seed):
+            keys = np.full(len(starts), ROOT_KEY, np.uint64)
+            for depth in range(order - 1):
+                parents, keys = keys, chain_hash(keys, word_ids(block.words(starts, depth), depth))
+                yield pa.record_batch({"key": keys.view(np.int64), "parent": parents.view(np.int64)})
 
     drawn = store(texts.mapInArrow(draw, "key long, parent long"))
     common = drawn.groupBy("key", "parent").count().where(F.col("count") >= CROWN_DRAWS).toArrow()
@@ -221,10 +179,11 @@ def _choose_crown(texts: DataFrame, order: int, draws_per_byte: float) -> Crown:
 
 
 def _count_crown(texts: DataFrame, order: int, crown: Broadcast) -> np.ndarray:
+    whole_bytes = WHOLE_TEXT_BYTES.of(texts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(crown.value.keys), np.int64)
-        for chunk in text_chunks(batches, BLOCK_BYTES // 16):
-            block = _Block(chunk["text"], order)
+        for block in blocks(batches, order, BLOCK_BYTES // 16, whole_bytes):
             for _, places in block.through_crown(block.starts, crown.value):
                 np.add.at(counts, places, 1)
         yield _tallies(counts)
@@ -235,14 +194,13 @@ def _count_crown(texts: DataFrame, order: int, crown: Broadcast) -> np.ndarray:
 def _write_shards(texts: DataFrame, n_bytes: int, model: Broadcast) -> np.ndarray:
     """Writes every shard. Returns, for each context of the crown, its successors outside the crown."""
     order, n_shards, count_type = model.value.order, model.value.n_shards, model.value.count_type
-    hops = parcels.spans(n_shards, parcels.FAN_OUT.of(texts))
+    hops, whole_bytes = parcels.spans(n_shards, parcels.FAN_OUT.of(texts)), WHOLE_TEXT_BYTES.of(texts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, BLOCK_BYTES):
-            block = _Block(chunk["text"], order)
+        for block in blocks(batches, order, BLOCK_BYTES, whole_bytes):
             starts, which = block.distinct_windows()
             counts = np.bincount(which).astype(count_type)
-            yield parcels.counted_parcels(*block.routed(starts, model.value), counts, hops[0])
+            yield parcels.counted_parcels(*block.routed(starts, model.value.crown, n_shards), counts, hops[0])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown, discount = model.value.crown, model.value.discount
@@ -282,16 +240,16 @@ def _ask(texts: DataFrame, model: Broadcast, span: int) -> DataFrame:
 
     Sorting makes a task that is run again cut the same blocks, so its rows fit those already delivered.
     """
-    order = model.value.order
+    order, n_shards = model.value.order, model.value.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, chunk in enumerate(text_chunks(batches, BLOCK_BYTES)):
-            block = _Block(chunk["text"], order)
+            block = whole_texts(chunk["text"], order)
             starts, which = block.distinct_windows()
             notes = [chunk["doc_id"].to_numpy(), block.sizes, which.astype(np.uint32)]
             if "trained_on" in chunk.column_names:
                 notes += [chunk["trained_on"].to_numpy(zero_copy_only=False), block.shared_words(starts)]
-            yield parcels.question_parcels(*block.routed(starts, model.value), notes, span, serial)
+            yield parcels.question_parcels(*block.routed(starts, model.value.crown, n_shards), notes, span, serial)
 
     return texts.sortWithinPartitions(*texts.columns).mapInArrow(ask, parcels.parcel_schema(order, "layout"))
 
@@ -313,7 +271,7 @@ def _answer(questions: DataFrame, model: Broadcast, n_bytes: int, wanted: np.dty
 
 
 def _add_up(replies: DataFrame, model: Broadcast, wanted: np.dtype) -> DataFrame:
-    mass, discount = model.value.n_tokens + model.value.n_distinct + 1, model.value.discount
+    mass, discount = model.value.unigram_mass, model.value.discount
     is_exact = "successors" in wanted.names
 
     def add_up(received: pa.Table) -> pa.Table:

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from starsieve.functions.numeric import double_sql
 from starsieve.llm import elias_fano
 from starsieve.llm.batches import chain_hash, offsets
 from starsieve.llm.elias_fano import EliasFano
@@ -33,6 +34,12 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return codes.astype(np.uint8)
 
 
+def quantised_sql(probability: str) -> str:
+    """The value that a probability's code stands for."""
+    clipped = f"least(greatest({probability}, {double_sql(float(PROBABILITIES[-2]))}), 1)"
+    return f"pow(10, -pow(rint({CODES_PER_UNIT} * sqrt(-log10({clipped}))) / {CODES_PER_UNIT}, 2))"
+
+
 def id_type(depth: int) -> np.dtype:
     return np.dtype("<u4" if depth else "<u8")
 

@@ -11,12 +11,17 @@ from starsieve.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, quantis
 
 def log_probabilities(unigrams: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each text's log10 probability: that of its single tokens, interpolated with each longer context in ``codes``."""
+    return np.add.reduceat(token_log_probabilities(unigrams, codes, sizes), offsets(sizes)[:-1])
+
+
+def token_log_probabilities(unigrams: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The log10 probability of the token that each window starts with. A text's first window gets 0."""
     smoothed, history, begins = unigrams.copy(), places_within(sizes), offsets(sizes)[:-1]
     for length in range(1, codes.shape[1] + 1):
         backoff, discounted = (PROBABILITIES.take(codes[:-length, length - 1, side]) for side in (0, 1))
         np.copyto(smoothed[length:], discounted + backoff * smoothed[length:], where=history[length:] >= length)
     smoothed[begins] = 1
-    return np.add.reduceat(np.log10(np.minimum(smoothed, 1)), begins)
+    return np.log10(np.minimum(smoothed, 1))
 
 
 def without_own_text(

@@ -16,6 +16,8 @@ from starsieve.llm.language_model import load_language_model, score_texts, train
 from starsieve.llm.ngram_trie import PROBABILITIES, quantise
 from starsieve.llm.parcels import FAN_OUT, LOOKUP_BYTES, SHARD_TASKS
 from starsieve.llm.queries import document_likelihoods
+from starsieve.llm.word_windows import WHOLE_TEXT_BYTES
+from starsieve.settings import BROADCAST_BYTES
 from starsieve.workspace import setting
 from tests.llm.odd_rows import documents, with_clashes, words_of
 
@@ -134,6 +136,29 @@ def test_the_unseen_score_is_that_of_a_model_trained_without_the_row(spark, tmp_
             assert row.unseen_score == pytest.approx(others.scores(training[row.doc_id])[-1], rel=1e-9)
 
 
+@pytest.mark.parametrize(("order", "whole_bytes", "broadcast_bytes"), [(3, 60, 0), (4, 3, 1 << 20)])
+def test_stretches_change_no_score(spark, tmp_path, order, whole_bytes, broadcast_bytes):
+    lone = "Only here " * 30
+    training = [*chained_texts(12, 0), None, "", " " * 90, f"x{' ' * 90}y", "a " * 80, lone, *chained_texts(1, 0)]
+    fresh = [(-1, lone + "and unheard of"), (-1, lone + "and unheard of"), (-2, "of the")]
+    plain, expected = PlainModel(training, order), []
+    for key, text in [*enumerate(training), *fresh]:
+        others = plain if key < 0 else PlainModel(training[:key] + training[key + 1 :], order)
+        expected.append((key, *plain.scores(text), others.scores(text)[-1]))
+
+    docs = with_clashes(documents(spark, [*enumerate(training), *fresh]), "text_no n trained_on").coalesce(2)
+    with (
+        setting(spark, WHOLE_TEXT_BYTES.key, str(whole_bytes)),
+        setting(spark, BROADCAST_BYTES.key, str(broadcast_bytes)),
+    ):
+        model = train_language_model(docs.where("doc_id >= 0"), str(tmp_path), order, shard_bytes=1000)
+        found = sorted(score_texts(docs, model, waves=1, trained_on=F.col("doc_id") >= 0).collect())
+        without_unseen = sorted(score_texts(docs, model, waves=1).collect())
+    assert model.n_shards > 2
+    assert found == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
+    assert without_unseen == [pytest.approx(row[:-1], rel=1e-9) for row in sorted(expected)]
+
+
 def test_the_only_training_text_is_scored_as_by_an_empty_model(spark, tmp_path):
     docs = documents(spark, [(1, "a b a")])
     (row,) = score_texts(docs, train_language_model(docs, str(tmp_path)), 1, trained_on=F.lit(True)).collect()

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from starsieve.llm import minhash, tokenizing
 from starsieve.llm.minhash import MinHash
+from starsieve.llm.word_windows import WHOLE_TEXT_BYTES, Block, blocks, stretches, whole_texts
 
 FRAGMENTS = ["a", "B", "it's", "naïve", "語", "7", "^", "<|endoftext|>", " ", " ", "      ", "\n", "\t", " "]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=5)
@@ -27,6 +28,10 @@ def listed(arrays) -> list[list[int]]:
     return [array.tolist() for array in arrays]
 
 
+def windows_of(block: Block) -> list[tuple[int, ...]]:
+    return list(zip(*(block.words(block.starts, depth).tolist() for depth in range(block.order))))
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, st.sampled_from([1, 2, 5]), st.integers(1, 30))
 def test_shingles_run_across_the_cuts(texts, shingle_words, stretch_bytes):
@@ -42,6 +47,31 @@ def test_cuts_change_no_token(encoder, texts, stretch_bytes):
         assert listed(encoder.encode_by_word(pa.array(texts))) == listed(encoder.encode_whole(pa.array(texts)))
 
 
+@settings(deadline=None, max_examples=150)
+@given(TEXTS, st.integers(2, 4), st.integers(0, 60))
+def test_windows_run_across_the_cuts(texts, order, whole_bytes):
+    cut = blocks([pa.record_batch({"text": texts})], order, 1 << 20, whole_bytes)
+    assert [window for block in cut for window in windows_of(block)] == windows_of(whole_texts(pa.array(texts), order))
+
+    seen = []
+    for block in stretches(pa.scalar(texts[0]), order, whole_bytes, overlap=order - 1):
+        assert windows_of(block)[: block.n_repeated] == seen[1 - order :]
+        seen += windows_of(block)[block.n_repeated :]
+    assert seen == windows_of(whole_texts(pa.array(texts[:1]), order))
+
+
+def test_the_windows_of_fifty_megabytes_take_less_memory_than_the_text():
+    passage = " ".join(f"w{number}" for number in range(10_000)) + "\n"
+    n_passages = 50_000_000 // len(passage) + 1
+    batch = pa.record_batch({"text": [passage * n_passages]})
+    tracemalloc.start()
+    sizes = [len(block.distinct_windows()[1]) for block in blocks([batch], 3, 1 << 20, WHOLE_TEXT_BYTES.default)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == 10_000 * n_passages + 2
+    assert peak < batch.nbytes / 2
+
+
 def test_shingling_fifty_megabytes_takes_less_memory_than_the_text():
     passage = " ".join(f"w{number}" for number in range(10_000)) + "\n"
     text = pa.array([passage * (50_000_000 // len(passage) + 1)])
