@@ -18,7 +18,7 @@ from starsieve.functions.numeric import double_sql
 from starsieve.operators.grids.stencil import CELL, GRID, IS_KNOWN, NEIGHBORS
 from starsieve.operators.grids.summaries import SETTLED_CHANGE, grid_sizes
 from starsieve.operators.grids.tiles import Patches, neighbor_sum, pack_tiles, widest_halo
-from starsieve.operators.skew import attach_summary
+from starsieve.operators.skew import Summary, attach_summary
 from starsieve.workspace import materialize
 
 _GRID_SCHEMA = "plate_id long, snapshot_no long"
@@ -38,6 +38,21 @@ class Relaxed(NamedTuple):
     history: DataFrame
 
 
+class _Endings(NamedTuple):
+    """Each swept grid's ``sweeps`` and ``last_change``, and whether that table was measured to fit a broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    def attach(self, cells: DataFrame) -> DataFrame:
+        """The distinct ``cells`` with their grid's ending. Grids are counted only if the join needs their sizes."""
+        distinct = cells.dropDuplicates(list(CELL))
+        if self.is_small:
+            return distinct.join(F.broadcast(self.table), list(GRID), "left")
+        sized = grid_sizes(cells).join(self.table, list(GRID))
+        return attach_summary(distinct, sized, GRID, "n_rows", "left").drop("n_rows")
+
+
 def grid_fill_gaps(cells: DataFrame, max_sweeps: int, tol: float = SETTLED_CHANGE) -> Relaxed:
     """Starts missing cells at 0 and sweeps them to the mean of their neighbours. Known cells stay.
 
@@ -46,34 +61,31 @@ def grid_fill_gaps(cells: DataFrame, max_sweeps: int, tol: float = SETTLED_CHANG
     missing, known = (cells.where(kind).select(*CELL, "temperature") for kind in (f"NOT {IS_KNOWN}", IS_KNOWN))
     steps = ", ".join(f"struct(r + ({down}) AS r, c + ({right}) AS c)" for down, right in NEIGHBORS.values())
     rim = known.join(missing.selectExpr(*GRID, f"inline(array({steps}))"), list(CELL), "left_semi")
-    filled = _relax(missing.union(rim), max_sweeps, tol, fill=True)
-
-    endings = filled.history.groupBy(*GRID).agg(
-        F.expr("max(sweep) AS sweeps"), F.expr("max_by(max_change, sweep) AS last_change")
-    )
-    endings = grid_sizes(cells).join(endings, list(GRID))
-    unchanged = attach_summary(known.dropDuplicates(list(CELL)), endings, GRID, "n_rows", "left").selectExpr(
-        "* EXCEPT (n_rows)", "false AS is_missing", f"last_change <= {double_sql(tol)} AS converged"
+    filled, endings = _relax(missing.union(rim), max_sweeps, tol, fill=True)
+    unchanged = endings.attach(known).selectExpr(
+        "*", "false AS is_missing", f"last_change <= {double_sql(tol)} AS converged"
     )
     return filled._replace(cells=filled.cells.where("is_missing").unionByName(unchanged))
 
 
 def grid_smooth_repeatedly(cells: DataFrame, max_sweeps: int, tol: float = SETTLED_CHANGE) -> Relaxed:
     """Sweeps the known cells that have four known neighbours. All others stay, and missing ones are null."""
-    return _relax(cells, max_sweeps, tol, fill=False)
+    smoothed, _ = _relax(cells, max_sweeps, tol, fill=False)
+    return smoothed
 
 
-def _relax(cells: DataFrame, max_sweeps: int, tol: float, fill: bool) -> Relaxed:
+def _relax(cells: DataFrame, max_sweeps: int, tol: float, fill: bool) -> tuple[Relaxed, _Endings]:
     if max_sweeps < 1:
         raise ValueError("At least one sweep is needed.")
     stretch = widest_halo(cells)
     moving = cells.selectExpr(*CELL, f"IF({IS_KNOWN}, temperature, 0D) AS value", f"NOT {IS_KNOWN} AS is_missing")
     is_settled = F.expr(f"last_change <= {double_sql(tol)}")
-    finished, histories = [], []
+    finished, histories, outcomes = [], [], []
     for done in range(0, max_sweeps, stretch):
         sweeps = range(done + 1, min(done + stretch, max_sweeps) + 1)
-        swept, history = _run_stretch(moving, sweeps, tol, fill)
+        swept, history, outcome = _run_stretch(moving, sweeps, tol, fill)
         histories.append(history)
+        outcomes.append(outcome)
         if sweeps[-1] == max_sweeps:
             finished.append(swept)
             break
@@ -84,15 +96,19 @@ def _relax(cells: DataFrame, max_sweeps: int, tol: float, fill: bool) -> Relaxed
             break
 
     temperature = F.expr("value" if fill else "IF(is_missing, NULL, value)").alias("temperature")
-    return Relaxed(
+    relaxed = Relaxed(
         reduce(DataFrame.union, finished).select(
             *CELL, temperature, "is_missing", "sweeps", "last_change", is_settled.alias("converged")
         ),
-        reduce(DataFrame.union, histories).drop("n_tiles"),
+        reduce(DataFrame.union, histories),
     )
+    # A grid ends in one stretch, so all endings together are no larger than the outcomes of the first.
+    endings = [*(outcome.table.where(is_settled) for outcome in outcomes[:-1]), outcomes[-1].table]
+    return relaxed, _Endings(reduce(DataFrame.union, endings).drop("n_tiles"), outcomes[0].is_small)
 
 
-def _run_stretch(cells: DataFrame, sweeps: range, tol: float, fill: bool) -> tuple[DataFrame, DataFrame]:
+def _run_stretch(cells: DataFrame, sweeps: range, tol: float, fill: bool) -> tuple[DataFrame, DataFrame, Summary]:
+    """The swept cells, the history of these sweeps, and each grid's last sweep among them."""
     tiles = materialize(pack_tiles(cells, ["value", "is_missing"], halo=len(sweeps)))
     settled_at = F.min(F.when(F.col("max_change") <= tol, F.col("sweep"))).over(Window.partitionBy(*GRID))
     history = materialize(
@@ -103,21 +119,19 @@ def _run_stretch(cells: DataFrame, sweeps: range, tol: float, fill: bool) -> tup
             F.expr("try_divide(sum(total), sum(n_moving)) AS mean"),
             F.expr("count(*) AS n_tiles"),
         )
-        .withColumn("settled_at", settled_at)
-        .where("settled_at IS NULL OR sweep <= settled_at")
-        .drop("settled_at")
+        .withColumn("last_sweep", F.coalesce(settled_at, F.lit(sweeps[-1])))
+        .where("sweep <= last_sweep")
     )
-    outcomes = history.groupBy(*GRID).agg(
-        F.expr("max(sweep) FILTER (WHERE mean IS NOT NULL) AS sweeps"),
-        F.expr("max_by(max_change, sweep) FILTER (WHERE mean IS NOT NULL) AS last_change"),
-        F.expr("max(n_tiles) AS n_tiles"),
+    last_rows = history.where("sweep = last_sweep").selectExpr(
+        *GRID, "IF(isnull(mean), NULL, sweep) AS sweeps", "IF(isnull(mean), NULL, max_change) AS last_change", "n_tiles"
     )
+    outcomes = Summary(last_rows, "n_tiles", stored=True)
     swept = (
-        attach_summary(tiles, outcomes, GRID, "n_tiles")
+        outcomes.attach(tiles, GRID)
         .drop("n_tiles")
         .mapInArrow(partial(_final_values, sweeps=sweeps, fill=fill), _VALUE_SCHEMA)
     )
-    return swept, history.where("mean IS NOT NULL")
+    return swept, history.where("mean IS NOT NULL").drop("n_tiles", "last_sweep"), outcomes
 
 
 class _Sweeper:

@@ -6,6 +6,7 @@ from math import isnan, nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.operators.grids import multigrid, steady
 from starsieve.operators.grids.relaxation import grid_fill_gaps
@@ -52,6 +53,17 @@ def test_a_gap_of_two_cells_by_hand(spark):
     assert set(zip(cells.sweeps, cells.converged)) == {(6, True)}
 
 
+def test_known_cells_carry_the_ending_of_their_grid_from_any_stretch(spark, either_route):
+    gaps = {1: lambda r, c: False, 2: lambda r, c: r == c == 2, 3: lambda r, c: 0 < r < 3 and 0 < c < 3}
+    plain, quick, slow = (linear_plate(spark, 5, 5, gap).withColumn("plate_id", F.lit(n)) for n, gap in gaps.items())
+    with setting(spark, TILE_SIDE.key, "32"):
+        filled = grid_fill_gaps(plain.union(quick).union(slow).union(slow).coalesce(2), max_sweeps=50)
+    last = {row.plate_id: (row.sweep, row.max_change) for row in filled.history.orderBy("sweep").collect()}
+    assert last[2][0] <= 8 < last[3][0]
+    endings = filled.cells.groupBy("plate_id", "sweeps", "last_change", "converged").count().orderBy("plate_id")
+    assert endings.collect() == [(1, None, None, None, 25), (2, *last[2], True, 25), (3, *last[3], True, 25)]
+
+
 def test_gap_fill(spark, tables, grids, either_route):
     rows = []
     for key, grid in grids:
