@@ -91,5 +91,20 @@ def meeting_point(points: np.ndarray) -> np.ndarray:
     return origin + size * hub
 
 
+def crossing_of_branches(
+    tips: np.ndarray, counts: np.ndarray, means: np.ndarray, covariances: np.ndarray, cone_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The point nearest to the lines of all branches, by least squares, and each of their ``tips`` moved onto its line.
+
+    A branch's line runs through its points' mean along their main axis. Where that axis leaves the branch's cone,
+    as it may for a handful of points, the direction of the tip is kept. Only upper triangles are read.
+    """
+    found, fitted = _unit(tips), np.linalg.eigh(covariances, "U").eigenvectors[:, :, -1]
+    along = np.where(np.abs((fitted * found).sum(axis=1, keepdims=True)) >= cone_cosine, fitted, found)
+    across = counts[:, None, None] * (np.eye(tips.shape[1]) - along[:, :, None] * along[:, None])
+    hub = np.linalg.lstsq(across.sum(axis=0), np.einsum("lij,lj->i", across, means))[0]
+    return hub, means + along * ((tips - means) * along).sum(axis=1, keepdims=True)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -15,7 +15,7 @@ from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.profile import cluster_moments
 from starsieve.operators.shapes.solids import box_edges, ellipsoid_axes
 from starsieve.operators.shapes.spheres import fit_spheres
-from starsieve.operators.shapes.stars import StarRule, star_branches, star_hubs
+from starsieve.operators.shapes.stars import StarRule, refit_hubs, star_branches, star_hubs
 from starsieve.operators.skew import Summary
 from starsieve.workspace import store, temporary_tables
 
@@ -90,13 +90,11 @@ def _stars(points: DataFrame, body: DataFrame, pcs: DataFrame, by: str) -> DataF
         .withColumns({axis: F.col(axis) - F.col(name) for axis, name in zip(axes, hub)})
         .select(*points.columns, "distance")
     )
-    tip = f"array({', '.join(f'{name} * branch_length' for name in numbered('d', len(axes)))})"
+    center = f"zip_with(array({', '.join(hub)}), shift, (proposed, step) -> proposed + step)"
     return (
-        star_branches(centered, by, _BRANCHES)
-        .groupBy(by)
-        .agg(F.expr(f"sort_array(collect_list(struct(branch_no, {tip} AS tip))).tip AS vectors"))
+        refit_hubs(centered, star_branches(centered, by, _BRANCHES), by, _BRANCHES)
         .join(hubs.table, by)
-        .selectExpr(by, "'star' AS shape", f"array({', '.join(hub)}) AS center", "vectors")
+        .selectExpr(by, "'star' AS shape", f"{center} AS center", "vectors")
     )
 
 

@@ -18,7 +18,8 @@ from starsieve.functions.numeric import double_sql
 from starsieve.functions.vectors import dot_sql, numbered, vector_columns
 from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists, to_matrix
 from starsieve.operators.ordering import with_ranks
-from starsieve.operators.shapes.directions import cone_modes, meeting_point, separated_set
+from starsieve.operators.shapes.covariance import group_covariances
+from starsieve.operators.shapes.directions import cone_modes, crossing_of_branches, meeting_point, separated_set
 from starsieve.operators.skew import attach_summary
 from starsieve.workspace import store, temporary_tables
 
@@ -32,6 +33,9 @@ _BRANCH_SLACK, _HELD_SLACK, _GAP_SLACK = 5, 5, 1
 # A direction stands still once it is within this angle of the mean of its points.
 _STILL_DEGREES = 0.2
 
+# The part of a branch that gives its line. Nearer the hub its cone is narrower than the blur, and beyond lie strays.
+_ON_SHAFT = "reach BETWEEN 0.3 * branch_length AND 1.05 * branch_length"
+
 
 class StarRule(NamedTuple):
     """What makes a star. Its *outer* points lie beyond ``outer_from`` times the mean distance from the centre."""
@@ -88,7 +92,10 @@ def star_branches(centered: DataFrame, by: str, rule: StarRule = StarRule()) ->
 
 
 def star_hubs(points: DataFrame, by: str) -> DataFrame:
-    """Each group's ``hub``: where its branches meet if it is a star, judged on at most 2,048 of its distinct rows."""
+    """Each group's proposed ``hub``: where its branches meet if it is a star, in at most 2,048 of its distinct rows.
+
+    That is near enough to find the branches around, and :func:`refit_hubs` then places it by all points.
+    """
     width = len(vector_columns(points))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +107,32 @@ def star_hubs(points: DataFrame, by: str) -> DataFrame:
     return samples.mapInArrow(locate, samples.selectExpr(by, "sample[0] AS hub").schema)
 
 
+def refit_hubs(centered: DataFrame, branches: DataFrame, by: str, rule: StarRule = StarRule()) -> DataFrame:
+    """Each star's true hub, as a ``shift`` from the centre that :func:`star_branches` found its ``branches`` around.
+
+    One pass takes the moments of all points on each branch, and the hub is where the lines that they give meet.
+    ``vectors`` lead from there to the tips, longest first.
+    """
+    axes = vector_columns(centered)
+    direction, (rows, columns) = numbered("d", len(axes)), np.triu_indices(len(axes))
+
+    def refit(own: pa.Table) -> pa.Table:
+        (own,) = own.sort_by("limb").combine_chunks().to_batches()
+        covariances = np.zeros((len(own), len(axes), len(axes)))
+        covariances[:, rows, columns] = lists_to_matrix(own["covariance"], len(rows))
+        tips = to_matrix(own.select(direction).columns) * own["branch_length"].to_numpy()[:, None]
+        moments = own["n_points"].to_numpy(), lists_to_matrix(own["centroid"], len(axes)), covariances
+        hub, tips = crossing_of_branches(tips, *moments, _cosine(rule.cone_degrees))
+        vectors = tips[np.argsort(-np.linalg.norm(tips - hub, axis=1), kind="stable")] - hub
+        return pa.table([own[by][:1], matrix_to_lists(hub[None]), matrix_to_lists(vectors[None])], schema.names)
+
+    limbs = branches.select(by, "n_outer", F.concat_ws("/", by, "branch_no").alias("limb"), *direction, "branch_length")
+    shafts = group_covariances(_held(centered, limbs, by, rule).where(_ON_SHAFT).select("limb", *axes), "limb")
+    measured = limbs.join(shafts, "limb").withColumn("covariance", F.coalesce("covariance", F.lit([0.0] * len(rows))))
+    schema = measured.selectExpr(by, "centroid AS shift", "array(centroid) AS vectors").schema.toNullable()
+    return measured.groupBy(by).applyInArrow(refit, schema)
+
+
 def _samples(points: DataFrame, by: str) -> DataFrame:
     in_part = Window.partitionBy(by, F.pmod("draw", F.lit(_SAMPLE_PARTS))).orderBy("draw")
     drawn = F.struct("draw", F.array(*vector_columns(points)).alias("point"))

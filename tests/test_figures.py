@@ -8,13 +8,14 @@ import pytest
 from pytest import approx
 
 from starsieve.cli import main
+from starsieve.functions.vectors import dot_sql, numbered
 from starsieve.operators.shapes.directions import separated_set
 from starsieve.operators.shapes.figure_distances import distance_to
 from starsieve.operators.shapes.pca import cluster_pca
 from starsieve.operators.shapes.profile import center_points
 from starsieve.operators.shapes.solids import box_edges
 from starsieve.operators.shapes.spheres import sphere_report
-from starsieve.operators.shapes.stars import star_branches
+from starsieve.operators.shapes.stars import refit_hubs, star_branches
 from starsieve.plans import clusters, objects
 from starsieve.plans.clusters_sql import IS_KEPT, LABELLED_POINTS
 from starsieve.plans.objects_sql import OBJECT_POINTS
@@ -124,6 +125,22 @@ def test_planted_stars_give_their_branches_and_other_bodies_none(spark, either_r
         assert (np.linalg.norm(found - tips[name], axis=1) < 0.05 * np.linalg.norm(tips[name], axis=1)).all()
 
 
+def test_all_points_move_a_misplaced_hub_to_where_the_branches_meet(spark):
+    rng, axes = np.random.default_rng(5), numbered("x", 6)
+    tips = {"even": FIGURES[6][1] @ rotation(rng), "lopsided": np.diag([12, 9, 10]) @ rotation(rng)[:3]}
+    hubs = {name: 0.5 * unit(rng.normal(size=6)) for name in tips}
+    points = point_table(spark, {name: filled("star", tips[name], 12_000, rng, 0.1) + hubs[name] for name in tips})
+    around_origin = points.selectExpr("*", f"sqrt({dot_sql(axes, axes)}) AS distance")
+    stars = refit_hubs(around_origin, star_branches(around_origin, "label"), "label").collect()
+    assert {star.label for star in stars} == set(tips)
+    for star in stars:
+        lengths = np.linalg.norm(star.vectors, axis=1).tolist()
+        assert np.linalg.norm(star.shift - hubs[star.label]) < 0.03 and lengths == sorted(lengths, reverse=True)
+        found = matched(np.array(star.vectors), tips[star.label], either_way=False)
+        assert (unit(found) * unit(tips[star.label])).sum(axis=1).min() > cos(radians(0.5))
+        assert np.linalg.norm(found, axis=1) == approx(np.linalg.norm(tips[star.label], axis=1), rel=0.02)
+
+
 def test_the_stars_among_the_given_clusters_keep_the_rule(spark, tables, trimmed):
     result = fetch(clusters.cluster_star_branches(spark, tables))
     assert len(result)
