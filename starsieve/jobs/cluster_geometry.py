@@ -51,7 +51,7 @@ def measure_clusters(
     kept = drop_outliers(labelled, limits)
     shapes = write_table(cluster_shape_report(kept, _BY, dim).join(sphere_radius(kept, _BY), _BY), f"{output}/shapes")
     write_cluster_summary(shapes, f"{output}/summary")
-    write_table(name_shapes(kept, _BY), f"{output}/shape_names")
+    write_table(name_shapes(kept, _BY, stored_pcs=shapes), f"{output}/shape_names")
     write_table(principal_components(shapes, _BY), f"{output}/components")
     write_table(component_angles(shapes, _BY), f"{output}/angles")
     write_table(axis_variances(kept, _BY), f"{output}/axis_variances")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.vectors import euclidean_distance, numbered, vector_columns
-from starsieve.operators.shapes.pca import cluster_pca, with_scores
+from starsieve.operators.shapes.pca import cluster_pca, moments_from_components, with_scores
 from starsieve.operators.shapes.profile import cluster_moments
 from starsieve.operators.skew import Summary
 from starsieve.workspace import materialize
@@ -39,7 +39,9 @@ _ROUND_ERROR = "hypot(18 / n_points, 0.1)"
 _BOX_ERROR = f"hypot(7.4 / sqrt(n_points), {_ROUND_ERROR})"
 
 
-def name_shapes(points: DataFrame, by: str, fewest_points: int = FEWEST_POINTS) -> DataFrame:
+def name_shapes(
+    points: DataFrame, by: str, fewest_points: int = FEWEST_POINTS, stored_pcs: DataFrame | None = None
+) -> DataFrame:
     """Each group's ``shape``: line, star, sphere, cube, ellipsoid, slanted box, or unknown.
 
     A group is unknown if it has fewer than ``fewest_points``, or is a single spot or exactly flat.
@@ -49,9 +51,14 @@ def name_shapes(points: DataFrame, by: str, fewest_points: int = FEWEST_POINTS)
     * ``evenness``: the third standard deviation over the first.
     * ``radial_spread``: how much the distances to the centre vary, which tells shells from stars.
     * ``corner_score``: how far the body is from round once its three main axes are scaled alike.
+
+    A caller that has stored the groups' principal components saves a pass by giving them as ``stored_pcs``.
     """
     axes = vector_columns(points)
-    moments = Summary(cluster_moments(points, by), "n_points")
+    if stored_pcs is None:
+        moments = Summary(cluster_moments(points, by), "n_points")
+    else:
+        moments = Summary(moments_from_components(stored_pcs, by, len(axes)), "n_points", stored=True)
     reach = F.expr(f"{_STRAY_DISTANCE} * sqrt(scatter / n_points)")
     is_near = euclidean_distance(axes, numbered("c", len(axes))) <= reach
     body = moments.attach(points, [by]).where(is_near).select(by, *axes)

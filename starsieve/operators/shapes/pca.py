@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import double_sql, not_null_sql
-from starsieve.functions.vectors import Coordinates, difference_sql, dot_sql, squared_distance_sql, vector_columns
+from starsieve.functions.vectors import (
+    Coordinates,
+    difference_sql,
+    dot_sql,
+    squared_distance_sql,
+    unpack_sql,
+    vector_columns,
+)
 from starsieve.operators.arrays import lists_to_matrix, matrix_to_lists
 from starsieve.operators.shapes.covariance import group_covariances
 from starsieve.operators.skew import Summary
@@ -59,6 +66,12 @@ def cluster_pca(points: DataFrame, by: str) -> DataFrame:
     return covariances.mapInArrow(factor, schema)
 
 
+def moments_from_components(pcs: DataFrame, by: str, width: int) -> DataFrame:
+    """What :func:`~starsieve.operators.shapes.profile.cluster_moments` gives, without another pass over the points."""
+    scatter = "coalesce((n_points - 1) * aggregate(eigenvalues, 0D, (total, value) -> total + value), 0)"
+    return pcs.selectExpr(by, "n_points", *unpack_sql("centroid", "c", width), f"{scatter} AS scatter")
+
+
 def principal_components(pcs: DataFrame, by: str) -> DataFrame:
     """:func:`cluster_pca` with one row per ``component``. ``loadings`` is null where undetermined."""
     return pcs.selectExpr("*", "explode(sequence(0, size(centroid) - 1)) AS i").selectExpr(

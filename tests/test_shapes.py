@@ -17,6 +17,7 @@ from starsieve.operators.shapes.views import scatter_sample
 from starsieve.plans import clusters, objects
 from starsieve.plans.clusters_sql import IS_KEPT, LABELLED_POINTS
 from starsieve.plans.objects_sql import CENTERED_POINTS, CENTROIDS, OBJECT_POINTS
+from starsieve.workspace import materialize
 from tests.awkward_rows import BOX, CENTRE, LINE, SHELL
 from tests.support import assert_same_rows, fetch, matrix, physical_plan, point_table
 
@@ -120,6 +121,15 @@ def test_a_small_solid_ball_is_told_from_a_cube(spark):
     assert (names[:40] == "sphere").mean() >= 0.85 and (names[40:] == "cube").mean() >= 0.85
 
 
+def test_stored_components_give_the_same_names_and_evidence(spark):
+    rng = np.random.default_rng(0)
+    cloud = np.vstack([rng.normal(size=(200, 6)) * [9, 5, 3, 0.1, 0.1, 0.1], [[90] * 6]])
+    points = point_table(spark, {"cloud": cloud, "dot": [[1] * 6] * 12, "lone": [[2] * 6]})
+    reused = name_shapes(points, "label", stored_pcs=materialize(cluster_pca(points, "label")))
+    expected = sorted(name_shapes(points, "label").collect())
+    assert sorted(reused.collect()) == [approx(tuple(row)) for row in expected]
+
+
 def test_the_fewest_points_for_a_name_can_be_set(spark):
     assert name_shapes(point_table(spark, {0: LINE}), "label", fewest_points=3).first()["shape"] == "line"
 
