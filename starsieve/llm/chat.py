@@ -86,7 +86,8 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation that has a message left: ``conv_id``, ``formatted`` and ``loss_spans``.
 
-    Only finished parts meet here. For conversations too long for one string, stop at :func:`render_parts`.
+    Only finished parts meet here, but a conversation then needs many times its size in one task's heap. For
+    conversations beyond some tens of megabytes, stop at :func:`render_parts`.
     """
     parts = render_parts(fold_events(events, part_turns), trained_roles, train_on_end)
     return _concatenate(parts, ["conv_id"], ["part"])
