@@ -1,6 +1,7 @@
 """Networks: their arithmetic, their training, and saving them."""
 
 from itertools import count, islice
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,14 @@ from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.scoring import predict_regressor, regression_metrics, tail_split, with_errors
 from starsieve.operators.regression.selection import cross_validate, orbit_folds
 from starsieve.operators.regression.shuffling import shuffled_places
-from starsieve.operators.regression.training import Training, baseline_mae, fit_full_batch, fit_regressor
+from starsieve.operators.regression.training import (
+    Training,
+    _Plan,
+    _updated,
+    baseline_mae,
+    fit_full_batch,
+    fit_regressor,
+)
 from starsieve.plans import regression
 from starsieve.plans.common_sql import is_finite_vector, parsed_lines
 from starsieve.plans.files_sql import TRAINING_PAIRS
@@ -134,6 +142,37 @@ def test_fifty_updates_take_one_stage_and_give_the_weights_of_a_job_for_each(spa
     assert many_jobs - 50 == few_jobs - 2
 
 
+def jobs_of(spark, name: str, work) -> list[int]:
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    work()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+
+
+def test_hundreds_of_updates_take_no_more_jobs_than_a_few(spark):
+    split, start = split_of(spark, *curved_examples(500), 0), Training.fresh(2, 3, hidden=(6,))
+    few = jobs_of(spark, "one epoch", lambda: fit_regressor(split, start, 1, batch_size=20, n_shards=2))
+    many = jobs_of(spark, "twenty epochs", lambda: fit_regressor(split, start, 20, batch_size=20, n_shards=2))
+    assert len(many) == len(few)
+
+
+def test_a_shard_is_shuffled_once_an_epoch_however_many_batches_it_has(monkeypatch):
+    shuffle, start = Mock(wraps=shuffled_places), Training.fresh(2, 3, hidden=(6,))
+    monkeypatch.setattr("starsieve.operators.regression.training.shuffled_places", shuffle)
+    shard = np.column_stack([np.arange(200), np.zeros(200), *curved_examples(200)])
+    plan = _Plan(n_train=200, n_val=0, batch_size=10, rate=0.01, seed=0, target_mae=-np.inf)
+    _updated(start.network, start.adam_state(np.float32), plan, 0, range(20), lambda measure: measure(shard))
+    assert shuffle.call_count == 1
+
+
+def test_long_epochs_are_shared_by_more_tasks_and_follow_plain_adam(spark):
+    assert [_Plan(150_000, 0, 5000, 0.01, 0, -np.inf).shards_for(n) for n in (1, 3, 8, 12, 32)] == [1, 3, 6, 12, 12]
+    examples, start = curved_examples(30_000), Training.fresh(2, 3, hidden=(3,))
+    _, during, _, validation = zip(*islice(plain_adam(start, *examples, 27_000, 2500, 0.02), 2))
+    run = fit_regressor(split_of(spark, *examples, 0.1), start, epochs=2, batch_size=2500, rate=0.02)
+    np.testing.assert_allclose(run.history, np.hstack([during, validation]), rtol=1e-5)
+
+
 def test_a_large_table_is_trained_leg_by_leg_with_the_same_batches(spark, tight_limits, monkeypatch):
     monkeypatch.setattr("starsieve.operators.regression.training._LEG_BLOCKS", 1)
     examples, start = curved_examples(100), Training.fresh(2, 3, hidden=(6,))
