@@ -1,5 +1,6 @@
 """Networks: their arithmetic, their training, and saving them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count, islice
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from pytest import approx
 
 from starsieve.jobs.orbit_regression import score_files, train_from_files
 from starsieve.operators import blocks
+from starsieve.operators.regression import selection
 from starsieve.operators.regression.network import Network
 from starsieve.operators.regression.scoring import predict_regressor, regression_metrics, tail_split, with_errors
 from starsieve.operators.regression.selection import cross_validate, orbit_folds
@@ -211,6 +213,19 @@ def test_a_held_out_fold_never_affects_its_own_predictions(spark):
     assert orbit_folds(split_of(spark, features[[0, 0, 1]], targets[:3], 0).rows, 3).isEmpty()
 
 
+@pytest.mark.parametrize("n_slots", [2, 6, 12, 36])
+def test_networks_that_train_at_once_ask_for_just_the_slots_there_are(spark, monkeypatch, n_slots):
+    rows = spark.sql("SELECT 1 AS row_id, array(0D) AS features, array(0D) AS targets, false AS is_validation")
+    fit, pool = Mock(return_value=Training.fresh(1, 1, hidden=(2,))), Mock(wraps=ThreadPoolExecutor)
+    monkeypatch.setattr(selection, "lockstep_slots", lambda spark: n_slots)
+    monkeypatch.setattr(selection, "_hold_out", lambda folded, fold: Mock(rows=rows, n_train=200_000))
+    monkeypatch.setattr(selection, "fit_regressor", fit)
+    monkeypatch.setattr(selection, "ThreadPoolExecutor", pool)
+    cross_validate(rows, 3, 1, 1, depths=[1, 2], epochs=1)
+    (n_at_once,) = pool.call_args.args
+    assert [n_at_once * call.kwargs["n_slots"] for call in fit.call_args_list] == [n_slots] * 6
+
+
 def test_full_batch_training_ignores_sharding_and_survives_a_stop(spark, tmp_path, request):
     split, start = split_of(spark, *curved_examples(500), 0.1), Training.fresh(2, 3, hidden=(8,))
     unbroken = fit_full_batch(split, start, 4)
