@@ -45,11 +45,21 @@ def round_down_sql(value: str, step: float) -> str:
 
 
 def z_order_sql(steps: Sequence[str], bits: int) -> str:
-    """SQL that interleaves the low ``bits`` of some longs: their place on a Z-order curve."""
+    """SQL that interleaves the low ``bits`` of some longs: their place on a Z-order curve.
+
+    A table spreads seven bits at a time, which keeps the generated code short.
+    """
+    n_axes = len(steps)
+
+    def spread(step: str, first: int) -> str:
+        width = min(7, bits - first)
+        table = (sum((value >> bit & 1) << bit * n_axes for bit in range(width)) for value in range(1 << width))
+        return f"array({', '.join(f'{entry}L' for entry in table)})[int(shiftright({step}, {first}) & {2**width - 1})]"
+
     return " | ".join(
-        f"shiftleft({step} & {1 << bit}, {bit * (len(steps) - 1) + i})"
+        f"shiftleft({spread(step, first)}, {first * n_axes + i})"
         for i, step in enumerate(steps)
-        for bit in range(bits)
+        for first in range(0, bits, 7)
     )
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve import workspace
 from starsieve.jobs.loading import load_signal_files
 from starsieve.jobs.signal_counts import read_nearby
 from starsieve.operators.matching import Tolerances
@@ -59,7 +60,7 @@ def build_catalog(
     """Catalogues the sources in a Parquet table of detections, lone detections included."""
     tolerances = signal_tolerances(position_tolerance, frequency_tolerance)
     write_bytes(spark, f"{output}/tolerances.json", json.dumps(dict(tolerances)).encode())
-    archive = materialize(archive_signals(usable_signals(spark.read.schema(SCHEMAS["radio_signals"]).parquet(path))))
+    archive = archive_signals(usable_signals(spark.read.schema(SCHEMAS["radio_signals"]).parquet(path)))
     store, (signals, sources, _) = Store(spark, output, _TABLES), first_entries(archive, tolerances)
     _commit(store, signals, sources, store.read("added_files"), tolerances)
     return read_catalog(spark, output)
@@ -95,18 +96,18 @@ def update_catalog(
         _write_merges(merges, output)
         return read_catalog(spark, catalog)
 
-    arrivals = materialize(file_signals(attach_summary(records, files, ["file_id"], "n_signals")))
+    arrivals = workspace.store(file_signals(attach_summary(records, files, ["file_id"], "n_signals")))
     nearby = read_nearby(store, "signals", arrivals, tolerances).withColumnRenamed("source", "stored_as")
     entries = _current_entries(store, nearby.groupBy("stored_as").agg(F.count("*").alias("n_nearby")))
-    nearby = attach_summary(nearby, entries.select("stored_as", "n_nearby", "source"), ["stored_as"], "n_nearby")
+    followed = entries.where("stored_as != source").select("stored_as", "n_nearby", "source")
+    nearby = attach_summary(nearby, followed, ["stored_as"], "n_nearby", "left")
+    nearby = nearby.withColumn("source", F.coalesce("source", "stored_as"))
     known = entries.drop("stored_as", "n_nearby").distinct()
     signals, sources, merges = changed_entries(arrivals, nearby, known, tolerances)
 
     # Entries that were followed now point straight at the end of their trail, which keeps trails short.
-    shortcuts = (
-        entries.where("stored_as != source")
-        .join(merges, "source", "left")
-        .selectExpr("stored_as AS source", "coalesce(merged_into, source) AS merged_into")
+    shortcuts = followed.join(merges, "source", "left").selectExpr(
+        "stored_as AS source", "coalesce(merged_into, source) AS merged_into"
     )
     _write_merges(merges, output)
     _commit(store, signals, sources.unionByName(merges.union(shortcuts), allowMissingColumns=True), files, tolerances)
@@ -133,10 +134,10 @@ def _unseen_files(store: Store, records: DataFrame) -> DataFrame:
 
 def _current_entries(store: Store, names: DataFrame) -> DataFrame:
     """Each name that signals are ``stored_as`` with the entry of the ``source`` that it has become part of."""
-    found, pending = [], names.withColumn("source", F.col("stored_as"))
+    found, pending = [], materialize(names).withColumn("source", F.col("stored_as"))
     while True:
         entries = store.read("sources", touching=pending.selectExpr(_SLOT)).drop("slot", "version")
-        reached = materialize(pending.join(entries, "source"))
+        reached = workspace.store(pending.join(entries, "source"))
         found.append(reached.where("merged_into IS NULL").drop("merged_into"))
         pending = reached.where("merged_into IS NOT NULL").selectExpr(*names.columns, "merged_into AS source")
         if pending.isEmpty():
@@ -149,6 +150,6 @@ def _write_merges(merges: DataFrame, output: str) -> None:
 
 
 def _commit(store: Store, signals: DataFrame, sources: DataFrame, files: DataFrame, tolerances: Tolerances) -> None:
-    sources = materialize(sources.selectExpr("*", _SLOT))
+    sources = workspace.store(sources.selectExpr("*", _SLOT))
     store.commit({"signals": with_home_cell(signals, tolerances), "sources": sources, "added_files": files})
     store.compact_in_tiers()

@@ -15,8 +15,8 @@ from starsieve.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Labels every ``node`` on an edge with a ``component`` that exactly its connected nodes share.
 
-    ``edges`` has the columns ``a`` and ``b``, both structs of numbers. A label is one of the
-    component's own nodes, so a node without edges can safely stand for itself.
+    ``edges`` has the columns ``a`` and ``b``, both structs of numbers or of such structs. A label is
+    one of the component's own nodes, so a node without edges can safely stand for itself.
 
     Each step merges every node into the neighbour with the lowest random priority. That shrinks
     any graph by a constant factor, so long chains take logarithmically many steps (Łącki, Mirrokni
@@ -80,7 +80,7 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     if not batches:
         return
     ends = pa.concat_arrays([batch.column(end) for end in ("a", "b") for batch in batches])
-    fields = pa.Table.from_struct_array(ends).to_pandas()
+    fields = pa.Table.from_struct_array(ends).flatten().to_pandas()
     codes = fields.groupby(list(fields.columns), sort=False).ngroup().to_numpy()
     nodes = ends.take(np.unique(codes, return_index=True)[1])
     yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_connected(len(nodes), *codes.reshape(2, -1)))})

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starsieve.operators.components import lowest_nodes
 from starsieve.operators.signals.counts import SITE
 from starsieve.operators.signals.linking import linked_sources
-from starsieve.operators.skew import attach_summary
-from starsieve.workspace import materialize
+from starsieve.operators.skew import attach_summary, broadcast_if_small
+from starsieve.workspace import store
 
 NAME_TYPE = "struct<is_line: int, id: long, line_no: long>"
 
@@ -43,8 +43,8 @@ def name_text(name: str) -> Column:
 
 
 def first_entries(archive: DataFrame, tolerances: Mapping[str, float]) -> Changes:
-    """The catalogue of the archive alone. ``archive`` is read more than once."""
-    signals = materialize(archive.join(_chains(archive, tolerances), "signal_id"))
+    """The catalogue of the archive alone."""
+    signals = _chains(archive, tolerances)
     return Changes(signals, _entries(signals).withColumn("n_previous", F.lit(1)))
 
 
@@ -54,14 +54,15 @@ def changed_entries(
     """What ``arrivals`` change, given the stored signals ``nearby`` with their ``source``, and those ``known`` entries.
 
     Chains are followed only among these signals. The rest of a known source is joined to them already, so its
-    entry stands for all of it, however far it reaches. All three tables are read more than once.
+    entry stands for all of it, however far it reaches.
     """
-    chains = materialize(_chains(arrivals.unionByName(nearby.select(*arrivals.columns)), tolerances))
-    ties = chains.toDF("signal_id", "a").join(nearby.selectExpr("signal_id", "source AS b"), "signal_id")
-    renames = materialize(lowest_nodes(ties.select("a", "b").distinct()).toDF("source", "renamed"))
+    stored = nearby.selectExpr(*arrivals.columns, "source AS known_as")
+    chains = _chains(arrivals.unionByName(stored, allowMissingColumns=True), tolerances)
+    ties = chains.where("source != known_as").selectExpr("source AS a", "known_as AS b").distinct()
+    renames = broadcast_if_small(lowest_nodes(ties).toDF("source", "renamed"))
 
-    signals = materialize(arrivals.join(chains, "signal_id"))
-    parts = materialize(
+    signals = chains.where("known_as IS NULL").drop("known_as")
+    parts = store(
         _entries(signals)
         .withColumn("is_known", F.lit(False))
         .unionByName(known.select("source", *_TOTALS, F.lit(True).alias("is_known")))
@@ -96,7 +97,9 @@ def described(entries: DataFrame) -> DataFrame:
 
 
 def _chains(signals: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
-    return linked_sources(signals, tolerances).selectExpr("signal_id", "source_id AS source")
+    """The signals, each with its ``source``."""
+    linked = linked_sources(signals, tolerances, carry=signals.drop("signal_id").columns)
+    return linked.selectExpr(*signals.columns, "source_id AS source")
 
 
 def _entries(signals: DataFrame) -> DataFrame:

@@ -1,35 +1,158 @@
 """Grouping detections into sources by following chains of matches.
 
-Space is cut into *cliques*: boxes so small that all signals in one match each other. Chains then
-run between cliques, and a source is the same few nodes whether it has ten signals or a billion.
-
-To learn which cliques touch without listing pairs, cliques are coloured so that no two within
-reach of one signal share a colour. The set of colours among a signal's matches, kept as bit masks,
-then names exactly the cliques it is linked to.
+Space is cut into wide *tiles* that overlap by one tolerance, so any two signals that match lie in one
+tile together. A task follows the chains within its tiles, which settles most sources. The *pieces* of
+sources that reach into an overlap are then joined by the signals that they share.
+
+Tiles too full for a task are linked by joins. Chains there run between cliques, so a source is the same
+few nodes whether it has ten signals or a billion. To learn which cliques touch without listing pairs,
+cliques are coloured so that no two within reach of one signal share a colour. The set of colours among
+a signal's matches, kept as bit masks, then names exactly the cliques it is linked to.
 """
 
-from collections.abc import Mapping
-from math import ceil, frexp, nextafter
+from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql, round_down_sql
 from starsieve.operators.components import connected_components
 from starsieve.operators.matching import CellJoin
+from starsieve.operators.matching.bands import Band, as_bands, home_cell, visit_cells
+from starsieve.operators.signals.cliques import REACH, chain_numbers, clique_side
 from starsieve.operators.signals.counts import TOLERANCES
-from starsieve.operators.skew import attach_summary
-from starsieve.workspace import materialize
+from starsieve.operators.skew import Summary, attach_summary
+from starsieve.settings import BLOCK_ROWS
+from starsieve.workspace import materialize, store
+
+# A tile is this many tolerances wide, and is linked in a task if it holds no more than this many blocks' worth of rows.
+_TILE_TOLERANCES = 64
+_TILE_BLOCKS = 4
 
-# A clique is at least half a tolerance wide, so a match lies at most two cliques away on an axis.
-_REACH = 2
-_COLOURS_PER_AXIS = 2 * _REACH + 1
+_COLOURS_PER_AXIS = 2 * REACH + 1
 _MASK_BITS = 63
 
 
-def linked_sources(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
-    """Each ``signal_id`` with its ``source_id``, the lowest id in its chain, and the ``source_size``."""
-    sides = {axis: _clique_side(tolerance) for axis, tolerance in tolerances.items()}
+def linked_sources(
+    signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``signal_id`` with its ``source_id``, the lowest id in its chain, and the ``source_size``.
+
+    The columns in ``carry`` come along, which spares a join back to the signals.
+    """
+    signals = store(signals.select(*dict.fromkeys(["signal_id", *tolerances, *carry])))
+    pieces = store(_pieces(signals, tolerances))
+    linked = pieces.where("_is_first AND NOT _is_open").unionByName(_joined(pieces.where("_is_open")))
+    return linked.select("signal_id", "source_id", "source_size", *carry)
+
+
+def source_drift(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
+    """One row per linked source of several signals: its size, its reach in frequency and time, and its drift.
+
+    ``drift_rate`` is the least-squares slope of frequency over time, null without two different times.
+    """
+    signals = materialize(signals)
+    return (
+        signals.join(linked_sources(signals, tolerances).where("source_size > 1"), "signal_id")
+        .groupBy("source_id", "source_size")
+        .agg(
+            F.expr("min(frequency) AS lowest_frequency"),
+            F.expr("max(frequency) AS highest_frequency"),
+            F.expr("min(t) AS first_t"),
+            F.expr("max(t) AS last_t"),
+            F.expr("IF(min(t) < max(t), regr_slope(frequency, t), NULL) AS drift_rate"),
+        )
+    )
+
+
+def _pieces(signals: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
+    """A copy of each signal for each of its tiles, with the ``source_id`` and ``source_size`` of its piece there.
+
+    One copy ``_is_first``. A piece ``_is_open`` unless it is known to be a whole source.
+    """
+    bands = as_bands({axis: Band(-tolerance, 0.0) for axis, tolerance in tolerances.items()})
+    is_first, is_home = F.col("_visit") == 0, F.col("_cell") == home_cell(bands, _TILE_TOLERANCES)
+    copies = visit_cells(signals, bands, _TILE_TOLERANCES)
+    copies = copies.withColumns({"_is_first": is_first, "_is_shared": ~(is_first & is_home)}).drop("_visit")
+
+    tiles = copies.groupBy("_cell").agg(F.expr("count(*) AS _n_rows"))
+    full = Summary(tiles.where(f"_n_rows > {_TILE_BLOCKS * BLOCK_ROWS.of(signals)}"), "_n_rows")
+    if not full.n_rows:
+        return _pieces_by_task(copies, tolerances)
+
+    marked = full.attach(copies, ["_cell"], "left")
+    roomy, crowded = (marked.where(f"_n_rows IS {state}").drop("_n_rows") for state in ("NULL", "NOT NULL"))
+    linked = _linked_by_colours(crowded.select("signal_id", *tolerances).distinct(), tolerances)
+    crowded = crowded.drop("_cell").join(linked, "signal_id").withColumn("_is_open", F.lit(True))
+    return _pieces_by_task(roomy, tolerances).unionByName(crowded)
+
+
+def _pieces_by_task(copies: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
+    axes, limits, block_rows = list(tolerances), np.array(list(tolerances.values()), float), BLOCK_ROWS.of(copies)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches, block_rows):
+            chain = chain_numbers(np.column_stack([np.asarray(rows[axis], float) for axis in axes]), limits)
+            by_id = np.lexsort(pa.table({"id": rows["signal_id"]}).flatten().columns[::-1])
+            lowest = np.full(len(rows), len(rows))
+            np.minimum.at(lowest, chain[by_id], np.arange(len(rows)))
+            n_shared = np.bincount(chain, rows["_is_shared"].to_numpy(zero_copy_only=False))
+            yield (
+                rows.drop_columns("_cell")
+                .append_column("source_id", rows["signal_id"].take(by_id[lowest[chain]]))
+                .append_column("source_size", pa.array(np.bincount(chain)[chain]))
+                .append_column("_is_open", pa.array(n_shared[chain] > 0))
+            )
+
+    labelled = copies.selectExpr("* EXCEPT (_cell)", "signal_id AS source_id", "1L AS source_size", "true AS _is_open")
+    return copies.repartition("_cell").sortWithinPartitions("_cell").mapInArrow(label, labelled.schema.toNullable())
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroups rows that are sorted by tile into blocks that cut no tile."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= block_rows:
+            rows = pa.concat_batches(pending)
+            tiles = rows["_cell"].to_numpy()
+            if cut := tiles.searchsorted(tiles[-1]):
+                yield rows.slice(0, cut)
+            pending = [rows.slice(cut)]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _joined(copies: DataFrame) -> DataFrame:
+    """The first copies among those of the open pieces, with the id and the size of their whole source."""
+    seams = (
+        copies.where("_is_shared")
+        .withColumn("_other", F.min("source_id").over(Window.partitionBy("signal_id")))
+        .where("source_id != _other")
+        .selectExpr("struct(source_id) AS a", "struct(_other AS source_id) AS b")
+        .distinct()
+    )
+    labels = connected_components(seams).selectExpr("node.source_id AS _piece", "component.source_id AS component")
+    pieces = materialize(
+        copies.groupBy(F.expr("source_id AS _piece"))
+        .agg(F.expr("count_if(_is_first) AS _piece_size"))
+        .join(labels, "_piece", "left")
+        .withColumn("component", F.coalesce("component", "_piece"))
+    )
+    sources = pieces.groupBy("component").agg(
+        F.expr("min(_piece) AS source_id"), F.expr("sum(_piece_size) AS source_size"), F.expr("count(*) AS n_pieces")
+    )
+    pieces = attach_summary(pieces, sources, ["component"], "n_pieces").drop("component", "n_pieces")
+    firsts = copies.where("_is_first").drop("source_size").withColumnRenamed("source_id", "_piece")
+    return attach_summary(firsts, pieces, ["_piece"], "_piece_size").select(*copies.columns)
+
+
+def _linked_by_colours(signals: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
+    """As :func:`linked_sources`, however densely the signals lie."""
+    sides = {axis: clique_side(tolerance) for axis, tolerance in tolerances.items()}
     masks = [f"mask{i}" for i in range(ceil(_COLOURS_PER_AXIS ** len(sides) / _MASK_BITS))]
     placed = materialize(signals.select("signal_id", *sides)).selectExpr("*", f"{_clique_sql(sides)} AS clique")
 
@@ -75,30 +198,6 @@ def linked_sources(signals: DataFrame, tolerances: Mapping[str, float] = TOLERAN
     )
 
 
-def source_drift(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
-    """One row per linked source of several signals: its size, its reach in frequency and time, and its drift.
-
-    ``drift_rate`` is the least-squares slope of frequency over time, null without two different times.
-    """
-    signals = materialize(signals)
-    return (
-        signals.join(linked_sources(signals, tolerances).where("source_size > 1"), "signal_id")
-        .groupBy("source_id", "source_size")
-        .agg(
-            F.expr("min(frequency) AS lowest_frequency"),
-            F.expr("max(frequency) AS highest_frequency"),
-            F.expr("min(t) AS first_t"),
-            F.expr("max(t) AS last_t"),
-            F.expr("IF(min(t) < max(t), regr_slope(frequency, t), NULL) AS drift_rate"),
-        )
-    )
-
-
-def _clique_side(tolerance: float) -> float:
-    """The largest power of two below the tolerance. Powers of two keep all clique arithmetic exact."""
-    return 2.0 ** (frexp(nextafter(tolerance, 0))[1] - 1)
-
-
 def _clique_sql(sides: Mapping[str, float]) -> str:
     """The lowest corner of a signal's clique."""
     corners = (f"{round_down_sql(axis, side)} AS {axis}" for axis, side in sides.items())
@@ -119,7 +218,7 @@ def _links(cliques: DataFrame, sides: Mapping[str, float]) -> DataFrame:
     """Turns each colour in a clique's masks back into the one clique within reach that has it."""
     corners = (
         f"clique.{axis} + {double_sql(side)} * (pmod(colour DIV {_COLOURS_PER_AXIS**i} "
-        f"- {_axis_colour_sql(axis, side)} + {_REACH}, {_COLOURS_PER_AXIS}) - {_REACH}) AS {axis}"
+        f"- {_axis_colour_sql(axis, side)} + {REACH}, {_COLOURS_PER_AXIS}) - {REACH}) AS {axis}"
         for i, (axis, side) in enumerate(sides.items())
     )
     return (

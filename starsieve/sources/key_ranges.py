@@ -5,7 +5,7 @@ holds one of its keys, and hands Parquet a filter that skips row groups and page
 it reads therefore follows the number of its keys, not the size of the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +37,7 @@ class KeyRanges(NamedTuple):
     def of(cls, keys: DataFrame) -> "KeyRanges":
         """Covers a column of null-free keys. Their low bits are dropped until few enough are left to fetch."""
         most, (name,) = TOUCHED_KEYS.of(keys), keys.columns
-        for shift in range(0, 63, 6):
+        for shift in _shifts_to_try(keys, most):
             prefixes = keys.select(F.shiftright(name, shift)).distinct().take(most + 1)
             if len(prefixes) <= most:
                 lows = np.sort(np.array([prefix for (prefix,) in prefixes], np.int64)) << shift
@@ -73,6 +73,14 @@ class KeyRanges(NamedTuple):
         return F.expr(f"{key} >= {self.lows[0]}L AND {key} <= {self.highs[-1]}L AND {outside(widest)}")
 
 
+def _shifts_to_try(keys: DataFrame, most: int) -> Iterator[int]:
+    """How many low bits to drop: none at first. One pass then rules out those that leave far too many keys."""
+    yield 0
+    shifts = range(6, 63, 6)
+    estimates = keys.select(*(F.approx_count_distinct(F.shiftright(*keys.columns, shift), 0.1) for shift in shifts))
+    yield from (shift for shift, n_keys in zip(shifts, estimates.first()) if n_keys <= 1.5 * most)
+
+
 def write_sorted(rows: DataFrame, path: str, key: str) -> None:
     """Writes a new table in the order of ``key``. The rows of a very common key span several files and tasks."""
     (

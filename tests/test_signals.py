@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsieve.operators.signals import periods
+from starsieve.operators.signals import linking, periods
+from starsieve.operators.signals.cliques import chain_numbers
 from starsieve.operators.signals.counts import (
     SITE,
     densest_source,
@@ -18,6 +19,7 @@ from starsieve.operators.signals.linking import linked_sources
 from starsieve.plans.signals import signal_densest_source_approx, signal_neighbor_counts_approx
 from starsieve.plans.signals_sql import ARCHIVE, matches
 from tests.awkward_rows import SMALL_SKY
+from tests.brute_force import linked_groups
 from tests.support import fetch
 
 
@@ -54,6 +56,40 @@ def test_chains_break_exactly_at_the_tolerance(spark, tolerance):
     assert sorted(linked.collect()) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 3), (5, 4, 3), (6, 4, 3), (7, 7, 1)]
 
 
+def true_chains(sites: np.ndarray, tolerances: np.ndarray | float) -> list[list[int]]:
+    with np.errstate(over="ignore"):
+        links = np.argwhere((np.abs(sites[:, None] - sites) < tolerances).all(axis=2))
+    return sorted(map(sorted, linked_groups(range(len(sites)), links.tolist())))
+
+
+@pytest.mark.parametrize("n_axes", [1, 2, 3])
+@pytest.mark.parametrize("spread", [0.3, 1, 8])
+def test_a_task_finds_the_chains_that_all_pairs_give(n_axes, spread):
+    sites = np.random.default_rng(0).normal(0, spread, (200, n_axes)).round(2)
+    sites[:5] = [[1e308], [1e308], [-1e308], [2.0**49], [-1e-300]]
+    tolerances = np.array([0.2, 0.25, 0.13])[:n_axes]
+    chain = chain_numbers(sites, tolerances)
+    assert sorted(np.flatnonzero(chain == number).tolist() for number in set(chain)) == true_chains(sites, tolerances)
+
+
+def assert_links_across_tiles(spark) -> None:
+    """A made-up sky: a cloud on a corner of eight tiles, and a trail from it through two more corners."""
+    rng = np.random.default_rng(0)
+    sites = rng.permutation(np.vstack([rng.normal(0, 0.4, (150, 3)), np.arange(0, 27, 0.15).repeat(3).reshape(-1, 3)]))
+    linked = linked_sources(sky(spark, [(x, y, i, z) for i, (x, y, z) in enumerate(sites)]), carry=["t"])
+    expected = [(i + 1, chain[0] + 1, len(chain), i) for chain in true_chains(sites, 0.2) for i in chain]
+    assert sorted(linked.collect()) == sorted(expected)
+
+
+def test_an_ordinary_sky_is_linked_without_joining_signals_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CellJoin", None)
+    assert_links_across_tiles(spark)
+
+
+def test_chains_run_on_between_crowded_and_ordinary_tiles(spark, tight_limits):
+    assert_links_across_tiles(spark)
+
+
 def test_estimated_counts_lie_between_a_narrower_and_a_wider_count(spark, tables, sql):
     estimates = fetch(signal_neighbor_counts_approx(spark, tables)).set_index("signal_id").sort_index()
     assert estimates.n_estimate.between(true_counts(sql, 0.15), true_counts(sql, 0.25)).all()

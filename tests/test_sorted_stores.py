@@ -72,6 +72,22 @@ def test_ranges_cover_their_keys_however_few_may_be_named(spark, monkeypatch, mo
     assert keys(spark, [2**40]).where(ranges.filter("key")).isEmpty() == (most_keys != "0")
 
 
+def test_scattered_keys_are_fetched_twice_at_most(spark, monkeypatch):
+    wanted, fetches = spark.range(2000).selectExpr("xxhash64(id) AS key"), []
+    take = type(wanted).take
+    monkeypatch.setattr(type(wanted), "take", lambda df, n: fetches.append(n) or take(df, n))
+    with setting(spark, TOUCHED_KEYS.key, "40"):
+        assert len(KeyRanges.of(wanted).lows) == 16
+    assert [n for n in fetches if n > 1] == [41, 41]
+
+
+@pytest.mark.parametrize("axes", ["x", "xy", "xyz"])
+def test_cell_keys_interleave_the_bits_of_their_steps(spark, axes):
+    steps, n = np.random.default_rng(0).integers(-(2**40), 2**40, (50, len(axes))).tolist(), len(axes)
+    for *own, cell in key_ranges.with_cells(spark.createDataFrame(steps, list(axes)), dict.fromkeys(axes, 1)).collect():
+        assert cell == sum((own[bit % n] >> bit // n & 1) << bit for bit in range(63 // n * n))
+
+
 def test_no_replaced_row_comes_back_from_a_file_that_is_opened_for_another_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(key_ranges, "MOST_GAPS", 0)
     store = Store(spark, str(tmp_path), SORTED)
