@@ -28,7 +28,7 @@ from starsieve.llm.ngram_trie import ROOT_KEY, Crown, Shard, answer_type, build_
 from starsieve.llm.smoothing import log_probabilities, without_own_text
 from starsieve.llm.stretch_scores import add_up_stretches, ask_by_stretch
 from starsieve.llm.tables import broadcast_model, identified_texts
-from starsieve.llm.word_windows import WHOLE_TEXT_BYTES, blocks, draw_windows, whole_texts
+from starsieve.llm.word_windows import WHOLE_TEXT_BYTES, blocks, draw_windows, from_tokens, whole_texts
 from starsieve.sources.filesystem import full_uri, touch
 from starsieve.workspace import store
 
@@ -238,6 +238,9 @@ def _sum_tallies(tallies: DataFrame, crown: Crown) -> np.ndarray:
 def _ask(texts: DataFrame, model: Broadcast, span: int) -> DataFrame:
     """Each block's distinct windows in parcels, with the notes that :func:`_add_up` needs.
 
+    The notes hold the tokens, from which the windows are numbered again. Words repeat far more often than
+    windows do, so their numbers take much less room in the shuffles.
+
     Sorting makes a task that is run again cut the same blocks, so its rows fit those already delivered.
     """
     order, n_shards = model.value.order, model.value.n_shards
@@ -245,10 +248,10 @@ def _ask(texts: DataFrame, model: Broadcast, span: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, chunk in enumerate(text_chunks(batches, BLOCK_BYTES)):
             block = whole_texts(chunk["text"], order)
-            starts, which = block.distinct_windows()
-            notes = [chunk["doc_id"].to_numpy(), block.sizes, which.astype(np.uint32)]
+            starts = block.distinct_windows()[0]
+            notes = [chunk["doc_id"].to_numpy(), block.sizes, block.tokens.astype(np.uint32)]
             if "trained_on" in chunk.column_names:
-                notes += [chunk["trained_on"].to_numpy(zero_copy_only=False), block.shared_words(starts)]
+                notes.append(chunk["trained_on"].to_numpy(zero_copy_only=False))
             yield parcels.question_parcels(*block.routed(starts, model.value.crown, n_shards), notes, span, serial)
 
     return texts.sortWithinPartitions(*texts.columns).mapInArrow(ask, parcels.parcel_schema(order, "layout"))
@@ -271,11 +274,17 @@ def _answer(questions: DataFrame, model: Broadcast, n_bytes: int, wanted: np.dty
 
 
 def _add_up(replies: DataFrame, model: Broadcast, wanted: np.dtype) -> DataFrame:
-    mass, discount = model.value.unigram_mass, model.value.discount
+    order, mass, discount = model.value.order, model.value.unigram_mass, model.value.discount
     is_exact = "successors" in wanted.names
 
+    def number_windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        block = from_tokens(tokens, sizes, order)
+        starts, which = block.distinct_windows()
+        return which.astype(np.uint32), block.shared_words(starts) if is_exact else None
+
     def add_up(received: pa.Table) -> pa.Table:
-        answers, (doc_ids, sizes, which, *own_notes) = parcels.open_replies(received, wanted)
+        answers, (doc_ids, sizes, tokens, *flags) = parcels.open_replies(received, wanted)
+        which, shared_words = number_windows(tokens, sizes)
         counts, codes = answers["counts"][which, 0].astype(np.int64), answers["codes"].take(which, axis=0)
         begins, unigrams = offsets(sizes)[:-1], (counts + 1) / mass
         counts[begins] = 0
@@ -287,7 +296,7 @@ def _add_up(replies: DataFrame, model: Broadcast, wanted: np.dtype) -> DataFrame
             "score": log_probabilities(unigrams, codes, sizes),
         }
         if is_exact:
-            trained_on, shared_words = own_notes
+            (trained_on,) = flags
             distinct = answers["counts"], answers["successors"], shared_words
             unigrams, codes = without_own_text(*distinct, which, sizes, mass, discount)
             scores["unseen_score"] = np.where(trained_on, log_probabilities(unigrams, codes, sizes), scores["score"])

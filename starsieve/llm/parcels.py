@@ -6,7 +6,6 @@ group is several shards, a relay bundles the parcels of many senders, merges the
 on to smaller groups. Answers retrace these hops. A model of up to ``FAN_OUT`` shards needs no relay.
 """
 
-import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -14,6 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,8 +32,12 @@ SHARD_TASKS = Limit("spark.starsieve.shardTasks", 1 << 16)
 # The text whose windows one task takes. Beyond it, several tasks share a group of shards.
 LOOKUP_BYTES = Limit("spark.starsieve.lookupBytes", 64 << 20)
 
-# The first words and layouts of the parcels that a task handles at once.
+# The first words and layouts of the parcels that a task handles at once. Layouts count at about their unpacked size.
 BUNDLE_BYTES = 6 << 20
+_WEIGHTS = {"word0": 1, "layout": 3}
+
+# What a sender needs again once its answers are in.
+Note = np.ndarray | bytes | int
 
 SHARD = np.dtype("<u4")
 REPLIES = "sender string, address int, layout binary, answers binary"
@@ -68,14 +72,11 @@ def counted_parcels(windows: list[np.ndarray], shards: np.ndarray, counts: np.nd
 
 
 def question_parcels(
-    windows: list[np.ndarray], shards: np.ndarray, notes: Sequence[np.ndarray], span: int, serial: int
+    windows: list[np.ndarray], shards: np.ndarray, notes: Sequence[Note], span: int, serial: int
 ) -> pa.RecordBatch:
     """The parcels of a task's ``serial``-th sender. One of them carries the ``notes``, for :func:`open_replies`."""
     columns, _, edges = _addressed(windows, shards, span)
-    with io.BytesIO() as packed:
-        for array in (_narrow(shards // span), *notes):
-            np.save(packed, array)
-        layout = packed.getvalue()
+    layout = _write_layout([_narrow(shards // span), *notes])
     digest, layouts = xxhash.xxh32_intdigest(layout), [None] * (len(edges) - 1)
     layouts[digest % len(layouts)] = layout
     sender = pa.repeat(f"{TaskContext.get().partitionId()}-{serial}-{digest}", len(layouts))
@@ -87,13 +88,9 @@ def replies(questions: pa.RecordBatch, answers: np.ndarray) -> pa.RecordBatch:
     return _replies(questions.select(_RETURN_SLIPS.names), _window_edges(questions), answers)
 
 
-def open_replies(received: pa.Table, answer_type: np.dtype) -> tuple[np.ndarray, list[np.ndarray]]:
+def open_replies(received: pa.Table, answer_type: np.dtype) -> tuple[np.ndarray, list[Note]]:
     """From all replies to one sender: an answer for each of its windows, in order, and its notes."""
-    layout, arrays = received["layout"].drop_null()[0].as_py(), []
-    with io.BytesIO(layout) as packed:
-        while packed.tell() < len(layout):
-            arrays.append(np.load(packed))
-    addresses, *notes = arrays
+    addresses, *notes = _read_layout(received["layout"].drop_null()[0].as_buffer())
     _, sizes = np.unique(addresses, return_counts=True)
     if len(received) != len(sizes):
         raise RuntimeError("The input changed while it was being scored.")
@@ -135,7 +132,7 @@ def relay_questions(
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, bundle in enumerate(bundles(batches)):
             windows, shards, which = _merged(bundle)
-            slips = np.frombuffer(bundle.select(_RETURN_SLIPS.names).cast(_RETURN_SLIPS).serialize(), np.uint8)
+            slips = bundle.select(_RETURN_SLIPS.names).cast(_RETURN_SLIPS).serialize().to_pybytes()
             yield question_parcels(windows, shards, (slips, _window_edges(bundle), which), further[0], serial)
 
     def back(received: pa.Table) -> pa.Table:
@@ -165,8 +162,9 @@ def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, held, last = [], 0, None
     for batch in batches:
         addresses = batch["address"].to_numpy()
-        weighed = (batch[name] for name in ("word0", "layout") if name in batch.column_names)
-        sizes = sum((pc.binary_length(column).fill_null(0).to_numpy() for column in weighed), np.int64(ROW_BYTES))
+        sizes = np.full(len(batch), ROW_BYTES, np.int64)
+        for name in _WEIGHTS.keys() & batch.column_names:
+            sizes += _WEIGHTS[name] * pc.binary_length(batch[name]).fill_null(0).to_numpy()
         for rows in runs(np.cumsum(sizes) // BUNDLE_BYTES << 32 | addresses):
             size, address = sizes[rows].sum(), addresses[rows.start]
             if pending and (address != last or held + size > BUNDLE_BYTES):
@@ -199,6 +197,21 @@ def _narrow(addresses: np.ndarray) -> np.ndarray:
     return shifted.astype(np.min_scalar_type(shifted.max()))
 
 
+def _write_layout(notes: Sequence[Note]) -> bytes:
+    """The notes as one row of Parquet. They cross every shuffle there and back, whose codec barely shrinks numbers."""
+    row = pa.table({f"note{place}": [note] for place, note in enumerate(notes)})
+    lists = (field for field in row.schema if pa.types.is_list(field.type))
+    numbers = [f"{field.name}.list.element" for field in lists if pa.types.is_integer(field.type.value_type)]
+    layout = pa.BufferOutputStream()
+    pq.write_table(row, layout, compression="zstd", use_dictionary=False, use_byte_stream_split=numbers)
+    return layout.getvalue().to_pybytes()
+
+
+def _read_layout(layout: pa.Buffer) -> list[Note]:
+    cells = (column[0] for column in pq.ParquetFile(layout).read(use_threads=False).columns)
+    return [np.asarray(cell.values) if pa.types.is_list(cell.type) else cell.as_py() for cell in cells]
+
+
 def _merged(bundle: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """A bundle's distinct windows, their shards, and which of them each of its windows is."""
     columns = [*windows_of(bundle), from_binary(bundle["shards"], SHARD)]

@@ -41,7 +41,7 @@ def ask_by_stretch(texts: DataFrame, model: Broadcast, span: int, whole_bytes: i
             identity = np.array([text_no, doc_id.as_py(), any(flag.as_py() for flag in flags)], np.int64)
             for block in stretches(text, order, whole_bytes, overlap=order - 1):
                 starts, which = block.distinct_windows()
-                notes = identity, np.array(block.n_repeated), which.astype(np.uint32), block.words(starts, 0)
+                notes = identity, block.n_repeated, which.astype(np.uint32), block.words(starts, 0)
                 windows, shards = block.routed(starts, model.value.crown, model.value.n_shards)
                 yield parcels.question_parcels(windows, shards, notes, span, next(serials))
 
@@ -79,7 +79,7 @@ def _ngram_rows(received: pa.Table, wanted: np.dtype, n_endings: int, mass: int)
     answers, keys = answers.take(which), [np.zeros(len(which), np.uint64)]
     for _ in range(answers["codes"].shape[1] + 1):
         keys.append(chain_hash(np.pad(keys[-1][:-1], (1, 0)), words[which]))
-    first = max(int(n_repeated), 1)
+    first = max(n_repeated, 1)
     _, places, n = np.unique(keys[-1][first:], return_index=True, return_counts=True)
 
     def at_ends(values: np.ndarray, back: int = 0) -> np.ndarray:

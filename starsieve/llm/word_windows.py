@@ -42,7 +42,7 @@ class Block(NamedTuple):
 
     def distinct_windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Where one copy of each distinct window starts, in sorted order, and which of them each window is."""
-        keys, base = self.tokens[self.starts], len(self.fingerprints)
+        keys, base = self.tokens[self.starts], int(self.tokens.max()) + 1
         for depth in range(1, self.order):
             if int(keys.max()) * base >= 1 << 62:
                 keys = np.unique(keys, return_inverse=True)[1]
@@ -89,6 +89,12 @@ def whole_texts(texts: pa.Array, order: int) -> Block:
     return Block(order, fingerprints, tokens, np.flatnonzero(tokens != filler), words.counts + 2)
 
 
+def from_tokens(tokens: np.ndarray, sizes: np.ndarray, order: int) -> Block:
+    """A block of :func:`whole_texts` again, without its fingerprints. Its windows compare and sort as before."""
+    filler = tokens[-1]
+    return Block(order, np.empty(0, np.uint64), tokens.astype(np.int64), np.flatnonzero(tokens != filler), sizes)
+
+
 def stretches(text: pa.StringScalar, order: int, whole_bytes: int, overlap: int = 0) -> Iterator[Block]:
     """The windows of one text, in order. Each block first repeats the ``overlap`` windows before it, or all of them."""
     pieces = (split_words(pc.ascii_lower(piece)) for piece in _pieces(text, whole_bytes))

@@ -189,6 +189,24 @@ def test_thousands_of_shards_take_few_tasks_files_and_parcels(spark, tmp_path, m
     assert n_shards > 2000 and large < 5 * small and large < 2 * n_shards
 
 
+def test_the_notes_that_travel_with_the_windows_take_under_two_bytes_a_token(spark, tmp_path, monkeypatch):
+    # Made-up texts whose words follow Zipf's law.
+    texts = [" ".join(f"w{word}" for word in words) for words in np.random.default_rng(0).zipf(1.3, (100, 500))]
+    rows = [*enumerate([*texts, None, "", " \t"]), (0, texts[0])]
+    docs, plain = documents(spark, rows).coalesce(1), PlainModel(text for _, text in rows)
+    model = train_language_model(docs, str(tmp_path), shard_bytes=50_000)
+
+    shuffles, shuffle = [], type(docs).repartitionById
+    monkeypatch.setattr(type(docs), "repartitionById", lambda *given: shuffles.append(given[0]) or shuffle(*given))
+    docs = docs.union(documents(spark, [(None, "lost")]))
+    found = sorted(score_texts(docs, model, waves=1, trained_on=F.lit(True)).collect())
+    assert [row[:5] for row in found] == [pytest.approx((key, *plain.scores(text)), 1e-9) for key, text in sorted(rows)]
+    others = PlainModel(text for _, text in rows[1:])
+    assert found[0].unseen_score == pytest.approx(others.scores(texts[0])[-1], rel=1e-9)
+    (questions,) = shuffles
+    assert questions.selectExpr("sum(length(layout))").first()[0] < 2 * plain.n_tokens
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_language_model(documents(spark), str(tmp_path))
     scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), model, 1)
