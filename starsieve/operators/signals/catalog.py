Read only the linked signals needed in source_catalog_update_job

Symptom: Building and updating a catalogue from 907,800 input rows read 21,995,594 rows.
Evidence: 11.1 million came from 18 full scans of the two tables of tile pieces. The linked signals were a lazy union, so every use scanned the pieces twice and joined those on a tile's edge again.
Fix: Pieces are stored in folders by whether they touch an edge and whether they are new. The edge pieces are joined once and written beside the others, so every use is one scan of its own folders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1359 -> 1156 s, shuffle 2.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.74 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4278 -> 4158 s, shuffle 15.52 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 17.88 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1203 -> 1100 s, shuffle 2.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -57,11 +57,11 @@ def changed_entries(
     entry stands for all of it, however far it reaches.
     """
     stored = nearby.selectExpr(*arrivals.columns, "source AS known_as")
-    chains = _chains(arrivals.unionByName(stored, allowMissingColumns=True), tolerances)
-    ties = chains.where("source != known_as").selectExpr("source AS a", "known_as AS b").distinct()
+    chains = _chains(arrivals.unionByName(stored, allowMissingColumns=True), tolerances, is_new=F.isnull("known_as"))
+    ties = chains.where("NOT is_new AND source != known_as").selectExpr("source AS a", "known_as AS b").distinct()
     renames = broadcast_if_small(lowest_nodes(ties).toDF("source", "renamed"))
 
-    signals = chains.where("known_as IS NULL").drop("known_as")
+    signals = chains.where("is_new").drop("known_as", "is_new")
     parts = store(
         _entries(signals)
         .withColumn("is_known", F.lit(False))
@@ -96,10 +96,10 @@ def described(entries: DataFrame) -> DataFrame:
     )
 
 
-def _chains(signals: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
-    """The signals, each with its ``source``."""
-    linked = linked_sources(signals, tolerances, carry=signals.drop("signal_id").columns)
-    return linked.selectExpr(*signals.columns, "source_id AS source")
+def _chains(signals: DataFrame, tolerances: Mapping[str, float], **flags: Column) -> DataFrame:
+    """The signals, each with its ``source`` and the ``flags`` that they are stored apart by."""
+    linked = linked_sources(signals, tolerances, carry=signals.drop("signal_id").columns, flags=flags)
+    return linked.selectExpr(*signals.columns, *flags, "source_id AS source")
 
 
 def _entries(signals: DataFrame) -> DataFrame:

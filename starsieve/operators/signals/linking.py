@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import double_sql, round_down_sql
@@ -26,27 +26,38 @@ from starsieve.operators.signals.cliques import REACH, chain_numbers, clique_sid
 from starsieve.operators.signals.counts import TOLERANCES
 from starsieve.operators.skew import Summary, attach_summary
 from starsieve.settings import BLOCK_ROWS
-from starsieve.workspace import materialize, store
+from starsieve.workspace import materialize, scratch_folder, setting, store
 
 # A tile is this many tolerances wide, and is linked in a task if it holds no more than this many blocks' worth of rows.
 _TILE_TOLERANCES = 64
 _TILE_BLOCKS = 4
 
+# What Parquet buffers for one file by default. The files that a task has open at once share it.
+_WRITE_BUFFER_BYTES = 128 << 20
+
 _COLOURS_PER_AXIS = 2 * REACH + 1
 _MASK_BITS = 63
 
 
 def linked_sources(
-    signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES, carry: Sequence[str] = ()
+    signals: DataFrame,
+    tolerances: Mapping[str, float] = TOLERANCES,
+    carry: Sequence[str] = (),
+    flags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Each ``signal_id`` with its ``source_id``, the lowest id in its chain, and the ``source_size``.
 
-    The columns in ``carry`` come along, which spares a join back to the signals.
+    The columns in ``carry`` come along, which spares a join back to the signals. ``flags`` are null-free conditions
+    on them, which are added by name. The result is a stored table, and a filter on a flag reads only its own rows.
     """
+    spark, flags = signals.sparkSession, dict(flags or {})
     signals = store(signals.select(*dict.fromkeys(["signal_id", *tolerances, *carry])))
-    pieces = store(_pieces(signals, tolerances))
-    linked = pieces.where("_is_first AND NOT _is_open").unionByName(_joined(pieces.where("_is_open")))
-    return linked.select("signal_id", "source_id", "source_size", *carry)
+    folder, parts = scratch_folder(spark, "pieces"), ["_is_open", *flags]
+    pieces = _store_apart(_pieces(signals, tolerances).withColumns(flags), f"{folder}/_step=tiles", parts)
+    joined = _joined(pieces.where("_is_open")).withColumn("_is_open", F.lit(False))
+    _store_apart(joined, f"{folder}/_step=seams", parts)
+    linked = spark.read.schema(pieces.schema).parquet(folder).where("_is_first AND NOT _is_open")
+    return linked.select("signal_id", "source_id", "source_size", *carry, *flags)
 
 
 def source_drift(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
@@ -68,6 +79,16 @@ def source_drift(signals: DataFrame, tolerances: Mapping[str, float] = TOLERANCE
     )
 
 
+def _store_apart(rows: DataFrame, path: str, flags: Sequence[str]) -> DataFrame:
+    """Stores rows in folders by some boolean columns. Tasks keep a file open in each, so they need not sort."""
+    spark, n_folders = rows.sparkSession, 2 ** len(flags)
+    with (
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(n_folders + 1)),
+        setting(spark, "parquet.block.size", str(_WRITE_BUFFER_BYTES // n_folders)),
+    ):
+        return store(rows, path, flags)
+
+
 def _pieces(signals: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
     """A copy of each signal for each of its tiles, with the ``source_id`` and ``source_size`` of its piece there.
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.operators.signals import linking, periods
 from starsieve.operators.signals.cliques import chain_numbers
@@ -20,7 +21,7 @@ from starsieve.plans.signals import signal_densest_source_approx, signal_neighbo
 from starsieve.plans.signals_sql import ARCHIVE, matches
 from tests.awkward_rows import SMALL_SKY
 from tests.brute_force import linked_groups
-from tests.support import fetch
+from tests.support import fetch, physical_plan, rows_scanned
 
 
 def sky(spark, detections):
@@ -90,6 +91,31 @@ def test_chains_run_on_between_crowded_and_ordinary_tiles(spark, tight_limits):
     assert_links_across_tiles(spark)
 
 
+def test_linked_signals_are_read_in_one_scan_of_only_the_rows_asked_for(spark):
+    # A made-up sky: a chain across the edge of a tile, a pair within one, and a lone signal.
+    signals = sky(spark, [(x, 5, t, 5) for t, x in enumerate([-0.25, -0.1, 0.05, 5.0, 5.1, 9.0])])
+    signals = signals.withColumn("t", F.expr("IF(t IN (1, 4), NULL, t)"))
+    linked = linked_sources(signals, carry=["t"])
+    expected = [(1, 1, 3, 0), (2, 1, 3, None), (3, 1, 3, 2), (4, 4, 2, 3), (5, 4, 2, None), (6, 6, 1, 5)]
+    assert physical_plan(linked).count("FileScan") == 1
+    assert rows_scanned(linked) == 6
+    assert sorted(linked.collect()) == expected
+
+    untimed = linked_sources(signals, carry=["t"], flags={"is_timed": F.isnotnull("t")}).where("NOT is_timed")
+    assert rows_scanned(untimed) == 2
+    assert sorted(untimed.collect()) == [(2, 1, 3, None, False), (5, 4, 2, None, False)]
+
+
+@pytest.mark.parametrize(
+    ("places", "expected"),
+    [([], []), ([(1, 5.0), (1, 5.0)], [(1, 1, 2), (1, 1, 2)]), ([(1, -0.05), (2, 0.05)], [(1, 1, 2), (2, 1, 2)])],
+    ids=["no signals", "copies within a tile", "all on an edge"],
+)
+def test_linking_needs_no_piece_of_either_kind(spark, places, expected):
+    signals = spark.createDataFrame(places, "signal_id long, x double")
+    assert sorted(linked_sources(signals, {"x": 0.2}).collect()) == expected
+
+
 def test_estimated_counts_lie_between_a_narrower_and_a_wider_count(spark, tables, sql):
     estimates = fetch(signal_neighbor_counts_approx(spark, tables)).set_index("signal_id").sort_index()
     assert estimates.n_estimate.between(true_counts(sql, 0.15), true_counts(sql, 0.25)).all()
