Halve the shuffle of signal_pulse_periods

Symptom: 605,400 detections (25 MB) wrote and read 149 MB of shuffle.
Evidence: 109 MB went into finding the box around each site's matches: three separate shuffles to drop repeats, both sides of the join, and one more to merge each site's partial boxes.
Fix: Detections are grouped by site once. Each site stays in its own cell and its matches come to it, so its box is finished in the join's task. Cells are sized by one aggregation instead of two and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 1095 s, shuffle 2.02 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 5456 -> 5024 s, shuffle 12.53 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 162 -> 192 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1262 -> 1301 s, shuffle 2.02 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -45,6 +45,11 @@ def as_bands(tolerances: Tolerances) -> dict[str, Band]:
     return bands
 
 
+def mirrored(bands: Mapping[str, Band]) -> dict[str, Band]:
+    """The bands that ``point - probe`` must lie in."""
+    return {axis: Band(-band.high, -band.low) for axis, band in bands.items()}
+
+
 def within_tolerance(left: str, right: str, tolerances: Tolerances) -> Column:
     """Holds when the axis columns with the name prefixes ``left`` and ``right`` match.
 

@@ -1,6 +1,6 @@
 """The tolerance join: an equi-join on cells, with the exact test as its residual condition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from starsieve.operators.matching.bands import (
     CELL_SPANS,
     WIDEST_SPAN,
+    Band,
     Measures,
     Tolerances,
     as_bands,
     home_cell,
+    mirrored,
     visit_cells,
     within_tolerance,
 )
 from starsieve.operators.matching.crowded import CrowdedCells
 from starsieve.operators.skew import Summary
-from starsieve.settings import CELL_PAIRS
+from starsieve.settings import BLOCK_ROWS, CELL_PAIRS, TASK_ROWS
 
 # The census sees about this many rows of a cell that is just full enough to be split.
 _CENSUS_ROWS = 64
@@ -35,15 +37,24 @@ class CellJoin:
     ones hold fewer pairs that do not match. Cells with a bounded number of candidate pairs are then
     joined directly, and any others are split over many tasks by :class:`CrowdedCells`.
 
+    If the ``points_visit`` instead, all matches of a probe meet in its own cell, so :meth:`summary` needs
+    no second shuffle. That pays unless there are far more points than probes.
+
     Axis values must be finite. Both inputs are read more than once, so materialize costly ones.
     """
 
-    def __init__(self, probes: DataFrame, points: DataFrame, tolerances: Tolerances):
-        self.bands = as_bands(tolerances)
+    def __init__(self, probes: DataFrame, points: DataFrame, tolerances: Tolerances, points_visit: bool = False):
+        self.bands, self.points_visit = as_bands(tolerances), points_visit
         self.probe_columns = probes.columns
-        census = self._census(probes, points)
-        self.span, most_rows = _cheapest_span(census)
-        self.probes, self.points = visit_cells(probes, self.bands, self.span), self._residents(points)
+        visitors, residents = (points, probes) if points_visit else (probes, points)
+        reach = mirrored(self.bands) if points_visit else self.bands
+        census = self._census(visitors, residents, reach)
+        self.span, n_rows, most_rows = _cheapest_span(census)
+
+        visitors = visit_cells(visitors, reach, self.span)
+        residents = residents.withColumns({"_visit": F.lit(0), "_cell": home_cell(self.bands, self.span)})
+        self.probes, placed = (residents, visitors) if points_visit else (visitors, residents)
+        self.points = placed.drop("_visit").withColumnsRenamed({name: f"match_{name}" for name in points.columns})
         self.crowded = None
 
         if most_rows is not None:
@@ -51,10 +62,12 @@ class CellJoin:
             self.probes, crowded_probes = _set_apart(self.probes, crowded)
             self.points, crowded_points = _set_apart(self.points, crowded)
             self.crowded = CrowdedCells(crowded_probes.drop("_visit"), crowded_points, self.bands, most_rows)
+        if points_visit:
+            self.probes, self.points = self._dealt_by_cell(n_rows)
 
     def pairs(self) -> DataFrame:
         """One row per match: the probe's columns, then the point's with the prefix ``match_``."""
-        pairs = self._direct_pairs(self.bands, "inner")
+        pairs = self._direct_pairs(self.bands, "inner").drop("_cell")
         return pairs.unionByName(self.crowded.pairs()) if self.crowded else pairs
 
     def summary(self, measures: Measures, within: Tolerances | None = None) -> DataFrame:
@@ -69,11 +82,17 @@ class CellJoin:
         ):
             raise ValueError("`within` must narrow the join's tolerances on the same axes.")
         parts = self._direct_pairs(bands, "left").selectExpr(
-            *self.probe_columns, *(f"match_{column} AS {name}" for name, (_, column) in measures.items())
+            "_cell", *self.probe_columns, *(f"match_{column} AS {name}" for name, (_, column) in measures.items())
         )
-        if self.crowded:
-            parts = parts.unionByName(self.crowded.partial_summaries(measures, bands))
-        return parts.groupBy(*self.probe_columns).agg(*_combine(measures))
+        crowded_parts = self.crowded.partial_summaries(measures, bands) if self.crowded else None
+
+        def combined(parts: DataFrame, *keys: str) -> DataFrame:
+            return parts.groupBy(*keys, *self.probe_columns).agg(*_combine(measures))
+
+        if self.points_visit:
+            whole = combined(parts, "_cell").drop("_cell")
+            return whole.unionByName(combined(crowded_parts)) if self.crowded else whole
+        return combined(parts.drop("_cell").unionByName(crowded_parts) if self.crowded else parts)
 
     def summary_with_nearest(self, measures: Measures, id_column: str) -> DataFrame:
         """As :meth:`summary`, plus the ``separation`` and ``nearest_id`` of each probe's nearest match.
@@ -97,46 +116,57 @@ class CellJoin:
             .selectExpr("* EXCEPT (nearest)", "nearest.*")
         )
 
-    def _residents(self, points: DataFrame) -> DataFrame:
-        renames = {name: f"match_{name}" for name in points.columns}
-        return points.withColumn("_cell", home_cell(self.bands, self.span)).withColumnsRenamed(renames)
+    def _dealt_by_cell(self, n_rows: int) -> tuple[DataFrame, DataFrame]:
+        """The probes and points outside crowded cells, partitioned alike for a hash join.
 
-    def _census(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        A task both joins and aggregates, so it gets half a shuffle partition, and never much over ``TASK_ROWS``.
+        That bounds its hash table. A probe's cell follows from its axes, so it is not shuffled with them.
+        """
+        n_partitions = int(self.probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_useful = min(2 * n_partitions, n_rows // BLOCK_ROWS.of(self.probes))
+        n_needed = n_rows // TASK_ROWS.of(self.probes) + 1
+        n_tasks = max(n_useful, n_needed, 2)  # Spark would shuffle a single partition again
+        cell = home_cell(self.bands, self.span)
+        probes = self.probes.select(*self.probe_columns).repartition(n_tasks, cell)
+        points = self.points.repartition(n_tasks, "_cell").hint("shuffle_hash")
+        return probes.withColumns({"_visit": F.lit(0), "_cell": cell}), points
+
+    def _census(self, visitors: DataFrame, residents: DataFrame, reach: Mapping[str, Band]) -> DataFrame:
         """For each ``_span`` and ``_cell``, estimates of its ``_n_rows`` and ``_cost``, and whether it is ``_crowded``.
 
         A sample is enough. It only picks the cells' width and each one's route, and all choices are exact.
         """
-        limit = CELL_PAIRS.of(probes)
+        limit = CELL_PAIRS.of(visitors)
         one_in = max(isqrt(limit) // _CENSUS_ROWS, 1)
         spans = f"explode(array{CELL_SPANS}) AS _span"
         # The two sides are drawn independently, or every row drawn from a self-join would find itself.
-        probes, points = (
+        visitors, residents = (
             rows.sample(1 / one_in, seed << 32).selectExpr(*self.bands, spans)
-            for seed, rows in enumerate((probes, points))
+            for seed, rows in enumerate((visitors, residents))
         )
-        visits = visit_cells(probes, self.bands, "_span").selectExpr("_span", "_cell", "1 AS is_probe")
-        residents = points.select("_span", home_cell(self.bands, "_span"), F.lit(0))
+        visits = visit_cells(visitors, reach, "_span").selectExpr("_span", "_cell", "1 AS is_visit")
+        residents = residents.select("_span", home_cell(self.bands, "_span"), F.lit(0))
         return (
             visits.union(residents)
             .groupBy("_span", "_cell")
-            .agg(F.expr(f"sum(is_probe) * {one_in} AS n_probes"), F.expr(f"sum(1 - is_probe) * {one_in} AS n_points"))
+            .agg(F.expr(f"sum(is_visit) * {one_in} AS n_visits"), F.expr(f"sum(1 - is_visit) * {one_in} AS n_at_home"))
             .selectExpr(
                 "_span",
                 "_cell",
-                "n_probes + n_points AS _n_rows",
-                f"double(n_probes) * ({_PAIRS_PER_VISIT} + least(n_points, {isqrt(limit)})) AS _cost",
-                f"double(greatest(n_probes, {one_in})) * greatest(n_points, {one_in}) > {limit} AS _crowded",
+                "n_visits + n_at_home AS _n_rows",
+                f"double(n_visits) * ({_PAIRS_PER_VISIT} + least(n_at_home, {isqrt(limit)})) AS _cost",
+                f"double(greatest(n_visits, {one_in})) * greatest(n_at_home, {one_in}) > {limit} AS _crowded",
             )
         )
 
     def _direct_pairs(self, tolerances: Tolerances, how: str) -> DataFrame:
-        """The matches outside crowded cells. A left join also keeps the first visit of every probe."""
+        """The matches outside crowded cells, by ``_cell``. A left join also keeps the first visit of every probe."""
         points = self.points.withColumnRenamed("_cell", "_point_cell")
         condition = F.expr("_cell = _point_cell") & within_tolerance("", "match_", tolerances)
         return (
             self.probes.join(points, condition, how)
             .where("_point_cell IS NOT NULL OR _visit = 0")
-            .drop("_visit", "_cell", "_point_cell")
+            .drop("_visit", "_point_cell")
         )
 
 
@@ -160,11 +190,13 @@ def near_any(points: DataFrame, probes: DataFrame, tolerances: Tolerances) -> Da
     return cells.attach(placed, ["_cell"]).select(*points.columns)
 
 
-def _cheapest_span(census: DataFrame) -> tuple[int, int | None]:
-    """The span of the lowest total cost, and the rows of its fullest crowded cell if it has any."""
-    totals = census.groupBy("_span").agg(F.sum("_cost"), F.expr("max(_n_rows) FILTER (WHERE _crowded)")).collect()
-    span, _, most_rows = min(totals, key=lambda total: (total[1], -total[0]), default=(WIDEST_SPAN, 0, None))
-    return span, most_rows
+def _cheapest_span(census: DataFrame) -> tuple[int, int, int | None]:
+    """The span of the lowest total cost, the rows of all its cells, and those of its fullest crowded cell if any."""
+    fullest = F.expr("max(_n_rows) FILTER (WHERE _crowded)")
+    totals = census.groupBy("_span").agg(F.sum("_cost"), F.sum("_n_rows"), fullest).collect()
+    cheapest = min(totals, key=lambda total: (total[1], -total[0]), default=(WIDEST_SPAN, 0, 0, None))
+    span, _, n_rows, most_rows = cheapest
+    return span, n_rows, most_rows
 
 
 def _set_apart(rows: DataFrame, crowded: Summary) -> tuple[DataFrame, DataFrame]:

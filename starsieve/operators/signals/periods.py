@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.matching import Band, CellJoin, Tolerances, tolerance_join
-from starsieve.operators.matching.bands import as_bands, home_cell, visit_cells
+from starsieve.operators.matching import CellJoin, Tolerances, tolerance_join
+from starsieve.operators.matching.bands import as_bands, home_cell, mirrored, visit_cells
 from starsieve.operators.ordering import middle_rows, with_gaps
 from starsieve.operators.signals.counts import TOLERANCES
 from starsieve.operators.skew import Summary, attach_summary
@@ -34,14 +34,17 @@ def pulse_periods(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> Da
     are listed. Only where they are too many for a task are each neighbourhood's times sorted across tasks.
     """
     axes, bands = list(tolerances), as_bands(tolerances)
-    detections = materialize(signals.select(*axes, "t").distinct())
+    detections = materialize(signals.select(*axes, "t"))
     timed = detections.where("t IS NOT NULL")
+    # Copies and equal times count here, so this only rules sites out. Measuring the gaps settles the rest.
+    counted = materialize(detections.groupBy(*axes).agg(F.count("t").alias("n_timed")))
 
     box = {f"{extreme}_{axis}": (extreme, axis) for axis in axes for extreme in ("min", "max")}
     sites = materialize(
-        CellJoin(detections.select(*axes).distinct(), timed.selectExpr("*", "1L AS n_matches"), tolerances)
-        .summary({**box, "n_matches": ("sum", "n_matches")})
+        CellJoin(counted.select(*axes), counted.where("n_timed > 0"), tolerances, points_visit=True)
+        .summary({**box, "n_matches": ("sum", "n_timed")})
         .where(f"n_matches >= {_FEWEST_TIMES}")
+        .drop("n_matches")
     )
     neighborhoods = materialize(
         sites.groupBy(*box)
@@ -50,14 +53,22 @@ def pulse_periods(signals: DataFrame, tolerances: Tolerances = TOLERANCES) -> Da
         .withColumn("_cell", home_cell(bands))
     )
 
-    visitors = visit_cells(timed, {axis: Band(-band.high, -band.low) for axis, band in bands.items()})
-    n_blocks = neighborhoods.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(signals)).alias("n_blocks"))
-    cells = Summary(visitors.groupBy("_cell").count().join(n_blocks, "_cell"), "count")
+    fits = F.col("count") <= TASK_ROWS.of(signals)
+
+    def visit(timed: DataFrame) -> tuple[DataFrame, Summary, bool]:
+        visitors = visit_cells(timed, mirrored(bands))
+        cells = Summary(_cell_sizes(visitors, neighborhoods), "count")
+        return visitors, cells, cells.table.where(~fits).isEmpty()
+
+    visitors, cells, all_fit = visit(timed)
+    if not all_fit:
+        # Removing copies takes a shuffle, which pays only if it may bring a cell down to the size of a task.
+        timed = materialize(timed.distinct())
+        visitors, cells, all_fit = visit(timed)
     neighborhoods, visitors = cells.attach(neighborhoods, ["_cell"]), cells.attach(visitors, ["_cell"])
 
-    fits = F.col("count") <= TASK_ROWS.of(signals)
     periods = _median_gaps_by_walking(neighborhoods.where(fits), visitors.where(fits), axes, [*box, "n_sites"])
-    if not cells.table.where(~fits).isEmpty():
+    if not all_fit:
         pairs = tolerance_join(neighborhoods.where(~fits).select(*axes), timed, tolerances)
         by_sorting = neighborhoods.join(_median_gaps_by_sorting(pairs, axes), axes)
         periods = periods.union(by_sorting.select(*periods.columns))
@@ -133,6 +144,20 @@ def walk_boxes(lows: np.ndarray, highs: np.ndarray, points: np.ndarray, times: n
     return found
 
 
+def _cell_sizes(visitors: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Each ``_cell`` that has neighbourhoods, with the ``n_blocks`` they fill and the ``count`` of its visitors."""
+    return (
+        visitors.selectExpr("_cell", "true AS is_visitor")
+        .union(neighborhoods.selectExpr("_cell", "false"))
+        .groupBy("_cell")
+        .agg(
+            F.expr("count_if(is_visitor) AS count"),
+            F.expr(f"ceil(count_if(NOT is_visitor) / {BLOCK_ROWS.of(visitors)}) AS n_blocks"),
+        )
+        .where("n_blocks > 0")
+    )
+
+
 def _median_gaps_by_walking(
     neighborhoods: DataFrame, visitors: DataFrame, axes: list[str], kept: list[str]
 ) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starsieve.operators.matching import Band, CellJoin, near_any, range_sweep, within_tolerance
 from starsieve.operators.matching.box_tree import BoxTree
 from starsieve.operators.matching.range_sweep import summarize_matches
-from starsieve.settings import BLOCK_ROWS
-from tests.support import assert_same_rows, fetch
+from starsieve.settings import BLOCK_ROWS, TASK_ROWS
+from starsieve.workspace import setting
+from tests.support import assert_same_rows, fetch, physical_plan
 
 TOLERANCES = {"u": 0.2, "v": Band(0.0, 0.35)}
 
@@ -112,6 +113,25 @@ def test_join_equals_all_pairs(spark, either_route):
     assert_same_rows(join.summary_with_nearest(measures, "id"), expected)
 
 
+def test_visiting_points_find_the_same_matches(spark, either_route):
+    probes, points = random_side(2, 400), random_side(0, 500)
+    join = CellJoin(spark.createDataFrame(probes), spark.createDataFrame(points), TOLERANCES, points_visit=True)
+    matches = matching(probes[["u", "v"]].to_numpy(), points[["u", "v"]].to_numpy())
+    expected = [(probes.id[left], points.id[right]) for left, right in np.argwhere(matches)]
+    assert sorted(join.pairs().select("id", "match_id").collect()) == sorted(expected)
+    assert_same_rows(join.summary({"total": ("sum", "id")}), probes.assign(total=matches @ points.id.to_numpy()))
+
+
+def test_visiting_points_take_one_shuffle_a_side_into_tasks_of_bounded_size(spark):
+    rows = spark.range(40_000).selectExpr("id * 0.15D AS u", "1L AS one")
+    with setting(spark, TASK_ROWS.key, "4000"):
+        join = CellJoin(rows, rows, {"u": 0.2}, points_visit=True)
+    summary = join.summary({"n": ("sum", "one")})
+    assert physical_plan(summary).count("Exchange") == 2
+    assert sorted(summary.groupBy("n").count().collect()) == [(2, 2), (3, 39_998)]
+    assert join.points.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
+
+
 def test_a_dense_source_is_counted_in_bounded_blocks_without_its_pairs(spark):
     n = 200_000
     source = spark.range(n).selectExpr(f"id / {n} * 0.1D AS u", "1L AS one")

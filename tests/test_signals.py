@@ -19,6 +19,8 @@ from starsieve.operators.signals.estimates import nearly_densest_signal
 from starsieve.operators.signals.linking import linked_sources
 from starsieve.plans.signals import signal_densest_source_approx, signal_neighbor_counts_approx
 from starsieve.plans.signals_sql import ARCHIVE, matches
+from starsieve.settings import TASK_ROWS
+from starsieve.workspace import materialize, setting
 from tests.awkward_rows import SMALL_SKY
 from tests.brute_force import linked_groups
 from tests.support import fetch, physical_plan, rows_scanned
@@ -146,3 +148,30 @@ def test_periods_along_a_drifting_source_are_exact_without_listing_pairs(spark,
     for row in found[::23]:
         gaps = np.diff(np.unique(times[(np.abs(sites - row[:3]) < 0.2).all(axis=1)]))
         assert row[3:].tolist() == [len(gaps) + 1, np.median(gaps), gaps.min()]
+
+
+def odd_sky(spark, n_copies: int):
+    """A made-up sky: a source with an untimed site and a shared time, a site with only two times, and both zeros."""
+    rows = [(1.0, 0.0), (1.0, 2.0), (1.1, 2.0), (1.1, 6.0), (1.15, None), (9.0, 1.0), (9.0, 2.0), (9.0, None)]
+    rows += [(20.0, None), (0.0, 0.0), (-0.0, -0.0), (-0.0, 1.0), (0.0, 2.0)]
+    return spark.createDataFrame(rows * n_copies, "x double, t double")
+
+
+ODD_SKY_PERIODS = [(0.0, 3, 1.0, 1.0), (1.0, 3, 3.0, 2.0), (1.1, 3, 3.0, 2.0), (1.15, 3, 3.0, 2.0)]
+
+
+@pytest.mark.parametrize("n_copies", [0, 3, 50])
+def test_copies_and_untimed_detections_change_neither_periods_nor_their_route(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(periods, "tolerance_join", None)
+    with setting(spark, TASK_ROWS.key, "100"):
+        found = periods.pulse_periods(odd_sky(spark, n_copies), {"x": 0.2})
+    assert sorted(found.collect()) == (ODD_SKY_PERIODS if n_copies else [])
+
+
+def test_the_boxes_around_the_sites_take_three_shuffles(spark, monkeypatch):
+    signals, plans = odd_sky(spark, 1), []
+    monkeypatch.setattr(periods, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert sorted(periods.pulse_periods(signals, {"x": 0.2}).collect()) == ODD_SKY_PERIODS
+    matched = next(step for step, plan in enumerate(plans, 1) if "Join" in plan)
+    assert "".join(plans[:matched]).count("Exchange") == 3
