Stop copying stored signals in source_catalog_update_job

Symptom: The job still read 14,288,526 rows for 907,800 rows of input.
Evidence: An update wrote 585,270 new and nearby signals to one more scratch table before linking them, although both kinds were stored already.
Fix: Linking reads the two tables as they are. The names of merged sources are looked up afterwards, so that join still runs once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1359 -> 1156 s, shuffle 2.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.74 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4278 -> 4158 s, shuffle 15.52 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 17.88 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1203 -> 1100 s, shuffle 2.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -100,10 +100,8 @@ def update_catalog(
     nearby = read_nearby(store, "signals", arrivals, tolerances).withColumnRenamed("source", "stored_as")
     entries = _current_entries(store, nearby.groupBy("stored_as").agg(F.count("*").alias("n_nearby")))
     followed = entries.where("stored_as != source").select("stored_as", "n_nearby", "source")
-    nearby = attach_summary(nearby, followed, ["stored_as"], "n_nearby", "left")
-    nearby = nearby.withColumn("source", F.coalesce("source", "stored_as"))
     known = entries.drop("stored_as", "n_nearby").distinct()
-    signals, sources, merges = changed_entries(arrivals, nearby, known, tolerances)
+    signals, sources, merges = changed_entries(arrivals, nearby, followed, known, tolerances)
 
     # Entries that were followed now point straight at the end of their trail, which keeps trails short.
     shortcuts = followed.join(merges, "source", "left").selectExpr(

@@ -49,19 +49,24 @@ def first_entries(archive: DataFrame, tolerances: Mapping[str, float]) -> Change
 
 
 def changed_entries(
-    arrivals: DataFrame, nearby: DataFrame, known: DataFrame, tolerances: Mapping[str, float]
+    arrivals: DataFrame, nearby: DataFrame, followed: DataFrame, known: DataFrame, tolerances: Mapping[str, float]
 ) -> Changes:
-    """What ``arrivals`` change, given the stored signals ``nearby`` with their ``source``, and those ``known`` entries.
+    """What ``arrivals`` change, given the earlier signals ``nearby`` and the ``known`` entries of their sources.
+
+    Both tables of signals are read more than once, so they should be stored. ``followed`` has the present
+    ``source`` of each name that ``n_nearby`` signals are ``stored_as``, where that has merged into another.
 
     Chains are followed only among these signals. The rest of a known source is joined to them already, so its
     entry stands for all of it, however far it reaches.
     """
-    stored = nearby.selectExpr(*arrivals.columns, "source AS known_as")
-    chains = _chains(arrivals.unionByName(stored, allowMissingColumns=True), tolerances, is_new=F.isnull("known_as"))
-    ties = chains.where("NOT is_new AND source != known_as").selectExpr("source AS a", "known_as AS b").distinct()
+    both = arrivals.unionByName(nearby.select(*arrivals.columns, "stored_as"), allowMissingColumns=True)
+    chains = _chains(both, tolerances, stored=True, is_new=F.isnull("stored_as"))
+    earlier = chains.where("NOT is_new").selectExpr("signal_id", "source AS a", "stored_as")
+    earlier = attach_summary(earlier, followed, ["stored_as"], "n_nearby", "left")
+    ties = earlier.selectExpr("a", "coalesce(source, stored_as) AS b").where("a != b").distinct()
     renames = broadcast_if_small(lowest_nodes(ties).toDF("source", "renamed"))
 
-    signals = chains.where("is_new").drop("known_as", "is_new")
+    signals = chains.where("is_new").drop("stored_as", "is_new")
     parts = store(
         _entries(signals)
         .withColumn("is_known", F.lit(False))
@@ -96,9 +101,9 @@ def described(entries: DataFrame) -> DataFrame:
     )
 
 
-def _chains(signals: DataFrame, tolerances: Mapping[str, float], **flags: Column) -> DataFrame:
+def _chains(signals: DataFrame, tolerances: Mapping[str, float], stored: bool = False, **flags: Column) -> DataFrame:
     """The signals, each with its ``source`` and the ``flags`` that they are stored apart by."""
-    linked = linked_sources(signals, tolerances, carry=signals.drop("signal_id").columns, flags=flags)
+    linked = linked_sources(signals, tolerances, carry=signals.drop("signal_id").columns, flags=flags, stored=stored)
     return linked.selectExpr(*signals.columns, *flags, "source_id AS source")
 
 

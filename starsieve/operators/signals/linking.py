@@ -44,14 +44,17 @@ def linked_sources(
     tolerances: Mapping[str, float] = TOLERANCES,
     carry: Sequence[str] = (),
     flags: Mapping[str, Column] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Each ``signal_id`` with its ``source_id``, the lowest id in its chain, and the ``source_size``.
 
     The columns in ``carry`` come along, which spares a join back to the signals. ``flags`` are null-free conditions
     on them, which are added by name. The result is a stored table, and a filter on a flag reads only its own rows.
+    Signals that are ``stored`` already are not copied first.
     """
     spark, flags = signals.sparkSession, dict(flags or {})
-    signals = store(signals.select(*dict.fromkeys(["signal_id", *tolerances, *carry])))
+    signals = signals.select(*dict.fromkeys(["signal_id", *tolerances, *carry]))
+    signals = signals if stored else store(signals)
     folder, parts = scratch_folder(spark, "pieces"), ["_is_open", *flags]
     pieces = _store_apart(_pieces(signals, tolerances).withColumns(flags), f"{folder}/_step=tiles", parts)
     joined = _joined(pieces.where("_is_open")).withColumn("_is_open", F.lit(False))

@@ -6,11 +6,13 @@ import pytest
 
 from starsieve.cli import main
 from starsieve.jobs.loading import MalformedInputError
-from starsieve.jobs.source_catalog import read_catalog, update_catalog
+from starsieve.jobs.source_catalog import build_catalog, read_catalog, update_catalog
+from starsieve.operators.signals import linking
 from starsieve.plans.files_sql import PARSED_SIGNAL_LINES
 from starsieve.plans.signals import source_catalog_update_job
 from starsieve.plans.signals_sql import ARCHIVE
 from starsieve.sources.tables import SCHEMAS
+from starsieve.workspace import store
 from tests.brute_force import linked_groups
 from tests.support import assert_same_rows
 
@@ -42,6 +44,20 @@ def test_the_updated_catalogue_equals_linking_everything_at_once(spark, tables,
     assert sorted(spark.read.parquet(str(tmp_path / "update/merges")).collect()) == sorted(merges)
 
 
+def test_an_update_links_its_signals_without_copying_them_first(spark, tmp_path, monkeypatch):
+    places = [(1, -0.15, 1.0), (1, -0.15, 1.0), (2, 0.15, None), (3, None, 2.0), (4, 9.0, float("inf"))]
+    archive = [(number, x, 5.0, t, 100.0, None) for number, x, t in places]
+    spark.createDataFrame(archive, SCHEMAS["radio_signals"]).coalesce(1).write.parquet(str(tmp_path / "archive"))
+    build_catalog(spark, str(tmp_path / "archive"), str(tmp_path / "catalog"))
+    (tmp_path / "7.dat").write_text("0 5 4 100\n0 5 4 100\n\nbad\n")
+
+    written = []
+    monkeypatch.setattr(linking, "store", lambda rows, *place: written.append(rows.columns) or store(rows, *place))
+    updated = update_catalog(spark, str(tmp_path / "catalog"), str(tmp_path / "7.dat"), str(tmp_path / "out"))
+    assert sorted(updated.collect()) == [("1", 2, 2, 2, "merged", 3), ("4", 1, 0, 1, "unchanged", None)]
+    assert written and all("source_id" in columns for columns in written)
+
+
 def test_deliveries_follow_merged_sources_and_count_once(spark, tmp_path):
     archive = [(number, x, 0.0, 10.0 * number, 100.0, None) for number, x in enumerate([1.0, 1.8, 2.6, 50.0], 1)]
     spark.createDataFrame(archive, SCHEMAS["radio_signals"]).coalesce(1).write.parquet(str(tmp_path / "archive"))
